@@ -6,17 +6,20 @@ those that fall in a daylight-saving gap, so labels are cut from the plain text
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def plain_utc(value: datetime) -> datetime:
+    """A time without a zone, like block times. One that has none is taken to be UTC already."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A zone-less literal to compare block times with."""
-    if value.tzinfo is not None:
-        raise ValueError(f"{value} has a zone; give block times as plain UTC")
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A literal to compare block times with."""
+    return F.lit(plain_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _part(time: str, start: int, length: int) -> Column:
@@ -33,11 +36,6 @@ def minute_text(time: str) -> Column:
     return _part(time, 12, 5)
 
 
-def second_text(time: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``; fractions are cut off."""
-    return _part(time, 1, 19)
-
-
 def month_number(time: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
     return F.year(time) * 12 + F.month(time) - 1

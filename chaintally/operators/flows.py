@@ -69,6 +69,11 @@ def coin_flows(tx_legs: DataFrame, *keys: str, **more: str) -> DataFrame:
     return tx_legs.groupBy("tx_id", *keys).agg(*aggregates)
 
 
+def wallet_flows(ledger: Ledger, wallets: DataFrame) -> DataFrame:
+    """The coin flow per wallet and tx that pays it or spends its outputs."""
+    return coin_flows(wallet_legs(ledger, wallets), "wallet")
+
+
 def wallet_txs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
-    """One dated row with the coin flow per wallet and tx that pays it or spends its outputs."""
-    return ledger.with_time(coin_flows(wallet_legs(ledger, wallets), "wallet"))
+    """The :func:`wallet_flows` that can be dated, with their tx's hash, block and time."""
+    return ledger.with_time(wallet_flows(ledger, wallets))

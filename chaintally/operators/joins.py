@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Watchlists and rules are written by hand. Up to this size they are always broadcast.
@@ -18,6 +18,7 @@ CONFIG_TABLE_BYTES = 16 * 2**20
 HOT_KEY_SLOTS = 1000
 _SKETCH_SLOTS = 10 * HOT_KEY_SLOTS
 
+_NARROW_ROW_BYTES = 48
 _SALT = "_salt"
 
 
@@ -29,9 +30,8 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return max(settings.autoBroadcastJoinThreshold(), 0)
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
@@ -40,7 +40,12 @@ def _shuffle_tasks(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within the session's broadcast threshold."""
-    return _estimated_bytes(table) <= _broadcast_threshold(table)
+    return _estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
+
+
+def few_enough_to_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether a counted table of a few numbers per row is within the broadcast threshold."""
+    return rows * _NARROW_ROW_BYTES <= _broadcast_threshold(spark)
 
 
 def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -125,14 +130,14 @@ def lookup(
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, on: str, how: str = "inner", *, spread_by: str, table_bytes: int
+    facts: DataFrame, on: str, how: str = "inner", *, spread_by: str, table_rows: int
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`lookup` for loops that join the same rows to a new table at every step.
 
-    ``table_bytes`` bounds the size of those tables. If they cannot be broadcast, ``facts`` is
+    ``table_rows`` bounds the length of those tables. If they cannot be broadcast, ``facts`` is
     salted, shuffled and sorted once and kept that way, so each step moves only its table.
     """
-    if table_bytes <= _broadcast_threshold(facts):
+    if few_enough_to_broadcast(facts.sparkSession, table_rows):
         yield lambda table: facts.join(F.broadcast(table), on, how)
         return
     salt = Salt.measure(facts, on)

@@ -72,6 +72,13 @@ def participation(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> D
     return ledger.with_time(coin_flows(matched, "wallet", "program"))
 
 
+def program_activity(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Like :func:`participation`, but a tx counts once however many programs it belongs to."""
+    program_txs = watched_outputs(ledger, watchlist).select("tx_id")
+    matched = wallet_legs(ledger, wallets).join(program_txs, "tx_id", "left_semi")
+    return ledger.with_time(coin_flows(matched, "wallet"))
+
+
 def payouts(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
     """``wallet, program, tx_id, txid, block_id, tx_time, amount`` where a wallet gained coin."""
     gains = participation(ledger, wallets, watchlist).where("net > 0")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring
 
 
 def running(
@@ -32,9 +32,9 @@ def running(
     row's own value is left out.
     """
     sums, maxima = sums or {}, maxima or {}
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumns({**sums, **maxima, "_group": F.struct(*keys) if keys else F.lit(0)})
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, slices = measuring(checkpoint, sliced, "coalesce(max(_slice), 0) + 1")
+    sliced = sliced.withColumns({**sums, **maxima, "_group": F.struct(*keys) if keys else F.lit(0)})
 
     piece = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -46,8 +46,8 @@ def running(
 
     # Only the first and the last group of a slice can span slices: at most two rows per slice.
     carried = F.broadcast(_across_slices(sliced, list(sums), list(maxima)))
-    joined = sliced.join(carried, ["_slice", "_group"], "left").withColumns(results)
-    return joined.select(*dict.fromkeys([*rows.columns, *results]))
+    joined = sliced.join(carried, ["_slice", "_group"], "left").repartitionById(slices, "_slice")
+    return joined.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
 
 
 def _add(first: Column, second: str) -> Column:

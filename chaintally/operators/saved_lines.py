@@ -13,8 +13,8 @@ from chaintally.operators.joins import lookup
 
 HEADER = "tx_hash,block_id,timestamp"
 
-# Field formats. A database export puts \x before a hash; 18 digits always fit a bigint.
-_HEX = r"\A(?:\\x)?([0-9a-fA-F]+)\z"
+# Field formats. A database export puts the prefix before a hash; 18 digits always fit a bigint.
+_HASH_PREFIX = r"\x"
 _BLOCK_ID = r"\A[0-9]{1,18}\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _HASH_DIGITS = 64
@@ -28,19 +28,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``saved_block`` and ``saved_time`` are the second and third field. ``mark_block`` is
     ``saved_block``, except on line 1, which is the header's place.
     """
-    fields = lines.selectExpr("*", "split(line, ',', 4) AS fields").selectExpr(
-        *lines.columns,
-        "get(fields, 0) AS raw_hash",
-        "get(fields, 1) AS raw_block",
-        "get(fields, 2) AS raw_time",
-        f"lower(regexp_extract(get(fields, 0), r'{_HEX}', 1)) AS digits",
+    fields = lines.selectExpr(
+        "*",
+        "substring_index(line, ',', 1) AS raw_hash",
+        "get(split(line, ',', 4), 1) AS raw_block",
+        "get(split(line, ',', 4), 2) AS raw_time",
+    ).selectExpr(
+        "*", f"if(startswith(raw_hash, r'{_HASH_PREFIX}'), substr(raw_hash, 3), raw_hash) AS digits"
     )
+    is_hex = "digits != '' AND 2 * length(unhex(digits)) = octet_length(digits)"
+    is_hash = f"octet_length(digits) = {_HASH_DIGITS} AND unhex(digits) IS NOT NULL"
     read = fields.selectExpr(
         *lines.columns,
         "raw_hash",
         "raw_time",
-        "if(digits != '' AND length(digits) % 2 = 0, digits, NULL) AS hex",
-        f"if(length(digits) = {_HASH_DIGITS}, digits, NULL) AS tx_hash",
+        f"if({is_hex}, lower(digits), NULL) AS hex",
+        f"if({is_hash}, lower(digits), NULL) AS tx_hash",
         f"if(raw_block RLIKE r'{_BLOCK_ID}', try_cast(raw_block AS bigint), NULL) AS saved_block",
         f"if(raw_time RLIKE r'{_TIME}', try_cast(raw_time AS timestamp_ntz), NULL) AS saved_time",
     )

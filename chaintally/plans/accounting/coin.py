@@ -53,6 +53,12 @@ def balances_at(ledger: Ledger, wallets: DataFrame, cut: datetime) -> DataFrame:
     return wallets.join(held, "wallet", "left").fillna(0)
 
 
+def write_balances(inputs: Inputs, output: str, cut: datetime) -> DataFrame:
+    """Write every wallet's balance just before ``cut`` as CSV."""
+    rows = balances_at(inputs.ledger, inputs.wallets, cut)
+    return save_report(rows, output, "balances", ["wallet"])
+
+
 def statements(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every tx of every wallet in chain order, with the programs involved and a running balance."""
     programs = (
@@ -60,7 +66,7 @@ def statements(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Data
         .groupBy("tx_id")
         .agg(F.expr("array_join(sort_array(collect_set(program)), ',') AS programs"))
     )
-    per_tx = flows.coin_flows(flows.wallet_legs(ledger, wallets), "wallet")
+    per_tx = flows.wallet_flows(ledger, wallets)
     entries = ledger.with_time(per_tx.join(programs, "tx_id", "left"))
     numbered = running(
         entries.select("wallet", "tx_time", "tx_id", "txid", "net", "programs"),
@@ -97,7 +103,7 @@ def yearly_yield(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Da
     A tx's net stays in the balance for every remaining day of its year, so the mean follows from
     one weighted sum and the opening balance, without a row per day.
     """
-    per_tx = flows.coin_flows(flows.wallet_legs(ledger, wallets), "wallet")
+    per_tx = flows.wallet_flows(ledger, wallets)
     years = (
         ledger.with_time(flag_program_txs(per_tx, ledger, watchlist))
         .withColumn("year", F.year("tx_time"))

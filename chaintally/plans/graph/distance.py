@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from chaintally.operators.forests import find_roots
 from chaintally.operators.joins import lookup, repeated_lookup
 from chaintally.operators.programs import program_addresses
-from chaintally.plans.graph.payments import ROW_BYTES, PaymentGraph
+from chaintally.plans.graph.payments import PaymentGraph
 from chaintally.sources.scratch import checkpoint, measuring
 
 
 def _search(starts: DataFrame, spans: DataFrame, most_rows: int) -> DataFrame:
     """``program, node, hops, via`` of every junction reached, spreading only from new or nearer ones."""
     best = starts.selectExpr("program", "node", "0L AS hops", "bigint(NULL) AS via", "true AS nearer")
-    size = most_rows * ROW_BYTES
-    with repeated_lookup(spans, "node", spread_by="dst", table_bytes=size) as spans_from:
+    with repeated_lookup(spans, "node", spread_by="dst", table_rows=most_rows) as spans_from:
         improved = True
         while improved:
             offers = spans_from(best.where("nearer").select("program", "node", "hops")).selectExpr(
@@ -70,4 +69,8 @@ def distances(graph: PaymentGraph, wallets: DataFrame, watchlist: DataFrame) ->
     reached = lookup(checkpoint(targets), junctions, "node", spread_by="wallet").selectExpr(
         "program", "wallet", "int(hops + coalesce(depth, 0)) AS hops", "coalesce(parent, via) AS via"
     )
-    return graph.with_address(reached, "via", spread_by="wallet")
+    # A program's own address is at distance 0 even if it was never paid and so is not in the graph.
+    own = wallets.join(program_addresses(watchlist).toDF("program", "wallet"), "wallet")
+    return graph.with_address(reached.where("hops > 0"), "via", spread_by="wallet").unionByName(
+        own.withColumn("hops", F.lit(0)), allowMissingColumns=True
+    )

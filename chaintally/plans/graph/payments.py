@@ -12,9 +12,6 @@ from chaintally.operators.joins import lookup
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring, written
 
-# What a row of a few numbers takes in a broadcast table, with room to spare.
-ROW_BYTES = 48
-
 
 @dataclass(frozen=True)
 class PaymentGraph:

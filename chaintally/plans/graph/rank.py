@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import lookup, repeated_lookup
-from chaintally.plans.graph.payments import ROW_BYTES, PaymentGraph
+from chaintally.plans.graph.payments import PaymentGraph
 from chaintally.sources.files import no_rows
 from chaintally.sources.scratch import checkpoint, measuring
 
@@ -31,10 +31,9 @@ def page_rank(graph: PaymentGraph, iterations: int = 15, damping: float = 0.85)
     def score() -> str:
         return f"({base!r}D + {damping!r}D * coalesce(sent, 0))"
 
-    size = node_count * ROW_BYTES
-    with repeated_lookup(shares, "src", "left", spread_by="dst", table_bytes=size) as with_sent:
+    with repeated_lookup(shares, "src", "left", spread_by="dst", table_rows=node_count) as join:
         for _ in range(iterations):
-            arriving = with_sent(sent).groupBy("dst").agg(F.expr(f"sum(share * {score()})"))
+            arriving = join(sent).groupBy("dst").agg(F.expr(f"sum(share * {score()})"))
             sent, along_edges = measuring(checkpoint, arriving.toDF("src", "sent"), "sum(sent)")
             base = (1 - damping * (along_edges or 0)) / node_count
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.addresses import require_wallets
 from chaintally.operators.joins import lookup
 from chaintally.operators.saved_lines import marks
 from chaintally.plans.history.scan import HISTORY_LAYOUT
@@ -38,16 +37,17 @@ def rows_above_mark(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> D
     return fresh.selectExpr(*HISTORY_LAYOUT, "tx_id", "starts_over")
 
 
-def refresh_history(inputs: Inputs, label: str = "refresh") -> DataFrame:
+def refresh_history(inputs: Inputs, run_id: str | None = None) -> DataFrame:
     """Append what is new to the history folder and return it. Nothing new writes nothing.
 
     Marks are read from finished writes only, so a run that stops half-way moves none of them.
+    The write is labelled with ``run_id``, if there is one.
     """
     folder = inputs.history_folder
-    wallets = require_wallets(inputs.wallets)
-    fresh = checkpoint(rows_above_mark(inputs.ledger, wallets, folder.lines()).drop("tx_id"))
+    fresh = checkpoint(rows_above_mark(inputs.ledger, inputs.wallets, folder.lines()).drop("tx_id"))
     if not fresh.isEmpty():
-        folder.append(fresh, fresh.where("starts_over").select("wallet").distinct(), label)
+        restarted = fresh.where("starts_over").select("wallet").distinct()
+        folder.append(fresh, restarted, run_id or "refresh")
     return fresh.select(*HISTORY_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import new_folder
 from chaintally.sources.tables import KeyedTable
+from chaintally.sources.text_files import read_history_files
 
 _TYPED_HISTORY = (
     "wallet string, tx_hash string, block_id bigint, timestamp timestamp_ntz, line_count bigint"
@@ -21,6 +22,12 @@ _TYPED_HISTORY = (
 _QUARANTINE = "wallet string, line_no bigint, line string, reason string"
 
 
+def adopt_history_files(inputs: Inputs, files: str, addresses: str) -> DataFrame:
+    """Start the history folder from single-wallet history files and the address files beside them."""
+    inputs.history_folder.adopt(read_history_files(inputs.spark, files, addresses))
+    return inputs.history
+
+
 def working_copy(inputs: Inputs) -> Inputs:
     """The same inputs with the history copied to a scratch folder, for a trial of a job."""
     copy = inputs.reopened(history_path=new_folder(inputs.spark, "history"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
+from chaintally.functions.times import plain_utc
+from chaintally.operators.increments import around_blocks
 from chaintally.operators.programs import payouts
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.tables import KeyedTable
@@ -25,6 +27,11 @@ _TOTALS_SCHEMA = (
 _PERIOD_PREFIX = "period-"
 
 
+def _payouts_during(inputs: Inputs, since: datetime | None, until: datetime | None) -> DataFrame:
+    ledger = around_blocks(inputs.ledger, inputs.ledger.during(since, until).blocks)
+    return payouts(ledger, inputs.wallets, inputs.watchlist)
+
+
 def upsert_payouts(
     inputs: Inputs,
     table: str,
@@ -39,8 +46,7 @@ def upsert_payouts(
     """
     schema = f"{PAYOUT_SCHEMA}, first_load int, last_load int"
     stored = KeyedTable(inputs.spark, table, schema, PAYOUT_KEY)
-    found = payouts(inputs.ledger.during(since, until), inputs.wallets, inputs.watchlist)
-    delivered = found.selectExpr(
+    delivered = _payouts_during(inputs, since, until).selectExpr(
         *PAYOUT_KEY, "tx_time", "amount", f"{load_no} AS first_load", f"{load_no} AS last_load"
     )
     combine = {
@@ -56,7 +62,7 @@ def upsert_payouts(
 def _period_label(stored: KeyedTable, since: datetime | None, until: datetime | None) -> str:
     """The label under which a period is recorded. It may not overlap another recorded period."""
     start, end = (
-        "".join(filter(str.isdigit, bound.isoformat(timespec="microseconds")))
+        "".join(filter(str.isdigit, plain_utc(bound).isoformat(timespec="microseconds")))
         for bound in (since or datetime.min, until or datetime.max)
     )
     label = f"{_PERIOD_PREFIX}{start}-{end}"
@@ -78,7 +84,7 @@ def merge_totals(
     """
     stored = KeyedTable(inputs.spark, table, _TOTALS_SCHEMA, _TOTALS_KEY)
     added = (
-        payouts(inputs.ledger.during(since, until), inputs.wallets, inputs.watchlist)
+        _payouts_during(inputs, since, until)
         .withColumn("year", F.year("tx_time"))
         .groupBy(*_TOTALS_KEY)
         .agg(

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.plans.maintenance.payout_tables import merge_totals, upsert_payouts
-from chaintally.plans.maintenance.unspent import Load, merge_unspent_outputs
+from chaintally.plans.maintenance.unspent import merge_unspent_outputs
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import new_folder
 
@@ -33,6 +33,6 @@ def reward_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def unspent_outputs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets' unspent outputs after loading txs before 2024, later txs, and undated rows."""
     inputs, table = Inputs.in_folder(spark, data_dir), new_folder(spark, "unspent")
-    merge_unspent_outputs(inputs, table, 1, Load.of_period(inputs.ledger, None, NEW_YEAR))
-    merge_unspent_outputs(inputs, table, 2, Load.of_period(inputs.ledger, NEW_YEAR, None))
-    return merge_unspent_outputs(inputs, table, 3, Load.undated(inputs.ledger))
+    merge_unspent_outputs(inputs, table, 1, until=NEW_YEAR)
+    merge_unspent_outputs(inputs, table, 2, since=NEW_YEAR)
+    return merge_unspent_outputs(inputs, table, 3, undated=True)

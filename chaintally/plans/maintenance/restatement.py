@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaintally.operators.joins import config_table
 from chaintally.operators.programs import payouts
 from chaintally.plans.maintenance.payout_tables import PAYOUT_KEY, PAYOUT_SCHEMA
+from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint
 from chaintally.sources.tables import AppendTable, KeyedTable
@@ -52,3 +53,9 @@ class PayoutBook:
         self.payouts.upsert(changes, edition, delete_when="change = 'withdrawn'")
         self.watchlist.write(listed, edition, replace=True)
         return changes.select(*PAYOUT_KEY, "change", "amount")
+
+
+def restate_payouts(inputs: Inputs, folder: str, edition: str) -> DataFrame:
+    """Bring the payouts stored in ``folder`` to the present watchlist and return the changes."""
+    book = PayoutBook(inputs.spark, folder)
+    return book.restate(inputs.ledger, inputs.wallets, inputs.watchlist, edition)

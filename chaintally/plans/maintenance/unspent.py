@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators.flows import tagged_outputs
+from chaintally.operators.increments import Span
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import OUTPOINT, Ledger
 from chaintally.sources.tables import KeyedTable
@@ -15,6 +16,7 @@ from chaintally.sources.tables import KeyedTable
 _SCHEMA = (
     "tx_id bigint, out_index int, wallet string, value decimal(20,0), load_no int, is_spent boolean"
 )
+_CANCELLED = "is_spent AND load_no IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -27,18 +29,21 @@ class Load:
     @classmethod
     def of_period(cls, ledger: Ledger, since: datetime | None, until: datetime | None) -> Load:
         """What the txs of a period made and spent."""
-        return cls._by_tx(ledger, ledger.during(since, until).tx_times, "left_semi")
+        txs = ledger.during(since, until).tx_times
+        span = Span.of(txs, "tx_id")
+        outputs = ledger.outputs.where(span.covers("tx_id"))
+        inputs = ledger.inputs.where(span.covers("spent_by"))
+        return cls(outputs, inputs)._by_tx(txs.where(span.covers("tx_id")), "left_semi")
 
     @classmethod
     def undated(cls, ledger: Ledger) -> Load:
         """What the txs made and spent whose tx or block row is missing."""
-        return cls._by_tx(ledger, ledger.tx_times, "left_anti")
+        return cls(ledger.outputs, ledger.inputs)._by_tx(ledger.tx_times, "left_anti")
 
-    @classmethod
-    def _by_tx(cls, ledger: Ledger, txs: DataFrame, how: str) -> Load:
-        return cls(
-            ledger.outputs.join(txs, "tx_id", how),
-            ledger.inputs.join(txs.selectExpr("tx_id AS spent_by"), "spent_by", how),
+    def _by_tx(self, txs: DataFrame, how: str) -> Load:
+        return Load(
+            self.outputs.join(txs, "tx_id", how),
+            self.inputs.join(txs.selectExpr("tx_id AS spent_by"), "spent_by", how),
         )
 
 
@@ -56,7 +61,8 @@ class OpenOutputs:
     def apply(self, load: Load, wallets: DataFrame, load_no: int) -> DataFrame:
         """Merge a load, once, and return the new state of the outputs that it touched.
 
-        ``load_no`` in a row is the load that brought the output, null while only its input is known.
+        A row's ``load_no`` is the load that brought the output, null while only its input is known.
+        An output that is made and spent within the load never reaches the table.
         """
         made = tagged_outputs(load.outputs, wallets).selectExpr(
             *OUTPOINT, "wallet", "value", f"{load_no} AS load_no"
@@ -65,16 +71,25 @@ class OpenOutputs:
         touched = made.join(spent, OUTPOINT, "full").fillna({"is_spent": False})
         combine = {name: f"max({name})" for name in ("wallet", "value", "load_no", "is_spent")}
         return self._table.merge(
-            touched, f"load-{load_no}", combine, delete_when="is_spent AND load_no IS NOT NULL"
+            touched.where(f"NOT ({_CANCELLED})"), f"load-{load_no}", combine, delete_when=_CANCELLED
         )
 
     def of_wallets(self) -> DataFrame:
         """``tx_id, out_index, wallet, value, load_no`` of the tracked wallets' unspent outputs."""
+        # Once a key has a wallet, so have all its later rows, and the filter can run at the scan.
         return self._table.read(lambda rows: rows.where("wallet IS NOT NULL")).drop("is_spent")
 
 
-def merge_unspent_outputs(inputs: Inputs, table: str, load_no: int, load: Load) -> DataFrame:
-    """Apply one load to the table at ``table`` and return the wallets' unspent outputs."""
+def merge_unspent_outputs(
+    inputs: Inputs,
+    table: str,
+    load_no: int,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    undated: bool = False,
+) -> DataFrame:
+    """Merge a period, or the ``undated`` rows, into ``table``; return the unspent wallet outputs."""
+    load = Load.undated(inputs.ledger) if undated else Load.of_period(inputs.ledger, since, until)
     stored = OpenOutputs(inputs.spark, table)
     stored.apply(load, inputs.wallets, load_no)
     return stored.of_wallets()

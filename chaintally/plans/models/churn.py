@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import moment
-from chaintally.operators import flows
-from chaintally.operators.programs import watched_outputs
+from chaintally.operators.programs import program_activity
 from chaintally.plans.models.training import fit_and_score, with_features
 from chaintally.sources.inputs import Inputs
-from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint
 
 HORIZON_DAYS = 90
@@ -36,14 +34,11 @@ FEATURES = [
 ]
 
 
-def _standings(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, cut: datetime) -> DataFrame:
+def _standings(activity: DataFrame, cut: datetime) -> DataFrame:
     """Per wallet and ``look_back`` (0 for the cut): its activity until then, and whether it left."""
-    legs = flows.wallet_legs(ledger, wallets)
-    in_programs = legs.join(watched_outputs(ledger, watchlist), "tx_id", "left_semi")
     seconds_before_cut = (moment(cut) - F.col("tx_time")).cast("decimal(20,6)").cast("double")
     aged = (
-        ledger.with_time(flows.coin_flows(in_programs, "wallet"))
-        .withColumn("seconds", seconds_before_cut)
+        activity.withColumn("seconds", seconds_before_cut)
         .withColumn("look_back", F.explode(F.lit([0, *_LOOK_BACKS])))
         .withColumn("age", F.expr("(seconds - look_back * 86400) / 86400"))
     )
@@ -69,8 +64,8 @@ def predict_churn(inputs: Inputs, model_folder: str, cut: datetime) -> DataFrame
     ``label`` is 1 if the ledger shows no program tx of the wallet in that next horizon. It is there
     for judging the model, which sees nothing from the cut on.
     """
-    standings = checkpoint(_standings(inputs.ledger, inputs.wallets, inputs.watchlist, cut))
-    rows = with_features(standings, FEATURES)
+    activity = program_activity(inputs.ledger, inputs.wallets, inputs.watchlist)
+    rows = with_features(checkpoint(_standings(activity, cut)), FEATURES)
     regression = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4)
     past, present = rows.where("look_back > 0"), rows.where("look_back = 0")
     scored = fit_and_score(regression, past, present, model_folder)

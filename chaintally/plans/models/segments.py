@@ -21,7 +21,7 @@ _STARTS = 2
 
 def wallet_traits(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The ``TRAITS`` of every wallet that has a tx; ``received`` is in whole coins."""
-    per_tx = flows.coin_flows(flows.wallet_legs(ledger, wallets), "wallet")
+    per_tx = flows.wallet_flows(ledger, wallets)
     return (
         ledger.with_time(flag_program_txs(per_tx, ledger, watchlist))
         .groupBy("wallet")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.functions.amounts import whole_coins, whole_tokens
 from chaintally.functions.times import date_text
 from chaintally.operators.joins import config_table
@@ -60,5 +61,7 @@ REPORTS = {STAKING: exact_staking_rows, TOKEN_AIRDROP: exact_token_airdrop_rows}
 
 def write_exact_report(inputs: Inputs, output: str, program: str) -> DataFrame:
     """Overwrite one program's exact report, ``<output>/<program>_exact``."""
+    if program not in REPORTS:
+        raise InputError(f"there is an exact report for {' and '.join(REPORTS)}, not for {program}")
     rows = REPORTS[program](inputs.ledger, inputs.wallets, inputs.watchlist, inputs.rules)
     return classic.save_wallet_report(rows, output, f"{program}_exact")

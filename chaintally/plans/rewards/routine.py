@@ -15,13 +15,16 @@ from chaintally.plans.history.refresh import refresh_history
 from chaintally.plans.rewards.classic import LAYOUTS, measured_saved_txs, save_wallet_report
 from chaintally.sources.history_folder import APPENDED_LINE_NO
 from chaintally.sources.inputs import Inputs
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, written
 
 
 def _trusted_lines(history: DataFrame) -> DataFrame:
     """Leave out adopted histories without a mark, which a refresh keeps only if it finds nothing."""
-    marked = lookup(history, marks(history), "wallet", spread_by=["line_no", "line"])
-    return marked.where(f"mark > 0 OR line_no = {APPENDED_LINE_NO}").drop("mark")
+    is_appended = F.col("line_no") == APPENDED_LINE_NO
+    adopted = history.where(~is_appended)
+    unmarked = written(marks(adopted).where("coalesce(mark, 0) = 0"))
+    trusted = lookup(adopted, unmarked, "wallet", "left_anti", spread_by="line_no")
+    return trusted.unionByName(history.where(is_appended))
 
 
 def refresh_and_report(inputs: Inputs, output: str, run_id: str | None = None) -> DataFrame:
@@ -32,11 +35,11 @@ def refresh_and_report(inputs: Inputs, output: str, run_id: str | None = None) -
     finished refresh and gives the same ``is_new``.
     """
     folder = inputs.history_folder
-    label = f"run-{run_id or uuid.uuid4().hex}"
-    if folder.versions.find(label) is None:
-        refresh_history(inputs, label)
+    run_id = run_id or uuid.uuid4().hex
+    if folder.versions.find(run_id) is None:
+        refresh_history(inputs, run_id)
 
-    history = _trusted_lines(checkpoint(folder.lines()))
+    history = _trusted_lines(folder.lines())
     measured = checkpoint(
         measured_saved_txs(inputs.ledger, inputs.wallets, inputs.watchlist, history, *LAYOUTS)
     )
@@ -45,7 +48,7 @@ def refresh_and_report(inputs: Inputs, output: str, run_id: str | None = None) -
         report = save_wallet_report(layout(only(measured, program)), output, program)
         listings.append(report.select("wallet", "txid", "tx_date", F.lit(program).alias("program")))
 
-    earlier = saved_hashes(folder.lines(before=folder.versions.find(label)))
+    earlier = saved_hashes(folder.lines(before=folder.versions.find(run_id)))
     return (
         reduce(DataFrame.unionByName, listings)
         .join(earlier.withColumn("was_saved", F.lit(True)), ["wallet", "txid"], "left")

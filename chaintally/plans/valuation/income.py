@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import ratio, whole_coins, whole_tokens
-from chaintally.operators import flows
 from chaintally.operators.joins import config_table
 from chaintally.operators.prices import COIN_SYMBOL, block_prices, coin_prices, with_quote
-from chaintally.operators.programs import COIN_AIRDROP, only, payouts, rule_for, watched_outputs
+from chaintally.operators.programs import (
+    COIN_AIRDROP,
+    only,
+    payouts,
+    program_activity,
+    rule_for,
+    watched_outputs,
+)
 from chaintally.plans.rewards.measures import exact_measures
 from chaintally.sources.csv_files import save_report_per
 from chaintally.sources.inputs import Inputs
@@ -66,11 +72,10 @@ def yearly_income(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """Coin rewards per wallet and year. A tx counts once however many programs match it."""
-    legs = flows.wallet_legs(ledger, wallets)
-    in_programs = legs.join(watched_outputs(ledger, watchlist), "tx_id", "left_semi")
-    rewards = ledger.with_time(flows.coin_flows(in_programs, "wallet").where("net > 0"))
     return (
-        rewards.join(coin_prices(ledger, prices), "block_id")
+        program_activity(ledger, wallets, watchlist)
+        .where("net > 0")
+        .join(coin_prices(ledger, prices), "block_id")
         .withColumns({"year": F.year("tx_time"), "coins": whole_coins("net")})
         .groupBy("wallet", "year")
         .agg(

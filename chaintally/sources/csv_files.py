@@ -20,11 +20,15 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Giving the reader some other spelling of null keeps a quoted empty text apart from an empty field.
+_UNUSED_TEXT = "\0null\0"
+
 
 def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
     """A reader that fails on a wrong header or a malformed row instead of guessing."""
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.format("csv").schema(schema).options(**_DIALECT, **strict)
+    reader = spark.read.format("csv").schema(schema)
+    return reader.options(**_DIALECT, **strict, nullValue=_UNUSED_TEXT)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.operators.joins import lookup
 from chaintally.sources import files
 from chaintally.sources.csv_files import csv_reader, csv_writer
@@ -78,6 +79,8 @@ class HistoryFolder:
 
     def adopt(self, lines: DataFrame) -> None:
         """Start from the lines of existing single-wallet history files."""
+        if self.versions.committed:
+            raise InputError(f"{self.versions.root} already holds a history")
         self._commit("adoption", {"lines": lines}, full=True)
 
     def replace(self, rows: DataFrame) -> None:

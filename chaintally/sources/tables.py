@@ -78,11 +78,6 @@ class KeyedTable:
         """The stored rows that agree with some row of ``keys``, a table of key columns."""
         return self.read(lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
-    def where(self, condition: str) -> DataFrame:
-        """The stored rows that meet a selective condition, without shuffling the others."""
-        ever_met = self._changes.scan(self.versions.current()).where(condition)
-        return self.matching(ever_met.select(*self.key)).where(condition)
-
     def upsert(self, rows: DataFrame, label: str, *, delete_when: str = "false") -> DataFrame:
         """Insert or replace rows, at most one per key; those meeting ``delete_when`` are removed."""
         stored = self._changes.write(rows.withColumn("deleted", F.expr(delete_when)), label)

@@ -12,12 +12,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def statement(path: Path) -> str:
-    """A file's query, preceded by the shared terms that it may use."""
+def with_terms(query: str) -> str:
+    """A query, preceded by the shared terms that it may use."""
     terms = (_PACKAGE / "plans" / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{terms}\nSELECT * FROM (\n{query})"
 
 
 def statements(root: Path = _PACKAGE) -> dict[str, str]:
     """Every statement under a folder, by query name."""
-    return {path.stem: statement(path) for path in sorted(root.glob("**/sql/*.sql"))}
+    paths = sorted(root.glob("**/sql/*.sql"))
+    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}

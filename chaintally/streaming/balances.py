@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.flows import wallet_outputs
 from chaintally.plans.maintenance.unspent import Load, OpenOutputs
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
@@ -15,14 +16,7 @@ _BALANCES = (
     "wallet string, outputs bigint, received decimal(38,0), unspent_outputs bigint, "
     "balance decimal(38,0)"
 )
-
-# How a batch changes a wallet's figures, summed over the wallet's outputs that it brings or spends.
-_CHANGES = {
-    "outputs": "int(is_new)",
-    "received": "int(is_new) * value",
-    "unspent_outputs": "int(is_new) - int(is_spent)",
-    "balance": "(int(is_new) - int(is_spent)) * value",
-}
+_FIGURES = ["outputs", "received", "unspent_outputs", "balance"]
 
 
 def follow_balances(
@@ -38,15 +32,20 @@ def follow_balances(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         landed = Ledger(lambda table: rows_of(batch, table))
-        load = Load(landed.outputs, landed.inputs)
+        wallets = inputs.reopened().wallets
+        touched = open_outputs.apply(Load(landed.outputs, landed.inputs), wallets, batch_no)
+        step = f"(int(load_no = {batch_no}) - int(is_spent))"
+        holdings = touched.where("wallet IS NOT NULL").selectExpr(
+            "wallet", f"{step} AS unspent_outputs", f"{step} * value AS balance"
+        )
         changes = (
-            open_outputs.apply(load, inputs.reopened().wallets, batch_no)
-            .where("wallet IS NOT NULL")
-            .withColumn("is_new", F.expr(f"load_no = {batch_no}"))
+            wallet_outputs(landed, wallets)
+            .selectExpr("wallet", "1 AS outputs", "value AS received")
+            .unionByName(holdings, allowMissingColumns=True)
             .groupBy("wallet")
-            .agg(*(F.expr(f"sum({change}) AS {name}") for name, change in _CHANGES.items()))
+            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FIGURES))
         )
-        balances.merge(changes, f"batch-{batch_no}", {name: f"sum({name})" for name in _CHANGES})
+        balances.merge(changes, f"batch-{batch_no}", {name: f"sum({name})" for name in _FIGURES})
 
     follow(side_by_side(tx_out=outputs, tx_in=spends), folder, take_batch, every)
     return balances.read()

@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.functions.amounts import whole_coins
-from chaintally.operators.flows import wallet_txs
+from chaintally.operators.flows import wallet_flows
+from chaintally.operators.increments import around_blocks
 from chaintally.operators.programs import watched_outputs
 from chaintally.operators.running import running
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import checkpoint
-from chaintally.sources.tables import AppendTable, KeyedTable
+from chaintally.sources.tables import AppendTable
 from chaintally.streaming.feeds import follow
-from chaintally.streaming.rewards import ledger_around
 
 CHAIN_EVENTS = "event_no bigint, event string, block_id bigint"
 
 _ENTRIES = (
-    "wallet string, entry string, program string, txid string, block_id bigint, "
-    "tx_time timestamp_ntz, ada_amount decimal(38,6), status string"
+    "event_no bigint, wallet string, entry string, program string, txid string, block_id bigint, "
+    "tx_time timestamp_ntz, ada_amount decimal(38,6)"
 )
-_KEY = ["wallet", "entry", "program", "txid"]
 
 
 def _surviving_blocks(events: DataFrame) -> DataFrame:
@@ -42,17 +41,19 @@ def _surviving_blocks(events: DataFrame) -> DataFrame:
 
 
 def _entries_of(blocks: DataFrame, inputs: Inputs) -> DataFrame:
-    """A history entry per wallet and tx of some blocks, and a reward entry per program paying it."""
-    txs = checkpoint(inputs.ledger.table("tx").join(blocks, "block_id", "left_semi"))
-    ledger = ledger_around(inputs.ledger, txs)
+    """A history entry per wallet and tx of some blocks, and a reward entry per paying program."""
+    ledger = around_blocks(inputs.ledger, blocks)
     programs = watched_outputs(ledger, inputs.watchlist).groupBy("tx_id")
+    flows = wallet_flows(ledger, inputs.wallets).join(
+        programs.agg(F.expr("collect_set(program) AS programs")), "tx_id", "left"
+    )
     paying = "if(net > 0 AND programs IS NOT NULL, programs, array())"
     return (
-        wallet_txs(ledger, inputs.wallets)
-        .join(programs.agg(F.expr("collect_set(program) AS programs")), "tx_id", "left")
-        .selectExpr("*", f"posexplode(array_prepend({paying}, '')) AS (place, program)")
+        ledger.with_time(flows)
+        .join(blocks, "block_id")
+        .withColumn("program", F.expr(f"explode(array_prepend({paying}, string(NULL)))"))
+        .withColumn("entry", F.expr("if(program IS NULL, 'history', 'reward')"))
         .withColumn("ada_amount", whole_coins("net"))
-        .selectExpr("*", "if(place = 0, 'history', 'reward') AS entry", "'live' AS status")
     )
 
 
@@ -61,30 +62,35 @@ def follow_chain_tip(
 ) -> DataFrame:
     """Report each block's history and reward entries at once, and withdraw them on a rollback.
 
-    A withdrawn entry stays, with ``status`` set to ``withdrawn``, so that whoever was told of it can
-    be told again. It goes back to ``live``, with its new block, if the tx is included again.
-    ``program`` is null in history entries. For ``folder`` and ``every``, see :func:`.feeds.follow`.
+    Entries go to ``<folder>/reported``, and a rollback copies those that it voids to
+    ``<folder>/withdrawn``, so whoever acted on an entry can be told. A tx that is included again is
+    reported again under its new block's ``event_no``. The result is every entry with its
+    ``status``, live or withdrawn. For ``folder`` and ``every``, see :func:`.feeds.follow`.
     """
-    entries = KeyedTable(inputs.spark, f"{folder}/entries", _ENTRIES, _KEY)
+    reported = AppendTable(inputs.spark, f"{folder}/reported", _ENTRIES)
+    withdrawn = AppendTable(inputs.spark, f"{folder}/withdrawn", _ENTRIES)
     journal = AppendTable(inputs.spark, f"{folder}/events", CHAIN_EVENTS)
 
+    def entries() -> DataFrame:
+        void = withdrawn.read().selectExpr("event_no", "'withdrawn' AS status").distinct()
+        return reported.read().join(void, "event_no", "left").fillna({"status": "live"})
+
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label = f"batch-{batch_no}"
-        first_event, fork = batch.selectExpr(
-            "min(event_no)", "min(if(event = 'rollback', block_id, NULL))"
+        first_event, new_blocks, fork = batch.selectExpr(
+            "min(event_no)",
+            "count_if(event = 'forward')",
+            "min(if(event = 'rollback', block_id, NULL))",
         ).first()
         if not journal.read(before=label).where(F.col("event_no") >= first_event).isEmpty():
             raise InputError(f"chain event {first_event} arrived after a later one")
-        added = batch if fork is None else checkpoint(_surviving_blocks(batch))
-        changes = _entries_of(added, inputs.reopened())
+        # Withdrawals come first, so that they cannot catch what this batch reports.
         if fork is not None:
-            changes = checkpoint(changes)
-            is_void = f"block_id > {fork} AND status = 'live'"
-            withdrawn = entries.where(is_void).join(changes, _KEY, "left_anti")
-            withdrawn = withdrawn.withColumn("status", F.lit("withdrawn"))
-            changes = withdrawn.unionByName(changes.select(*withdrawn.columns))
-        entries.upsert(changes, label)
+            withdrawn.write(entries().where(f"block_id > {fork} AND status = 'live'"), label)
+        if new_blocks:
+            added = batch if fork is None else checkpoint(_surviving_blocks(batch))
+            reported.write(_entries_of(added, inputs.reopened()), label)
         journal.write(batch, label)
 
     follow(events, folder, take_batch, every)
-    return entries.read().withColumn("program", F.expr("if(entry = 'reward', program, NULL)"))
+    return entries()

@@ -6,9 +6,10 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.operators.increments import Span
 from chaintally.sources.files import table_path
 from chaintally.sources.schemas import TABLES
 from chaintally.sources.scratch import new_folder
@@ -24,15 +25,24 @@ def open_feed(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, order: str | None = None, batches: int = 3
+) -> DataFrame:
     """A stored table as a feed of about ``batches`` micro-batches, for a backfill.
 
-    Rows are dealt out by a hash, without a shuffle, so they arrive in no particular order.
+    The batches are consecutive ranges of the id column ``order``, as a live feed's would be. Without
+    one, rows are dealt out by a hash and arrive in no particular order. Neither needs a shuffle.
     """
     schema, folder = TABLES[table], new_folder(spark, f"{table}-feed")
     rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
-    dealt = rows.withColumn("lot", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-    dealt.write.partitionBy("lot").parquet(folder)
+    span = Span.of(rows, order) if order else Span(None, None)
+    if span.low is None:
+        lot = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
+        rows.withColumn("lot", lot).write.partitionBy("lot").parquet(folder)
+    else:
+        # A feed takes files in the order in which they were written.
+        for lot, part in enumerate(span.split(batches)):
+            rows.where(part.covers(order)).write.parquet(f"{folder}/lot={lot}")
     file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return open_feed(spark, folder, schema, max(math.ceil(file_count / batches), 1))
 
@@ -48,16 +58,6 @@ def rows_of(batch: DataFrame, feed: str) -> DataFrame:
     return batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*")
 
 
-def span_of(rows: DataFrame, column: str) -> Callable[[str], Column]:
-    """A test for lying between the least and the greatest value of a column in a micro-batch.
-
-    Ids rise along the chain, so as a filter on a stored table it lets Parquet skip all but the files
-    near the batch.
-    """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return lambda other: F.col(other).between(low, high)
-
-
 def follow(
     stream: DataFrame,
     folder: str,

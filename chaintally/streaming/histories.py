@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
 from chaintally.operators.flows import wallet_outputs
+from chaintally.operators.increments import Span, around_outputs
 from chaintally.operators.saved_lines import parse_lines
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.tables import AppendTable, KeyedTable
-from chaintally.streaming.feeds import follow, rows_of, side_by_side, span_of
+from chaintally.streaming.feeds import follow, rows_of, side_by_side
 
 _HISTORY = "wallet string, tx_hash string, out_index int, block_id bigint, timestamp timestamp_ntz"
 _HELD_BACK = (
@@ -34,8 +35,7 @@ def follow_outputs(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         current = inputs.reopened()
-        nearby_txs = current.ledger.table("tx").where(span_of(batch, "tx_id")("id"))
-        ledger = current.ledger.replacing(tx_out=batch, tx=nearby_txs)
+        ledger = around_outputs(current.ledger, batch)
         rows = ledger.with_time(wallet_outputs(ledger, current.wallets))
         history.write(rows.selectExpr(*HISTORY_LAYOUT, "out_index"), f"batch-{batch_no}")
 
@@ -67,7 +67,8 @@ def follow_separate_feeds(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label, landed = f"batch-{batch_no}", Ledger(lambda table: rows_of(batch, table))
-        nearby_txs = seen_txs.read(before=label).where(span_of(landed.outputs, "tx_id")("tx_id"))
+        span = Span.of(landed.outputs, "tx_id")
+        nearby_txs = seen_txs.read(before=label).where(span.covers("tx_id"))
         known_txs = nearby_txs.unionByName(seen_txs.write(landed.txs, label)).select(
             "tx_id", lower_hex("hash").alias("found_hash"), F.expr("block_id AS found_block")
         )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.increments import Span
 from chaintally.sources.schemas import PRICE_TICKS
 from chaintally.sources.tables import AppendTable, KeyedTable
-from chaintally.streaming.feeds import follow, span_of
+from chaintally.streaming.feeds import follow
 
 _DAILY_PRICES = (
     "symbol string, day date, open_usd decimal(18,8), high_usd decimal(18,8), "
@@ -48,7 +49,7 @@ def follow_prices(ticks: DataFrame, folder: str, every: str | None = None) -> Da
         label = f"batch-{batch_no}"
         rejected.write(batch.where("usd IS NULL OR usd <= 0"), label)
         new = accepted.write(batch.where("usd > 0").selectExpr("*", "date(quote_time) AS day"), label)
-        nearby = accepted.read().where(span_of(new, "day")("day"))
+        nearby = accepted.read().where(Span.of(new, "day").covers("day"))
         touched = nearby.join(new.select(*_DAY).distinct(), _DAY, "left_semi")
         days.upsert(daily_prices(touched), label)
 

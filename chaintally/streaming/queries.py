@@ -12,15 +12,16 @@ from chaintally.streaming.feeds import replay
 
 def history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets' histories, built as outputs arrive."""
-    inputs, outputs = Inputs.in_folder(spark, data_dir), replay(spark, data_dir, "tx_out")
+    inputs = Inputs.in_folder(spark, data_dir)
+    outputs = replay(spark, data_dir, "tx_out", order="tx_id")
     return histories.follow_outputs(outputs, inputs, new_folder(spark, "history"))
 
 
 def late_block_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet output from three separate feeds, complete or waiting for its tx or block."""
-    outputs, txs, blocks = (replay(spark, data_dir, name) for name in ("tx_out", "tx", "chain_block"))
-    inputs, folder = Inputs.in_folder(spark, data_dir), new_folder(spark, "history")
-    return histories.follow_separate_feeds(outputs, txs, blocks, inputs, folder)
+    inputs = Inputs.in_folder(spark, data_dir)
+    feeds = (replay(spark, data_dir, table) for table in ("tx_out", "tx", "chain_block"))
+    return histories.follow_separate_feeds(*feeds, inputs, new_folder(spark, "history"))
 
 
 def saved_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,20 +32,23 @@ def saved_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program txs of tracked wallets, detected and valued as txs arrive."""
-    inputs, txs = Inputs.in_folder(spark, data_dir), replay(spark, data_dir, "tx")
+    inputs = Inputs.in_folder(spark, data_dir)
+    txs = replay(spark, data_dir, "tx", order="id")
     return rewards.follow_txs(txs, inputs, new_folder(spark, "rewards"))
 
 
 def program_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs paid to each program in sliding one-day windows."""
-    inputs, outputs = Inputs.in_folder(spark, data_dir), replay(spark, data_dir, "tx_out")
+    inputs = Inputs.in_folder(spark, data_dir)
+    outputs = replay(spark, data_dir, "tx_out", order="tx_id")
     return rewards.follow_program_activity(outputs, inputs, new_folder(spark, "activity"))
 
 
 def wallet_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's balance, kept from the feeds of outputs and inputs."""
-    outputs, spends = (replay(spark, data_dir, name) for name in ("tx_out", "tx_in"))
+    """Each wallet's balance, kept from a feed of outputs and a feed of inputs that runs ahead."""
     inputs = Inputs.in_folder(spark, data_dir)
+    outputs = replay(spark, data_dir, "tx_out", order="tx_id")
+    spends = replay(spark, data_dir, "tx_in", order="tx_in_id", batches=2)
     return balances.follow_balances(outputs, spends, inputs, new_folder(spark, "balances"))
 
 

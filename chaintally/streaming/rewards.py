@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import whole_coins
+from chaintally.operators.increments import around_outputs, around_txs
 from chaintally.operators.programs import participation, program_outputs
 from chaintally.sources.inputs import Inputs
-from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint
 from chaintally.sources.tables import AppendTable, KeyedTable
-from chaintally.streaming.feeds import follow, span_of
+from chaintally.streaming.feeds import follow
 
 _REWARD_FEED = (
     "wallet string, program string, txid string, tx_time timestamp_ntz, "
@@ -23,26 +22,13 @@ _WINDOWS = (
 )
 
 
-def ledger_around(ledger: Ledger, txs: DataFrame) -> Ledger:
-    """The ledger cut down to some ``tx`` rows, their inputs, and the outputs they make or spend.
-
-    Everything after this cut costs in proportion to the batch and not to the chain.
-    """
-    ids = txs.selectExpr("id AS tx_id")
-    nearby_inputs = ledger.table("tx_in").where(span_of(txs, "id")("tx_in_id"))
-    inputs = checkpoint(nearby_inputs.join(ids.toDF("tx_in_id"), "tx_in_id", "left_semi"))
-    makers = ids.unionByName(inputs.selectExpr("tx_out_id AS tx_id"))
-    outputs = checkpoint(ledger.table("tx_out").join(makers, "tx_id", "left_semi"))
-    return ledger.replacing(tx=txs, tx_in=inputs, tx_out=outputs)
-
-
 def follow_txs(txs: DataFrame, inputs: Inputs, folder: str, every: str | None = None) -> DataFrame:
     """Append a row with the net coin for each wallet and program that a feed's ``tx`` rows touch."""
     feed = AppendTable(inputs.spark, f"{folder}/rewards", _REWARD_FEED)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         current = inputs.reopened()
-        found = participation(ledger_around(current.ledger, batch), current.wallets, current.watchlist)
+        found = participation(around_txs(current.ledger, batch), current.wallets, current.watchlist)
         kind = F.expr("CASE WHEN net > 0 THEN 'gain' WHEN net < 0 THEN 'cost' ELSE 'even' END")
         rows = found.withColumns({"ada_amount": whole_coins("net"), "kind": kind})
         feed.write(rows, f"batch-{batch_no}")
@@ -62,8 +48,7 @@ def follow_program_activity(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         current = inputs.reopened()
-        nearby_txs = current.ledger.table("tx").where(span_of(batch, "tx_id")("id"))
-        ledger = current.ledger.replacing(tx_out=batch, tx=nearby_txs)
+        ledger = around_outputs(current.ledger, batch)
         added = (
             ledger.with_time(program_outputs(ledger, current.watchlist))
             .withColumn("window", F.window("tx_time", "24 hours", "6 hours"))
