@@ -1,0 +1,134 @@
+"""Analyses that look for structure, on ledgers where the structure was planted."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
+
+import pytest
+
+from chaintally.plans.graph import queries as graph_queries
+from chaintally.plans.graph.communities import find_communities
+from chaintally.plans.graph.distance import distances
+from chaintally.plans.graph.payments import PaymentGraph
+from chaintally.plans.graph.similarity import similar_pairs
+from chaintally.plans.graph.tracing import lineage, trace_forward
+from chaintally.plans.programs.inference import propose_rules
+from chaintally.plans.programs.queries import program_rule_inference
+from tests.ledgers import LedgerBuilder
+from tests.support import ask, rows_of
+
+
+def ledger_of_payments(payments) -> LedgerBuilder:
+    """Each payment spends an output that was made for the purpose."""
+    built = LedgerBuilder()
+    for number, (payer, payee) in enumerate(payments):
+        built.tx(2 * number, 1, [], [(payer, 1)])
+        built.tx(2 * number + 1, 1, [(2 * number, 0)], [(payee, 1)])
+    return built
+
+
+def test_planted_circles_are_found_despite_a_hub_and_a_program(load, either_size):
+    chance = random.Random(3)
+    circles = [[f"c{circle}-{n}" for n in range(8)] for circle in range(6)]
+    everyone = [member for circle in circles for member in circle]
+    payments = [chance.sample(circle, 2) for circle in circles for _ in range(60)]
+    payments += [chance.sample(everyone, 2) for _ in range(20)]
+    payments += [(member, "hub") for member in everyone] + [("treasury", m) for m in everyone[:11]]
+    built = ledger_of_payments([*payments, ("treasury", "loner")]).watch("p", "coin", "treasury")
+    inputs = load(built)
+    found = find_communities(PaymentGraph.of(inputs.ledger), inputs.watchlist)
+    rows = {row.address: row for row in found.collect()}
+
+    assert rows.keys() == {*everyone, "hub", "loner"}
+    for circle, rewarded in zip(circles, [8, 3, 0, 0, 0, 0]):
+        assert {rows[member].community for member in circle} == {circle[0]}
+        assert rows[circle[0]].rewarded_members == rewarded
+        assert rows[circle[0]].internal_share > 0.7
+    assert tuple(rows["loner"]) == ("loner", "loner", 1, 1, None)
+
+
+def test_communities_of_the_sample_are_far_from_chance(spark, sample_data):
+    folder = f"{sample_data}/sf0.01"
+    community = dict(rows_of(graph_queries.payment_communities(spark, folder), "address", "community"))
+    volumes, inside = Counter(), 0
+    for src, dst, weight in ask(folder, "FROM payment_edges"):
+        if src in community and dst in community:
+            volumes[community[src]] += weight
+            volumes[community[dst]] += weight
+            inside += 2 * weight * (community[src] == community[dst])
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    assert inside / volumes.total() - by_chance > 0.3
+
+
+def test_distances_along_a_long_chain_with_a_shortcut(load):
+    chain = [(f"a{n}", f"a{n + 1}") for n in range(600)]
+    built = ledger_of_payments([*chain, ("a10", "a500"), ("x", "y"), ("y", "x")])
+    inputs = load(built.watch("p", "coin", "a0").wallets("a0", "a499", "a500", "a600", "x"))
+    assert rows_of(distances(PaymentGraph.of(inputs.ledger), inputs.wallets, inputs.watchlist)) == [
+        ("p", "a0", 0, None),
+        ("p", "a499", 499, "a498"),
+        ("p", "a500", 11, "a10"),
+        ("p", "a600", 111, "a599"),
+    ]
+
+
+def test_lineage_follows_thousands_of_change_outputs(load, either_size):
+    built = LedgerBuilder().watch("p", "coin", "treasury").tx(0, 1, [], [("treasury", 9)])
+    for tx_id in range(1, 5000):
+        built.tx(tx_id, 1, [(tx_id - 1, 0)], [("treasury", 9)])
+    inputs = load(built)
+    traced = rows_of(lineage(inputs.ledger, inputs.watchlist), "tx_id", "root_tx_id", "depth")
+    assert traced == [(tx_id, 0, tx_id) for tx_id in range(5000)]
+
+
+@pytest.mark.parametrize("spends", [1, 6])
+def test_tracing_neither_makes_nor_loses_coin(untidy, untidy_dir, spends):
+    seeds = ask(untidy_dir, "SELECT value FROM distributed WHERE program = 'coin_airdrop'")
+    traced = trace_forward(untidy.ledger, untidy.watchlist, spends=spends)
+    total = sum(row.traced for row in traced.collect())
+    assert total == pytest.approx(sum(float(value) for (value,) in seeds), rel=1e-12)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(2, 5), Fraction(1)])
+def test_similar_wallets_equal_brute_force(load, threshold):
+    chance = random.Random(4)
+    sets = {f"w{n:02}": {0, *chance.sample(range(1, 18), chance.randint(2, 13))} for n in range(70)}
+    sets["copy"] = max(sets.values(), key=len)
+    payees = defaultdict(list)
+    for wallet, tx_ids in sets.items():
+        for tx_id in [*tx_ids, 0]:
+            payees[tx_id].append((wallet, 1))
+    built = LedgerBuilder().wallets(*sets)
+    for tx_id, outputs in payees.items():
+        built.tx(tx_id, 1, [], outputs)
+    inputs = load(built)
+    assert rows_of(similar_pairs(inputs.ledger, inputs.wallets, threshold)) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 5), 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
+
+
+def test_an_unlisted_token_address_is_proposed_with_its_rule(load):
+    built = LedgerBuilder().watch("new", "coin", "coins")
+    built.tx(0, 1, [], [("coins", 10_000), ("tokens", 5, {7: 1000})])
+    for n in range(1, 9):
+        change = [("coins", 10_000 - 100 * n), ("tokens", 5, {7: 1000 - 10 * n})]
+        built.tx(n, 1, [(n - 1, 0), (n - 1, 1)], [*change, (f"user{n}", 90, {7: 10})], fee=10)
+        built.tx(100 + n, 1, [], [("voter", 50)]).tx(200 + n, 1, [(100 + n, 0)], [("coins", 50)])
+    inputs = load(built)
+    proposed = propose_rules(inputs.ledger, inputs.watchlist)
+    assert rows_of(proposed, "address", "listed", "role", "measure", "asset_ident") == [
+        ("coins", True, "coin", "net_coin", None),
+        ("tokens", False, "token", "largest_token", 7),
+    ]
+
+
+def test_proposals_agree_with_the_rules_written_by_hand(spark, sample_data):
+    proposals = program_rule_inference(spark, f"{sample_data}/sf0.01").collect()
+    verdicts = Counter(row.verdict for row in proposals)
+    assert verdicts["new"] > 0
+    assert verdicts["confirmed"] >= 0.9 * (verdicts["confirmed"] + verdicts["differs"]) > 0
