@@ -1 +1 @@
-"""Models learned from the ledger with Spark ML."""
+"""Models learned from the ledger."""

@@ -1,33 +1,54 @@
 """Forecasting each wallet's next monthly airdrop.
 
-A wallet's amounts scatter around a level of its own, and all levels drift. The forecast therefore
-starts from the last amount and applies a correction, in logarithms, that a linear regression learns
-from every earlier step from one paid month to the next.
+A wallet's amounts scatter around a level of its own, all levels drift, and now and then an amount
+is far off or the level jumps. Least squares is thrown by the last two, so the forecast is chosen by
+a backtest instead: each way of estimating the level is tried with each drift on every earlier step
+from one paid month to the next, and the pair with the least absolute error wins. Repeating the last
+amount is among the candidates. All of this is in logarithms.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import month_number
-from chaintally.plans.models.training import with_features
 from chaintally.plans.programs.payout_stats import monthly_totals
-from chaintally.sources.scratch import checkpoint, measuring
+from chaintally.sources.scratch import checkpoint
 
-# How far the last amount lies from the wallet's median and mean, and the months of drift since it
-# and since the middle of the wallet's record.
-FEATURES = ["median - level", "mean - level", "next_month - month_no", "month_no - mean_month"]
+# Growth per month, from -5% to 5%.
+_DRIFTS = [step / 200 for step in range(-10, 11)]
 
-# With fewer earlier steps than this to learn from, the forecast is the last amount.
-_MIN_EXAMPLES = 20
+# Amounts within this distance, a factor of about 2.2, count as the same level.
+_SAME_LEVEL = 0.8
+
+# Which of a wallet's paid months each estimate averages: the last one; those near the last; those
+# near the median of the last three, which passes over a single stray amount.
+_ESTIMATES = [
+    "paid.month_no = month_no",
+    f"abs(paid.level - level) < {_SAME_LEVEL}",
+    f"abs(paid.level - recent_median) < {_SAME_LEVEL}",
+]
+
+
+def _estimate(months: str) -> str:
+    """How far the mean of some paid months lies from the last amount, and how old they will be."""
+    chosen = f"filter(record, paid -> {months})"
+
+    def mean(term: str) -> str:
+        return f"aggregate({chosen}, 0D, (sum, paid) -> sum + ({term})) / size({chosen})"
+
+    shift, age = mean("paid.level - level"), mean("next_month - paid.month_no")
+    return f"struct({shift} AS shift, {age} AS age)"
 
 
 def _steps(totals: DataFrame, month: date) -> DataFrame:
-    """Each paid month before ``month``, with what was known by then and the step that followed."""
+    """Each paid month before ``month``, with the ``estimates`` as of then and the next ``change``.
+
+    A wallet's record has one entry per month at most, so it is small enough to hold as an array.
+    """
     so_far = Window.partitionBy("wallet").orderBy("month_no")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past = (
@@ -37,16 +58,33 @@ def _steps(totals: DataFrame, month: date) -> DataFrame:
     )
     known = past.withColumns(
         {
-            "months_paid": F.count("*").over(so_far),
-            "levels": F.sort_array(F.collect_list("level").over(so_far)),
-            "mean": F.avg("level").over(so_far),
-            "mean_month": F.avg("month_no").over(so_far),
+            "record": F.collect_list(F.struct("month_no", "level")).over(so_far),
+            "recent": F.sort_array(F.collect_list("level").over(so_far.rowsBetween(-2, 0))),
             "next_month": F.coalesce(F.lead("month_no").over(so_far), "target"),
-            "label": F.lead("level").over(so_far) - F.col("level"),
+            "change": F.lead("level").over(so_far) - F.col("level"),
         }
+    ).withColumn("recent_median", F.expr("if(size(recent) = 3, recent[1], level)"))
+    return known.selectExpr(
+        "wallet",
+        "bigint(size(record)) AS months_paid",
+        "total",
+        "actual",
+        "change",
+        f"array({', '.join(map(_estimate, _ESTIMATES))}) AS estimates",
+    )
+
+
+def _backtest(steps: DataFrame) -> tuple[int, float]:
+    """The estimate and drift with the least error so far; the simplest among equals."""
+    errors = (
+        steps.where("change IS NOT NULL")
+        .selectExpr("change", "posexplode(estimates) AS (choice, estimate)")
+        .withColumn("drift", F.explode(F.lit(_DRIFTS)))
+        .groupBy("choice", "drift")
+        .agg(F.expr("round(avg(abs(estimate.shift + drift * estimate.age - change)), 9) AS error"))
     )
-    median = "(levels[int((months_paid - 1) / 2)] + levels[int(months_paid / 2)]) / 2"
-    return known.withColumn("median", F.expr(median)).drop("levels")
+    best = errors.orderBy("error", "choice", F.abs("drift"), "drift").first()
+    return (best.choice, best.drift) if best else (0, 0.0)
 
 
 def forecast_month(payouts: DataFrame, month: date) -> DataFrame:
@@ -54,18 +92,13 @@ def forecast_month(payouts: DataFrame, month: date) -> DataFrame:
 
     ``payouts`` are those of one program. The forecast uses nothing from that month on.
     """
-    steps, examples = measuring(checkpoint, _steps(monthly_totals(payouts), month), "count(label)")
-    steps = with_features(steps, FEATURES)
-    latest = steps.where("label IS NULL")
-    if examples >= _MIN_EXAMPLES:
-        regression = LinearRegression(fitIntercept=False, regParam=0.001, solver="normal")
-        latest = regression.fit(steps.where("label IS NOT NULL")).transform(latest)
-    else:
-        latest = latest.withColumn("prediction", F.lit(0.0))
-    return latest.selectExpr(
+    steps = checkpoint(_steps(monthly_totals(payouts), month))
+    choice, drift = _backtest(steps)
+    correction = f"estimates[{choice}].shift + {drift!r}D * estimates[{choice}].age"
+    return steps.where("change IS NULL").selectExpr(
         "wallet",
         "months_paid",
         "total AS last_total",
-        "double(total) * exp(prediction) AS predicted",
+        f"double(total) * exp({correction}) AS predicted",
         "actual",
     )

@@ -2,7 +2,7 @@
 
 One known address of a program is enough to start. The proposal has three parts:
 
-* **Addresses.** Unlisted addresses that keep paying out in the program's txs and do little else.
+* **Addresses.** Unlisted addresses that recur in the program's txs, whoever takes part.
 * **Role and token.** What each address gives away on net in the txs that it funds.
 * **Measure.** Whether that is coin, a token or both.
 """
@@ -13,55 +13,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators import flows
-from chaintally.operators.joins import config_table, lookup
-from chaintally.operators.programs import program_tx_ids
+from chaintally.operators.joins import config_table
+from chaintally.operators.programs import program_addresses, program_tx_ids
 from chaintally.operators.tokens import token_names
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, written
 
-# An unlisted address is proposed when it pays others in this many of a program's txs, and those
-# make up this share of all the txs in which it pays anyone.
-MIN_PAYING_TXS = 5
-MIN_DEDICATION = 0.9
+# An unlisted address is proposed when it is paid in this share of a program's txs, next to at least
+# this many different participants. Txs that pay more outsiders than the limit are batch payouts,
+# whose recipients recur without belonging to the program.
+MIN_TX_SHARE = 0.05
+MIN_PARTICIPANTS = 8
+MAX_OUTSIDERS = 3
 
 # An address pays in coin, or in one token, when that leaves it in this share of its paying txs.
 USUAL_SHARE = 0.5
 
 
-def _outgoings(ledger: Ledger) -> DataFrame:
-    """``tx_id, address, ident`` of what an address gives away on net; a null ident is coin.
-
-    A loss of coin that the fee accounts for is not a payment.
-    """
-    coin = ledger.outputs.withColumn("ident", F.lit(None).cast("bigint"))
-    tokens = ledger.outputs.drop("value").join(
-        ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"
+def _companions(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
+    """``program, address`` of unlisted addresses that recur next to ever different participants."""
+    txs = checkpoint(program_tx_ids(ledger, watchlist))
+    per_tx = Window.partitionBy("tx_id", "program")
+    outsiders = (
+        ledger.outputs.join(txs, "tx_id")
+        .join(program_addresses(watchlist), ["program", "address"], "left_anti")
+        .select("tx_id", "program", "address")
+        .distinct()
+        .withColumn("outsiders", F.count("*").over(per_tx))
+        .withColumn("company", F.expr("bit_xor(xxhash64(address))").over(per_tx))
+    )
+    recurring = (
+        outsiders.where(f"outsiders BETWEEN 2 AND {MAX_OUTSIDERS}")
+        .groupBy("program", "address")
+        .agg(
+            F.expr("count(*) AS shared_txs"),
+            F.expr("count(DISTINCT company) AS participants"),
+        )
+        .where(f"participants >= {MIN_PARTICIPANTS}")
     )
-    losses = flows.coin_flows(flows.legs(ledger, coin.unionByName(tokens)), "address", "ident")
-    paid = losses.where("net < 0").join(ledger.txs, "tx_id").where("ident IS NOT NULL OR -net > fee")
-    return paid.select("tx_id", "address", "ident")
+    sized = recurring.join(txs.groupBy("program").count(), "program")
+    return sized.where(f"shared_txs >= {MIN_TX_SHARE} * count").select("program", "address")
 
 
-def _dedicated_payers(ledger: Ledger, watchlist: DataFrame, outgoings: DataFrame) -> DataFrame:
-    """``program, address`` of addresses that pay out almost only in one program's payout txs.
+def _outgoings(ledger: Ledger, outputs: DataFrame) -> DataFrame:
+    """``tx_id, address, ident`` of what some outputs' owners give away; a null ident is coin.
 
-    Txs in which a listed address gains coin are deposits and votes, and say nothing about who pays
-    the rewards.
+    A loss of coin that the fee accounts for is not a payment.
     """
-    listed = ledger.outputs.join(config_table(watchlist.drop("role").distinct()), "address")
-    deposits = flows.coin_flows(flows.legs(ledger, listed), "program").where("net > 0")
-    payout_txs = program_tx_ids(ledger, watchlist).join(deposits, ["tx_id", "program"], "left_anti")
-    paying = outgoings.select("tx_id", "address").distinct()
-    everywhere = paying.groupBy("address").agg(F.expr("count(*) AS all_txs"))
-    return (
-        paying.join(payout_txs, "tx_id")
-        .groupBy("program", "address")
-        .count()
-        .where(f"count >= {MIN_PAYING_TXS}")
-        .join(everywhere, "address")
-        .where(f"count >= {MIN_DEDICATION} * all_txs")
-        .select("program", "address")
+    coin = outputs.withColumn("ident", F.lit(None).cast("bigint"))
+    tokens = outputs.drop("value").join(
+        ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"
     )
+    nets = flows.coin_flows(flows.legs(ledger, coin.unionByName(tokens)), "address", "ident")
+    losses = nets.where("net < 0").join(ledger.txs, "tx_id")
+    return losses.where("ident IS NOT NULL OR -net > fee").select("tx_id", "address", "ident")
 
 
 def _habits(outgoings: DataFrame) -> DataFrame:
@@ -92,16 +97,12 @@ def propose_rules(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     Only the programs and addresses of the watchlist are used, not its roles. A listed address that
     never pays anyone gives no proposal.
     """
-    outgoings = checkpoint(_outgoings(ledger))
-    listed = watchlist.selectExpr("program", "address", "true AS listed")
-    found = _dedicated_payers(ledger, watchlist, outgoings).withColumn("listed", F.lit(False))
-    members = checkpoint(
-        listed.unionByName(found)
-        .groupBy("program", "address")
-        .agg(F.expr("bool_or(listed) AS listed"))
-    )
-    theirs = lookup(outgoings, members.select("address"), "address", "left_semi", spread_by="tx_id")
-    described = members.join(_habits(theirs), "address").join(token_names(ledger), "ident", "left")
+    listed = watchlist.selectExpr("program", "address", "true AS listed").distinct()
+    found = _companions(ledger, watchlist).withColumn("listed", F.lit(False))
+    members = written(listed.unionByName(found))
+    outputs = ledger.outputs.join(config_table(members), "address", "left_semi")
+    habits = _habits(checkpoint(_outgoings(ledger, outputs)))
+    described = members.join(habits, "address").join(token_names(ledger), "ident", "left")
     return described.selectExpr(
         "program",
         "address",

@@ -9,6 +9,8 @@ from itertools import combinations
 
 import pytest
 
+from chaintally import Inputs
+from chaintally.operators.programs import STAKING, only, watched_outputs
 from chaintally.plans.graph import queries as graph_queries
 from chaintally.plans.graph.communities import find_communities
 from chaintally.plans.graph.distance import distances
@@ -127,6 +129,16 @@ def test_an_unlisted_token_address_is_proposed_with_its_rule(load):
     ]
 
 
+def test_withheld_addresses_of_a_program_are_found_again(spark, sample_data):
+    inputs = Inputs.in_folder(spark, f"{sample_data}/sf0.1")
+    staking = only(inputs.watchlist, STAKING)
+    by_use = watched_outputs(inputs.ledger, staking).groupBy("address").count().collect()
+    seed = staking.where(staking.address == max(by_use, key=lambda row: row["count"]).address)
+    assert rows_of(propose_rules(inputs.ledger, seed), "address", "role") == rows_of(
+        staking, "address", "role"
+    )
+
+
 def test_proposals_agree_with_the_rules_written_by_hand(spark, sample_data):
     proposals = program_rule_inference(spark, f"{sample_data}/sf0.01").collect()
     verdicts = Counter(row.verdict for row in proposals)
