@@ -115,7 +115,7 @@ _OPTIONS = {
     "until": {"type": datetime.fromisoformat, "help": "end of the period, UTC, not included"},
     "cut": {"type": datetime.fromisoformat, "help": "only txs before this time count as known"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when drained"},
-    **{name: {"help": f"feed folder of Parquet files ({ddl})"} for name, ddl in _FEED_SCHEMAS.items()},
+    **{name: {"help": f"feed of Parquet files ({ddl})"} for name, ddl in _FEED_SCHEMAS.items()},
 }
 
 
@@ -166,7 +166,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"chaintally {options['command']}")
     job = COMMANDS[options["command"]]
     try:
-        result = job(*(_argument(spark, options, name) for name in inspect.signature(job).parameters))
+        names = inspect.signature(job).parameters
+        result = job(*(_argument(spark, options, name) for name in names))
     except InputError as error:
         print(f"chaintally: {error}", file=sys.stderr)
         return 2

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import fits_broadcast, lookup
-from chaintally.sources.scratch import measuring, written
+from chaintally.sources.scratch import discard, measuring, written
 
 # A jump through a broadcast table costs no shuffle, so a pass over a small forest makes several.
 _BROADCAST_JUMPS = 7
@@ -36,16 +36,18 @@ def find_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     A root is a node without a row. Every pass at least doubles how far each node can see (pointer
     jumping). Nodes that lead into a cycle have no root and are left out.
     """
-    start = parents.selectExpr(*keys, "node", "parent", "parent AS root", "1L AS depth", "true AS open")
+    start = parents.selectExpr(
+        *keys, "node", "parent", "parent AS root", "1L AS depth", "true AS open"
+    )
     reached, still_open = measuring(written, start, "count_if(open)")
-    while still_open:
-        jumped = reached
-        for _ in range(_BROADCAST_JUMPS if fits_broadcast(reached) else 1):
-            jumped = _jump(jumped, reached, keys)
-        was_open = still_open
-        reached, still_open = measuring(written, jumped, "count_if(open)")
-        if still_open == was_open:
-            break
+    was_open = None
+    # A pass that closes nothing has only cycles left.
+    while still_open not in (0, was_open):
+        earlier, was_open = reached, still_open
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(earlier) else 1):
+            reached = _jump(reached, earlier, keys)
+        reached, still_open = measuring(written, reached, "count_if(open)")
+        discard(earlier)
     return reached.where("NOT open").drop("open")
 
 

@@ -27,6 +27,7 @@ class Span:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span:
+        """Measure a column."""
         return cls(*rows.agg(F.min(column), F.max(column)).first())
 
     def covers(self, column: str) -> Column:
@@ -48,7 +49,7 @@ def around_outputs(ledger: Ledger, outputs: DataFrame) -> Ledger:
 def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     """A ledger for valuing some ``tx`` rows, with their inputs and the outputs they make or spend.
 
-    A tx can spend an output of any age. If the batch is small, such outputs are picked out at the
+    A tx can spend an output of any age. If the batch is small, such outputs are picked out in one
     scan, so what is shuffled afterwards grows with the batch and not with the chain.
     """
     span = Span.of(txs, "id")
@@ -60,7 +61,7 @@ def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     outputs = ledger.table("tx_out")
     older = outputs.where(Span(low, high).covers("tx_id") & ~span.covers("tx_id"))
     if few_enough_to_broadcast(outputs.sparkSession, count):
-        older = older.join(F.broadcast(sources), "tx_id", "left_semi")
+        older = checkpoint(older.join(F.broadcast(sources), "tx_id", "left_semi"))
     return ledger.replacing(
         tx=txs.where(span.covers("id")),
         tx_in=inputs,

@@ -34,7 +34,8 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -67,13 +68,13 @@ class Salt:
 
     @classmethod
     def measure(cls, facts: DataFrame, on: str | Sequence[str]) -> Salt:
-        """Find the keys with over half a task's fair share of rows, in one pass without a shuffle."""
+        """Find the keys with over half a task's fair share of rows, in one pass with a sketch."""
         keys = _names(on)
         heaviest, total = facts.selectExpr(
             f"approx_top_k(xxhash64({', '.join(keys)}), {HOT_KEY_SLOTS}, {_SKETCH_SLOTS})",
             "count(*)",
         ).first()
-        allowed = max(total / (2 * _shuffle_tasks(facts)), 1)
+        allowed = max(total / (2 * shuffle_tasks(facts)), 1)
         hot = {key_hash: rows for key_hash, rows in heaviest if rows > allowed}
         return cls(keys, sorted(hot), math.ceil(max(hot.values(), default=1) / allowed))
 
@@ -141,7 +142,7 @@ def repeated_lookup(
         yield lambda table: facts.join(F.broadcast(table), on, how)
         return
     salt = Salt.measure(facts, on)
-    placed = salt.scatter(facts, spread_by).repartition(_shuffle_tasks(facts), *salt.columns)
+    placed = salt.scatter(facts, spread_by).repartition(shuffle_tasks(facts), *salt.columns)
     placed = placed.sortWithinPartitions(*salt.columns).persist()
     try:
         placed.count()

@@ -57,3 +57,9 @@ def block_prices(ledger: Ledger, ticks: DataFrame, symbols: Mapping[str, Column]
 def coin_prices(ledger: Ledger, ticks: DataFrame) -> DataFrame:
     """``block_id, coin_usd``."""
     return block_prices(ledger, ticks, {"coin_usd": F.lit(COIN_SYMBOL)})
+
+
+def closing_prices(ledger: Ledger, ticks: DataFrame) -> DataFrame:
+    """``symbol, usd`` as of the latest block."""
+    known = _quotes(ticks).where(F.col("tx_time") <= ledger.blocks.agg(F.max("tx_time")).scalar())
+    return known.groupBy("symbol").agg(F.expr("max(quote).usd AS usd"))

@@ -114,7 +114,8 @@ def yearly_yield(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Da
             F.expr("sum(net * datediff(make_date(year + 1, 1, 1), date(tx_time))) AS added_days"),
         )
     )
-    earlier = Window.partitionBy("wallet").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    by_year = Window.partitionBy("wallet").orderBy("year")
+    earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
     opened = years.withColumns(
         {
             "opening": F.sum("change").over(earlier),

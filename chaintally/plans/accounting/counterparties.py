@@ -37,7 +37,8 @@ def top_counterparties(
         .agg(F.expr("count(*) AS txs"))
     )
     busiest = Window.partitionBy("wallet", "direction").orderBy(F.desc("txs"), "counterparty")
-    top = dealings.withColumn("position", F.row_number().over(busiest)).where(f"position <= {shown}")
+    ranked = dealings.withColumn("position", F.row_number().over(busiest))
+    top = ranked.where(f"position <= {shown}")
     return flag_listed(top, watchlist, "counterparty").selectExpr(
         "wallet", "direction", "position", "counterparty", "txs", "listed AS is_program"
     )

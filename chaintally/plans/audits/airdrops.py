@@ -74,7 +74,7 @@ def _badge_outputs(ledger: Ledger, rule: DataFrame) -> DataFrame:
 def check_eligibility(
     ledger: Ledger, watchlist: DataFrame, rules: DataFrame, program: str = TOKEN_AIRDROP
 ) -> DataFrame:
-    """Per month and address: the badges held when the first distribution began, and payments got."""
+    """Per month and address: the badges held at the first distribution, and the payments got."""
     paid = checkpoint(
         _dated_distributions(ledger, watchlist, program)
         .groupBy("month_no", "address")

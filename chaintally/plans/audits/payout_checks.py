@@ -74,7 +74,7 @@ def outliers(payouts: DataFrame, factor: int = 10, min_payouts: int = 5) -> Data
 
 
 def audit_sample(payouts: DataFrame, per_month: int = 10) -> DataFrame:
-    """A repeatable sample of every program and month; ``weight`` is how many payouts a row stands for.
+    """A repeatable sample of every program and month; each row stands for ``weight`` payouts.
 
     Payouts are drawn in the order of a digest of their tx and wallet, which anyone can recompute.
     """

@@ -52,7 +52,7 @@ def reward_funding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payouts over ten times, or under a tenth of, what the wallet usually gets from the program."""
+    """Payouts over ten times, or under a tenth of, the wallet's usual one from the program."""
     inputs = Inputs.in_folder(spark, data_dir)
     return payout_checks.outliers(payouts(inputs.ledger, inputs.wallets, inputs.watchlist))
 

@@ -94,12 +94,12 @@ def _describe(ties: DataFrame, members: DataFrame, rewarded: DataFrame) -> DataF
 def find_communities(graph: PaymentGraph, watchlist: DataFrame, passes: int = 3) -> DataFrame:
     """Every address outside the programs with its community, named by the smallest address in it.
 
-    Program addresses pay everyone and are left out. ``rewarded_members`` counts the addresses of the
-    community that a program has paid, and ``internal_share`` is the part of its payments that stays
+    Program addresses pay everyone and are left out. ``rewarded_members`` counts the community's
+    addresses that a program has paid, and ``internal_share`` is the part of its payments that stays
     inside, null if it has none. A circle that passes rewards around is high in both.
     """
     flagged = flag_listed(graph.nodes, watchlist)
-    programs = config_table(checkpoint(flagged.where("listed").select("node")), sized_like=watchlist)
+    programs = config_table(flagged.where("listed").select("node"), sized_like=watchlist)
     from_programs = graph.edges.join(programs.toDF("src"), "src", "left_semi")
     rewarded = from_programs.selectExpr("dst AS node", "true AS is_rewarded").distinct()
     undirected = (
@@ -119,9 +119,8 @@ def find_communities(graph: PaymentGraph, watchlist: DataFrame, passes: int = 3)
     for step in range(passes):
         members = _move(ties, _merge(ties, members, all_weight), all_weight, step)
 
-    described = lookup(
-        members, _describe(ties, members, rewarded), "community", spread_by="node", sized_like=members
-    )
+    profiles = _describe(ties, members, rewarded)
+    described = lookup(members, profiles, "community", spread_by="node", sized_like=members)
     rows = described.join(graph.nodes, "node").selectExpr(
         "address", "smallest AS community", "community_size", "rewarded_members", "internal_share"
     )

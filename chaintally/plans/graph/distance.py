@@ -19,8 +19,8 @@ from chaintally.sources.scratch import checkpoint, measuring
 
 
 def _search(starts: DataFrame, spans: DataFrame, most_rows: int) -> DataFrame:
-    """``program, node, hops, via`` of every junction reached, spreading only from new or nearer ones."""
-    best = starts.selectExpr("program", "node", "0L AS hops", "bigint(NULL) AS via", "true AS nearer")
+    """``program, node, hops, via`` of every junction reached; only new or nearer ones spread."""
+    best = starts.selectExpr("*", "0L AS hops", "bigint(NULL) AS via", "true AS nearer")
     with repeated_lookup(spans, "node", spread_by="dst", table_rows=most_rows) as spans_from:
         improved = True
         while improved:
@@ -67,7 +67,10 @@ def distances(graph: PaymentGraph, wallets: DataFrame, watchlist: DataFrame) ->
         .selectExpr("wallet", "coalesce(root, node) AS node", "parent", "depth")
     )
     reached = lookup(checkpoint(targets), junctions, "node", spread_by="wallet").selectExpr(
-        "program", "wallet", "int(hops + coalesce(depth, 0)) AS hops", "coalesce(parent, via) AS via"
+        "program",
+        "wallet",
+        "int(hops + coalesce(depth, 0)) AS hops",
+        "coalesce(parent, via) AS via",
     )
     # A program's own address is at distance 0 even if it was never paid and so is not in the graph.
     own = wallets.join(program_addresses(watchlist).toDF("program", "wallet"), "wallet")

@@ -25,11 +25,12 @@ def linked_addresses(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     funders = spends(ledger, flag_listed(ledger.outputs, watchlist)).withColumns(
         {"smallest": F.min("address").over(per_tx), "is_claim": F.max("listed").over(per_tx)}
     )
-    return connected_components(funders.where("NOT is_claim").selectExpr("address AS a", "smallest AS b"))
+    links = funders.where("NOT is_claim").selectExpr("address AS a", "smallest AS b")
+    return connected_components(links)
 
 
 def clusters(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
-    """Every address with its cluster, named by the smallest address in it, and the cluster's size."""
+    """Every address with its cluster, named by its smallest address, and the cluster's size."""
     linked = linked_addresses(ledger, watchlist)
     sizes = linked.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
     members = lookup(linked, sizes, "root", spread_by="node").unionByName(

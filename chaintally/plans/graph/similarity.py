@@ -58,8 +58,9 @@ def similar_pairs(
         .select(*pair)
         .distinct()
     )
+    smaller_sets = ranked.selectExpr("wallet AS small", "tx_id")
     verified = (
-        lookup(ranked.selectExpr("wallet AS small", "tx_id"), candidates, "small", spread_by="tx_id")
+        lookup(smaller_sets, candidates, "small", spread_by="tx_id")
         .join(ranked.selectExpr("wallet AS large", "tx_id"), ["large", "tx_id"], "left_semi")
         .groupBy(*pair)
         .agg(F.expr("count(*) AS shared"))

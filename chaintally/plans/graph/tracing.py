@@ -30,7 +30,9 @@ def _routes(ledger: Ledger) -> DataFrame:
     outputs = with_spender(ledger, ledger.outputs.withColumn("share", ratio("value", tx_value)))
     # Unspent outputs look up their own tx, so that they do not all meet under a null key.
     keyed = outputs.selectExpr(
-        "* EXCEPT (spent_by)", "spent_by IS NULL AS unspent", "coalesce(spent_by, tx_id) AS spent_by"
+        "* EXCEPT (spent_by)",
+        "spent_by IS NULL AS unspent",
+        "coalesce(spent_by, tx_id) AS spent_by",
     )
     return keyed.join(takers.withColumn("takes", F.lit(True)), "spent_by", "left").selectExpr(
         "output_id",
@@ -87,8 +89,8 @@ def trace_forward(
 def lineage(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     """Each program tx with its parent, and the first tx of its chain of change outputs.
 
-    The parent made the most valuable of the program's outputs that the tx spends; the smallest tx id
-    wins a tie. Only parents with a smaller id count, which rules out cycles.
+    The parent made the most valuable of the program's outputs that the tx spends; the smallest tx
+    id wins a tie. Only parents with a smaller id count, which rules out cycles.
     """
     txs = program_tx_ids(ledger, watchlist).withColumnRenamed("tx_id", "node")
     parents = (

@@ -46,7 +46,7 @@ def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that bring a copy of the histories in line with the ledger."""
+    """The inserts, updates and deletes that align a copy of the histories with the ledger."""
     return repair.repair_history(saved.working_copy(Inputs.in_folder(spark, data_dir)))
 
 

@@ -25,7 +25,7 @@ def marked_wallets(wallets: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def rows_above_mark(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> DataFrame:
-    """The history rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
+    """The rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
     outputs = lookup(
         ledger.outputs.withColumnRenamed("address", "wallet"),
         marked_wallets(wallets, history),

@@ -23,7 +23,7 @@ _QUARANTINE = "wallet string, line_no bigint, line string, reason string"
 
 
 def adopt_history_files(inputs: Inputs, files: str, addresses: str) -> DataFrame:
-    """Start the history folder from single-wallet history files and the address files beside them."""
+    """Start the history folder from single-wallet history files, each beside its address file."""
     inputs.history_folder.adopt(read_history_files(inputs.spark, files, addresses))
     return inputs.history
 
@@ -51,9 +51,7 @@ def check_hashes(ledger: Ledger, history: DataFrame) -> DataFrame:
         .agg(F.expr("min(line_no) AS first_line"))
         .join(known, "hex")
     )
-    checked = lookup(
-        lines, first_seen, ["wallet", "hex"], "left", spread_by="line_no", sized_like=history
-    )
+    checked = lookup(lines, first_seen, ["wallet", "hex"], "left", spread_by="line_no")
     return checked.selectExpr(
         "wallet",
         "line_no",

@@ -1,4 +1,4 @@
-"""Inputs joined to the outputs they spend: the ledger's costliest join, done once for other jobs."""
+"""Inputs joined to the outputs they spend: the ledger's costliest join, stored for reuse."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from chaintally.sources.tables import save_table
 
 
 def resolved_inputs(ledger: Ledger) -> DataFrame:
-    """Every input with the address, value and token count of its output; nulls if that is missing."""
+    """Every input with its output's address, value and token count; nulls if that is missing."""
     outputs = with_token_summary(ledger, ledger.outputs).fillna({"token_rows": 0})
     return ledger.inputs.join(outputs, OUTPOINT, "left").selectExpr(
         "tx_id AS source_tx_id",

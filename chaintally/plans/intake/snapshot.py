@@ -20,7 +20,12 @@ from chaintally.sources.versions import VersionedFolder
 # The source that stands for the configured database rather than a folder.
 DATABASE = "database"
 
-_AMOUNT_COLUMNS = {"tx": "fee", "tx_out": "value", "ma_tx_out": "quantity", "ma_tx_mint": "quantity"}
+_AMOUNT_COLUMNS = {
+    "tx": "fee",
+    "tx_out": "value",
+    "ma_tx_out": "quantity",
+    "ma_tx_mint": "quantity",
+}
 _INTEGER_TYPES = ["tinyint", "smallint", "int", "bigint"]
 
 
@@ -35,7 +40,7 @@ def _fits(found: DataType, declared: DataType) -> bool:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """A source table under its declared schema. Spark alone would fill a missing column with nulls."""
+    """A source table under its declared schema, where Spark alone would read a gap as nulls."""
     declared = StructType.fromDDL(LEDGER_TABLES[table])
     for field in declared:
         if field.name not in rows.columns:
@@ -50,7 +55,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def open_source(spark: SparkSession, source: str) -> Ledger:
-    """The ledger in the configured ``database`` or a folder of exports, with its schemas checked."""
+    """The ledger in the configured ``database`` or a folder of exports, with schemas checked."""
 
     def open_table(table: str) -> DataFrame:
         if source == DATABASE:

@@ -1,4 +1,4 @@
-"""Backfills of the maintained tables from a folder of tables, in several loads, to scratch storage."""
+"""Backfills of the maintained tables from a folder of tables, load by load, to scratch storage."""
 
 from __future__ import annotations
 

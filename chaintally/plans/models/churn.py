@@ -35,7 +35,7 @@ FEATURES = [
 
 
 def _standings(activity: DataFrame, cut: datetime) -> DataFrame:
-    """Per wallet and ``look_back`` (0 for the cut): its activity until then, and whether it left."""
+    """Per wallet and ``look_back`` (0 for the cut): its activity so far, and whether it left."""
     seconds_before_cut = (moment(cut) - F.col("tx_time")).cast("decimal(20,6)").cast("double")
     aged = (
         activity.withColumn("seconds", seconds_before_cut)

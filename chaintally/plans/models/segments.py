@@ -51,7 +51,8 @@ def segment_wallets(traits: DataFrame, segments: int = 5) -> DataFrame:
     if not features:
         return traits.withColumn("segment", F.lit(0))
     points = with_features(traits, features)
-    fits = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.02).fit(points) for seed in range(_STARTS)]
+    k_means = KMeans(k=segments, maxIter=40, tol=0.02)
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(_STARTS)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     activity = [float(centre.sum()) for centre in model.clusterCenters()]
     by_activity = F.lit(sorted(range(len(activity)), key=activity.__getitem__))

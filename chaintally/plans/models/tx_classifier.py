@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import moment
 from chaintally.operators.flows import legs
+from chaintally.operators.joins import shuffle_tasks
 from chaintally.operators.programs import flag_program_txs
 from chaintally.operators.tokens import with_token_summary
 from chaintally.plans.models.training import fit_and_score, with_features
@@ -50,8 +51,9 @@ def classify_txs(inputs: Inputs, model_folder: str, cut: datetime) -> DataFrame:
     """
     flagged = flag_program_txs(tx_shapes(inputs.ledger), inputs.ledger, inputs.watchlist)
     labelled = flagged.selectExpr("txid", "tx_time", "int(in_program) AS label", *FEATURES)
-    txs = with_features(checkpoint(labelled), FEATURES)
-    is_past = F.col("tx_time") < moment(cut)
+    txs, is_past = checkpoint(labelled), F.col("tx_time") < moment(cut)
+    # A forest draws its rows by position, so a fixed layout makes it depend on the examples alone.
+    past = txs.where(is_past).repartition(shuffle_tasks(txs), "txid").sortWithinPartitions("txid")
+    examples, cases = with_features(past, FEATURES), with_features(txs.where(~is_past), FEATURES)
     forest = RandomForestClassifier(numTrees=12, maxDepth=7, seed=1)
-    scored = fit_and_score(forest, txs.where(is_past), txs.where(~is_past), model_folder)
-    return scored.select("txid", "label", "score")
+    return fit_and_score(forest, examples, cases, model_folder).select("txid", "label", "score")

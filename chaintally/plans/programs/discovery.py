@@ -13,7 +13,7 @@ from chaintally.sources.scratch import checkpoint
 
 
 def batch_payments(ledger: Ledger, min_recipients: int) -> DataFrame:
-    """``tx_id, address, recipient`` of txs in which one address alone pays many and keeps change."""
+    """``tx_id, address, recipient`` of txs where one address alone pays many and keeps change."""
     payees = (
         ledger.outputs.selectExpr("tx_id", "address AS recipient")
         .repartition("tx_id")

@@ -54,7 +54,7 @@ def overlap(participation: DataFrame) -> DataFrame:
 
 
 def cohort_retention(ledger: Ledger, participation: DataFrame) -> DataFrame:
-    """Of the wallets that joined a program in one month, how many are active in each later month."""
+    """Of the wallets that joined a program in one month, how many are active in each later one."""
     first_month = F.min("month_no").over(Window.partitionBy("program", "wallet"))
     cohort = ["program", "cohort_no"]
     active = (

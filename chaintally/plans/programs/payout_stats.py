@@ -47,7 +47,7 @@ def totals_by_period(payouts: DataFrame) -> DataFrame:
 
 
 def top_earners(payouts: DataFrame, watchlist: DataFrame, shown: int = 20) -> DataFrame:
-    """Each program's best-paid wallets and their shares, leaving out the program's own addresses."""
+    """Each program's best-paid wallets and their shares, leaving out its own addresses."""
     own = program_addresses(watchlist).withColumnRenamed("address", "wallet")
     earned = checkpoint(
         payouts.groupBy("program", "wallet")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.functions.amounts import label_by_sign, whole_coins
 from chaintally.functions.times import date_text, minute_text
 from chaintally.operators.flows import wallet_legs
@@ -26,6 +27,7 @@ from chaintally.operators.saved_lines import (
     tracked_lines,
 )
 from chaintally.plans.rewards.measures import CLASSIC_COLUMNS, classic_measures
+from chaintally.sources import files
 from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
@@ -45,7 +47,8 @@ def classic_matches(ledger: Ledger, watchlist: DataFrame, *programs: str) -> Dat
     Only staking tells roles apart: it knows ``token`` and ``coin``, and ``token`` wins when a tx
     pays both. Every address of an airdrop counts as ``coin``.
     """
-    listed = only(watchlist, *programs).where(f"program != '{STAKING}' OR role IN ('token', 'coin')")
+    has_known_role = f"program != '{STAKING}' OR role IN ('token', 'coin')"
+    listed = only(watchlist, *programs).where(has_known_role)
     is_token = f"bool_or(program = '{STAKING}' AND role = 'token')"
     return (
         watched_outputs(ledger, listed)
@@ -137,8 +140,10 @@ class ReportRun:
 
 
 def write_classic_report(inputs: Inputs, output: str, program: str) -> ReportRun:
-    """Value the saved histories for one program and overwrite its report, ``<output>/<program>``."""
+    """Value the saved histories for one program and overwrite the report ``<output>/<program>``."""
     history, wallets = inputs.history, inputs.wallets
+    if not files.exists(inputs.spark, inputs.history_path):
+        raise InputError(f"there is no history at {inputs.history_path}; scan or refresh it first")
     invalid = count_invalid_hashes(tracked_lines(history, wallets))
     log.info("%s report: skipped %d history lines with an invalid hash", program, invalid)
     measured = measured_saved_txs(inputs.ledger, wallets, inputs.watchlist, history, program)

@@ -43,7 +43,7 @@ def exact_staking_rows(
 def exact_token_airdrop_rows(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame
 ) -> DataFrame:
-    """Net coin and net reward token, next to the classic coin amount and its effect on the label."""
+    """Net coin and net reward token, with the classic coin amount and its effect on the label."""
     return _measured(ledger, wallets, watchlist, rules, TOKEN_AIRDROP).select(
         "wallet",
         "txid",

@@ -53,6 +53,13 @@ def reward_ledger_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.write_reward_ledger(inputs, new_folder(spark, "reports"), exact=True)
 
 
+def reward_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program txs that the classic measures miss, invent, mislabel or misvalue."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    tables = (inputs.ledger, inputs.wallets, inputs.watchlist, rules.check_rules(inputs.rules))
+    return rules.reconcile(rules.classic_ledger(*tables), rules.exact_ledger(*tables))
+
+
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the histories, rebuild the classic reports, and list their txs."""
     inputs = working_copy(Inputs.in_folder(spark, data_dir))

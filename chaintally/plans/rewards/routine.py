@@ -19,7 +19,7 @@ from chaintally.sources.scratch import checkpoint, written
 
 
 def _trusted_lines(history: DataFrame) -> DataFrame:
-    """Leave out adopted histories without a mark, which a refresh keeps only if it finds nothing."""
+    """Leave out adopted histories without a mark; a refresh keeps them only if it finds nothing."""
     is_appended = F.col("line_no") == APPENDED_LINE_NO
     adopted = history.where(~is_appended)
     unmarked = written(marks(adopted).where("coalesce(mark, 0) = 0"))

@@ -37,7 +37,8 @@ MEASURES = list(_CLASSIC_AMOUNTS)
 def check_rules(rules: DataFrame) -> DataFrame:
     """Stop on a rule that would otherwise report zeros without a word."""
     known_measure = F.coalesce(F.col("measure").isin(MEASURES), F.lit(False))
-    bad = rules.where(~known_measure | F.expr(f"decimals NOT BETWEEN 0 AND {COIN_DECIMALS}")).first()
+    odd_decimals = ~F.col("decimals").between(0, COIN_DECIMALS)
+    bad = rules.where(~known_measure | odd_decimals).first()
     if bad is not None:
         raise InputError(
             f"rule {bad.program}/{bad.role} has measure {bad.measure!r} and decimals "
@@ -59,8 +60,8 @@ def winning_roles(ledger: Ledger, watchlist: DataFrame, rules: DataFrame) -> Dat
 
 def _units(amounts: dict[str, dict[str, str]], kind: str) -> Column:
     """The coin or token amount that the row's measure calls for, in base units."""
-    cases = [f"WHEN '{name}' THEN {given[kind]}" for name, given in amounts.items() if kind in given]
-    return F.expr(f"CASE measure {' '.join(cases)} ELSE 0 END")
+    cases = [f"WHEN '{name}' THEN {given.get(kind, 0)}" for name, given in amounts.items()]
+    return F.expr(f"CASE measure {' '.join(cases)} END")
 
 
 def _apply_rules(
@@ -105,6 +106,31 @@ def exact_ledger(
     return _apply_rules(ledger, measured, rules, coin, tokens)
 
 
+def reconcile(classic: DataFrame, exact: DataFrame) -> DataFrame:
+    """The rows in which the two ledgers disagree, each with the weightiest ``difference``.
+
+    These are the rows to amend where a report under the classic measures was already filed.
+    """
+    key = ["wallet", "program", "txid", "tx_date"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*key, f"struct(ada_amount, token_amount, tx_type) AS {name}")
+
+    both = side(classic, "classic").join(side(exact, "exact"), key, "full")
+    return both.where("NOT (classic <=> exact)").selectExpr(
+        *key,
+        """CASE WHEN classic IS NULL THEN 'missed'
+                WHEN exact IS NULL THEN 'spurious'
+                WHEN NOT (classic.tx_type <=> exact.tx_type) THEN 'label'
+                WHEN classic.ada_amount != exact.ada_amount THEN 'coin'
+                ELSE 'token' END AS difference""",
+        "classic.ada_amount AS classic_ada",
+        "exact.ada_amount AS exact_ada",
+        "classic.token_amount AS classic_tokens",
+        "exact.token_amount AS exact_tokens",
+    )
+
+
 def write_reward_ledger(inputs: Inputs, output: str, exact: bool = False) -> DataFrame:
     """Overwrite one report per program under ``<output>/reward_ledger`` or ``..._exact``."""
     build, name = (

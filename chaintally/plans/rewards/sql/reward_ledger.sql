@@ -1,8 +1 @@
-SELECT wallet, program, role, txid, tx_date, tx_minute AS tx_time,
-       CASE measure WHEN 'net_coin' THEN net WHEN 'coin_and_tokens' THEN weighted_net
-                    ELSE 0 END * 0.000001 AS ada_amount,
-       CASE measure WHEN 'largest_token' THEN largest_token WHEN 'coin_and_tokens' THEN token_net
-                    ELSE 0 END * 0.000001 AS token_amount,
-       if(ada_amount < 0, label_neg, label_nonneg) AS tx_type
-FROM wallet_txs JOIN classic_measures USING (wallet, tx_id) JOIN ruled_txs USING (tx_id)
-WHERE receives AND (ada_amount > 0 OR NOT positive_only)
+SELECT * FROM classic_ledger

@@ -1,7 +1 @@
-SELECT w.wallet, program, role, txid, tx_date, tx_minute AS tx_time,
-       if(measure = 'largest_token', 0, w.net) * 0.000001 AS ada_amount,
-       if(measure = 'net_coin', 0, coalesce(t.net * unit, 0)) AS token_amount,
-       if(ada_amount < 0, label_neg, label_nonneg) AS tx_type
-FROM wallet_txs w JOIN ruled_txs USING (tx_id)
-LEFT JOIN token_flows t ON t.wallet = w.wallet AND t.tx_id = w.tx_id AND ident = asset_ident
-WHERE ada_amount > 0 OR NOT positive_only
+SELECT * FROM exact_ledger

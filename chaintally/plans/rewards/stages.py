@@ -1,4 +1,4 @@
-"""The stages of the reward reports, run on a folder of tables, for tracing a figure to its source."""
+"""The stages of the reward reports, run on a folder of tables, to trace a figure to its source."""
 
 from __future__ import annotations
 
@@ -33,8 +33,14 @@ def _all_txs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address lists of all programs and roles as one table."""
-    return Inputs.in_folder(spark, data_dir).watchlist
+    """Each program's address lists joined over its roles, and how many txs they match together."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    lists = inputs.watchlist.groupBy("program").agg(
+        F.expr("array_join(sort_array(collect_set(role)), ', ') AS roles"),
+        F.expr("array_join(sort_array(collect_set(address)), ', ') AS addresses"),
+    )
+    matches = programs.program_tx_ids(inputs.ledger, inputs.watchlist).groupBy("program")
+    return lists.join(matches.agg(F.expr("count(*) AS txs")), "program", "left").fillna(0)
 
 
 def watched_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,8 @@ def union_reward_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staking report with each wallet's rows numbered: token claims first, then by date."""
     report = classic.staking_rows(_saved_txs(spark, data_dir, STAKING))
     kinds = report.withColumn("is_coin", F.col("tx_type") != classic.TOKEN_CLAIM_LABEL)
-    numbered = running(kinds, ["wallet"], ["is_coin", "tx_date", "txid"], sums={"position": F.lit(1)})
+    order = ["is_coin", "tx_date", "txid"]
+    numbered = running(kinds, ["wallet"], order, sums={"position": F.lit(1)})
     return numbered.select(*report.columns, "position")
 
 

@@ -58,8 +58,28 @@ def realized_gains(ledger: Ledger, wallets: DataFrame, prices: DataFrame) -> Dat
         "wallet",
         "sold.txid AS disposal_txid",
         "bought.txid AS acquisition_txid",
+        "sold.day AS disposal_day",
         "units",
         "datediff(sold.day, bought.day) AS held_days",
         "coins * bought.coin_usd AS cost_usd",
         "coins * sold.coin_usd AS proceeds_usd",
     )
+
+
+def gains_by_year(pieces: DataFrame, long_term_days: int = 365) -> DataFrame:
+    """Total the :func:`realized_gains` per wallet, year of disposal and holding ``term``.
+
+    Coin held for more than ``long_term_days`` is long-term. Pieces that lack a price are left out
+    of the dollar sums and shown as ``unpriced_units``.
+    """
+    is_priced = "cost_usd IS NOT NULL AND proceeds_usd IS NOT NULL"
+    return pieces.groupBy(
+        "wallet",
+        F.expr("year(disposal_day) AS year"),
+        F.expr(f"if(held_days > {long_term_days}, 'long', 'short') AS term"),
+    ).agg(
+        F.expr("sum(units) AS units"),
+        F.expr(f"sum(if({is_priced}, 0, units)) AS unpriced_units"),
+        F.expr(f"sum(if({is_priced}, cost_usd, 0)) AS cost_usd"),
+        F.expr(f"sum(if({is_priced}, proceeds_usd, 0)) AS proceeds_usd"),
+    )

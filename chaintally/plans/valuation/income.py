@@ -27,7 +27,7 @@ from chaintally.sources.ledger import Ledger
 def value_coin_airdrops(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """Each coin airdrop in dollars and in the program's own token; null where a price is missing."""
+    """Each coin airdrop in dollars and in the program's own token; null without a price."""
     own_symbol = rule_for(rules, COIN_AIRDROP, "coin").select("price_symbol").scalar()
     priced = block_prices(ledger, prices, {"coin_usd": F.lit(COIN_SYMBOL), "own_usd": own_symbol})
     return (

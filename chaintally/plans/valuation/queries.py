@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans.valuation import fifo, income
+from chaintally.plans.valuation import fifo, income, portfolio
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import new_folder
 
@@ -34,4 +34,16 @@ def yearly_reward_income(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_gains_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin disposals matched to acquisitions, first in first out, with cost and proceeds."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return fifo.realized_gains(inputs.ledger, inputs.wallets, inputs.prices)
+    return fifo.realized_gains(inputs.ledger, inputs.wallets, inputs.prices).drop("disposal_day")
+
+
+def yearly_capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's cost and proceeds of disposals per year, short-term and long-term apart."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return fifo.gains_by_year(fifo.realized_gains(inputs.ledger, inputs.wallets, inputs.prices))
+
+
+def portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coin and reward tokens that each wallet holds at the end of the ledger, in dollars."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return portfolio.value_holdings(inputs.ledger, inputs.wallets, inputs.rules, inputs.prices)

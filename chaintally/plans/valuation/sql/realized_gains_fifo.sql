@@ -1,13 +1 @@
-WITH moves AS (
-    SELECT wallet, txid, tx_time::DATE AS day, net, usd,
-           sum(abs(net)) OVER (PARTITION BY wallet, sign(net) ORDER BY tx_time, tx_id) AS last_unit,
-           last_unit - abs(net) + 1 AS first_unit
-    FROM wallet_txs ASOF LEFT JOIN coin_quotes ON quote_time <= tx_time
-)
-SELECT d.wallet, d.txid AS disposal_txid, a.txid AS acquisition_txid,
-       least(a.last_unit, d.last_unit) - greatest(a.first_unit, d.first_unit) + 1 AS units,
-       (d.day - a.day)::INT AS held_days,
-       units::DOUBLE / 1e6 * a.usd AS cost_usd, units::DOUBLE / 1e6 * d.usd AS proceeds_usd
-FROM moves d JOIN moves a
-  ON a.wallet = d.wallet AND a.first_unit <= d.last_unit AND d.first_unit <= a.last_unit
-WHERE d.net < 0 AND a.net > 0
+SELECT * FROM gain_pieces

@@ -7,15 +7,18 @@ import uuid
 from collections.abc import Callable
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
-from chaintally.sources import files
+from chaintally.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_to: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -35,9 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/chaintally-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, f"{parent}/chaintally-{uuid.uuid4().hex}").path
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,9 +58,17 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Loops that join a table to itself need
     this form, because there the estimate is squared at every step.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, new_folder(spark, "step"))
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _written_to[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a table from :func:`written` that nothing will read again."""
+    _written_to.pop(stored).remove()
 
 
 def measuring(

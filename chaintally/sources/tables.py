@@ -79,7 +79,7 @@ class KeyedTable:
         return self.read(lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, label: str, *, delete_when: str = "false") -> DataFrame:
-        """Insert or replace rows, at most one per key; those meeting ``delete_when`` are removed."""
+        """Insert or replace rows, one per key at most; those meeting ``delete_when`` go away."""
         stored = self._changes.write(rows.withColumn("deleted", F.expr(delete_when)), label)
         if len(self.versions.current()) >= COMPACT_AFTER:
             self.compact()

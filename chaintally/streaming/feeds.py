@@ -30,8 +30,8 @@ def replay(
 ) -> DataFrame:
     """A stored table as a feed of about ``batches`` micro-batches, for a backfill.
 
-    The batches are consecutive ranges of the id column ``order``, as a live feed's would be. Without
-    one, rows are dealt out by a hash and arrive in no particular order. Neither needs a shuffle.
+    The batches are consecutive ranges of the id column ``order``, like a live feed's. Without one,
+    rows are dealt out by a hash and arrive in no particular order. Neither needs a shuffle.
     """
     schema, folder = TABLES[table], new_folder(spark, f"{table}-feed")
     rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
@@ -67,9 +67,9 @@ def follow(
 ) -> None:
     """Hand each micro-batch to ``take_batch``, keeping progress in ``<folder>/progress``.
 
-    Without ``every`` it returns once the feed is drained; with an interval such as ``"1 minute"`` it
-    runs until stopped. After a stop the last batch can come again under the same number, which the
-    stored tables recognise by their labels.
+    Without ``every`` it returns once the feed is drained; with an interval such as ``"1 minute"``
+    it runs until stopped. After a stop the last batch can come again under the same number, which
+    the stored tables recognise by their labels.
     """
     writer = stream.writeStream.foreachBatch(take_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -53,8 +53,8 @@ def follow_separate_feeds(
 ) -> DataFrame:
     """Build the history from three feeds that run at their own pace.
 
-    A wallet output waits, for however long, until its tx and that tx's block have landed. Each batch
-    stores the outputs that it completes and all that are still waiting, so the history is the
+    A wallet output waits, for however long, until its tx and that tx's block have landed. Each
+    batch stores the outputs that it completes and all that are still waiting, so the history is the
     completed rows of every batch plus the waiting rows of the last.
     """
     spark = inputs.spark

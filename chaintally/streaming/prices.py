@@ -48,7 +48,8 @@ def follow_prices(ticks: DataFrame, folder: str, every: str | None = None) -> Da
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label = f"batch-{batch_no}"
         rejected.write(batch.where("usd IS NULL OR usd <= 0"), label)
-        new = accepted.write(batch.where("usd > 0").selectExpr("*", "date(quote_time) AS day"), label)
+        usable = batch.where("usd > 0").selectExpr("*", "date(quote_time) AS day")
+        new = accepted.write(usable, label)
         nearby = accepted.read().where(Span.of(new, "day").covers("day"))
         touched = nearby.join(new.select(*_DAY).distinct(), _DAY, "left_semi")
         days.upsert(daily_prices(touched), label)

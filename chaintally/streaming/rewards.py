@@ -23,7 +23,7 @@ _WINDOWS = (
 
 
 def follow_txs(txs: DataFrame, inputs: Inputs, folder: str, every: str | None = None) -> DataFrame:
-    """Append a row with the net coin for each wallet and program that a feed's ``tx`` rows touch."""
+    """Append the net coin for each wallet and program that a feed's ``tx`` rows touch."""
     feed = AppendTable(inputs.spark, f"{folder}/rewards", _REWARD_FEED)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:

@@ -58,7 +58,8 @@ class LedgerBuilder:
         for index, (address, value, *tokens) in enumerate(outputs):
             output_id = 10_000 * tx_id + index
             self.rows["tx_out"].append((output_id, tx_id, index, address, value))
-            self.rows["ma_tx_out"] += [(output_id, *held) for each in tokens for held in each.items()]
+            for held in dict(*tokens).items():
+                self.rows["ma_tx_out"].append((output_id, *held))
         return self
 
     def wallets(self, *contents: str | None) -> LedgerBuilder:
@@ -132,7 +133,14 @@ def worked_ledger() -> LedgerBuilder:
     return built.tx(11, 6, [(1, 5)], [("stake_a", 5_800_000)])
 
 
-_ODD_WALLETS = ['a,"b"', "two\r\nlines", "W1", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}", "x" * 9000]
+_ODD_WALLETS = [
+    'a,"b"',
+    "two\r\nlines",
+    "W1",
+    "\N{FULLWIDTH TILDE}",
+    "\N{GRINNING FACE}",
+    "x" * 9000,
+]
 _WALLETS = ["exchange", *(f"w{n}" for n in range(8)), *_ODD_WALLETS]
 _STRANGERS = [f"s{n}" for n in range(25)]
 _TREASURIES = ["air1", "air2", "stake_token", "stake_coin", "drop", "shared", "trial", "unlisted"]
@@ -143,20 +151,24 @@ def _untidy_tracker_files(built: LedgerBuilder) -> None:
     built.wallets(*(padding[n % 4] + wallet + padding[n % 3] for n, wallet in enumerate(_WALLETS)))
     built.wallets(None, "", " \n", "w1", "\N{ZERO WIDTH NO-BREAK SPACE}w2", "never paid", "air2")
     built.wallets("twin1", "twin2", "twin3", "once")
-    built.watch("coin_airdrop", "coin", "air1", " air1\r", None, "").watch("dormant", "coin", "never paid")
+    built.watch("coin_airdrop", "coin", "air1", " air1\r", None, "")
+    built.watch("dormant", "coin", "never paid")
     built.watch("coin_airdrop", "token", "air2", "air1").watch("trial", "coin", "trial", "TRIAL")
     built.watch("staking", "token", "stake_token").watch("staking", "coin", "stake_coin", "shared")
     built.watch("staking", "other", "trial").watch("token_airdrop", "token", "drop")
-    built.watch("tie/d", "coin", "shared").watch("tie/d", "token", "shared", "drop")
+    built.watch("tié/d", "coin", "shared").watch("tié/d", "token", "shared", "drop")
     built.rule("coin_airdrop", "coin", "net_coin", positive_only=True, symbol="OWN")
-    built.rule("staking", "token", "largest_token", labels=("t", "t"), asset=1, decimals=0, symbol="A")
+    built.rule(
+        "staking", "token", "largest_token", labels=("t", "t"), asset=1, decimals=0, symbol="A"
+    )
     built.rule("staking", "coin", "net_coin", priority=2, labels=(" vote ", ""), asset=2)
     built.rule("token_airdrop", "coin", "coin_and_tokens", asset=2, policy=BADGE_POLICY)
-    built.rule("tie/d", "token", "largest_token", positive_only=True, asset=3, symbol="UNQUOTED")
-    built.rule("tie/d", "coin", "coin_and_tokens", labels=('a,"b"', "é"), asset=1, decimals=4)
+    built.rule("tié/d", "token", "largest_token", positive_only=True, asset=3, symbol="UNQUOTED")
+    built.rule("tié/d", "coin", "coin_and_tokens", labels=('a,"b"', "é"), asset=1, decimals=4)
     built.rows["multi_asset"] = [(n, BADGE_POLICY, b"\xff" * (n - 4)) for n in (4, 5)]
     built.rows["multi_asset"] += [(n, bytes([n]) * 28, b"same") for n in (1, 2, 3, 8)]
-    built.rows["ma_tx_mint"] = [(1, 1, LARGEST_AMOUNT, 1), (2, 3, 9, 1), (3, 7, 9, 1), (9, 1, -5, 2)]
+    built.rows["ma_tx_mint"] = [(1, 1, LARGEST_AMOUNT, 1), (2, 3, 9, 1), (3, 7, 9, 1)]
+    built.rows["ma_tx_mint"].append((9, 1, -5, 2))
 
 
 def _untidy_chain(built: LedgerBuilder, chance: random.Random, txs: int) -> None:
@@ -170,7 +182,8 @@ def _untidy_chain(built: LedgerBuilder, chance: random.Random, txs: int) -> None
         built.block(3 * place, time)
 
     def output(address: str) -> tuple:
-        value = chance.choice([0, 5, 5, LARGEST_AMOUNT, *(chance.randrange(10**n) for n in range(3, 9))])
+        ordinary = [chance.randrange(10**digits) for digits in range(3, 9)]
+        value = chance.choice([0, 5, 5, LARGEST_AMOUNT, *ordinary])
         idents = chance.sample(range(1, 7), chance.choice([0, 0, 0, 1, 1, 3]))
         return address, value, {n: chance.choice([0, 1, 77, LARGEST_AMOUNT]) for n in idents}
 
@@ -185,7 +198,8 @@ def _untidy_chain(built: LedgerBuilder, chance: random.Random, txs: int) -> None
         payees += chance.sample(_TREASURIES, chance.choice([0, 0, 1, 2]))
         payees += [f"twin{n}" for n in (1, 2, 3) if number % 20 == 0 and chance.random() < 1.6 / n]
         payees += ["once"] * (number == txs - 9)
-        spends = [unspent[name].pop() for name in funders * chance.choice([1, 2]) if unspent.get(name)]
+        drawn_on = funders * chance.choice([1, 2])
+        spends = [unspent[name].pop() for name in drawn_on if unspent.get(name)]
         block_id = 3 * (number * len(times) // txs - (4 if number % 53 == 52 else 0))
         built.tx(tx_id, block_id, spends, map(output, payees), fee=chance.choice([0, 170_000]))
         for index, address in enumerate(payees):
@@ -206,13 +220,16 @@ def _untidy_histories(built: LedgerBuilder, chance: random.Random) -> None:
         digest, block, time = txid(tx_id), blocks[tx_id], "2024-03-10 02:30:00"
         if chance.random() < 0.5:
             return f"{digest},{block},{time}"
-        hashes = [digest.upper(), rf"\x{digest}", rf"\X{digest}", f" {digest}", f"{digest}\n", r"\x"]
-        hashes += [digest[:-1], digest[:-2], f'"{digest}"', "g" + digest[1:], "é" + digest[2:], ""]
-        block_ids = [f"00{block}", max(block - 3, 0), f"-{block}", f" {block}", "9" * 19, "", "٣", "7\n"]
+        hashes = [digest.upper(), rf"\x{digest}", rf"\X{digest}", f" {digest}", f"{digest}\n"]
+        hashes += [r"\x", digest[:-1], digest[:-2], f'"{digest}"']
+        hashes += ["g" + digest[1:], "é" + digest[2:], ""]
+        block_ids = [f"00{block}", max(block - 3, 0), f"-{block}", f" {block}"]
+        block_ids += ["9" * 19, "", "\N{ARABIC-INDIC DIGIT THREE}", "7\n"]
         times = ["", "2024-02-30 00:00:00", "2024-1-1 0:0:0", f"{time}\r", f"{time},a note"]
         fields = zip((digest, block, time), (hashes, block_ids, times))
         damaged = ",".join(str(chance.choice([good, chance.choice(bad)])) for good, bad in fields)
-        return chance.choice([damaged] * 12 + [None, "", " ", HEADER, digest, f"{txid(1)},1,{time}"])
+        strays = [None, "", " ", HEADER, digest, f"{txid(1)},1,{time}"]
+        return chance.choice([damaged] * 12 + strays)
 
     for wallet in [*_WALLETS[:4], *_WALLETS[7:], "s1"]:
         paid = [row[1] for row in built.rows["tx_out"] if row[3] == wallet]

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
-from datetime import datetime
+from datetime import date, datetime
 
 from chaintally.plans.accounting import coin, tokens
 from chaintally.plans.valuation.fifo import realized_gains
@@ -57,8 +57,8 @@ def test_a_disposal_draws_on_the_oldest_coin_first(load):
     built.tx(3, 3, [(2, 0)], [("other", 3_000_000)]).quote("COIN", "2024-01-10", "5")
     inputs = load(built)
     assert rows_of(realized_gains(inputs.ledger, inputs.wallets, inputs.prices)) == [
-        ("w", txid(3), txid(1), 2_000_000, 10, None, 10.0),
-        ("w", txid(3), txid(2), 1_000_000, 8, 2.0, 5.0),
+        ("w", txid(3), txid(1), date(2024, 1, 11), 2_000_000, 10, None, 10.0),
+        ("w", txid(3), txid(2), date(2024, 1, 11), 1_000_000, 8, 2.0, 5.0),
     ]
 
 
@@ -77,7 +77,8 @@ def test_gains_equal_a_queue_of_lots(untidy, untidy_dir, as_if_large):
             if left > units:
                 lots[wallet].appendleft((source, left - units))
     gains = realized_gains(untidy.ledger, untidy.wallets, untidy.prices)
-    assert rows_of(gains, *gains.columns[:4]) == in_order(expected)
+    pieces = rows_of(gains, "wallet", "disposal_txid", "acquisition_txid", "units")
+    assert pieces == in_order(expected)
 
 
 def test_a_rerun_replaces_only_its_year(untidy, tmp_path):

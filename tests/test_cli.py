@@ -26,7 +26,12 @@ def test_from_a_users_files_to_a_report(spark, worked_dir, tmp_path):
 
     commands = [
         ["load-ledger", f"--source={worked_dir}", f"--snapshot={tmp_path}/ledger"],
-        ["adopt-history", history, f"--files={tmp_path}/users/*/saved.csv", f"--addresses={addresses}"],
+        [
+            "adopt-history",
+            history,
+            f"--files={tmp_path}/users/*/saved.csv",
+            f"--addresses={addresses}",
+        ],
         [
             "refresh-and-report",
             history,
@@ -37,11 +42,13 @@ def test_from_a_users_files_to_a_report(spark, worked_dir, tmp_path):
         ],
     ]
     assert [main(command) for command in commands] == [0, 0, 0]
-    assert [row[1] for row in csv_rows(tmp_path / "reports/token_airdrop")[1]] == [txid(10), txid(8)]
+    _, rows = csv_rows(tmp_path / "reports/token_airdrop")
+    assert [row[1] for row in rows] == [txid(10), txid(8)]
 
 
 def test_a_query_is_shown_and_saved(spark, worked_dir, tmp_path, capsys):
-    assert main(["query", "--name=latest_tx", f"--data={worked_dir}", f"--save={tmp_path}/out"]) == 0
+    options = ["--name=latest_tx", f"--data={worked_dir}", f"--save={tmp_path}/out"]
+    assert main(["query", *options]) == 0
     assert txid(10) in capsys.readouterr().out
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "block_id") == [(6,)]
 

@@ -54,7 +54,8 @@ def test_planted_circles_are_found_despite_a_hub_and_a_program(load, either_size
 
 def test_communities_of_the_sample_are_far_from_chance(spark, sample_data):
     folder = f"{sample_data}/sf0.01"
-    community = dict(rows_of(graph_queries.payment_communities(spark, folder), "address", "community"))
+    found = graph_queries.payment_communities(spark, folder)
+    community = dict(rows_of(found, "address", "community"))
     volumes, inside = Counter(), 0
     for src, dst, weight in ask(folder, "FROM payment_edges"):
         if src in community and dst in community:

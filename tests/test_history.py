@@ -59,7 +59,8 @@ def test_many_wallets_give_the_rows_of_each_together(untidy):
 
 
 def test_the_complete_history_has_the_tx_that_only_spends(worked):
-    directions = dict(rows_of(complete_history(worked.ledger, worked.wallets), "tx_hash", "direction"))
+    history = complete_history(worked.ledger, worked.wallets)
+    directions = dict(rows_of(history, "tx_hash", "direction"))
     assert len(directions) == 11
     assert [directions[txid(n)] for n in (2, 3, 11)] == ["in", "both", "out"]
 
@@ -111,7 +112,8 @@ def test_a_history_without_a_mark_is_replaced(load, either_size):
 
 def test_a_repair_is_applied_whole_and_recorded(load):
     sound, moved, foreign = (f"{txid(n)},{block},{TIME}" for n, block in [(3, 2), (1, 2), (99, 2)])
-    inputs = working_copy(load(worked_ledger().history("w", HEADER, sound, moved, foreign, "a note")))
+    built = worked_ledger().history("w", HEADER, sound, moved, foreign, "a note")
+    inputs = working_copy(load(built))
     before = saved_lines(inputs)
     with stopping_at_commit():
         repair_history(inputs)
@@ -139,5 +141,6 @@ def test_an_import_quarantines_bad_lines_and_can_be_repeated(spark, load, tmp_pa
     for _ in range(2):
         table = import_history(inputs, str(tmp_path))
         assert rows_of(table, "tx_hash", "block_id", "line_count") == [(digest, 2, 2)]
-    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", "line_no long, reason string", ["line_no"])
+    schema = "line_no bigint, reason string"
+    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", schema, ["line_no"])
     assert rows_of(quarantine.read()) == [(6, "bad_hash"), (7, "bad_block_id"), (8, "bad_time")]

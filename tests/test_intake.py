@@ -50,7 +50,8 @@ def test_a_database_table_is_read_in_ranges_with_the_configured_options():
 
     # The connection settings are made up for the test, and nothing is connected to.
     configured = {f"{SETTING_PREFIX}url": "jdbc:none", f"{SETTING_PREFIX}user": "nobody", "a": "b"}
-    session = SimpleNamespace(conf=SimpleNamespace(getAll=configured), read=SimpleNamespace(load=load))
+    conf = SimpleNamespace(getAll=configured)
+    session = SimpleNamespace(conf=conf, read=SimpleNamespace(load=load))
     read_database_table(session, "chain_block")
     expected = {"url": "jdbc:none", "user": "nobody", "dbtable": "block", "partitionColumn": "id"}
     assert loads[-1].items() >= {**expected, "lowerBound": "5", "upperBound": "900"}.items()

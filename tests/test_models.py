@@ -54,7 +54,8 @@ def test_examples_with_one_label_give_even_odds(worked, tmp_path):
 
 CHURN_LABELS = """
     SELECT wallet,
-           count(DISTINCT tx_id) FILTER (tx_time >= '2024-07-03' AND tx_time < '2024-10-01') AS recent,
+           count(DISTINCT tx_id)
+               FILTER (tx_time >= '2024-07-03' AND tx_time < '2024-10-01') AS recent,
            (count(*) FILTER (tx_time >= '2024-10-01' AND tx_time < '2024-12-30') = 0)::INT
     FROM participation GROUP BY wallet HAVING recent > 0"""
 
@@ -105,7 +106,8 @@ def test_the_forecast_beats_repeating_the_last_amount(spark, folder):
     forecast = queries.next_airdrop_forecast(spark, folder)
     record = """
         SELECT wallet, count(*) FILTER (month < '2024-12') AS months_paid,
-               arg_max(total, month) FILTER (month < '2024-12'), max(total) FILTER (month = '2024-12')
+               arg_max(total, month) FILTER (month < '2024-12'),
+               max(total) FILTER (month = '2024-12')
         FROM (SELECT wallet, month, sum(amount) AS total FROM payouts
               WHERE program = 'coin_airdrop' GROUP BY ALL)
         GROUP BY wallet HAVING months_paid > 0"""

@@ -61,7 +61,9 @@ def test_repeated_lookup_equals_plain_joins(spark, either_size):
 def test_running_aggregates_equal_a_sequential_pass(spark, either_size, inclusive):
     chance = random.Random(1)
     keys = ["hot"] * 6 + ["a", "z", None]
-    rows = [(chance.choice(keys), n, chance.randint(-9, 9), chance.random() < 0.1) for n in range(400)]
+    rows = [
+        (chance.choice(keys), n, chance.randint(-9, 9), chance.random() < 0.1) for n in range(400)
+    ]
     expected = []
     for _, group in groupby(in_order(rows), key=lambda row: row[0]):
         group = list(group)
@@ -111,9 +113,10 @@ def test_components_equal_brute_force(spark):
 
 
 def test_added_months_are_blank_but_carry_the_rest(spark):
-    series = spark.createDataFrame([("a", 1, 5, 5), ("a", 3, 2, 7)], "k string, month_no int, n int, sum int")
-    filled = fill_months(series, ["k"], ["n"], through=F.lit(4))
-    assert rows_of(filled, "month_no", "n", "sum") == [(1, 5, 5), (2, None, 5), (3, 2, 7), (4, None, 7)]
+    schema = "key string, month_no int, n int, sum int"
+    series = spark.createDataFrame([("a", 1, 5, 5), ("a", 3, 2, 7)], schema)
+    filled = rows_of(fill_months(series, ["key"], ["n"], through=F.lit(4)), "month_no", "n", "sum")
+    assert filled == [(1, 5, 5), (2, None, 5), (3, 2, 7), (4, None, 7)]
 
 
 def test_a_price_is_the_latest_positive_quote_as_corrected(load, either_size):
@@ -128,7 +131,8 @@ def test_a_price_is_the_latest_positive_quote_as_corrected(load, either_size):
 
 def test_a_mark_is_the_largest_plain_number_after_line_one(load):
     fields = ["999", "9", "10", "-50", "x", "", " 70", "+80", "90\n", "1" * 19]
-    history = load(LedgerBuilder().history("w", *(f"h,{field},t" for field in fields), None)).history
+    lines = [f"h,{field},t" for field in fields]
+    history = load(LedgerBuilder().history("w", *lines, None)).history
     assert rows_of(marks(history)) == [("w", 10)]
 
 

@@ -48,7 +48,8 @@ def test_at_scale_only_the_watchlist_is_broadcast(worked, as_if_large, plan_of):
 
 
 def test_the_reward_ledger_stays_in_the_jvm_and_joins_by_key(worked, as_if_large, plan_of):
-    plan = plan_of(rules.classic_ledger(worked.ledger, worked.wallets, worked.watchlist, worked.rules))
+    rows = rules.classic_ledger(worked.ledger, worked.wallets, worked.watchlist, worked.rules)
+    plan = plan_of(rows)
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert scanned_tables(plan).count("tx_in") == 1
 

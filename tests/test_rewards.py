@@ -62,9 +62,12 @@ def as_csv(rows: list[tuple]) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("program", CLASSIC)
-def test_classic_report(worked, tmp_path, program):
+def test_classic_report(worked, load, tmp_path, program):
     header = HEADERS[program].split(",")
-    write_classic_report(worked, str(tmp_path), program)
+    with pytest.raises(InputError, match="no history"):
+        write_classic_report(worked, str(tmp_path), program)
+
+    write_classic_report(load(worked_ledger().history("w", HEADER)), str(tmp_path), program)
     assert csv_rows(tmp_path / program) == (header, [])
 
     save_history(worked)

@@ -30,7 +30,7 @@ def test_reach_is_within_five_percent(spark, folder, tmp_path):
                ANTI JOIN watchlist USING (program, address)) GROUP BY ALL""",
     )
     estimated = rows_of(save_reach(Inputs.in_folder(spark, folder), str(tmp_path)))
-    assert estimated == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sorted(exact)]
+    assert estimated == [(*key, pytest.approx(n, rel=0.05, abs=2)) for *key, n in sorted(exact)]
     assert rows_of(reach_by_period(spark.read.parquet(f"{tmp_path}/reach_sketches"))) == estimated
 
 

@@ -50,7 +50,8 @@ def test_merges_deletes_and_compaction(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     loads = [{"a": 1, "b": 2}, {"b": -2, "c": 3}, {"a": 10}, {"b": 5}]
     for number in (0, 1, 2, 3, 0):
-        table.merge(frame(spark, **loads[number]), f"l{number}", {"n": "sum(n)"}, delete_when="n = 0")
+        rows = frame(spark, **loads[number])
+        table.merge(rows, f"load-{number}", {"n": "sum(n)"}, delete_when="n = 0")
         if number == 2:
             assert len(table.versions.current()) == 1
             assert rows_of(table.read()) == [("a", 11), ("c", 3)]
@@ -75,6 +76,15 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(scratch.shared_folder(spark))
 
 
+def test_only_a_table_written_as_scratch_can_be_discarded(spark, worked):
+    stored = scratch.written(spark.range(3))
+    some_file = stored.inputFiles()[0]
+    scratch.discard(stored)
+    assert not files.exists(spark, some_file)
+    with pytest.raises(KeyError):
+        scratch.discard(worked.ledger.table("tx"))
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
@@ -83,7 +93,7 @@ def test_a_cluster_gets_no_local_scratch_folder():
 
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        files.create_temporary_folder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path))
 
 
 def test_inputs_from_hand_kept_files(spark, tmp_path):
@@ -94,7 +104,8 @@ def test_inputs_from_hand_kept_files(spark, tmp_path):
         "programs/a b+c/coin.addr": b"p1\r\n\n p2\np1\n",
         "programs/a b+c/token.addr": b"p3",
         "rules.csv": b"program,role,priority,measure,positive_only,label_neg,label_nonneg,"
-        b'asset_ident,decimals,price_symbol,holder_policy\np,coin,1,net_coin,true,,"a, ""b""",,,,0aff\n',
+        b"asset_ident,decimals,price_symbol,holder_policy\n"
+        b'p,coin,1,net_coin,true,,"a, ""b""",,,,0aff\n',
     }
     for name, content in written.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
