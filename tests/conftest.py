@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )
