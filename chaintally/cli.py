@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.catalog import all_queries
@@ -35,43 +36,43 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return all_queries()[name](spark, data)
 
 
-COMMANDS: dict[str, Callable] = {
-    "query": run_query,
-    "load-ledger": snapshot.load_ledger,
-    "audit-ledger": ledger_checks.audit_integrity,
-    "resolve-inputs": resolution.save_resolved_inputs,
-    "check-wallets": address_files.take_in_wallets,
-    "check-watchlist": address_files.take_in_watchlist,
-    "adopt-history": saved.adopt_history_files,
-    "scan-history": scan.save_history,
-    "refresh-history": refresh.refresh_history,
-    "repair-history": repair.repair_history,
-    "import-history": saved.import_history,
-    "complete-history": scan.save_complete_history,
-    "report": classic.write_classic_report,
-    "exact-report": exact.write_exact_report,
-    "reward-ledger": rules.write_reward_ledger,
-    "refresh-and-report": routine.refresh_and_report,
-    "balances": coin.write_balances,
-    "statements": coin.write_statements,
-    "income": income.write_income_statements,
-    "upsert-payouts": payout_tables.upsert_payouts,
-    "merge-totals": payout_tables.merge_totals,
-    "merge-unspent": unspent.merge_unspent_outputs,
-    "restate-payouts": restatement.restate_payouts,
-    "cluster-addresses": owners.save_clusters,
-    "sketch-reach": reach.save_reach,
-    "index-months": month_index.index_and_probe,
-    "classify-txs": tx_classifier.classify_txs,
-    "predict-churn": churn.predict_churn,
-    "follow-outputs": histories.follow_outputs,
-    "follow-feeds": histories.follow_separate_feeds,
-    "follow-uploads": histories.follow_uploads,
-    "follow-rewards": rewards.follow_txs,
-    "follow-programs": rewards.follow_program_activity,
-    "follow-balances": balances.follow_balances,
-    "follow-prices": prices.follow_prices,
-    "follow-tip": chain_tip.follow_chain_tip,
+COMMANDS: dict[str, tuple[Callable, str]] = {
+    "query": (run_query, "run a ready-made query on a folder of tables"),
+    "load-ledger": (snapshot.load_ledger, "copy the ledger into a snapshot"),
+    "audit-ledger": (ledger_checks.audit_integrity, "find missing and misordered ledger rows"),
+    "resolve-inputs": (resolution.save_resolved_inputs, "store each input with its output"),
+    "check-wallets": (address_files.take_in_wallets, "check the users' address files"),
+    "check-watchlist": (address_files.take_in_watchlist, "check the programs' address files"),
+    "adopt-history": (saved.adopt_history_files, "take over single-wallet history files"),
+    "scan-history": (scan.save_history, "build all histories from a full scan"),
+    "refresh-history": (refresh.refresh_history, "append what is new to the histories"),
+    "repair-history": (repair.repair_history, "fix lost, rolled-back and outdated rows"),
+    "import-history": (saved.import_history, "move the histories into a typed table"),
+    "complete-history": (scan.save_complete_history, "write histories that include spending"),
+    "report": (classic.write_classic_report, "write one program's classic report"),
+    "exact-report": (exact.write_exact_report, "write one program's report for accounting"),
+    "reward-ledger": (rules.write_reward_ledger, "write a report for every program with rules"),
+    "refresh-and-report": (routine.refresh_and_report, "refresh, then write the classic reports"),
+    "balances": (coin.write_balances, "write all balances as of a chosen time"),
+    "statements": (coin.write_statements, "write statements with running balances"),
+    "income": (income.write_income_statements, "write yearly reward income in dollars"),
+    "upsert-payouts": (payout_tables.upsert_payouts, "load a period into the payout table"),
+    "merge-totals": (payout_tables.merge_totals, "add a period to the yearly totals"),
+    "merge-unspent": (unspent.merge_unspent_outputs, "apply a period to the unspent outputs"),
+    "restate-payouts": (restatement.restate_payouts, "bring payouts to a changed watchlist"),
+    "cluster-addresses": (owners.save_clusters, "group addresses into likely owners"),
+    "sketch-reach": (reach.save_reach, "estimate how many addresses programs reach"),
+    "index-months": (month_index.index_and_probe, "index the months that paid each address"),
+    "classify-txs": (tx_classifier.classify_txs, "score txs by how much they look like rewards"),
+    "predict-churn": (churn.predict_churn, "predict which wallets stop taking part"),
+    "follow-outputs": (histories.follow_outputs, "keep histories from a feed of outputs"),
+    "follow-feeds": (histories.follow_separate_feeds, "the same, when txs or blocks can be late"),
+    "follow-uploads": (histories.follow_uploads, "take in a feed of history lines"),
+    "follow-rewards": (rewards.follow_txs, "value program txs from a feed of txs"),
+    "follow-programs": (rewards.follow_program_activity, "watch programs in one-day windows"),
+    "follow-balances": (balances.follow_balances, "keep live balances"),
+    "follow-prices": (prices.follow_prices, "keep daily prices from a feed of quotes"),
+    "follow-tip": (chain_tip.follow_chain_tip, "report at the tip and withdraw on rollbacks"),
 }
 
 _INPUT_PATHS = {
@@ -135,15 +136,16 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--save", help="also write the returned rows to this new Parquet folder")
     shown = 20 if job is run_query else 0
     parser.add_argument("--show", type=int, default=shown, help="print this many returned rows")
+    parser.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("chaintally", description="Ledger analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, (job, summary) in COMMANDS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        _add_options(commands.add_parser(name, help=summary, description=text), job)
     return parser
 
 
@@ -164,11 +166,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("chaintally").setLevel(logging.INFO)
     spark = build_session(f"chaintally {options['command']}")
-    job = COMMANDS[options["command"]]
+    spark.sparkContext.setLogLevel(options["log_level"])
+    job, _ = COMMANDS[options["command"]]
     try:
         names = inspect.signature(job).parameters
         result = job(*(_argument(spark, options, name) for name in names))
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"chaintally: {error}", file=sys.stderr)
         return 2
     rows = result.rows if isinstance(result, classic.ReportRun) else result

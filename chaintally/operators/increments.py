@@ -40,10 +40,15 @@ class Span:
         return [Span(start, following - 1) for start, following in pairwise(starts)]
 
 
+def _with_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
+    nearby_blocks = ledger.table("chain_block").where(Span.of(txs, "block_id").covers("id"))
+    return ledger.replacing(tx=txs, chain_block=nearby_blocks)
+
+
 def around_outputs(ledger: Ledger, outputs: DataFrame) -> Ledger:
     """A ledger for dating some ``tx_out`` rows."""
     nearby_txs = ledger.table("tx").where(Span.of(outputs, "tx_id").covers("id"))
-    return ledger.replacing(tx_out=outputs, tx=nearby_txs)
+    return _with_txs(ledger, nearby_txs).replacing(tx_out=outputs)
 
 
 def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
@@ -62,11 +67,8 @@ def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     older = outputs.where(Span(low, high).covers("tx_id") & ~span.covers("tx_id"))
     if few_enough_to_broadcast(outputs.sparkSession, count):
         older = checkpoint(older.join(F.broadcast(sources), "tx_id", "left_semi"))
-    return ledger.replacing(
-        tx=txs.where(span.covers("id")),
-        tx_in=inputs,
-        tx_out=outputs.where(span.covers("tx_id")).unionByName(older),
-    )
+    touched = outputs.where(span.covers("tx_id")).unionByName(older)
+    return _with_txs(ledger, txs.where(span.covers("id"))).replacing(tx_in=inputs, tx_out=touched)
 
 
 def around_blocks(ledger: Ledger, blocks: DataFrame) -> Ledger:

@@ -58,6 +58,18 @@ def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataF
     return F.broadcast(table) if size <= CONFIG_TABLE_BYTES else table
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of a large table that agree with one of a batch's ``keys``.
+
+    If the keys are few, their hashes are broadcast to the scan, so only matches are shuffled.
+    """
+    if few_enough_to_broadcast(rows.sparkSession, key_count):
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+        rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class Salt:
     """Which keys of a table are too heavy for one task, and over how many tasks to spread them."""

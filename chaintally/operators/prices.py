@@ -20,7 +20,9 @@ COIN_SYMBOL = "COIN"
 
 
 def _quotes(ticks: DataFrame) -> DataFrame:
-    return ticks.where("usd > 0").selectExpr(
+    """Copies of a tick are merged first, since equal rows cannot be spread along a timeline."""
+    usable = ticks.where("usd > 0").distinct()
+    return usable.selectExpr(
         "symbol", "quote_time AS tx_time", "struct(quote_time, received_at, usd) AS quote"
     )
 

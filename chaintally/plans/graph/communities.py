@@ -70,7 +70,10 @@ def _move(ties: DataFrame, members: DataFrame, all_weight: int, step: int) -> Da
 
 
 def _describe(ties: DataFrame, members: DataFrame, rewarded: DataFrame) -> DataFrame:
-    """Each community's smallest node, size, rewarded members and share of payments kept inside."""
+    """Each community's smallest node, size, rewarded members and share of payments kept inside.
+
+    Relays help to form communities but do not count as members.
+    """
     inside = (
         _label(_label(ties, "node", members, "community"), "peer", members, "target")
         .where("community = target")
@@ -81,8 +84,8 @@ def _describe(ties: DataFrame, members: DataFrame, rewarded: DataFrame) -> DataF
         members.join(rewarded, "node", "left")
         .groupBy("community")
         .agg(
-            F.expr("min(node) AS smallest"),
-            F.expr("count(*) AS community_size"),
+            F.expr("min(if(node < 0, NULL, node)) AS smallest"),
+            F.expr("count_if(node >= 0) AS community_size"),
             F.expr("count(is_rewarded) AS rewarded_members"),
             F.expr("sum(strength) AS volume"),
         )
@@ -100,10 +103,12 @@ def find_communities(graph: PaymentGraph, watchlist: DataFrame, passes: int = 3)
     """
     flagged = flag_listed(graph.nodes, watchlist)
     programs = config_table(flagged.where("listed").select("node"), sized_like=watchlist)
-    from_programs = graph.edges.join(programs.toDF("src"), "src", "left_semi")
-    rewarded = from_programs.selectExpr("dst AS node", "true AS is_rewarded").distinct()
+    payouts = graph.sides.where("is_spend").join(programs, "node", "left_semi").select("tx_id")
+    paid = graph.sides.where("NOT is_spend").join(payouts, "tx_id", "left_semi")
+    rewarded = paid.selectExpr("node", "true AS is_rewarded").distinct()
     undirected = (
-        graph.edges.join(programs.toDF("src"), "src", "left_anti")
+        graph.relayed_edges()
+        .join(programs.toDF("src"), "src", "left_anti")
         .join(programs.toDF("dst"), "dst", "left_anti")
         .selectExpr("stack(2, src, dst, dst, src) AS (node, peer)", "weight")
     )
@@ -112,8 +117,8 @@ def find_communities(graph: PaymentGraph, watchlist: DataFrame, passes: int = 3)
     strengths = ties.groupBy("node").agg(F.expr("sum(weight) AS strength"))
     members = written(
         flagged.where("NOT listed")
-        .selectExpr("node", "xxhash64(address) AS seed", "node AS community")
-        .join(strengths, "node", "left")
+        .join(strengths, "node", "full")
+        .selectExpr("node", "xxhash64(address, strength) AS seed", "strength", "node AS community")
         .fillna(0)
     )
     for step in range(passes):

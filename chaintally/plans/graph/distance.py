@@ -19,23 +19,28 @@ from chaintally.sources.scratch import checkpoint, measuring
 
 
 def _search(starts: DataFrame, spans: DataFrame, most_rows: int) -> DataFrame:
-    """``program, node, hops, via`` of every junction reached; only new or nearer ones spread."""
-    best = starts.selectExpr("*", "0L AS hops", "bigint(NULL) AS via", "true AS nearer")
+    """``program, node, hops, via`` of every junction reached.
+
+    Only junctions that have something new to offer spread: those that came nearer, and relays whose
+    ``via`` changed, since a relay hands its own ``via`` on.
+    """
+    best = starts.selectExpr("*", "0L AS hops", "bigint(NULL) AS via", "true AS spreads")
+    spreads = "NOT if(node < 0, path <=> known, path.hops <=> known.hops) AS spreads"
     with repeated_lookup(spans, "node", spread_by="dst", table_rows=most_rows) as spans_from:
-        improved = True
-        while improved:
-            offers = spans_from(best.where("nearer").select("program", "node", "hops")).selectExpr(
-                "program", "dst AS node", "hops + length AS hops", "src AS via"
+        spreading = True
+        while spreading:
+            offers = spans_from(best.where("spreads").drop("spreads")).selectExpr(
+                "program", "dst AS node", "hops + length AS hops", "if(src < 0, via, src) AS via"
             )
             merged = (
-                best.selectExpr("program", "node", "hops", "via", "hops AS known")
+                best.selectExpr("program", "node", "hops", "via", "struct(hops, via) AS known")
                 .unionByName(offers, allowMissingColumns=True)
                 .groupBy("program", "node")
                 .agg(F.expr("min(struct(hops, via)) AS path"), F.expr("min(known) AS known"))
-                .selectExpr("program", "node", "path.*", "NOT (path.hops <=> known) AS nearer")
+                .selectExpr("program", "node", "path.*", spreads)
             )
-            best, improved = measuring(checkpoint, merged, "count_if(nearer)")
-    return best.drop("nearer")
+            best, spreading = measuring(checkpoint, merged, "count_if(spreads)")
+    return best.drop("spreads")
 
 
 def distances(graph: PaymentGraph, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -45,20 +50,22 @@ def distances(graph: PaymentGraph, wallets: DataFrame, watchlist: DataFrame) ->
     """
     listed = graph.nodes.join(program_addresses(watchlist), "address").select("program", "node")
     starts, programs = measuring(checkpoint, listed, "size(collect_set(program))")
+    edges = graph.relayed_edges()
     only_payers = (
-        graph.edges.groupBy(F.expr("dst AS node"))
+        edges.groupBy(F.expr("dst AS node"))
         .agg(F.expr("min(src) AS parent"), F.expr("count(*) AS payers"))
-        .where("payers = 1")
+        .where("payers = 1 AND parent >= 0")
         .join(starts, "node", "left_anti")
     )
     chained = find_roots(only_payers)
 
-    into_junctions = graph.edges.join(chained.selectExpr("node AS dst"), "dst", "left_anti")
+    into_junctions = edges.join(chained.selectExpr("node AS dst"), "dst", "left_anti")
     origins = chained.selectExpr("node AS src", "root", "depth")
     spans = lookup(into_junctions, origins, "src", "left", spread_by="dst").selectExpr(
-        "coalesce(root, src) AS node", "src", "dst", "coalesce(depth, 0) + 1 AS length"
+        "coalesce(root, src) AS node", "src", "dst", "coalesce(depth, 0) + int(dst >= 0) AS length"
     )
-    junctions = _search(starts, checkpoint(spans), programs * graph.node_count)
+    spans, into_relays = measuring(checkpoint, spans, "count_if(dst < 0)")
+    junctions = _search(starts, spans, programs * (graph.node_count + into_relays))
 
     targets = (
         graph.nodes.withColumnRenamed("address", "wallet")

@@ -1,4 +1,4 @@
-"""The payment graph: an edge runs from each address that funds a tx to each other one it pays."""
+"""The payment graph: each address that funds a tx pays every other address that the tx pays."""
 
 from __future__ import annotations
 
@@ -12,40 +12,65 @@ from chaintally.operators.joins import lookup
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring, written
 
+# Pairing the two sides of a tx multiplies its rows by at most this, if one side is no longer.
+_SHORT_SIDE = 4
+
+
+def _pairs(sides: DataFrame) -> DataFrame:
+    payers = sides.where("is_spend").selectExpr("tx_id", "node AS src")
+    payees = sides.where("NOT is_spend").selectExpr("tx_id", "node AS dst")
+    payments = payers.join(payees, "tx_id").where("src != dst")
+    return payments.groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
+
 
 @dataclass(frozen=True)
 class PaymentGraph:
-    """``nodes`` is ``address, node`` and ``edges`` is ``src, dst, weight``, the number of txs.
+    """``nodes`` is ``address, node``, and ``sides`` the distinct ``tx_id, is_spend, node``.
 
-    Loops shuffle 8-byte node numbers instead of addresses. The numbers rise with the addresses, so
-    the smallest node is also the smallest address.
+    Loops shuffle 8-byte node numbers instead of addresses. The numbers rise from 0 with the
+    addresses, so the smallest node is also the smallest address.
     """
 
     nodes: DataFrame
-    edges: DataFrame
+    sides: DataFrame
     node_count: int
 
     @classmethod
     def of(cls, ledger: Ledger) -> PaymentGraph:
-        """Build the graph of all addresses in the ledger.
-
-        Each side of a tx is first reduced to its distinct addresses. The chain's limit on the size
-        of a tx bounds what one tx adds, however busy its addresses are.
-        """
+        """Number all addresses in the ledger and list them by tx."""
         addresses = ledger.outputs.select("address").distinct().orderBy("address")
         numbered = addresses.withColumn("node", F.monotonically_increasing_id())
         nodes, node_count = measuring(written, numbered, "count(*)")
         outputs = lookup(ledger.outputs, nodes, "address", spread_by="output_id")
-        sides = checkpoint(legs(ledger, outputs).select("tx_id", "is_spend", "node").distinct())
-        edges = (
-            sides.where("is_spend")
-            .selectExpr("tx_id", "node AS src")
-            .join(sides.where("NOT is_spend").selectExpr("tx_id", "node AS dst"), "tx_id")
-            .where("src != dst")
-            .groupBy("src", "dst")
-            .agg(F.expr("count(*) AS weight"))
+        sides = legs(ledger, outputs).select("tx_id", "is_spend", "node").distinct()
+        return cls(nodes, checkpoint(sides), node_count)
+
+    def direct_edges(self) -> DataFrame:
+        """``src, dst, weight`` for every payer and payee, the weight being their number of txs.
+
+        Only the chain's limit on the size of a tx bounds what one tx adds here. Use
+        :meth:`relayed_edges` unless the result is defined by these very pairs.
+        """
+        return written(_pairs(self.sides))
+
+    def relayed_edges(self) -> DataFrame:
+        """Like :meth:`direct_edges`, but in a number that is linear in the size of each tx.
+
+        A tx with many payers and many payees becomes a *relay*: a node with a negative number, an
+        edge from each payer and an edge to each payee.
+        """
+        wide_txs = (
+            self.sides.groupBy("tx_id")
+            .agg(F.expr("least(count_if(is_spend), count_if(NOT is_spend)) AS shorter_side"))
+            .where(f"shorter_side > {_SHORT_SIDE}")
+            .sortWithinPartitions("tx_id")
+        )
+        relays = written(wide_txs.selectExpr("tx_id", "~monotonically_increasing_id() AS relay"))
+        sides = lookup(self.sides, relays, "tx_id", "left", spread_by="node")
+        spokes = sides.where("relay IS NOT NULL").selectExpr(
+            "if(is_spend, node, relay) AS src", "if(is_spend, relay, node) AS dst", "1L AS weight"
         )
-        return cls(nodes, written(edges), node_count)
+        return written(_pairs(sides.where("relay IS NULL")).unionByName(spokes))
 
     def with_address(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
         """Turn the node numbers in ``column`` back into addresses."""

@@ -18,11 +18,12 @@ def page_rank(graph: PaymentGraph, iterations: int = 15, damping: float = 0.85)
     to 1, so whatever was not sent along an edge lay with nodes that pay nobody and goes into the
     next base. That spares every iteration a pass over all nodes.
     """
-    payees = graph.edges.groupBy("src").agg(
+    edges = graph.direct_edges()
+    payees = edges.groupBy("src").agg(
         F.expr("count(*) AS payees"), F.expr("sum(weight) AS all_weight")
     )
-    payers = graph.edges.groupBy(F.expr("dst AS src")).agg(F.expr("count(*) AS payers"))
-    weighted = lookup(graph.edges, payees, "src", spread_by="dst")
+    payers = edges.groupBy(F.expr("dst AS src")).agg(F.expr("count(*) AS payers"))
+    weighted = lookup(edges, payees, "src", spread_by="dst")
     shares = checkpoint(weighted.selectExpr("src", "dst", "weight / all_weight AS share"))
 
     node_count = max(graph.node_count, 1)

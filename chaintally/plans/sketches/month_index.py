@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.functions.times import month_text
 from chaintally.operators.months import with_month
 from chaintally.sources.inputs import Inputs
@@ -60,8 +61,11 @@ class MonthIndex:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> MonthIndex:
         """Open the stored index."""
-        (version,) = VersionedFolder(spark, folder).current()
-        return cls(*(spark.read.parquet(f"{version.path}/{part}") for part in ("sizes", "words")))
+        versions = VersionedFolder(spark, folder).current()
+        if not versions:
+            raise InputError(f"{folder} holds no finished index")
+        path = versions[-1].path
+        return cls(spark.read.parquet(f"{path}/sizes"), spark.read.parquet(f"{path}/words"))
 
     def months_of(self, wallets: DataFrame) -> DataFrame:
         """``wallet, month`` for every month that paid a wallet, and a few that did not."""

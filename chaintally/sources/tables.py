@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chaintally.operators.joins import rows_matching
 from chaintally.sources.files import no_rows
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring
 from chaintally.sources.versions import Version, VersionedFolder
 
 # A keyed table is rewritten as one version once this many have piled up.
@@ -59,6 +60,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
+        self._key_schema = StructType([f for f in StructType.fromDDL(schema) if f.name in key])
         self._changes = AppendTable(spark, path, f"{schema}, deleted boolean")
         self.versions = self._changes.versions
 
@@ -74,10 +76,6 @@ class KeyedTable:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where("NOT deleted").drop("version", "age", "deleted")
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``keys``, a table of key columns."""
-        return self.read(lambda rows: rows.join(keys, keys.columns, "left_semi"))
-
     def upsert(self, rows: DataFrame, label: str, *, delete_when: str = "false") -> DataFrame:
         """Insert or replace rows, one per key at most; those meeting ``delete_when`` go away."""
         stored = self._changes.write(rows.withColumn("deleted", F.expr(delete_when)), label)
@@ -93,9 +91,10 @@ class KeyedTable:
         ``combine`` gives each other column an aggregate over a key's old and new row.
         """
         if self.versions.current() and not self.versions.find(label):
-            rows = checkpoint(rows)
+            rows, count = measuring(checkpoint, rows, "count(*)")
+            keys = rows.select(*self.key).to(self._key_schema)
             rows = (
-                self.matching(rows.select(*self.key))
+                self.read(lambda stored: rows_matching(stored, keys, count))
                 .unionByName(rows)
                 .groupBy(*self.key)
                 .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in combine.items()))

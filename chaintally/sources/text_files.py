@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.functions.text import stripped
 from chaintally.operators.joins import lookup
 from chaintally.operators.running import running
 from chaintally.sources.schemas import PROGRAM_RULES
+from chaintally.sources.scratch import checkpoint
 
 _FOLDER = "regexp_extract(path, '^(.*)/', 1)"
 
@@ -62,10 +64,9 @@ def read_history_files(spark: SparkSession, histories: str, addresses: str) -> D
     owners = _whole_files(spark, addresses).select(
         F.expr(f"{_FOLDER} AS folder"), stripped("content").alias("wallet")
     )
-    owned = lookup(
-        numbered.withColumn("folder", F.expr(_FOLDER)),
-        owners.where("wallet IS NOT NULL"),
-        "folder",
-        spread_by="line_no",
-    )
+    placed = numbered.withColumn("folder", F.expr(_FOLDER))
+    owned = checkpoint(lookup(placed, owners, "folder", "left", spread_by="line_no"))
+    orphan = owned.where("wallet IS NULL").first()
+    if orphan is not None:
+        raise InputError(f"no readable address file lies beside {orphan.path}")
     return owned.select("wallet", "line_no", "line")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from chaintally.functions.text import lower_hex
 from chaintally.operators.flows import wallet_outputs
 from chaintally.operators.increments import Span, around_outputs
+from chaintally.operators.joins import rows_matching
 from chaintally.operators.saved_lines import parse_lines
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import checkpoint, measuring
 from chaintally.sources.tables import AppendTable, KeyedTable
 from chaintally.streaming.feeds import follow, rows_of, side_by_side
 
@@ -107,8 +109,8 @@ def follow_uploads(lines: DataFrame, folder: str, every: str | None = None) -> D
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label, parsed = f"batch-{batch_no}", parse_lines(batch)
         uploaded = parsed.where("tx_hash IS NOT NULL").select(*key).distinct()
-        # Narrowing the stored side first lets a small batch be broadcast to it.
-        repeats = hashes.read().join(uploaded, key, "left_semi")
+        uploaded, count = measuring(checkpoint, uploaded, "count(*)")
+        repeats = rows_matching(hashes.read(), uploaded, count)
         unseen = hashes.write(uploaded.join(repeats, key, "left_anti"), label)
         added = (
             parsed.unionByName(unseen.selectExpr("wallet", "1 AS unseen"), allowMissingColumns=True)

@@ -63,3 +63,5 @@ def test_a_feed_is_followed_until_drained(spark, worked_dir, tmp_path):
 def test_a_missing_input_is_named(spark, tmp_path, capsys):
     assert main(["statements", f"--output={tmp_path}"]) == 2
     assert "path of the ledger" in capsys.readouterr().err
+    assert main(["statements", f"--data={tmp_path}/nowhere", f"--output={tmp_path}"]) == 2
+    assert "PATH_NOT_FOUND" in capsys.readouterr().err

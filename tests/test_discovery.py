@@ -20,7 +20,7 @@ from chaintally.plans.graph.tracing import lineage, trace_forward
 from chaintally.plans.programs.inference import propose_rules
 from chaintally.plans.programs.queries import program_rule_inference
 from tests.ledgers import LedgerBuilder
-from tests.support import ask, rows_of
+from tests.support import STATEMENTS, ask, assert_matches_sql, rows_of
 
 
 def ledger_of_payments(payments) -> LedgerBuilder:
@@ -78,6 +78,35 @@ def test_distances_along_a_long_chain_with_a_shortcut(load):
     ]
 
 
+def ledger_of_wide_txs() -> LedgerBuilder:
+    """Txs with many payers and many payees, among single payments."""
+    chance, everyone = random.Random(5), [f"a{n}" for n in range(600)]
+    built = ledger_of_payments(chance.sample(everyone, 2) for _ in range(600))
+    for tx_id in range(2000, 2030, 2):
+        payers, payees = (chance.sample(everyone, chance.randint(5, 25)) for _ in range(2))
+        built.tx(tx_id, 1, [], [(payer, 1) for payer in payers])
+        spends = [(tx_id, index) for index in range(len(payers))]
+        built.tx(tx_id + 1, 1, spends, [(payee, 1) for payee in payees + payers[:2]])
+    return built.wallets(*everyone).watch("p", "coin", *everyone[:3]).watch("q", "coin", payers[0])
+
+
+def test_relays_give_the_distances_of_the_full_graph_with_far_fewer_edges(load):
+    inputs = load(ledger_of_wide_txs())
+    graph = PaymentGraph.of(inputs.ledger)
+    assert graph.relayed_edges().count() < graph.direct_edges().count() / 3
+    found = distances(graph, inputs.wallets, inputs.watchlist)
+    assert assert_matches_sql(found, inputs.ledger_path, STATEMENTS["program_distance"]) > 500
+
+
+def test_relays_are_not_counted_as_members(load):
+    inputs = load(ledger_of_wide_txs())
+    found = find_communities(PaymentGraph.of(inputs.ledger), inputs.watchlist, passes=1).collect()
+    members = defaultdict(list)
+    for row in found:
+        members[row.community, row.community_size].append(row.address)
+    assert all(key == (min(group), len(group)) for key, group in members.items())
+
+
 def test_lineage_follows_thousands_of_change_outputs(load, either_size):
     built = LedgerBuilder().watch("p", "coin", "treasury").tx(0, 1, [], [("treasury", 9)])
     for tx_id in range(1, 5000):

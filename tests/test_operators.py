@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.operators.forests import connected_components, find_roots
 from chaintally.operators.increments import Span, around_txs
-from chaintally.operators.joins import Salt, lookup, repeated_lookup
+from chaintally.operators.joins import Salt, lookup, repeated_lookup, rows_matching
 from chaintally.operators.months import fill_months
 from chaintally.operators.prices import with_quote
 from chaintally.operators.running import running
@@ -49,6 +49,11 @@ def test_even_keys_are_not_salted(spark):
     assert Salt.measure(spark.range(5000).selectExpr("id % 500 AS key"), "key").hot_hashes == []
 
 
+def test_rows_matching_equals_a_semi_join(spark, either_size):
+    rows, keys = skewed(spark, 300), spark.range(20).toDF("key")
+    assert rows_of(rows_matching(rows, keys, 20)) == rows_of(rows.join(keys, "key", "left_semi"))
+
+
 def test_repeated_lookup_equals_plain_joins(spark, either_size):
     facts = skewed(spark, 300)
     with repeated_lookup(facts, "key", spread_by="id", table_rows=200) as join:

@@ -141,3 +141,5 @@ def test_a_history_file_read_in_pieces_keeps_its_line_numbers(spark, as_if_large
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = read_history_files(spark, f"{tmp_path}/*/saved.csv", f"{tmp_path}/*/own.addr")
         assert rows_of(lines) == expected
+    with pytest.raises(InputError, match="short/saved.csv"):
+        read_history_files(spark, f"{tmp_path}/*/saved.csv", f"{tmp_path}/long/own.addr")
