@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.flows import spends
 from chaintally.operators.forests import connected_components
 from chaintally.operators.joins import lookup
 from chaintally.operators.months import with_month
-from chaintally.operators.programs import flag_listed, payouts
+from chaintally.operators.programs import payouts, watched_outputs
 from chaintally.sources.inputs import Inputs
-from chaintally.sources.ledger import Ledger
+from chaintally.sources.ledger import OUTPOINT, Ledger
+from chaintally.sources.scratch import checkpoint
 from chaintally.sources.tables import save_table
 
 
+def _linking_txs(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
+    """``spent_by`` of txs with several inputs, none of them a program's: claims mix owners."""
+    claims = ledger.inputs.join(watched_outputs(ledger, watchlist), OUTPOINT, "left_semi")
+    several = ledger.inputs.groupBy("spent_by").count().where("count > 1")
+    return several.join(claims.select("spent_by").distinct(), "spent_by", "left_anti")
+
+
 def linked_addresses(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     """``node, root``: each linked address and the smallest address that a chain of links reaches.
 
     A tx links each of its funders to the smallest of them, which connects them all without listing
-    every pair. A tx that spends a program's output links nothing, since claims mix owners.
+    every pair.
     """
-    per_tx = Window.partitionBy("tx_id")
-    funders = spends(ledger, flag_listed(ledger.outputs, watchlist)).withColumns(
-        {"smallest": F.min("address").over(per_tx), "is_claim": F.max("listed").over(per_tx)}
-    )
-    links = funders.where("NOT is_claim").selectExpr("address AS a", "smallest AS b")
-    return connected_components(links)
+    linking = _linking_txs(ledger, watchlist)
+    inputs = lookup(ledger.inputs, linking, "spent_by", "left_semi", spread_by=OUTPOINT)
+    spent = ledger.outputs.join(inputs, OUTPOINT)
+    funders = checkpoint(spent.selectExpr("spent_by", "address AS a").distinct())
+    smallest = funders.groupBy("spent_by").agg(F.expr("min(a) AS b"))
+    return connected_components(lookup(funders, smallest, "spent_by", spread_by="a"))
 
 
 def clusters(ledger: Ledger, watchlist: DataFrame) -> DataFrame:

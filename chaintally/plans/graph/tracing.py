@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import ratio
-from chaintally.operators.flows import with_spender
 from chaintally.operators.forests import find_roots
+from chaintally.operators.joins import lookup
 from chaintally.operators.programs import (
     COIN_AIRDROP,
     distributed_outputs,
@@ -25,22 +25,14 @@ def _routes(ledger: Ledger) -> DataFrame:
 
     Nothing moves to a tx whose outputs are missing or worth nothing.
     """
-    takers = ledger.outputs.where("value > 0").selectExpr("tx_id AS spent_by").distinct()
+    takers = ledger.outputs.where("value > 0").selectExpr("tx_id AS spent_by", "tx_id AS moves_to")
+    inputs = lookup(ledger.inputs, takers.distinct(), "spent_by", "left", spread_by=OUTPOINT)
     tx_value = F.sum("value").over(Window.partitionBy("tx_id"))
-    outputs = with_spender(ledger, ledger.outputs.withColumn("share", ratio("value", tx_value)))
-    # Unspent outputs look up their own tx, so that they do not all meet under a null key.
-    keyed = outputs.selectExpr(
-        "* EXCEPT (spent_by)",
-        "spent_by IS NULL AS unspent",
-        "coalesce(spent_by, tx_id) AS spent_by",
-    )
-    return keyed.join(takers.withColumn("takes", F.lit(True)), "spent_by", "left").selectExpr(
-        "output_id",
-        "tx_id",
-        "address",
-        "share",
-        "unspent",
-        "if(takes AND NOT unspent, spent_by, NULL) AS moves_to",
+    return (
+        ledger.outputs.withColumn("share", ratio("value", tx_value))
+        .join(inputs, OUTPOINT, "left")
+        .withColumn("unspent", F.isnull("spent_by"))
+        .select("output_id", "tx_id", "address", "share", "unspent", "moves_to")
     )
 
 

@@ -16,7 +16,7 @@ from chaintally.operators.tokens import with_token_summary
 from chaintally.plans.models.training import fit_and_score, with_features
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring
 
 # What is measured on each side of a tx. Nothing here tells who takes part or when.
 _SIDE_MEASURES = {
@@ -35,6 +35,8 @@ _SHAPE = {
 }
 FEATURES = ["fee", *_SHAPE]
 
+_LEAST_ROWS_PER_TASK = 10_000
+
 
 def tx_shapes(ledger: Ledger) -> DataFrame:
     """Every dated tx with the ``FEATURES`` columns."""
@@ -50,10 +52,13 @@ def classify_txs(inputs: Inputs, model_folder: str, cut: datetime) -> DataFrame:
     ``label`` is 1 for a tx of a listed program. The leads are those with label 0 and a high score.
     """
     flagged = flag_program_txs(tx_shapes(inputs.ledger), inputs.ledger, inputs.watchlist)
-    labelled = flagged.selectExpr("txid", "tx_time", "int(in_program) AS label", *FEATURES)
-    txs, is_past = checkpoint(labelled), F.col("tx_time") < moment(cut)
+    split = flagged.withColumn("is_past", F.col("tx_time") < moment(cut))
+    labelled = split.selectExpr("txid", "is_past", "int(in_program) AS label", *FEATURES)
+    txs, past_txs = measuring(checkpoint, labelled, "count_if(is_past)")
     # A forest draws its rows by position, so a fixed layout makes it depend on the examples alone.
-    past = txs.where(is_past).repartition(shuffle_tasks(txs), "txid").sortWithinPartitions("txid")
-    examples, cases = with_features(past, FEATURES), with_features(txs.where(~is_past), FEATURES)
+    tasks = min(past_txs // _LEAST_ROWS_PER_TASK + 1, shuffle_tasks(txs))
+    past = txs.where("is_past").repartition(tasks, "txid").sortWithinPartitions("txid")
+    examples = with_features(past, FEATURES)
+    cases = with_features(txs.where("NOT is_past"), FEATURES)
     forest = RandomForestClassifier(numTrees=12, maxDepth=7, seed=1)
     return fit_and_score(forest, examples, cases, model_folder).select("txid", "label", "score")
