@@ -7,7 +7,7 @@ ranges are taken from the rows themselves: ids out of order make them wider, nev
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from chaintally.operators.joins import few_enough_to_broadcast
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring
 
+_CHAIN_STRETCHES = 1000
+
 
 @dataclass(frozen=True)
 class Span:
@@ -40,6 +42,26 @@ class Span:
         return [Span(start, following - 1) for start, following in pairwise(starts)]
 
 
+def tx_floor(ledger: Ledger, block_id: str) -> Column:
+    """A tx id that no tx in the block of column ``block_id``, or in any later block, lies below.
+
+    Outputs carry a tx id but no block id, so this lets a test on blocks run at their scan. It is
+    read from a list of the least tx id from each thousandth of the chain on.
+    """
+    span = Span.of(ledger.txs, "block_id")
+    if span.low is None:
+        return F.lit(None)
+    width = (span.high - span.low) // _CHAIN_STRETCHES + 1
+    last = (span.high - span.low) // width
+
+    def stretch(column: str) -> str:
+        return f"int(least(greatest({column} - {span.low}L, 0) div {width}, {last}))"
+
+    least = dict(ledger.txs.groupBy(F.expr(stretch("block_id"))).min("tx_id").collect())
+    from_the_end = accumulate((least.get(n, least[last]) for n in range(last, -1, -1)), min)
+    return F.expr(f"array({', '.join(map(str, from_the_end))})[{last} - {stretch(block_id)}]")
+
+
 def _with_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     nearby_blocks = ledger.table("chain_block").where(Span.of(txs, "block_id").covers("id"))
     return ledger.replacing(tx=txs, chain_block=nearby_blocks)

@@ -58,16 +58,21 @@ def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataF
     return F.broadcast(table) if size <= CONFIG_TABLE_BYTES else table
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows of a large table that agree with one of a batch's ``keys``.
+def prefiltered(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Thin out a large table before joining it to a batch's ``keys``. Every match is kept.
 
-    If the keys are few, their hashes are broadcast to the scan, so only matches are shuffled.
+    If the keys are few, their hashes are broadcast to the scan, so little else is shuffled.
     """
-    if few_enough_to_broadcast(rows.sparkSession, key_count):
-        key_hash = F.xxhash64(*keys.columns)
-        hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-        rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-    return rows.join(keys, keys.columns, "left_semi")
+    if not few_enough_to_broadcast(rows.sparkSession, key_count):
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of a large table that agree with one of a batch's ``keys``."""
+    return prefiltered(rows, keys, key_count).join(keys, keys.columns, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -9,31 +9,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import lookup
+from chaintally.operators.increments import tx_floor
+from chaintally.operators.joins import fits_broadcast, lookup, prefiltered
 from chaintally.operators.saved_lines import marks
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.history_folder import HISTORY_COLUMNS
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring
+
+# A mark of 0 counts as none, and everything is fetched.
+_UNMARKED = "coalesce(mark, 0) = 0"
 
 
 def marked_wallets(wallets: DataFrame, history: DataFrame) -> DataFrame:
     """``wallet, mark, starts_over``. A history that has lines but no positive mark starts over."""
-    saved = marks(history).selectExpr("*", "coalesce(mark, 0) = 0 AS starts_over")
+    saved = marks(history).selectExpr("*", f"{_UNMARKED} AS starts_over")
     return wallets.join(saved, "wallet", "left").fillna({"starts_over": False})
 
 
+def _date_recent(ledger: Ledger, outputs: DataFrame) -> DataFrame:
+    """Date the outputs that can lie above their wallet's mark, shuffling little else.
+
+    Outputs well below the mark are dropped at the scan, and only the txs of the others are fetched.
+    """
+    recent = outputs.where(F.expr(_UNMARKED) | (F.col("tx_id") >= tx_floor(ledger, "mark")))
+    recent, count = measuring(checkpoint, recent, "count(*)")
+    txs = prefiltered(ledger.table("tx"), recent.selectExpr("tx_id AS id"), count)
+    return ledger.replacing(tx=txs).with_time(recent)
+
+
 def rows_above_mark(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> DataFrame:
     """The rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
     outputs = lookup(
-        ledger.outputs.withColumnRenamed("address", "wallet"),
+        ledger.outputs.selectExpr("address AS wallet", "tx_id"),
         marked_wallets(wallets, history),
         "wallet",
-        spread_by="output_id",
+        spread_by="tx_id",
         sized_like=wallets,
     )
-    fresh = ledger.with_time(outputs).where("coalesce(mark, 0) = 0 OR block_id > mark")
+    is_small = fits_broadcast(ledger.txs)
+    dated = ledger.with_time(outputs) if is_small else _date_recent(ledger, outputs)
+    fresh = dated.where(f"{_UNMARKED} OR block_id > mark")
     return fresh.selectExpr(*HISTORY_LAYOUT, "tx_id", "starts_over")
 
 
@@ -69,9 +86,9 @@ def refresh_summary(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> D
         "new_rows",
         "new_txs",
         "coalesce(new_mark, mark) AS new_mark",
-        """CASE WHEN new_rows = 0 THEN 'none'
-                WHEN coalesce(mark, 0) = 0 THEN 'create'
-                ELSE 'append' END AS action""",
+        f"""CASE WHEN new_rows = 0 THEN 'none'
+                 WHEN {_UNMARKED} THEN 'create'
+                 ELSE 'append' END AS action""",
     )
 
 

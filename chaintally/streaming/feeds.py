@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.errors import InputError
 from chaintally.operators.increments import Span
-from chaintally.sources.files import table_path
+from chaintally.sources.files import names_in, table_path
 from chaintally.sources.schemas import TABLES
 from chaintally.sources.scratch import new_folder
 
@@ -63,7 +64,6 @@ def follow(
     folder: str,
     take_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Hand each micro-batch to ``take_batch``, keeping progress in ``<folder>/progress``.
 
@@ -71,7 +71,10 @@ def follow(
     it runs until stopped. After a stop the last batch can come again under the same number, which
     the stored tables recognise by their labels.
     """
-    writer = stream.writeStream.foreachBatch(take_batch).outputMode(output_mode)
+    present = names_in(stream.sparkSession, folder)
+    if present and "progress" not in present:
+        raise InputError(f"{folder} is not empty but has no progress to resume from")
+    writer = stream.writeStream.foreachBatch(take_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:

@@ -65,3 +65,19 @@ def test_a_missing_input_is_named(spark, tmp_path, capsys):
     assert "path of the ledger" in capsys.readouterr().err
     assert main(["statements", f"--data={tmp_path}/nowhere", f"--output={tmp_path}"]) == 2
     assert "PATH_NOT_FOUND" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "command, rows",
+    [
+        ("balances --cut=2024-02-01 --output", 1),
+        ("income --year=2024 --output", 1),
+        ("reward-ledger --exact --output", 10),
+        ("merge-unspent --load-no=1 --undated --table", 0),
+        ("upsert-payouts --load-no=1 --since=2024-02-01T01:00+01:00 --table", 3),
+    ],
+)
+def test_options_reach_the_job(spark, worked_dir, tmp_path, command, rows):
+    paths = [f"{tmp_path}/job", f"--data={worked_dir}", f"--save={tmp_path}/saved"]
+    assert main([*command.split(), *paths]) == 0
+    assert spark.read.parquet(f"{tmp_path}/saved").count() == rows

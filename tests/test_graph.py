@@ -1,4 +1,4 @@
-"""Analyses that look for structure, on ledgers where the structure was planted."""
+"""The graph analyses, on ledgers where the structure to find was planted."""
 
 from __future__ import annotations
 
@@ -9,16 +9,14 @@ from itertools import combinations
 
 import pytest
 
-from chaintally import Inputs
-from chaintally.operators.programs import STAKING, only, watched_outputs
 from chaintally.plans.graph import queries as graph_queries
 from chaintally.plans.graph.communities import find_communities
 from chaintally.plans.graph.distance import distances
+from chaintally.plans.graph.owners import clusters
 from chaintally.plans.graph.payments import PaymentGraph
+from chaintally.plans.graph.rank import page_rank
 from chaintally.plans.graph.similarity import similar_pairs
 from chaintally.plans.graph.tracing import lineage, trace_forward
-from chaintally.plans.programs.inference import propose_rules
-from chaintally.plans.programs.queries import program_rule_inference
 from tests.ledgers import LedgerBuilder
 from tests.support import STATEMENTS, ask, assert_matches_sql, rows_of
 
@@ -32,6 +30,27 @@ def ledger_of_payments(payments) -> LedgerBuilder:
     return built
 
 
+def test_spending_together_links_addresses_except_in_a_claim(load):
+    built = LedgerBuilder().watch("p", "coin", "p").tx(1, 1, [], [(name, 1) for name in "cbbacdp"])
+    built.tx(2, 1, [(1, 0), (1, 1)]).tx(3, 1, [(1, 2), (1, 3)]).tx(4, 1, [(1, 4), (1, 5), (1, 6)])
+    inputs = load(built)
+    assert rows_of(clusters(inputs.ledger, inputs.watchlist)) == [
+        *((name, "a", 3) for name in "abc"),
+        ("d", "d", 1),
+        ("p", "p", 1),
+    ]
+
+
+def test_one_step_of_page_rank(load):
+    graph = PaymentGraph.of(load(ledger_of_payments(["ab", "ab", "ab", "ac"])).ledger)
+    shared = 0.15 / 3 + 0.85 * (2 / 3) / 3
+    assert rows_of(page_rank(graph, iterations=1)) == [
+        ("a", pytest.approx(shared), 0, 2),
+        ("b", pytest.approx(shared + 0.85 * 0.75 / 3), 1, 0),
+        ("c", pytest.approx(shared + 0.85 * 0.25 / 3), 1, 0),
+    ]
+
+
 def test_planted_circles_are_found_despite_a_hub_and_a_program(load, either_size):
     chance = random.Random(3)
     circles = [[f"c{circle}-{n}" for n in range(8)] for circle in range(6)]
@@ -142,35 +161,3 @@ def test_similar_wallets_equal_brute_force(load, threshold):
         for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 5), 2)
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
-
-
-def test_an_unlisted_token_address_is_proposed_with_its_rule(load):
-    built = LedgerBuilder().watch("new", "coin", "coins")
-    built.tx(0, 1, [], [("coins", 10_000), ("tokens", 5, {7: 1000})])
-    for n in range(1, 9):
-        change = [("coins", 10_000 - 100 * n), ("tokens", 5, {7: 1000 - 10 * n})]
-        built.tx(n, 1, [(n - 1, 0), (n - 1, 1)], [*change, (f"user{n}", 90, {7: 10})], fee=10)
-        built.tx(100 + n, 1, [], [("voter", 50)]).tx(200 + n, 1, [(100 + n, 0)], [("coins", 50)])
-    inputs = load(built)
-    proposed = propose_rules(inputs.ledger, inputs.watchlist)
-    assert rows_of(proposed, "address", "listed", "role", "measure", "asset_ident") == [
-        ("coins", True, "coin", "net_coin", None),
-        ("tokens", False, "token", "largest_token", 7),
-    ]
-
-
-def test_withheld_addresses_of_a_program_are_found_again(spark, sample_data):
-    inputs = Inputs.in_folder(spark, f"{sample_data}/sf0.1")
-    staking = only(inputs.watchlist, STAKING)
-    by_use = watched_outputs(inputs.ledger, staking).groupBy("address").count().collect()
-    seed = staking.where(staking.address == max(by_use, key=lambda row: row["count"]).address)
-    assert rows_of(propose_rules(inputs.ledger, seed), "address", "role") == rows_of(
-        staking, "address", "role"
-    )
-
-
-def test_proposals_agree_with_the_rules_written_by_hand(spark, sample_data):
-    proposals = program_rule_inference(spark, f"{sample_data}/sf0.01").collect()
-    verdicts = Counter(row.verdict for row in proposals)
-    assert verdicts["new"] > 0
-    assert verdicts["confirmed"] >= 0.9 * (verdicts["confirmed"] + verdicts["differs"]) > 0

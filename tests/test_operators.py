@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.operators.forests import connected_components, find_roots
-from chaintally.operators.increments import Span, around_txs
+from chaintally.operators.increments import Span, around_txs, tx_floor
 from chaintally.operators.joins import Salt, lookup, repeated_lookup, rows_matching
 from chaintally.operators.months import fill_months
 from chaintally.operators.prices import with_quote
@@ -156,6 +156,15 @@ def test_split_spans_cover_every_id_once(low, high):
     assert [n for part in parts for n in range(part.low, part.high + 1)] == [*range(low, high + 1)]
 
 
+@pytest.mark.parametrize("stretches", [7, 1000])
+def test_no_later_tx_lies_below_the_floor(spark, untidy, monkeypatch, stretches):
+    monkeypatch.setattr("chaintally.operators.increments._CHAIN_STRETCHES", stretches)
+    txs = rows_of(untidy.ledger.txs, "block_id", "tx_id")
+    floors = rows_of(spark.range(-5, 250).select("id", tx_floor(untidy.ledger, "id")))
+    assert all(floor <= tx_id for start, floor in floors for block, tx_id in txs if block >= start)
+    assert len({floor for _, floor in floors}) >= 7
+
+
 def test_a_small_batch_keeps_only_the_txs_it_touches(worked):
     near = around_txs(worked.ledger, worked.ledger.table("tx").where("id IN (5, 6)"))
     assert rows_of(near.inputs, "spent_by", "tx_id") == [(5, 4), (6, 1)]

@@ -9,6 +9,7 @@ from datetime import datetime
 
 import pytest
 
+from chaintally.errors import InputError
 from chaintally.sources.schemas import TABLES
 from chaintally.streaming import balances, histories, prices, rewards
 from chaintally.streaming.chain_tip import CHAIN_EVENTS, follow_chain_tip
@@ -77,6 +78,13 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, untidy, tmp_
     assert (delivered if order else sorted(delivered)) == rows_of(untidy.ledger.txs, "tx_id")
 
 
+def test_tables_without_their_progress_are_not_resumed(spark, tmp_path):
+    (tmp_path / "job/daily_prices").mkdir(parents=True)
+    feed = Feed(spark, tmp_path / "feed", TABLES["price_ticks"])
+    with pytest.raises(InputError, match="no progress"):
+        prices.follow_prices(feed.stream, str(tmp_path / "job"))
+
+
 def test_a_running_job_sees_the_ledger_grow(spark, load, tmp_path):
     def wait_for(marker: str) -> None:
         deadline = time.monotonic() + 120
