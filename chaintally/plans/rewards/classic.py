@@ -26,7 +26,7 @@ from chaintally.operators.saved_lines import (
     saved_hashes,
     tracked_lines,
 )
-from chaintally.plans.rewards.measures import CLASSIC_COLUMNS, classic_measures
+from chaintally.plans.rewards.measures import classic_measures
 from chaintally.sources import files
 from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
@@ -40,6 +40,13 @@ COIN_CLAIM_LABEL = "ADA Rewards withdraw"
 HOLDER_AIRDROP_LABEL = "Bible NFT holder airdrop"
 VOTE_LABEL = "Governance vote"
 
+# What each report needs besides net coin.
+_TOKEN_MEASURES = {
+    COIN_AIRDROP: [],
+    STAKING: ["largest_token"],
+    TOKEN_AIRDROP: ["weighted_net", "token_net"],
+}
+
 
 def classic_matches(ledger: Ledger, watchlist: DataFrame, *programs: str) -> DataFrame:
     """``tx_id, program, role`` of the txs of some of the three programs.
@@ -58,17 +65,23 @@ def classic_matches(ledger: Ledger, watchlist: DataFrame, *programs: str) -> Dat
 
 
 def measured_saved_txs(
-    ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, history: DataFrame, *programs: str
+    ledger: Ledger,
+    wallets: DataFrame,
+    watchlist: DataFrame,
+    history: DataFrame,
+    *programs: str,
+    coin_only: bool = False,
 ) -> DataFrame:
-    """One dated row with the classic measures per wallet, program and saved tx of that program.
+    """One dated row with the programs' measures per wallet, program and saved tx of that program.
 
     A history can name a tx that does not touch its wallet. Such a tx stays, with zeros.
     """
     matches = classic_matches(ledger, watchlist, *programs)
     saved = saved_hashes(tracked_lines(history, wallets)).join(ledger.with_time(matches), "txid")
     legs = wallet_legs(ledger, wallets).join(matches, "tx_id", "left_semi")
-    measures = classic_measures(ledger, legs, "wallet").select("wallet", "tx_id", *CLASSIC_COLUMNS)
-    return saved.join(measures, ["wallet", "tx_id"], "left").fillna(0, CLASSIC_COLUMNS)
+    wanted = [] if coin_only else [name for each in programs for name in _TOKEN_MEASURES[each]]
+    measures = classic_measures(ledger, legs, "wallet", wanted=wanted)
+    return saved.join(measures, ["wallet", "tx_id"], "left").fillna(0)
 
 
 def coin_airdrop_rows(measured: DataFrame) -> DataFrame:
@@ -161,7 +174,7 @@ def run_counts(
     )
     is_reported = f"program != '{COIN_AIRDROP}' OR net > 0"
     matched = (
-        measured_saved_txs(ledger, wallets, watchlist, history, *LAYOUTS)
+        measured_saved_txs(ledger, wallets, watchlist, history, *LAYOUTS, coin_only=True)
         .groupBy("wallet", "program")
         .agg(
             F.expr("count(*) AS matched_txs"),

@@ -17,6 +17,8 @@ The *exact* measure ``reward_net`` nets only the program's own reward token.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from chaintally.operators.flows import coin_flows, wallet_legs
@@ -24,21 +26,25 @@ from chaintally.operators.joins import config_table
 from chaintally.operators.tokens import with_largest_token, with_token_summary
 from chaintally.sources.ledger import Ledger
 
-_CLASSIC_MEASURES = {
+_TOKEN_MEASURES = {
     "weighted_net": "sum(if(is_spend, -value, value) * int(coalesce(token_rows, 1)))",
     "token_net": "coalesce(sum(if(is_spend, -token_total, token_total)), 0)",
     "largest_token": "coalesce(max(if(is_spend, NULL, token_max)), 0)",
 }
-CLASSIC_COLUMNS = ["received", "spent", "net", *_CLASSIC_MEASURES]
 
 
-def classic_measures(ledger: Ledger, legs: DataFrame, *keys: str) -> DataFrame:
-    """The coin flow and classic measures per tx and ``keys``.
+def classic_measures(
+    ledger: Ledger, legs: DataFrame, *keys: str, wanted: Collection[str] = _TOKEN_MEASURES
+) -> DataFrame:
+    """The coin flow per tx and ``keys``, and the ``wanted`` measures that depend on tokens.
 
-    The optimizer drops the token joins from plans that use no token measure.
+    Only the token tables that those measures need are read.
     """
-    with_tokens = with_largest_token(ledger, with_token_summary(ledger, legs))
-    return coin_flows(with_tokens, *keys, **_CLASSIC_MEASURES)
+    if "weighted_net" in wanted or "token_net" in wanted:
+        legs = with_token_summary(ledger, legs)
+    if "largest_token" in wanted:
+        legs = with_largest_token(ledger, legs)
+    return coin_flows(legs, *keys, **{name: _TOKEN_MEASURES[name] for name in wanted})
 
 
 def exact_measures(
@@ -56,6 +62,6 @@ def exact_measures(
         "wallet",
         "program",
         "role",
-        weighted_net=_CLASSIC_MEASURES["weighted_net"],
+        weighted_net=_TOKEN_MEASURES["weighted_net"],
         reward_net="coalesce(sum(if(is_spend, -quantity, quantity)), 0)",
     )

@@ -26,10 +26,10 @@ def _saved_txs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     )
 
 
-def _all_txs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _all_txs(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
     inputs = Inputs.in_folder(spark, data_dir)
     legs = flows.wallet_legs(inputs.ledger, inputs.wallets)
-    return classic_measures(inputs.ledger, legs, "wallet")
+    return classic_measures(inputs.ledger, legs, "wallet", wanted=wanted)
 
 
 def union_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def coin_spent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_coin_and_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classic token airdrop measures for every tx of every wallet."""
-    return _all_txs(spark, data_dir).select(
+    return _all_txs(spark, data_dir, "weighted_net", "token_net").select(
         "wallet",
         "tx_id",
         whole_coins("weighted_net").alias("ada_amount"),
@@ -88,7 +88,7 @@ def net_coin_and_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_token_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classic staking token measure for every tx that pays a wallet."""
-    paying = _all_txs(spark, data_dir).where("receives")
+    paying = _all_txs(spark, data_dir, "largest_token").where("receives")
     return paying.select("wallet", "tx_id", whole_coins("largest_token").alias("token_amount"))
 
 
