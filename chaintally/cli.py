@@ -107,6 +107,7 @@ _OPTIONS = {
     "addresses": {"help": "glob of the address files that lie beside them"},
     "program": {"choices": list(classic.LAYOUTS)},
     "exact": {"action": "store_true", "help": "use the measures that are fit for accounting"},
+    "link_spends": {"action": "store_true", "help": "join outputs to inputs once, for all jobs"},
     "undated": {"action": "store_true", "help": "load the rows whose tx or block is missing"},
     "run_id": {"help": "name of this run; give the same one to resume it"},
     "edition": {"help": "name of this edition of the watchlist"},

@@ -19,10 +19,14 @@ COIN_FLOW = {
 }
 
 
+def _paid_to(outputs: DataFrame, wallets: DataFrame) -> DataFrame:
+    by_wallet = outputs.withColumnRenamed("address", "wallet")
+    return lookup(by_wallet, wallets, "wallet", "left_semi", spread_by="output_id")
+
+
 def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
     """``wallet, output_id, tx_id, out_index, value`` of the outputs paid to tracked wallets."""
-    outputs = ledger.outputs.withColumnRenamed("address", "wallet")
-    return lookup(outputs, wallets, "wallet", "left_semi", spread_by="output_id")
+    return _paid_to(ledger.outputs, wallets)
 
 
 def tagged_outputs(outputs: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -44,23 +48,30 @@ def spends(ledger: Ledger, outputs: DataFrame) -> DataFrame:
 
 
 def with_spender(ledger: Ledger, outputs: DataFrame) -> DataFrame:
-    """Add ``spent_by``, which is null for an unspent output."""
+    """Add ``spent_by``, which is null for an unspent output, unless it is there already."""
+    if "spent_by" in outputs.columns:
+        return outputs
     return outputs.join(ledger.inputs, OUTPOINT, "left")
 
 
 def legs(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     """Each output once under the tx that made it and, with ``is_spend``, under the one spending it.
 
-    Both sides come from a single scan of the outputs and a single join to the inputs.
+    Both sides come from a single scan of the outputs and at most one join to the inputs.
     """
-    carried = [name for name in outputs.columns if name not in OUTPOINT]
+    carried = [name for name in outputs.columns if name not in (*OUTPOINT, "spent_by")]
     both_sides = "stack(2, tx_id, false, spent_by, true) AS (tx_id, is_spend)"
     return with_spender(ledger, outputs).selectExpr(*carried, both_sides).where("tx_id IS NOT NULL")
 
 
+def all_legs(ledger: Ledger) -> DataFrame:
+    """The :func:`legs` of every output in the ledger."""
+    return legs(ledger, ledger.linked_outputs)
+
+
 def wallet_legs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
     """The :func:`legs` of the tracked wallets' outputs."""
-    return legs(ledger, wallet_outputs(ledger, wallets))
+    return legs(ledger, _paid_to(ledger.linked_outputs, wallets))
 
 
 def coin_flows(tx_legs: DataFrame, *keys: str, **more: str) -> DataFrame:

@@ -29,7 +29,7 @@ def turnover() -> list[Column]:
 
 def net_coin_by_address(ledger: Ledger) -> DataFrame:
     """Coin received, spent and net (in whole coins) for every address in every tx."""
-    per_tx = flows.coin_flows(flows.legs(ledger, ledger.outputs), "address")
+    per_tx = flows.coin_flows(flows.all_legs(ledger), "address")
     return per_tx.select(
         "address", "tx_id", "received", "spent", whole_coins("net").alias("ada_amount")
     )

@@ -21,7 +21,7 @@ def top_counterparties(
     other way about. Netting first removes change and leaves one row per address, so a tx pairs
     only its tracked wallets with the addresses on the other side.
     """
-    nets = flows.coin_flows(flows.legs(ledger, ledger.outputs), "address").where("net != 0")
+    nets = flows.coin_flows(flows.all_legs(ledger), "address").where("net != 0")
     parties = checkpoint(nets.selectExpr("tx_id", "address", "net > 0 AS gains"))
     ours = lookup(
         parties.withColumnRenamed("address", "wallet"),

@@ -41,7 +41,7 @@ class PaymentGraph:
         addresses = ledger.outputs.select("address").distinct().orderBy("address")
         numbered = addresses.withColumn("node", F.monotonically_increasing_id())
         nodes, node_count = measuring(written, numbered, "count(*)")
-        outputs = lookup(ledger.outputs, nodes, "address", spread_by="output_id")
+        outputs = lookup(ledger.linked_outputs, nodes, "address", spread_by="output_id")
         sides = legs(ledger, outputs).select("tx_id", "is_spend", "node").distinct()
         return cls(nodes, checkpoint(sides), node_count)
 

@@ -11,9 +11,10 @@ from pyspark.sql.types import DataType, DecimalType, StructType
 
 from chaintally.errors import InputError
 from chaintally.functions.amounts import UNITS
+from chaintally.operators.flows import with_spender
 from chaintally.sources.database import read_database_table
 from chaintally.sources.files import table_path
-from chaintally.sources.ledger import Ledger
+from chaintally.sources.ledger import LINKED_OUTPUTS, Ledger
 from chaintally.sources.schemas import LEDGER_TABLES
 from chaintally.sources.versions import VersionedFolder
 
@@ -81,10 +82,14 @@ def control_totals(ledger: Ledger) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, LEDGER_TABLES))
 
 
-def load_ledger(spark: SparkSession, source: str, snapshot: str) -> DataFrame:
+def load_ledger(
+    spark: SparkSession, source: str, snapshot: str, link_spends: bool = False
+) -> DataFrame:
     """Copy all seven tables into the snapshot folder and return the control totals of the copy.
 
-    The copy replaces the earlier snapshot only once its last table is complete.
+    The copy replaces the earlier snapshot only once its last table is complete. With
+    ``link_spends`` it also stores each output with the tx that spends it, and most jobs that read
+    the snapshot then skip their join of all outputs to all inputs.
     """
     ledger = open_source(spark, source)
     tables = {table: ledger.table(table) for table in LEDGER_TABLES}
@@ -96,4 +101,8 @@ def load_ledger(spark: SparkSession, source: str, snapshot: str) -> DataFrame:
 
         with ThreadPoolExecutor(len(tables)) as pool:
             list(pool.map(copy, tables))
+        if link_spends:
+            copied = Ledger.read(spark, version.path)
+            linked = with_spender(copied, copied.outputs)
+            linked.write.parquet(table_path(version.path, LINKED_OUTPUTS))
     return control_totals(Ledger.read(spark, snapshot))

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
 from chaintally.functions.times import moment
-from chaintally.sources.files import table_path
+from chaintally.sources.files import exists, table_path
 from chaintally.sources.schemas import LEDGER_TABLES
 from chaintally.sources.versions import VersionedFolder
 
 # An output is known by the tx that made it and its place in that tx.
 OUTPOINT = ["tx_id", "out_index"]
 
+# An optional eighth table of a snapshot: the outputs, each with the tx that spends it.
+LINKED_OUTPUTS = "linked_outputs"
+_LINKED_SCHEMA = (
+    "tx_id bigint, out_index int, output_id bigint, address string, value decimal(20,0), "
+    "spent_by bigint"
+)
+
 
 class Ledger:
     """The seven tables of a chain index, each opened when it is first used.
@@ -26,21 +33,25 @@ class Ledger:
     every table, so tables are joined by name.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], linked: DataFrame | None = None):
         self.table = cache(open_table)
+        self._linked = linked
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Ledger:
         """Open a folder of exported Parquet tables, or the newest snapshot in a snapshot folder."""
         snapshots = VersionedFolder(spark, folder).current()
         root = snapshots[-1].path if snapshots else folder
+        linked = table_path(root, LINKED_OUTPUTS)
         return cls(
-            lambda name: spark.read.schema(LEDGER_TABLES[name]).parquet(table_path(root, name))
+            lambda name: spark.read.schema(LEDGER_TABLES[name]).parquet(table_path(root, name)),
+            spark.read.schema(_LINKED_SCHEMA).parquet(linked) if exists(spark, linked) else None,
         )
 
     def replacing(self, **tables: DataFrame) -> Ledger:
         """This ledger with some tables swapped, for instance for one batch of a feed."""
-        return Ledger(lambda name: tables[name] if name in tables else self.table(name))
+        linked = None if tables.keys() & {"tx_out", "tx_in"} else self._linked
+        return Ledger(lambda name: tables[name] if name in tables else self.table(name), linked)
 
     def during(self, since: datetime | None = None, until: datetime | None = None) -> Ledger:
         """This ledger with only the blocks from ``since`` up to, but not including, ``until``.
@@ -71,6 +82,11 @@ class Ledger:
             "id AS output_id", "tx_id", "index AS out_index", "address", "value"
         )
 
+    @property
+    def linked_outputs(self) -> DataFrame:
+        """The :attr:`outputs`, already with ``spent_by`` if the snapshot has stored that."""
+        return self.outputs if self._linked is None else self._linked
+
     @cached_property
     def inputs(self) -> DataFrame:
         """``tx_id, out_index, spent_by``: an output and the id of the tx that spends it."""

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally import Ledger
+from chaintally.catalog import all_queries
 from chaintally.errors import InputError
 from chaintally.plans.audits.ledger_checks import audit_integrity
 from chaintally.plans.intake.address_files import take_in_wallets
 from chaintally.plans.intake.snapshot import conform, load_ledger
 from chaintally.sources.database import SETTING_PREFIX, read_database_table
 from chaintally.sources.schemas import LEDGER_TABLES
-from tests.ledgers import LedgerBuilder
-from tests.support import rows_of, stopping_at_commit
+from tests.ledgers import LedgerBuilder, untidy_ledger
+from tests.support import STATEMENTS, assert_matches_sql, rows_of, stopping_at_commit
 
 
 def test_a_snapshot_is_replaced_only_by_a_complete_load(spark, worked_dir, untidy_dir, tmp_path):
@@ -30,6 +31,15 @@ def test_a_snapshot_is_replaced_only_by_a_complete_load(spark, worked_dir, untid
         assert rows_of(stored.table(table)) == rows_of(source.table(table))
 
 
+def test_linked_spends_give_the_same_results_without_the_inputs(spark, tmp_path):
+    folder = untidy_ledger(seed=3).write(tmp_path)
+    load_ledger(spark, folder, folder, link_spends=True)
+    queries = all_queries()
+    for name in ("net_coin", "reward_ledger_exact", "reward_table_upsert", "program_distance"):
+        assert_matches_sql(queries[name](spark, folder), folder, STATEMENTS[name])
+    assert all("linked_outputs" in path for path in queries["net_coin"](spark, folder).inputFiles())
+
+
 def test_a_source_must_fit_the_declared_schema(worked):
     outputs = worked.ledger.table("tx_out")
     narrower = outputs.withColumns({"index": F.expr("smallint(index)"), "extra": F.lit(1)})
