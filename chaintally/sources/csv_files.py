@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from chaintally.sources.scratch import checkpoint
 
@@ -59,11 +60,13 @@ def save_report_per(
 ) -> DataFrame:
     """Like :func:`save_report`, with one subfolder per value of ``column``.
 
-    With ``keep_others``, subfolders for values that ``rows`` lacks stay as they are.
+    Values are URL-encoded, so that any of them makes a valid folder name. With ``keep_others``,
+    subfolders for values that ``rows`` lacks stay as they are.
     """
     rows = checkpoint(rows)
+    named = rows.withColumn(column, F.url_encode(F.col(column).cast("string")))
     (
-        csv_writer(rows.orderBy(column, *order))
+        csv_writer(named.orderBy(column, *order))
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
         .mode("overwrite")
