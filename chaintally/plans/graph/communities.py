@@ -33,6 +33,10 @@ def _volumes(members: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _merge(ties: DataFrame, members: DataFrame, all_weight: int) -> DataFrame:
+    """Merge each community into the neighbour that gains most, if that one is heavier.
+
+    Merging only towards the heavier rules out cycles.
+    """
     between = checkpoint(
         _label(_label(ties, "node", members, "source"), "peer", members, "target")
         .where("source != target")
@@ -52,6 +56,7 @@ def _merge(ties: DataFrame, members: DataFrame, all_weight: int) -> DataFrame:
 
 
 def _move(ties: DataFrame, members: DataFrame, all_weight: int, step: int) -> DataFrame:
+    """Move each node to the community, its own or a neighbour's, in which it gains most."""
     pulls = _label(ties, "peer", members, "target").select("node", "target", "weight")
     options = checkpoint(
         pulls.unionByName(members.selectExpr("node", "community AS target", "0L AS weight"))

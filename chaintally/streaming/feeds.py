@@ -20,7 +20,8 @@ def open_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder or below it."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -78,6 +79,16 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, untidy, tmp_
     assert (delivered if order else sorted(delivered)) == rows_of(untidy.ledger.txs, "tx_id")
 
 
+def test_a_file_written_long_before_it_lands_is_not_skipped(spark, tmp_path):
+    feed, seen = Feed(spark, tmp_path / "feed", "id bigint"), []
+    for number, age_days in enumerate([0, 400]):
+        feed.deliver([(number,)])
+        written_at = time.time() - age_days * 86400
+        os.utime(feed.folder / f"{number}.parquet", (written_at, written_at))
+        follow(feed.stream, str(tmp_path / "job"), lambda batch, _: seen.extend(rows_of(batch)))
+    assert seen == [(0,), (1,)]
+
+
 def test_tables_without_their_progress_are_not_resumed(spark, tmp_path):
     (tmp_path / "job/daily_prices").mkdir(parents=True)
     feed = Feed(spark, tmp_path / "feed", TABLES["price_ticks"])
