@@ -57,7 +57,9 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
 def repair_history(inputs: Inputs) -> DataFrame:
     """Repair the history folder and return the changes, which are stored with it.
 
-    The repaired history is one new version, so readers see all of the changes or none.
+    The repaired history is one new version, so readers see all of the changes or none. An update
+    can raise a wallet's mark past txs that it has not saved, and those are inserted by the next
+    repair. Refreshing first avoids that.
     """
     folder = inputs.history_folder
     lines = checkpoint(folder.lines())

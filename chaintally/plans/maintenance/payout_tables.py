@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ _TOTALS_SCHEMA = (
     "wallet string, program string, year int, payouts bigint, total decimal(38,0), "
     "largest decimal(38,0), last_time timestamp_ntz, loads int"
 )
-_PERIOD_PREFIX = "period-"
+_PERIOD = "period"
 
 
 def _payouts_during(inputs: Inputs, since: datetime | None, until: datetime | None) -> DataFrame:
@@ -59,19 +60,35 @@ def upsert_payouts(
     return stored.read()
 
 
-def _period_label(stored: KeyedTable, since: datetime | None, until: datetime | None) -> str:
-    """The label under which a period is recorded. It may not overlap another recorded period."""
-    start, end = (
-        "".join(filter(str.isdigit, plain_utc(bound).isoformat(timespec="microseconds")))
-        for bound in (since or datetime.min, until or datetime.max)
-    )
-    label = f"{_PERIOD_PREFIX}{start}-{end}"
-    for version in stored.versions.committed:
-        if version.label.startswith(_PERIOD_PREFIX) and version.label != label:
-            _, applied_start, applied_end = version.label.split("-")
-            if start < applied_end and applied_start < end:
-                raise InputError(f"{since} to {until} overlaps the applied {version.label}")
-    return label
+def _applied_periods(stored: KeyedTable) -> list[tuple[datetime, ...]]:
+    """The start and end of every period in the totals, from the labels of its writes."""
+    labels = (version.label.split("-") for version in stored.versions.committed)
+    return [
+        tuple(datetime.strptime(bound, "%Y%m%d%H%M%S%f") for bound in bounds)
+        for kind, *bounds in labels
+        if kind == _PERIOD
+    ]
+
+
+def _period_label(*bounds: datetime) -> str:
+    stamps = (re.sub(r"\D", "", bound.isoformat(timespec="microseconds")) for bound in bounds)
+    return "-".join([_PERIOD, *stamps])
+
+
+def _period_to_merge(
+    inputs: Inputs, stored: KeyedTable, since: datetime | None, until: datetime | None
+) -> tuple[datetime, datetime]:
+    """Close the open ends of a period and make sure that it overlaps no other applied one."""
+    applied = _applied_periods(stored)
+    if until is None:
+        (latest,) = inputs.ledger.blocks.agg(F.max("tx_time")).first()
+        until = latest + datetime.resolution if latest else datetime.min
+        since = since or max((end for _, end in applied), default=None)
+    since, until = plain_utc(since or datetime.min), plain_utc(until)
+    for start, end in applied:
+        if (start, end) != (since, until) and max(start, since) < min(end, until):
+            raise InputError(f"{since} to {until} overlaps the applied period {start} to {end}")
+    return since, until
 
 
 def merge_totals(
@@ -80,9 +97,13 @@ def merge_totals(
     """Add a period's payouts to the yearly totals at ``table`` and return the whole table.
 
     The period is recorded in the same step as its sums. Delivering it again changes nothing, and a
-    period that would count some payouts twice is refused.
+    period that would count some payouts twice is refused. Without ``until`` the period ends with
+    the latest block, and with neither bound it holds the blocks since the last merge.
     """
     stored = KeyedTable(inputs.spark, table, _TOTALS_SCHEMA, _TOTALS_KEY)
+    since, until = _period_to_merge(inputs, stored, since, until)
+    if since >= until:
+        return stored.read()
     added = (
         _payouts_during(inputs, since, until)
         .withColumn("year", F.year("tx_time"))
@@ -102,5 +123,5 @@ def merge_totals(
         "last_time": "max(last_time)",
         "loads": "sum(loads)",
     }
-    stored.merge(added, _period_label(stored, since, until), combine)
+    stored.merge(added, _period_label(since, until), combine)
     return stored.read()

@@ -88,7 +88,10 @@ def merge_unspent_outputs(
     until: datetime | None = None,
     undated: bool = False,
 ) -> DataFrame:
-    """Merge a period, or the ``undated`` rows, into ``table`` and return what wallets hold."""
+    """Merge a period, or the ``undated`` rows, into ``table`` and return what wallets hold.
+
+    Loads can come in any order, but their periods must not overlap.
+    """
     load = Load.undated(inputs.ledger) if undated else Load.of_period(inputs.ledger, since, until)
     stored = OpenOutputs(inputs.spark, table)
     stored.apply(load, inputs.wallets, load_no)

@@ -130,6 +130,12 @@ def test_a_repair_is_applied_whole_and_recorded(load):
     assert rows_of(inputs.history_folder.changes(), "tx_hash", "action") == expected
 
 
+def test_txs_that_a_raised_mark_passes_over_come_with_the_next_repair(load):
+    inputs = working_copy(load(worked_ledger().history("w", HEADER, f"{txid(3)},1,{TIME}")))
+    first, second = (rows_of(repair_history(inputs), "tx_hash", "action") for _ in range(2))
+    assert (first, second) == ([(txid(1), "insert"), (txid(3), "update")], [(txid(2), "insert")])
+
+
 def test_an_import_quarantines_bad_lines_and_can_be_repeated(spark, load, tmp_path):
     digest = txid(1)
     good = [f"{digest},1,{TIME}", rf"\x{digest.upper()},2,{TIME},note"]

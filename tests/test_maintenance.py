@@ -52,6 +52,15 @@ def test_totals_count_every_period_once(worked, tmp_path):
     ]
 
 
+def test_totals_without_a_period_take_in_the_new_blocks(worked, load, tmp_path):
+    table, shorter = str(tmp_path / "table"), worked_ledger()
+    del shorter.rows["chain_block"][3:]
+    merge_totals(load(shorter), table)
+    for _ in range(2):
+        staking = merge_totals(worked, table).where("program = 'staking'")
+        assert rows_of(staking, "payouts", "total", "loads") == [(2, 4_750_000, 2)]
+
+
 def test_an_input_loaded_before_its_output_still_cancels_it(worked, tmp_path):
     table = str(tmp_path / "table")
     merge_unspent_outputs(worked, table, 1, since=FEBRUARY)
