@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.operators.frequent import frequent_items
+
 # Watchlists and rules are written by hand. Up to this size they are always broadcast.
 CONFIG_TABLE_BYTES = 16 * 2**20
 
 # Salting covers this many keys. Any other holds under 1/1000 of the rows, and adaptive execution
 # splits its partition if that is still too much.
 HOT_KEY_SLOTS = 1000
-_SKETCH_SLOTS = 10 * HOT_KEY_SLOTS
 
 _NARROW_ROW_BYTES = 48
 _SALT = "_salt"
@@ -87,13 +88,11 @@ class Salt:
     def measure(cls, facts: DataFrame, on: str | Sequence[str]) -> Salt:
         """Find the keys with over half a task's fair share of rows, in one pass with a sketch."""
         keys = _names(on)
-        heaviest, total = facts.selectExpr(
-            f"approx_top_k(xxhash64({', '.join(keys)}), {HOT_KEY_SLOTS}, {_SKETCH_SLOTS})",
-            "count(*)",
-        ).first()
-        allowed = max(total / (2 * shuffle_tasks(facts)), 1)
-        hot = {key_hash: rows for key_hash, rows in heaviest if rows > allowed}
-        return cls(keys, sorted(hot), math.ceil(max(hot.values(), default=1) / allowed))
+        share = 1 / (2 * shuffle_tasks(facts))
+        found = frequent_items(facts, F.xxhash64(*keys), max(share, 1 / HOT_KEY_SLOTS)).collect()
+        ways = {item: math.ceil(rows / max(share * total, 1)) for item, rows, total in found}
+        hot = sorted(item for item in ways if ways[item] > 1)
+        return cls(keys, hot, max(ways.values(), default=1))
 
     @property
     def columns(self) -> list[str]:
@@ -129,12 +128,13 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     sized_like: DataFrame | None = None,
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with skewed keys to a table that has few rows per key.
 
     A table within the broadcast threshold is broadcast. A larger one is joined by shuffle, with the
     hot keys of ``facts`` salted; finding them reads ``facts`` once more, so pass a scan or a
-    checkpoint.
+    checkpoint, or as ``measured_on`` one that has the same keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
     vary among the rows of one key. ``sized_like`` is a table of about the same size as ``table``,
@@ -142,7 +142,7 @@ def lookup(
     """
     if fits_broadcast(table if sized_like is None else sized_like):
         return facts.join(F.broadcast(table), _names(on), how)
-    salt = Salt.measure(facts, on)
+    salt = Salt.measure(facts if measured_on is None else measured_on, on)
     return salt.join(salt.scatter(facts, spread_by), table, how)
 
 

@@ -1,23 +1,18 @@
-"""The busiest addresses, from a frequent-items sketch instead of a count of every address."""
+"""The busiest addresses, from frequent-items sketches instead of a count of every address."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chaintally.operators.frequent import frequent_items
 from chaintally.sources.ledger import Ledger
 
 
 def busy_addresses(ledger: Ledger, share: float = 0.002) -> DataFrame:
     """The addresses with at least ``share`` of all outputs, and none with under half of that.
 
-    One pass with a sketch of fixed size per task; no address is shuffled. The sketch is sized so
-    that a count is off by less than a quarter of ``share``, and the cut lies at three quarters.
+    A count is off by less than a quarter of ``share`` of all outputs.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = ledger.outputs.selectExpr(
-        f"approx_top_k(address, {reported}, {tracked}) AS busiest", "count(*) AS total_outputs"
-    )
-    counted = sketch.selectExpr("inline(busiest) AS (address, outputs)", "total_outputs")
-    return counted.where(f"outputs >= 0.75 * {share} * total_outputs")
+    busy = frequent_items(ledger.outputs, F.col("address"), share)
+    return busy.toDF("address", "outputs", "total_outputs")
