@@ -148,7 +148,12 @@ def lookup(
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, on: str, how: str = "inner", *, spread_by: str, table_rows: int
+    facts: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    spread_by: str | Sequence[str],
+    table_rows: int,
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`lookup` for loops that join the same rows to a new table at every step.
 
