@@ -62,7 +62,7 @@ def classify(
     trusted = one_label_each(labels, "quality").where("label = 1")
     text_hash = F.xxhash64(text_bytes()).alias("text_hash")
     trainable = documents.where(F.pmod(text_hash, F.lit(_HELD_BACK_ONE_IN)) != 0)
-    sample = written(labelled_sample(trainable, trusted, training_bytes))
+    sample = written(labelled_sample(trainable, trusted, {1: training_bytes}))
     scored = perplexities(documents, train(sample, order), ("doc_id", "lang", text_hash))
 
     # The sample has at most one row for every ROW_BYTES of its bound.

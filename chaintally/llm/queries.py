@@ -10,8 +10,11 @@ from chaintally.llm import (
     lm_scoring,
     packing,
     quality_classifier,
+    quality_rules,
     sharding,
     simhash,
+    surrogates,
+    toxicity,
 )
 from chaintally.llm.batches import text_bytes
 from chaintally.llm.vocabularies import ID_BYTES, vocabulary_file
@@ -52,6 +55,37 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from two thirds of the labels.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` that of the document's language.
+    """
+    labels = _table(spark, folder, "labels").where(~_held_out(3))
+    return toxicity.classify(_table(spark, folder), labels).select(
+        "doc_id",
+        _held_out(3).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        F.col("toxic").alias("flagged"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's surface statistics, and whether they are ordinary enough to keep it."""
+    return quality_rules.judge(_table(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among its near copies and theirs."""
     return simhash.near_duplicate_groups(_table(spark, folder)).selectExpr(
@@ -76,6 +110,11 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.drop("row_key")
 
 
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with stand-ins for its personal data, and how many there are."""
+    return surrogates.replace_personal_data(_table(spark, folder).select("doc_id", "text"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among 16 shards of nearly equal bytes; equal texts stay together.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,8 +70,10 @@ def one_label_each(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
-    """Distinct ``text, label`` rows: whole texts of at most ``max_bytes`` together, per label.
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, max_bytes: Mapping[int, int]
+) -> DataFrame:
+    """Distinct ``text, label`` rows: whole texts of at most ``max_bytes[label]`` together.
 
     ``labels`` comes from :func:`one_label_each`. Documents are taken in the order of a hash of
     their id, so the sample does not depend on how the table is laid out. One that alone exceeds
@@ -79,11 +81,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_bytes: int) ->
     """
     level = level_of(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + 1).alias("level")
     sizes = documents.groupBy("doc_id").agg(F.sum(F.length(text_bytes()) + ROW_BYTES).alias("cost"))
-    offered = sizes.where(F.col("cost") <= max_bytes).join(labels, "doc_id")
+    bound = F.create_map(*(F.lit(number) for pair in max_bytes.items() for number in pair))
+    offered = sizes.join(labels, "doc_id").where(F.col("cost") <= bound[F.col("label")])
     offered = written(offered.select("doc_id", "label", "cost", level))
     costs = sorted(offered.groupBy("label", "level").sum("cost").collect())
-    for label in (0, 1):
-        cut = first_over_budget((row[1:] for row in costs if row.label == label), max_bytes)
+    for label, budget in max_bytes.items():
+        cut = first_over_budget((row[1:] for row in costs if row.label == label), budget)
         if cut is not None:
             offered = offered.where(f"label != {label} OR level < {cut}")
     # At most max_bytes / ROW_BYTES ids per label are left.
