@@ -25,25 +25,25 @@ _EMPTY_BIN = 0
 _NO_HASH = np.iinfo(np.uint64).max
 
 
-def phrase_ends(text: bytes) -> list[int]:
-    """Where each dictionary phrase ends. What follows the last one repeats an earlier phrase."""
-    ends = []
-    node = root = {}
-    for end, byte in enumerate(text, 1):
-        if byte in node:
-            longer = node[byte]
-            if longer is None:
-                longer = node[byte] = {}
-            node = longer
+def phrase_edges(text: bytes) -> np.ndarray:
+    """0, and where each dictionary phrase ends. What follows the last repeats an earlier one."""
+    # A phrase is known by how many bytes are left after it, and filed under its last byte.
+    extended_by = [{} for _ in range(256)]
+    rest = iter(text)
+    bytes_left, phrases, phrase = rest.__length_hint__, [len(text)], None
+    for byte in rest:
+        longer = extended_by[byte]
+        if phrase in longer:
+            phrase = longer[phrase]
         else:
-            node[byte] = None
-            node = root
-            ends.append(end)
-    return ends
+            longer[phrase] = new = bytes_left()
+            phrases.append(new)
+            phrase = None
+    return len(text) - np.fromiter(phrases, np.int64, len(phrases))
 
 
 def _signatures(texts: list[bytes], bins: int) -> list[bytes]:
-    phrases = [np.array([0, *phrase_ends(text)]) for text in texts]
+    phrases = [phrase_edges(text) for text in texts]
     counts = [len(edges) - 1 for edges in phrases]
     offsets = np.repeat(np.cumsum([0, *map(len, texts[:-1])]), counts)
     starts = np.concatenate([edges[:-1] for edges in phrases]) + offsets
