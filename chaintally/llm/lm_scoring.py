@@ -122,7 +122,7 @@ def train(
     local, state = counts.local, shape.initial_state(seed)
 
     def trained_copy(runs: Iterator[list[bytes]]) -> np.ndarray:
-        model, seen = LogBilinear(shape, state.copy(), sizes / sizes.sum()), 0
+        model, seen = LogBilinear(shape, state, sizes / sizes.sum()), 0
         for keys, lengths in map(_tokens, runs):
             contexts, targets = _examples(keys, local().ranks(keys), lengths, shape)
             random = np.random.default_rng([seed, np.bitwise_xor.reduce(keys)])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SCORING_ROWS = 256
+_SCORING_ROWS = 96
 _LEAST_SQUARES = 1e-3
 
 
@@ -49,12 +49,13 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 
 class LogBilinear:
-    """A model that trains ``state`` in place. Scores are relative to the ``noise`` distribution."""
+    """A model with its own copy of ``state``. Scores are relative to the ``noise`` distribution."""
 
     def __init__(self, shape: Shape, state: np.ndarray, noise: np.ndarray):
-        self.shape, self.state = shape, state
+        # An unpickled array has a dtype object of its own, which makes np.add.at many times slower.
+        self.shape, self.state = shape, state.copy().view(state.dtype.type)
         self._log_noise, self._noise_so_far = np.log(noise).astype(np.float32), np.cumsum(noise)
-        self._inputs, self._positions, self._outputs, self._biases = self._views(state[0])
+        self._inputs, self._positions, self._outputs, self._biases = self._views(self.state[0])
 
     def _views(self, vector: np.ndarray) -> list[np.ndarray]:
         parts = np.split(vector, np.cumsum([math.prod(size) for size in self.shape.matrices])[:-1])
@@ -106,12 +107,12 @@ class LogBilinear:
         own = np.einsum("ij,ij->i", predicted, true_vectors) + biases[targets]
         # Two more columns make one product give every symbol's score less the target's.
         left = np.column_stack([predicted, np.ones_like(own), -own])
-        right = np.vstack([self._outputs.T, biases, np.ones_like(biases)])
-        sums, ones = np.empty_like(own), np.ones_like(biases)
+        right = np.ascontiguousarray([*self._outputs.T, biases, np.ones_like(biases)])
+        sums, ones, in_bits = np.empty_like(own), np.ones_like(biases), right / math.log(2)
         with np.errstate(over="ignore"):
             for first in range(0, len(targets), _SCORING_ROWS):
-                scores = left[first : first + _SCORING_ROWS] @ right
-                sums[first : first + _SCORING_ROWS] = np.exp(scores, out=scores) @ ones
+                scores = left[first : first + _SCORING_ROWS] @ in_bits
+                sums[first : first + _SCORING_ROWS] = np.exp2(scores, out=scores) @ ones
         result, overflown = -np.log(sums), np.isinf(sums)
         result[overflown] = -np.logaddexp.reduce(left[overflown] @ right, axis=1)
         return result
