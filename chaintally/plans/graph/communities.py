@@ -5,11 +5,16 @@ that would by chance. It alternates two steps, after Blondel et al., "Fast unfol
 in large networks" (2008). Merging attaches each community to the heavier neighbour that gains
 most, and moving lets single addresses change to a community that suits them better. Busy addresses
 are expected to deal with everyone, so an exchange does not pull the whole graph together.
+
+In a tx of any size, each payer makes one payment to each other payee. Those payments are counted,
+as payers times payees, and never listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators.forests import find_roots, relabel
@@ -22,10 +27,45 @@ from chaintally.sources.scratch import checkpoint, measuring, written
 _RESTING = 5
 
 
-def _label(ties: DataFrame, end: str, members: DataFrame, name: str) -> DataFrame:
-    """Add the community of one end of each tie, as column ``name``."""
-    labels = members.selectExpr(f"node AS {end}", f"community AS {name}")
-    return lookup(ties, labels, end, spread_by="peer" if end == "node" else "node")
+def _payments_within(*keys: str) -> Column:
+    """How many payments a party of a tx has with the others that agree with it on ``keys``."""
+    pays, paid, group = F.col("pays"), F.col("paid"), Window.partitionBy(*keys)
+    return pays * (F.sum(paid).over(group) - paid) + paid * (F.sum(pays).over(group) - pays)
+
+
+def tx_parties(sides: DataFrame) -> DataFrame:
+    """Per tx and node with a payment in it: ``pays`` and ``paid`` (0 or 1), and its ``payments``."""
+    roles = [F.expr("count_if(is_spend) AS pays"), F.expr("count_if(NOT is_spend) AS paid")]
+    parties = sides.repartition("tx_id").groupBy("tx_id", "node").agg(*roles)
+    return parties.withColumn("payments", _payments_within("tx_id")).where("payments > 0")
+
+
+def _ties(parties: DataFrame, members: DataFrame) -> DataFrame:
+    """``node, community, target, weight``: a node's payments with its own and other communities.
+
+    Those with its own are all counted. Each tx also votes, with the payments that it has there, for
+    the other community that is strongest among the node's payers, and among its payees.
+    """
+    tx, circle = Window.partitionBy("tx_id"), Window.partitionBy("tx_id", "community")
+    rows = lookup(parties, members.select("node", "community"), "node", spread_by="tx_id")
+    rows = rows.repartition("tx_id").withColumn("own", _payments_within("tx_id", "community"))
+    sides = {"payers": F.sum("pays").over(circle), "payees": F.sum("paid").over(circle)}
+    rows = rows.withColumns(sides)
+    for side in sides:
+        offer = F.struct(F.col(side).alias("size"), "community", "payers", "payees")
+        leads = F.col("first.community") == F.col("community")
+        rival = F.when(leads, F.max(F.when(~leads, offer)).over(tx)).otherwise(F.col("first"))
+        rows = rows.withColumn("first", F.max(offer).over(tx)).withColumn(f"rival_{side}", rival)
+    rivals = "array_distinct(array_compact(array(rival_payers, rival_payees)))"
+    tie = "named_struct('target', r.community, 'weight', pays * r.payees + paid * r.payers)"
+    own = "named_struct('target', community, 'weight', own)"
+    votes = f"inline(array_append(transform({rivals}, r -> {tie}), {own}))"
+    return checkpoint(
+        rows.selectExpr("node", "community", votes)
+        .where("weight > 0 OR target = community")
+        .groupBy("node", "community", "target")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
 
 
 def _volumes(members: DataFrame, key: str, name: str) -> DataFrame:
@@ -38,9 +78,8 @@ def _merge(ties: DataFrame, members: DataFrame, all_weight: int) -> DataFrame:
     Merging only towards the heavier rules out cycles.
     """
     between = checkpoint(
-        _label(_label(ties, "node", members, "source"), "peer", members, "target")
-        .where("source != target")
-        .groupBy("source", "target")
+        ties.where("community != target")
+        .groupBy(F.expr("community AS source"), "target")
         .agg(F.expr("sum(weight) AS weight"))
     )
     sized = lookup(between, _volumes(members, "source", "own"), "source", spread_by="target")
@@ -57,81 +96,90 @@ def _merge(ties: DataFrame, members: DataFrame, all_weight: int) -> DataFrame:
 
 def _move(ties: DataFrame, members: DataFrame, all_weight: int, step: int) -> DataFrame:
     """Move each node to the community, its own or a neighbour's, in which it gains most."""
-    pulls = _label(ties, "peer", members, "target").select("node", "target", "weight")
-    options = checkpoint(
-        pulls.unionByName(members.selectExpr("node", "community AS target", "0L AS weight"))
-        .groupBy("node", "target")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    sized = lookup(options, _volumes(members, "target", "volume"), "target", spread_by="node")
+    sized = lookup(ties, _volumes(members, "target", "volume"), "target", spread_by="node")
     others = "volume - if(target = community, strength, 0)"
     gain = f"weight - strength * (({others}) / {all_weight})"
     return written(
-        lookup(sized, members, "node", spread_by="target")
+        lookup(sized, members.drop("community"), "node", spread_by="target", measured_on=ties)
         .where(f"target = community OR pmod(xxhash64(seed, {step}), {_RESTING}) > 0")
         .groupBy("node", "seed", "strength")
         .agg(F.expr(f"max(struct({gain}, target = community, target)).target AS community"))
     )
 
 
-def _describe(ties: DataFrame, members: DataFrame, rewarded: DataFrame) -> DataFrame:
-    """Each community's smallest node, size, rewarded members and share of payments kept inside.
-
-    Relays help to form communities but do not count as members.
-    """
-    inside = (
-        _label(_label(ties, "node", members, "community"), "peer", members, "target")
-        .where("community = target")
-        .groupBy("community")
-        .agg(F.expr("sum(weight) AS inside"))
-    )
+def _profiles(ties: DataFrame, members: DataFrame, *more: Column) -> DataFrame:
+    """Each community's ``volume`` of payments, the part ``inside`` it, and ``more`` aggregates."""
+    own = ties.where("community = target").selectExpr("community", "weight AS inside")
     return (
-        members.join(rewarded, "node", "left")
+        members.unionByName(own, allowMissingColumns=True)
         .groupBy("community")
-        .agg(
-            F.expr("min(if(node < 0, NULL, node)) AS smallest"),
-            F.expr("count_if(node >= 0) AS community_size"),
-            F.expr("count(is_rewarded) AS rewarded_members"),
-            F.expr("sum(strength) AS volume"),
-        )
-        .join(inside, "community", "left")
-        .withColumn("internal_share", F.expr("try_divide(coalesce(inside, 0), volume)"))
+        .agg(F.expr("sum(strength) AS volume"), F.expr("sum(inside) AS inside"), *more)
     )
 
 
-def find_communities(graph: PaymentGraph, watchlist: DataFrame, passes: int = 3) -> DataFrame:
+def _optimise(
+    parties: DataFrame, members: DataFrame, all_weight: int, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """Merge and move until modularity no longer rises; return the best members and their ties."""
+
+    def rated(members: DataFrame) -> tuple[float, DataFrame, DataFrame]:
+        ties = _ties(parties, members)
+        modularity = f"coalesce(sum(inside / {all_weight} - pow(volume / {all_weight}, 2)), 0)"
+        return _profiles(ties, members).selectExpr(modularity).first()[0], members, ties
+
+    reached, members, ties = rated(members)
+    for step in count():
+        merged = _merge(ties, members, all_weight)
+        modularity, *tried = rated(_move(_ties(parties, merged), merged, all_weight, step))
+        if modularity > reached:
+            members, ties = tried
+        if modularity <= reached + tolerance:
+            return members, ties
+        reached = modularity
+
+
+def find_communities(
+    graph: PaymentGraph, watchlist: DataFrame, tolerance: float = 0.001
+) -> DataFrame:
     """Every address outside the programs with its community, named by the smallest address in it.
 
-    Program addresses pay everyone and are left out. ``rewarded_members`` counts the community's
-    addresses that a program has paid, and ``internal_share`` is the part of its payments that stays
-    inside, null if it has none. A circle that passes rewards around is high in both.
+    Program addresses pay everyone and are left out before anything is counted. The search ends
+    with the first pass that adds no more than ``tolerance`` to the modularity.
+
+    ``rewarded_members`` counts the community's addresses that a program has paid, and
+    ``internal_share`` is the part of its payments that stays inside, null if it has none. A circle
+    that passes rewards around is high in both.
     """
     flagged = flag_listed(graph.nodes, watchlist)
     programs = config_table(flagged.where("listed").select("node"), sized_like=watchlist)
     payouts = graph.sides.where("is_spend").join(programs, "node", "left_semi").select("tx_id")
     paid = graph.sides.where("NOT is_spend").join(payouts, "tx_id", "left_semi")
     rewarded = paid.selectExpr("node", "true AS is_rewarded").distinct()
-    undirected = (
-        graph.relayed_edges()
-        .join(programs.toDF("src"), "src", "left_anti")
-        .join(programs.toDF("dst"), "dst", "left_anti")
-        .selectExpr("stack(2, src, dst, dst, src) AS (node, peer)", "weight")
-    )
-    ties, all_weight = measuring(checkpoint, undirected, "greatest(sum(weight), 1)")
+    parties = tx_parties(graph.sides.join(programs, "node", "left_anti"))
+    parties, all_weight = measuring(checkpoint, parties, "greatest(sum(payments), 1)")
 
-    strengths = ties.groupBy("node").agg(F.expr("sum(weight) AS strength"))
-    members = written(
-        flagged.where("NOT listed")
-        .join(strengths, "node", "full")
+    alone = (
+        parties.groupBy("node")
+        .agg(F.expr("sum(payments) AS strength"))
+        .join(graph.nodes, "node")
         .selectExpr("node", "xxhash64(address, strength) AS seed", "strength", "node AS community")
-        .fillna(0)
     )
-    for step in range(passes):
-        members = _move(ties, _merge(ties, members, all_weight), all_weight, step)
+    members, ties = _optimise(parties, written(alone), all_weight, tolerance)
 
-    profiles = _describe(ties, members, rewarded)
-    described = lookup(members, profiles, "community", spread_by="node", sized_like=members)
-    rows = described.join(graph.nodes, "node").selectExpr(
-        "address", "smallest AS community", "community_size", "rewarded_members", "internal_share"
+    everyone = written(
+        flagged.where("NOT listed")
+        .join(members, "node", "left")
+        .join(rewarded, "node", "left")
+        .withColumn("community", F.coalesce("community", "node"))
+    )
+    counts = ["min(node) AS smallest", "count(node) AS size", "count(is_rewarded) AS rewarded"]
+    profiles = _profiles(ties, everyone, *map(F.expr, counts))
+    described = lookup(everyone, profiles, "community", spread_by="node", sized_like=everyone)
+    rows = described.selectExpr(
+        "address",
+        "smallest AS community",
+        "size AS community_size",
+        "rewarded AS rewarded_members",
+        "try_divide(inside, volume) AS internal_share",
     )
     return graph.with_address(rows, "community", spread_by="address")

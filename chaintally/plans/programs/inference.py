@@ -2,7 +2,7 @@
 
 One known address of a program is enough to start. The proposal has three parts:
 
-* **Addresses.** Unlisted addresses that recur in the program's txs, whoever takes part.
+* **Addresses.** Unlisted addresses that recur in the program's txs, fund them and take change.
 * **Role and token.** What each address gives away on net in the txs that it funds.
 * **Measure.** Whether that is coin, a token or both.
 """
@@ -19,37 +19,30 @@ from chaintally.operators.tokens import token_names
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, written
 
-# An unlisted address is proposed when it is paid in this share of a program's txs, next to at least
-# this many different participants. Txs that pay more outsiders than the limit are batch payouts,
-# whose recipients recur without belonging to the program.
+# An unlisted address is proposed when it is paid in this share of a program's txs, and acts as a
+# treasury in this many: it funds the tx and takes change, while an outsider gets paid for nothing.
+# Recipients of batch payouts recur too but fund nothing, and claimants pay no outsider.
 MIN_TX_SHARE = 0.05
-MIN_PARTICIPANTS = 8
-MAX_OUTSIDERS = 3
+MIN_FUNDED_PAYOUTS = 8
 
 # An address pays in coin, or in one token, when that leaves it in this share of its paying txs.
 USUAL_SHARE = 0.5
 
 
 def _companions(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
-    """``program, address`` of unlisted addresses that recur next to ever different participants."""
+    """``program, address`` of unlisted addresses that act as a treasury in a program's txs."""
     txs = checkpoint(program_tx_ids(ledger, watchlist))
-    per_tx = Window.partitionBy("tx_id", "program")
-    outsiders = (
-        ledger.outputs.join(txs, "tx_id")
-        .join(program_addresses(watchlist), ["program", "address"], "left_anti")
-        .select("tx_id", "program", "address")
-        .distinct()
-        .withColumn("outsiders", F.count("*").over(per_tx))
-        .withColumn("company", F.expr("bit_xor(xxhash64(address))").over(per_tx))
-    )
     recurring = (
-        outsiders.where(f"outsiders BETWEEN 2 AND {MAX_OUTSIDERS}")
+        flows.all_legs(ledger)
+        .join(txs, "tx_id")
+        .join(program_addresses(watchlist), ["program", "address"], "left_anti")
+        .groupBy("tx_id", "program", "address")
+        .agg(F.expr("bool_or(is_spend) AS funds"), F.expr("bool_or(NOT is_spend) AS paid"))
+        .withColumn("is_payout", F.expr("bool_or(NOT funds) OVER (PARTITION BY tx_id, program)"))
+        .where("paid")
         .groupBy("program", "address")
-        .agg(
-            F.expr("count(*) AS shared_txs"),
-            F.expr("count(DISTINCT company) AS participants"),
-        )
-        .where(f"participants >= {MIN_PARTICIPANTS}")
+        .agg(F.expr("count(*) AS shared_txs"), F.expr("count_if(funds AND is_payout) AS funded"))
+        .where(f"funded >= {MIN_FUNDED_PAYOUTS}")
     )
     sized = recurring.join(txs.groupBy("program").count(), "program")
     return sized.where(f"shared_txs >= {MIN_TX_SHARE} * count").select("program", "address")

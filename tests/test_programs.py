@@ -119,6 +119,19 @@ def test_an_unlisted_token_address_is_proposed_with_its_rule(load):
     ]
 
 
+@pytest.mark.parametrize("recipients", [2, 3, 100])
+def test_a_treasury_that_co_funds_batch_payouts_is_proposed_but_no_recipient(load, recipients):
+    built = LedgerBuilder().watch("new", "coin", "coins")
+    built.tx(0, 1, [], [("coins", 10**6), ("tokens", 5, {7: 10**6})])
+    for n in range(1, 21):
+        left = 10**6 - n * recipients
+        paid = [(f"user{user}", 1, {7: 1}) for user in range(recipients)]
+        built.tx(n, 1, [(n - 1, 0), (n - 1, 1)], [("coins", left), ("tokens", 5, {7: left}), *paid])
+    inputs = load(built)
+    proposed = propose_rules(inputs.ledger, inputs.watchlist)
+    assert rows_of(proposed, "address", "role") == [("coins", "coin"), ("tokens", "token")]
+
+
 def test_withheld_addresses_of_a_program_are_found_again(spark, sample_data):
     inputs = Inputs.in_folder(spark, f"{sample_data}/sf0.1")
     staking = only(inputs.watchlist, STAKING)
