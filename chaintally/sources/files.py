@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +28,34 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def stamp_of(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and time of change; None for a folder or a path that is not there."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        return None
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of every file that a glob names or that lies below one of its folders."""
+    system, location = _locate(spark, pattern)
+    waiting = list(system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting += system.listStatus(status.getPath())
+        else:
+            yield status.getPath().toUri().toString(), status.getLen()
+
+
+def read_bytes(spark: SparkSession, uri: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, unquote(uri))
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = _locate(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,31 @@ from chaintally.errors import InputError
 from chaintally.functions.text import stripped
 from chaintally.operators.joins import lookup
 from chaintally.operators.running import running
+from chaintally.sources import files
 from chaintally.sources.schemas import PROGRAM_RULES
 from chaintally.sources.scratch import checkpoint
 
+_ADDRESS_FILE_BYTES = 2**16
 _FOLDER = "regexp_extract(path, '^(.*)/', 1)"
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path, content`` of every file that is not empty; the content is null unless it is UTF-8."""
+    """``path, content`` of every file; the content is null unless it is UTF-8.
+
+    Spark's reader passes over empty files and names that start with ``_`` or ``.``. Those are found
+    in a listing and read one by one, unless they are far too long to be an address.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return found.selectExpr(
-        "_metadata.file_path AS path", "try_validate_utf8(string(content)) AS content"
-    )
+    visible = {urlsplit(uri).path for uri in found.inputFiles()}
+    passed_over = [
+        (uri, files.read_bytes(spark, uri) if size <= _ADDRESS_FILE_BYTES else None)
+        for uri, size in files.walk(spark, path)
+        if size == 0 or urlsplit(uri).path not in visible
+    ]
+    rows = found.where("length > 0").selectExpr("_metadata.file_path AS path", "content")
+    if passed_over:
+        rows = rows.union(spark.createDataFrame(passed_over, "path string, content binary"))
+    return rows.selectExpr("path", "try_validate_utf8(string(content)) AS content")
 
 
 def read_wallet_files(spark: SparkSession, path: str) -> DataFrame:
