@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import UNITS
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import fits_broadcast, lookup
 from chaintally.sources.ledger import OUTPOINT, Ledger
 
 # Aggregates over the legs of one owner in one tx. The optimizer drops those that go unused.
@@ -19,14 +19,16 @@ COIN_FLOW = {
 }
 
 
-def _paid_to(outputs: DataFrame, wallets: DataFrame) -> DataFrame:
-    by_wallet = outputs.withColumnRenamed("address", "wallet")
-    return lookup(by_wallet, wallets, "wallet", "left_semi", spread_by="output_id")
+def _paid_to(ledger: Ledger, outputs: DataFrame, wallets: DataFrame) -> DataFrame:
+    tracked = wallets.selectExpr("wallet AS address")
+    return lookup(
+        outputs, tracked, "address", "left_semi", spread_by="output_id", measured_on=ledger.outputs
+    ).withColumnRenamed("address", "wallet")
 
 
 def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
     """``wallet, output_id, tx_id, out_index, value`` of the outputs paid to tracked wallets."""
-    return _paid_to(ledger.outputs, wallets)
+    return _paid_to(ledger, ledger.outputs, wallets)
 
 
 def tagged_outputs(outputs: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -71,7 +73,29 @@ def all_legs(ledger: Ledger) -> DataFrame:
 
 def wallet_legs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
     """The :func:`legs` of the tracked wallets' outputs."""
-    return legs(ledger, _paid_to(ledger.linked_outputs, wallets))
+    return legs(ledger, _paid_to(ledger, ledger.linked_outputs, wallets))
+
+
+def wallet_legs_in(ledger: Ledger, wallets: DataFrame, txs: DataFrame) -> DataFrame:
+    """The :func:`wallet_legs` in a stored table of txs, once per row of it and with its columns.
+
+    The inputs are cut down to those txs first. One join then picks the outputs that the txs make
+    or spend, and only those are compared with the wallets.
+    """
+    if "spent_by" in ledger.linked_outputs.columns:
+        return wallet_legs(ledger, wallets).join(txs, "tx_id")
+    spent = ledger.inputs.join(txs.withColumnRenamed("tx_id", "spent_by"), "spent_by")
+    spent = spent.withColumnRenamed("out_index", "spent_index")
+    wanted = spent.unionByName(txs, allowMissingColumns=True)
+    if fits_broadcast(ledger.inputs) and fits_broadcast(txs):
+        wanted = F.broadcast(wanted)
+    touched = ledger.outputs.join(wanted, "tx_id")
+    touched = touched.where("spent_index IS NULL OR spent_index = out_index").selectExpr(
+        "* EXCEPT (tx_id, out_index, spent_by, spent_index)",
+        "coalesce(spent_by, tx_id) AS tx_id",
+        "spent_by IS NOT NULL AS is_spend",
+    )
+    return _paid_to(ledger, touched, wallets)
 
 
 def coin_flows(tx_legs: DataFrame, *keys: str, **more: str) -> DataFrame:

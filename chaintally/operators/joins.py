@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,18 @@ HOT_KEY_SLOTS = 1000
 _NARROW_ROW_BYTES = 48
 _SALT = "_salt"
 
+_measured: WeakKeyDictionary[DataFrame, dict[tuple, Salt]] = WeakKeyDictionary()
+
 
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(table: DataFrame) -> float:
+    """The optimizer's estimate, rounded by the JVM: after joins it can have any number of digits."""
+    summary = table._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    amount, unit = re.match(r"sizeInBytes=(\S+) (\w)", summary).groups()
+    return float(amount) * 1024 ** "BKMGTPE".index(unit)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
@@ -42,7 +49,7 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within the session's broadcast threshold."""
-    return _estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
+    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
 def few_enough_to_broadcast(spark: SparkSession, rows: int) -> bool:
@@ -55,7 +62,7 @@ def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataF
 
     ``sized_like`` is as for :func:`lookup`.
     """
-    size = _estimated_bytes(table if sized_like is None else sized_like)
+    size = estimated_bytes(table if sized_like is None else sized_like)
     return F.broadcast(table) if size <= CONFIG_TABLE_BYTES else table
 
 
@@ -86,8 +93,14 @@ class Salt:
 
     @classmethod
     def measure(cls, facts: DataFrame, on: str | Sequence[str]) -> Salt:
-        """Find the keys with over half a task's fair share of rows, in one pass with a sketch."""
-        keys = _names(on)
+        """Find the keys with over half a task's fair share of rows, in one pass per DataFrame."""
+        known, question = _measured.setdefault(facts, {}), (shuffle_tasks(facts), *_names(on))
+        if question not in known:
+            known[question] = cls._from_sketch(facts, _names(on))
+        return known[question]
+
+    @classmethod
+    def _from_sketch(cls, facts: DataFrame, keys: list[str]) -> Salt:
         share = 1 / (2 * shuffle_tasks(facts))
         found = frequent_items(facts, F.xxhash64(*keys), max(share, 1 / HOT_KEY_SLOTS)).collect()
         ways = {item: math.ceil(rows / max(share * total, 1)) for item, rows, total in found}

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.flows import coin_flows, spends, wallet_legs
+from chaintally.operators.flows import coin_flows, spends, wallet_legs_in
 from chaintally.operators.joins import config_table
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import written
 
 # The programs that have a report of their own.
 COIN_AIRDROP = "coin_airdrop"
@@ -63,19 +64,15 @@ def flag_program_txs(rows: DataFrame, ledger: Ledger, watchlist: DataFrame) -> D
 
 
 def participation(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """One dated row with the coin flow per wallet, program and program tx that touches the wallet.
-
-    Legs meet the program txs before they are summed, so the sum and the join to the tx table reuse
-    that join's partitioning by tx.
-    """
-    matched = wallet_legs(ledger, wallets).join(program_tx_ids(ledger, watchlist), "tx_id")
+    """One dated row with the coin flow per wallet, program and program tx that touches it."""
+    matched = wallet_legs_in(ledger, wallets, written(program_tx_ids(ledger, watchlist)))
     return ledger.with_time(coin_flows(matched, "wallet", "program"))
 
 
 def program_activity(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Like :func:`participation`, but a tx counts once however many programs it belongs to."""
-    program_txs = watched_outputs(ledger, watchlist).select("tx_id")
-    matched = wallet_legs(ledger, wallets).join(program_txs, "tx_id", "left_semi")
+    program_txs = watched_outputs(ledger, watchlist).select("tx_id").distinct()
+    matched = wallet_legs_in(ledger, wallets, written(program_txs))
     return ledger.with_time(coin_flows(matched, "wallet"))
 
 

@@ -28,16 +28,14 @@ def mint_route(ledger: Ledger) -> DataFrame:
     return minted.selectExpr("mint_id AS ident", "ident AS mint_route_ident")
 
 
-def with_token_summary(ledger: Ledger, outputs: DataFrame) -> DataFrame:
-    """Add ``token_rows`` and ``token_total``, over all tokens of an output; null without any."""
-    summary = ledger.tokens.groupBy("output_id").agg(
-        F.expr("count(*) AS token_rows"), F.expr("sum(quantity) AS token_total")
-    )
-    return outputs.join(summary, "output_id", "left")
-
+def with_token_summary(ledger: Ledger, outputs: DataFrame, *, largest: bool = False) -> DataFrame:
+    """Add ``token_rows`` and ``token_total``, over all tokens of an output; null without any.
 
-def with_largest_token(ledger: Ledger, outputs: DataFrame) -> DataFrame:
-    """Add ``token_max``, an output's largest quantity among tokens on the :func:`mint_route`."""
-    routed = lookup(ledger.tokens, mint_route(ledger), "ident", "left_semi", spread_by="output_id")
-    largest = routed.groupBy("output_id").agg(F.expr("max(quantity) AS token_max"))
-    return outputs.join(largest, "output_id", "left")
+    With ``largest`` the same pass adds ``token_max``, the largest quantity among the tokens on the
+    :func:`mint_route`.
+    """
+    tokens, figures = ledger.tokens, ["count(*) AS token_rows", "sum(quantity) AS token_total"]
+    if largest:
+        tokens = lookup(tokens, mint_route(ledger), "ident", "left", spread_by="output_id")
+        figures.append("max(if(mint_route_ident IS NULL, NULL, quantity)) AS token_max")
+    return outputs.join(tokens.groupBy("output_id").agg(*map(F.expr, figures)), "output_id", "left")

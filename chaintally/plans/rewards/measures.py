@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from chaintally.operators.flows import coin_flows, wallet_legs
 from chaintally.operators.joins import config_table
-from chaintally.operators.tokens import with_largest_token, with_token_summary
+from chaintally.operators.tokens import with_token_summary
 from chaintally.sources.ledger import Ledger
 
 _TOKEN_MEASURES = {
@@ -40,10 +40,8 @@ def classic_measures(
 
     Only the token tables that those measures need are read.
     """
-    if "weighted_net" in wanted or "token_net" in wanted:
-        legs = with_token_summary(ledger, legs)
-    if "largest_token" in wanted:
-        legs = with_largest_token(ledger, legs)
+    if wanted:
+        legs = with_token_summary(ledger, legs, largest="largest_token" in wanted)
     return coin_flows(legs, *keys, **{name: _TOKEN_MEASURES[name] for name in wanted})
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -18,6 +20,7 @@ from chaintally.sources.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _written_to: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +66,7 @@ def written(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _written_to[stored] = folder
+    _scoped_folders.get([]).append(folder)
     return stored
 
 
@@ -71,6 +75,19 @@ def discard(stored: DataFrame) -> None:
     _written_to.pop(stored).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free every table that this thread has :func:`written` within the block, once it ends."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def measuring(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: str
 ) -> tuple[DataFrame, Any]:

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.operators.forests import connected_components, find_roots
+from chaintally.operators.frequent import frequent_items, sketch_summaries
 from chaintally.operators.increments import Span, around_txs, tx_floor
-from chaintally.operators.joins import Salt, lookup, repeated_lookup, rows_matching
+from chaintally.operators.joins import Salt, fits_broadcast, lookup, repeated_lookup, rows_matching
 from chaintally.operators.months import fill_months
 from chaintally.operators.prices import with_quote
 from chaintally.operators.running import running
 from chaintally.operators.saved_lines import marks, parse_lines
+from chaintally.sources.scratch import checkpoint
 from tests.ledgers import HEADER, LedgerBuilder, txid
 from tests.support import in_order, rows_of, settings
 
@@ -169,3 +171,21 @@ def test_a_small_batch_keeps_only_the_txs_it_touches(worked):
     near = around_txs(worked.ledger, worked.ledger.table("tx").where("id IN (5, 6)"))
     assert rows_of(near.inputs, "spent_by", "tx_id") == [(5, 4), (6, 1)]
     assert {row.tx_id for row in near.outputs.collect()} == {1, 4, 5, 6}
+
+
+def test_sketches_are_merged_in_small_groups_and_still_add_up(spark, monkeypatch):
+    monkeypatch.setattr("chaintally.operators.frequent.FAN_IN", 3)
+    rows = spark.range(12_000, numPartitions=12)
+    item = F.expr("CASE WHEN id % 10 = 0 THEN -1 WHEN id < 1000 THEN -2 ELSE id END")
+    assert rows_of(sketch_summaries(rows, item, 0.05), "rows") == [(3000,)] * 4
+    assert rows_of(frequent_items(rows, item, 0.05)) == [
+        (-2, pytest.approx(900, abs=150), 12_000),
+        (-1, pytest.approx(1200, abs=150), 12_000),
+    ]
+
+
+def test_a_size_estimate_of_thousands_of_digits_is_just_too_large(spark):
+    rows = spark.range(2, numPartitions=1)
+    for _ in range(13):
+        rows = checkpoint(rows.join(rows.toDF("other"), F.expr("id = other")).select("id"))
+    assert not fits_broadcast(rows)
