@@ -1,6 +1,6 @@
 """Cutting the ledger down to what one load or micro-batch needs.
 
-Ids rise along the chain, so a range of ids lets Parquet skip all but the files near the batch. The
+Ids rise along the chain, so ranges of ids let Parquet skip all but the files near the batch. The
 ranges are taken from the rows themselves: ids out of order make them wider, never wrong.
 """
 
@@ -13,7 +13,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import few_enough_to_broadcast
+from chaintally.operators.joins import prefiltered
+from chaintally.operators.ranges import Ranges
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring
 
@@ -62,38 +63,43 @@ def tx_floor(ledger: Ledger, block_id: str) -> Column:
     return F.expr(f"array({', '.join(map(str, from_the_end))})[{last} - {stretch(block_id)}]")
 
 
+def _near(table: DataFrame, column: str, batch: DataFrame, ids: str) -> DataFrame:
+    return table.where(Ranges.of(batch, ids, table).covers(column))
+
+
 def _with_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
-    nearby_blocks = ledger.table("chain_block").where(Span.of(txs, "block_id").covers("id"))
+    nearby_blocks = _near(ledger.table("chain_block"), "id", txs, "block_id")
     return ledger.replacing(tx=txs, chain_block=nearby_blocks)
 
 
 def around_outputs(ledger: Ledger, outputs: DataFrame) -> Ledger:
     """A ledger for dating some ``tx_out`` rows."""
-    nearby_txs = ledger.table("tx").where(Span.of(outputs, "tx_id").covers("id"))
+    nearby_txs = _near(ledger.table("tx"), "id", outputs, "tx_id")
     return _with_txs(ledger, nearby_txs).replacing(tx_out=outputs)
 
 
+def spent_outputs(ledger: Ledger, sources: DataFrame, count: int) -> DataFrame:
+    """The ``tx_out`` rows of the ``count`` txs in ``sources``, and possibly some near them."""
+    return prefiltered(_near(ledger.table("tx_out"), "tx_id", sources, "tx_id"), sources, count)
+
+
 def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     """A ledger for valuing some ``tx`` rows, with their inputs and the outputs they make or spend.
 
-    A tx can spend an output of any age. If the batch is small, such outputs are picked out in one
-    scan, so what is shuffled afterwards grows with the batch and not with the chain.
+    A tx can spend an output of any age. Such outputs are fetched by ranges of their own, so an old
+    coin costs a page and not the chain since then.
     """
-    span = Span.of(txs, "id")
-    inputs = ledger.table("tx_in").where(span.covers("tx_in_id"))
-    outside = inputs.where(~span.covers("tx_out_id")).selectExpr("tx_out_id AS tx_id")
-    extent = "struct(count(*), min(tx_id), max(tx_id))"
-    sources, (count, low, high) = measuring(checkpoint, outside, extent)
-
     outputs = ledger.table("tx_out")
-    older = outputs.where(Span(low, high).covers("tx_id") & ~span.covers("tx_id"))
-    if few_enough_to_broadcast(outputs.sparkSession, count):
-        older = checkpoint(older.join(F.broadcast(sources), "tx_id", "left_semi"))
-    touched = outputs.where(span.covers("tx_id")).unionByName(older)
-    return _with_txs(ledger, txs.where(span.covers("id"))).replacing(tx_in=inputs, tx_out=touched)
+    own = Ranges.of(txs, "id", outputs)
+    inputs = ledger.table("tx_in").where(own.covers("tx_in_id"))
+    outside = inputs.where(~own.covers("tx_out_id")).selectExpr("tx_out_id AS tx_id")
+    older = spent_outputs(ledger, *measuring(checkpoint, outside, "count(*)"))
+    older = checkpoint(older.where(~own.covers("tx_id")))
+    touched = outputs.where(own.covers("tx_id")).unionByName(older)
+    return _with_txs(ledger, txs.where(own.covers("id"))).replacing(tx_in=inputs, tx_out=touched)
 
 
 def around_blocks(ledger: Ledger, blocks: DataFrame) -> Ledger:
     """A ledger for valuing the txs of some blocks, given by ``block_id``."""
-    nearby_txs = ledger.table("tx").where(Span.of(blocks, "block_id").covers("block_id"))
+    nearby_txs = _near(ledger.table("tx"), "block_id", blocks, "block_id")
     return around_txs(ledger, nearby_txs.join(blocks.select("block_id"), "block_id", "left_semi"))

@@ -8,6 +8,8 @@ chains are first collapsed by pointer jumping. The search then visits only the o
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +17,38 @@ from chaintally.operators.forests import find_roots
 from chaintally.operators.joins import lookup, repeated_lookup
 from chaintally.operators.programs import program_addresses
 from chaintally.plans.graph.payments import PaymentGraph
-from chaintally.sources.scratch import checkpoint, measuring
+from chaintally.sources.scratch import checkpoint, measuring, new_folder
+from chaintally.sources.tables import KeyedTable
+
+_REACHED = "node bigint, program string, hops bigint, via bigint, spreads boolean"
+_SPREADS = "node < 0 OR NOT (path.hops <=> known.hops) AS spreads"
 
 
 def _search(starts: DataFrame, spans: DataFrame, most_rows: int) -> DataFrame:
     """``program, node, hops, via`` of every junction reached.
 
-    Only junctions that have something new to offer spread: those that came nearer, and relays whose
-    ``via`` changed, since a relay hands its own ``via`` on.
+    Each hop looks up the junctions that it makes offers to, and stores those that it changes. Only
+    junctions with something new to offer spread: those that came nearer, and relays whose ``via``
+    changed, since a relay hands its own ``via`` on.
     """
-    best = starts.selectExpr("*", "0L AS hops", "bigint(NULL) AS via", "true AS spreads")
-    spreads = "NOT if(node < 0, path <=> known, path.hops <=> known.hops) AS spreads"
+    spark = starts.sparkSession
+    best = KeyedTable(spark, new_folder(spark, "distances"), _REACHED, ["node", "program"])
+    changed = starts.selectExpr("*", "0L AS hops", "bigint(NULL) AS via", "true AS spreads")
+    path = "min(struct(hops + length AS hops, if(src < 0, via, src) AS via)) AS path"
     with repeated_lookup(spans, "node", spread_by="dst", table_rows=most_rows) as spans_from:
-        spreading = True
-        while spreading:
-            offers = spans_from(best.where("spreads").drop("spreads")).selectExpr(
-                "program", "dst AS node", "hops + length AS hops", "if(src < 0, via, src) AS via"
-            )
-            merged = (
-                best.selectExpr("program", "node", "hops", "via", "struct(hops, via) AS known")
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("program", "node")
-                .agg(F.expr("min(struct(hops, via)) AS path"), F.expr("min(known) AS known"))
-                .selectExpr("program", "node", "path.*", spreads)
+        for hop in count():
+            spreading = best.upsert(changed, f"hop-{hop}").where("spreads")
+            offers = spans_from(spreading).groupBy(F.expr("dst AS node"), "program")
+            offers, offered = measuring(checkpoint, offers.agg(F.expr(path)), "count(*)")
+            if not offered:
+                return best.read().drop("spreads")
+            known = best.look_up(offers, offered)
+            known = known.selectExpr(*best.key, "struct(hops, via) AS known")
+            changed = (
+                offers.join(known, best.key, "left")
+                .where("known IS NULL OR path < known")
+                .selectExpr(*best.key, "path.*", _SPREADS)
             )
-            best, spreading = measuring(checkpoint, merged, "count_if(spreads)")
-    return best.drop("spreads")
 
 
 def distances(graph: PaymentGraph, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:

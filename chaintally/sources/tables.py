@@ -3,85 +3,155 @@
 Every write carries a label. A label that is already stored is not written again, which makes a
 repeated load or a replayed micro-batch harmless. Either way the write returns the rows stored
 under its label, so a job that feeds one table from another can be restarted between the two.
+
+A table with a key stores its rows sorted by a number made from that key, the *locator*. A lookup
+pushes the batch's locators down as ranges, and so reads the pages near its keys and not the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from chaintally.operators.joins import rows_matching
+from chaintally.operators.ranges import Ranges, worth_narrowing
 from chaintally.sources.files import no_rows
 from chaintally.sources.scratch import checkpoint, measuring
 from chaintally.sources.versions import Version, VersionedFolder
 
-# A keyed table is rewritten as one version once this many have piled up.
-COMPACT_AFTER = 64
+# Once this many versions have piled up, the newer ones are rewritten as one.
+COMPACT_AFTER = 24
+
+_COMPACTION = "compaction"
+_LOCATOR = "_locator"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 32 * 2**20}
+
+
+def _locator(key: StructType) -> Column:
+    """A key's leading id, or else hashes that keep rows with the same first column together."""
+    if key[0].dataType == LongType():
+        return F.col(key[0].name)
+    return F.expr(f"shiftleft(bigint(hash({key[0].name})), 30) + hash({', '.join(key.names)})")
+
+
+def _due_for_compaction(versions: list[Version]) -> list[Version]:
+    """The versions from the oldest one on that holds no more writes than all later ones together.
+
+    A row is so rewritten only when its version at least doubles, a logarithmic number of times.
+    """
+    if len(versions) < COMPACT_AFTER:
+        return []
+    newest = versions[-1].number
+    small = (v.number - v.first < newest - v.number for v in versions)
+    return versions[next((i for i, is_small in enumerate(small) if is_small), -2) :]
 
 
 class AppendTable:
     """A table whose rows never change once they are stored."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        self.spark, self.schema, self.key = spark, StructType.fromDDL(schema), list(key)
         self.versions = VersionedFolder(spark, path)
+        self._stored_schema = f"{schema}, {_LOCATOR} bigint, version bigint"
+        self._key_schema = StructType([self.schema[name] for name in key])
 
-    def scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of some versions, each with its ``version`` number."""
-        schema = f"{self.schema}, version bigint"
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.root)
+            return no_rows(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.versions.root)
         return reader.parquet(*(version.path for version in versions))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All stored rows, or those stored ``before`` a label; none if nothing is written yet."""
-        return self.scan(self.versions.current(self.versions.find(before))).drop("version")
+    def _content(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        return rows.select(*self.schema.names)
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        before: str | None = None,
+    ) -> DataFrame:
+        """The table, now or ``before`` a label was stored; no rows if nothing is written yet.
+
+        ``narrow`` may pick keys. It runs at the scan, so that only those keys are shuffled.
+        """
+        versions = self.versions.current(self.versions.find(before))
+        return self._content(narrow(self._scan(versions)), versions)
+
+    def look_up(self, keys: DataFrame, key_count: int) -> DataFrame:
+        """The rows that have one of a batch's ``keys``, of which there are at most ``key_count``."""
+        keys = keys.select(*self.key).to(self._key_schema)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if worth_narrowing(rows):
+                nearby = Ranges.of(keys, _locator(self._key_schema), rows).covers(_LOCATOR)
+                rows = rows.where(nearby | F.isnull(_LOCATOR))
+            return rows_matching(rows, keys, key_count)
+
+        return self.read(narrow)
 
     def latest(self) -> DataFrame:
         """The rows of the last write."""
-        return self.scan(self.versions.current()[-1:]).drop("version")
+        writes = [v for v in self.versions.committed if not v.label.startswith(_COMPACTION)]
+        return self._scan(writes[-1:]).select(*self.schema.names)
+
+    def stored_as(self, label: str) -> DataFrame:
+        """The rows written under a label."""
+        return self._scan([self.versions.find(label)]).select(*self.schema.names)
 
     def write(self, rows: DataFrame, label: str, *, replace: bool = False) -> DataFrame:
         """Add rows, or put them in place of all others, unless the label is already stored."""
-        version = self.versions.find(label)
-        if version is None:
+        if self.versions.find(label) is None:
             with self.versions.commit(label, full=replace) as version:
-                rows.to(StructType.fromDDL(self.schema)).write.parquet(version.path)
-        return self.scan([version]).drop("version")
-
-
-class KeyedTable:
-    """A table with one row per key. A load writes only the rows that it changes."""
+                self._store(rows, version)
+            self._compact()
+        return self.stored_as(label)
+
+    def _store(self, rows: DataFrame, version: Version) -> None:
+        rows = rows.to(self.schema)
+        if self.key:
+            rows = rows.withColumn(_LOCATOR, _locator(self._key_schema))
+            rows = rows.sortWithinPartitions(_LOCATOR)
+        rows.write.options(**_SMALL_PAGES).parquet(version.path)
+
+    def _compacted(self, versions: Sequence[Version], is_whole: bool) -> DataFrame:
+        return self._scan(versions)
+
+    def _compact(self) -> None:
+        current = self.versions.current()
+        if due := _due_for_compaction(current):
+            rows = self._compacted(due, due == current)
+            if self.key:
+                rows = rows.repartitionByRange(_locator(self._key_schema))
+            label = f"{_COMPACTION}-{len(self.versions.committed)}"
+            with self.versions.commit(label, replacing_from=due[0]) as version:
+                self._store(rows, version)
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key: the newest. A load writes only the rows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.key = list(key)
-        self._key_schema = StructType([f for f in StructType.fromDDL(schema) if f.name in key])
-        self._changes = AppendTable(spark, path, f"{schema}, deleted boolean")
-        self.versions = self._changes.versions
+        super().__init__(spark, path, f"{schema}, deleted boolean", key)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The newest row of every key.
-
-        ``narrow`` may pick keys. It runs at the scan, so that only those keys are shuffled.
-        """
-        versions = self.versions.current()
-        rows = narrow(self._changes.scan(versions))
+    def _newest(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("NOT deleted").drop("version", "age", "deleted")
+        return rows.select(*self.schema.names)
+
+    def _content(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        return self._newest(rows, versions).where("NOT deleted").drop("deleted")
+
+    def _compacted(self, versions: Sequence[Version], is_whole: bool) -> DataFrame:
+        # A deletion has to stay for as long as an older version may still hold its key.
+        newest = self._newest(self._scan(versions), versions)
+        return newest.where("NOT deleted") if is_whole else newest
 
     def upsert(self, rows: DataFrame, label: str, *, delete_when: str = "false") -> DataFrame:
         """Insert or replace rows, one per key at most; those meeting ``delete_when`` go away."""
-        stored = self._changes.write(rows.withColumn("deleted", F.expr(delete_when)), label)
-        if len(self.versions.current()) >= COMPACT_AFTER:
-            self.compact()
-        return stored.drop("deleted")
+        return self.write(rows.withColumn("deleted", F.expr(delete_when)), label).drop("deleted")
 
     def merge(
         self, rows: DataFrame, label: str, combine: Mapping[str, str], *, delete_when: str = "false"
@@ -92,20 +162,14 @@ class KeyedTable:
         """
         if self.versions.current() and not self.versions.find(label):
             rows, count = measuring(checkpoint, rows, "count(*)")
-            keys = rows.select(*self.key).to(self._key_schema)
             rows = (
-                self.read(lambda stored: rows_matching(stored, keys, count))
+                self.look_up(rows, count)
                 .unionByName(rows)
                 .groupBy(*self.key)
                 .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in combine.items()))
             )
         return self.upsert(rows, label, delete_when=delete_when)
 
-    def compact(self) -> None:
-        """Rewrite the table as one version, after which reading it needs no shuffle."""
-        label = f"compaction-{len(self.versions.committed)}"
-        self._changes.write(self.read().withColumn("deleted", F.lit(False)), label, replace=True)
-
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's result as the Parquet table ``<folder>/<name>`` and return the stored rows."""

@@ -18,15 +18,15 @@ from chaintally.errors import InputError
 from chaintally.sources import files
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_MARKER = re.compile(rf"(\d+)\.(full|part)\.({_LABEL.pattern})")
+_MARKER = re.compile(rf"(\d+)\.(full|part|from\d+)\.({_LABEL.pattern})")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One finished write. A full version replaces all before it; any other adds to them."""
+    """One finished write. It takes the place of all versions numbered from ``first`` up to it."""
 
     number: int
-    is_full: bool
+    first: int
     label: str
     path: str
 
@@ -39,11 +39,12 @@ class VersionedFolder:
         self.root = root
         markers = map(_MARKER.fullmatch, files.names_in(spark, f"{root}/_commits"))
         self.committed = sorted(
-            self._version(int(found[1]), found[2] == "full", found[3]) for found in markers if found
+            self._version(int(found[1]), found[2], found[3]) for found in markers if found
         )
 
-    def _version(self, number: int, is_full: bool, label: str) -> Version:
-        return Version(number, is_full, label, f"{self.root}/version={number}")
+    def _version(self, number: int, kind: str, label: str) -> Version:
+        first = int({"full": 0, "part": number}.get(kind, kind.removeprefix("from")))
+        return Version(number, first, label, f"{self.root}/version={number}")
 
     def find(self, label: str | None) -> Version | None:
         """The version written under a label, which tells a restarted job that a step is done."""
@@ -51,19 +52,27 @@ class VersionedFolder:
 
     def current(self, before: Version | None = None) -> list[Version]:
         """The versions that make up the content, now or just before one of them; oldest first."""
-        versions = [version for version in self.committed if before is None or version < before]
-        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        content: list[Version] = []
+        for version in self.committed:
+            if before is None or version < before:
+                content = [*(kept for kept in content if kept.number < version.first), version]
+        return content
 
     @contextmanager
-    def commit(self, label: str, *, full: bool = False) -> Iterator[Version]:
-        """Yield a new version to fill. It counts only if the block ends without an error."""
+    def commit(
+        self, label: str, *, full: bool = False, replacing_from: Version | None = None
+    ) -> Iterator[Version]:
+        """Yield a new version to fill. It counts only if the block ends without an error.
+
+        A ``full`` version replaces all before it, and one ``replacing_from`` another replaces that
+        one and all later ones. Any other adds to them.
+        """
         if not _LABEL.fullmatch(label):
             raise InputError(f"label {label!r} may hold only letters, digits, '_' and '-'")
-        version = self._version(self.committed[-1].number + 1 if self.committed else 1, full, label)
+        kind = "full" if full else f"from{replacing_from.first}" if replacing_from else "part"
+        version = self._version(self.committed[-1].number + 1 if self.committed else 1, kind, label)
         while files.exists(self.spark, version.path):
-            version = self._version(version.number + 1, full, label)
+            version = self._version(version.number + 1, kind, label)
         yield version
-        kind = "full" if full else "part"
         files.create_marker(self.spark, f"{self.root}/_commits/{version.number}.{kind}.{label}")
         self.committed.append(version)

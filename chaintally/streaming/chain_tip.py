@@ -6,6 +6,8 @@ The job reads a feed of chain events, numbered by ``event_no`` and arriving in t
     Block ``block_id`` was added. Its rows must be in the ledger by then.
 ``rollback``
     The chain went back to block ``block_id``, and all later blocks are void.
+
+An event may be delivered any number of times; only the first counts.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from chaintally.functions.amounts import whole_coins
 from chaintally.operators.flows import wallet_flows
 from chaintally.operators.increments import around_blocks
 from chaintally.operators.programs import watched_outputs
+from chaintally.operators.ranges import Ranges
 from chaintally.operators.running import running
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import checkpoint
@@ -71,22 +74,26 @@ def follow_chain_tip(
     withdrawn = AppendTable(inputs.spark, f"{folder}/withdrawn", _ENTRIES)
     journal = AppendTable(inputs.spark, f"{folder}/events", CHAIN_EVENTS)
 
-    def entries() -> DataFrame:
-        void = withdrawn.read().selectExpr("event_no", "'withdrawn' AS status").distinct()
-        return reported.read().join(void, "event_no", "left").fillna({"status": "live"})
+    def entries(wanted: str = "true") -> DataFrame:
+        void = withdrawn.read().where(wanted).selectExpr("event_no", "'withdrawn' AS status")
+        found = reported.read().where(wanted).join(void.distinct(), "event_no", "left")
+        return found.fillna({"status": "live"})
 
-    def take_batch(batch: DataFrame, batch_no: int) -> None:
+    def take_batch(delivered: DataFrame, batch_no: int) -> None:
         label = f"batch-{batch_no}"
+        earlier = journal.read(before=label)
+        repeats = earlier.where(Ranges.of(delivered, "event_no", earlier).covers("event_no"))
+        batch = checkpoint(delivered.subtract(repeats))
         first_event, new_blocks, fork = batch.selectExpr(
             "min(event_no)",
             "count_if(event = 'forward')",
             "min(if(event = 'rollback', block_id, NULL))",
         ).first()
-        if not journal.read(before=label).where(F.col("event_no") >= first_event).isEmpty():
+        if not earlier.where(F.col("event_no") >= first_event).isEmpty():
             raise InputError(f"chain event {first_event} arrived after a later one")
         # Withdrawals come first, so that they cannot catch what this batch reports.
         if fork is not None:
-            withdrawn.write(entries().where(f"block_id > {fork} AND status = 'live'"), label)
+            withdrawn.write(entries(f"block_id > {fork}").where("status = 'live'"), label)
         if new_blocks:
             added = batch if fork is None else checkpoint(_surviving_blocks(batch))
             reported.write(_entries_of(added, inputs.reopened()), label)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
 from chaintally.operators.flows import wallet_outputs
-from chaintally.operators.increments import Span, around_outputs
-from chaintally.operators.joins import rows_matching
+from chaintally.operators.increments import around_outputs
 from chaintally.operators.saved_lines import parse_lines
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.inputs import Inputs
@@ -22,6 +21,8 @@ _HELD_BACK = (
     "output_id bigint, wallet string, tx_id bigint, tx_hash string, block_id bigint, "
     "timestamp timestamp_ntz"
 )
+_SEEN_TXS = "tx_id bigint, hash binary, block_id bigint"
+_SEEN_BLOCKS = "block_id bigint, tx_time timestamp_ntz"
 _UPLOAD_COUNTS = "wallet string, lines bigint, hashes bigint, distinct_txs bigint, mark bigint"
 
 
@@ -60,8 +61,8 @@ def follow_separate_feeds(
     completed rows of every batch plus the waiting rows of the last.
     """
     spark = inputs.spark
-    seen_txs = AppendTable(spark, f"{folder}/txs", "tx_id bigint, hash binary, block_id bigint")
-    seen_blocks = AppendTable(spark, f"{folder}/blocks", "block_id bigint, tx_time timestamp_ntz")
+    seen_txs = AppendTable(spark, f"{folder}/txs", _SEEN_TXS, ["tx_id"])
+    seen_blocks = AppendTable(spark, f"{folder}/blocks", _SEEN_BLOCKS, ["block_id"])
     history = AppendTable(spark, f"{folder}/history", _HELD_BACK)
 
     def waiting() -> DataFrame:
@@ -69,23 +70,23 @@ def follow_separate_feeds(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label, landed = f"batch-{batch_no}", Ledger(lambda table: rows_of(batch, table))
-        span = Span.of(landed.outputs, "tx_id")
-        nearby_txs = seen_txs.read(before=label).where(span.covers("tx_id"))
-        known_txs = nearby_txs.unionByName(seen_txs.write(landed.txs, label)).select(
+        seen_txs.write(landed.txs, label)
+        seen_blocks.write(landed.blocks, label)
+        arrived = wallet_outputs(landed, inputs.reopened().wallets).drop("out_index", "value")
+        pending = waiting().unionByName(arrived, allowMissingColumns=True)
+        pending, count = measuring(checkpoint, pending, "count(*)")
+        known_txs = seen_txs.look_up(pending.where("tx_hash IS NULL"), count).select(
             "tx_id", lower_hex("hash").alias("found_hash"), F.expr("block_id AS found_block")
         )
-        seen_blocks.write(landed.blocks, label)
-        arrived = wallet_outputs(landed, inputs.reopened().wallets)
-        with_tx = (
-            waiting()
-            .unionByName(arrived.select("output_id", "wallet", "tx_id"), allowMissingColumns=True)
-            .join(known_txs, "tx_id", "left")
+        with_tx = checkpoint(
+            pending.join(known_txs, "tx_id", "left")
             .withColumn("tx_hash", F.coalesce("tx_hash", "found_hash"))
             .withColumn("block_id", F.coalesce("block_id", "found_block"))
         )
+        known_blocks = seen_blocks.look_up(with_tx.where("block_id IS NOT NULL"), count)
         # Outputs without a tx look up their own id, so that they do not all meet under a null key.
         with_block = with_tx.withColumn("sought", F.coalesce("block_id", "output_id")).join(
-            seen_blocks.read().withColumnRenamed("block_id", "sought"), "sought", "left"
+            known_blocks.withColumnRenamed("block_id", "sought"), "sought", "left"
         )
         timestamp = F.expr("if(block_id IS NULL, NULL, tx_time)")
         history.write(with_block.withColumn("timestamp", timestamp), label)
@@ -103,14 +104,14 @@ def follow_separate_feeds(
 def follow_uploads(lines: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Take in a feed of history lines, storing each wallet's hash once and its counts and mark."""
     spark, key = lines.sparkSession, ["wallet", "tx_hash"]
-    hashes = AppendTable(spark, f"{folder}/hashes", "wallet string, tx_hash string")
+    hashes = AppendTable(spark, f"{folder}/hashes", "wallet string, tx_hash string", key)
     counts = KeyedTable(spark, f"{folder}/counts", _UPLOAD_COUNTS, ["wallet"])
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         label, parsed = f"batch-{batch_no}", parse_lines(batch)
         uploaded = parsed.where("tx_hash IS NOT NULL").select(*key).distinct()
         uploaded, count = measuring(checkpoint, uploaded, "count(*)")
-        repeats = rows_matching(hashes.read(), uploaded, count)
+        repeats = hashes.look_up(uploaded, count)
         unseen = hashes.write(uploaded.join(repeats, key, "left_anti"), label)
         added = (
             parsed.unionByName(unseen.selectExpr("wallet", "1 AS unseen"), allowMissingColumns=True)

@@ -9,14 +9,17 @@ from itertools import combinations
 
 import pytest
 
+from chaintally.operators.joins import estimated_bytes
+from chaintally.plans.graph import communities
 from chaintally.plans.graph import queries as graph_queries
-from chaintally.plans.graph.communities import find_communities
+from chaintally.plans.graph.communities import find_communities, tx_parties
 from chaintally.plans.graph.distance import distances
 from chaintally.plans.graph.owners import clusters
 from chaintally.plans.graph.payments import PaymentGraph
 from chaintally.plans.graph.rank import page_rank
 from chaintally.plans.graph.similarity import similar_pairs
 from chaintally.plans.graph.tracing import lineage, trace_forward
+from chaintally.sources.tables import KeyedTable
 from tests.ledgers import LedgerBuilder
 from tests.support import STATEMENTS, ask, assert_matches_sql, rows_of
 
@@ -117,13 +120,71 @@ def test_relays_give_the_distances_of_the_full_graph_with_far_fewer_edges(load):
     assert assert_matches_sql(found, inputs.ledger_path, STATEMENTS["program_distance"]) > 500
 
 
-def test_relays_are_not_counted_as_members(load):
+def test_communities_of_wide_txs_are_described_by_their_true_payments(load):
     inputs = load(ledger_of_wide_txs())
-    found = find_communities(PaymentGraph.of(inputs.ledger), inputs.watchlist, passes=1).collect()
+    found = find_communities(PaymentGraph.of(inputs.ledger), inputs.watchlist).collect()
     members = defaultdict(list)
     for row in found:
         members[row.community, row.community_size].append(row.address)
     assert all(key == (min(group), len(group)) for key, group in members.items())
+    community, volume, inside = {row.address: row.community for row in found}, Counter(), Counter()
+    for *ends, weight in ask(inputs.ledger_path, "FROM payment_edges"):
+        if set(ends) <= community.keys():
+            for end in ends:
+                volume[community[end]] += weight
+                inside[community[end]] += weight * (community[ends[0]] == community[ends[1]])
+    shares = {row.community: row.internal_share for row in found if row.community in volume}
+    assert shares == pytest.approx({name: inside[name] / volume[name] for name in volume})
+
+
+def test_a_payout_ties_no_strangers_together_however_many_program_addresses_fund_it(load):
+    built = LedgerBuilder().watch("p", "coin", *"ABCDE")
+    for size in (4, 5):
+        built.tx(size, 1, [], [(funder, 9) for funder in "ABCDE"[:size]])
+        strangers = [(f"s{size}-{n}", 1) for n in range(10)]
+        built.tx(10 + size, 1, [(size, index) for index in range(size)], strangers)
+    inputs = load(built)
+    found = find_communities(PaymentGraph.of(inputs.ledger), inputs.watchlist)
+    assert [row[2:] for row in rows_of(found)] == [(1, 1, None)] * 20
+
+
+def test_a_tx_of_any_size_weighs_as_its_payers_times_its_payees(spark):
+    sizes = range(1, 9)
+    sides = [(size, node < size, node) for size in sizes for node in range(2 * size + 1)]
+    parties = tx_parties(spark.createDataFrame(sides, "tx_id long, is_spend boolean, node long"))
+    weights = rows_of(parties.where("pays = 1").groupBy("tx_id").sum("payments"))
+    assert weights == [(size, size * (size + 1)) for size in sizes]
+
+
+def test_the_search_for_communities_goes_on_while_modularity_rises(spark, monkeypatch):
+    modularities = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.45, 0.9]
+
+    def profiles(ties, state):
+        return spark.sql(f"SELECT {modularities[state]}D AS inside, 0 AS volume")
+
+    monkeypatch.setattr(communities, "_profiles", profiles)
+    monkeypatch.setattr(communities, "_ties", lambda parties, state: None)
+    monkeypatch.setattr(communities, "_merge", lambda ties, state, weight: state)
+    monkeypatch.setattr(communities, "_move", lambda ties, state, weight, step: state + 1)
+    assert communities._optimise(None, 0, 1, 0.001)[0] == 5
+
+
+def test_a_hop_along_a_two_way_chain_costs_the_same_however_far_out(spark, load, monkeypatch):
+    upsert, sizes, stored = KeyedTable.upsert, [], []
+
+    def recording(table, rows, label):
+        sizes.append(estimated_bytes(rows))
+        stored.append(upsert(table, rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    chain = [(f"a{n}", f"a{n + 1}") for n in range(12)]
+    built = ledger_of_payments(chain + [pair[::-1] for pair in chain])
+    inputs = load(built.watch("p", "coin", "a0").wallets("a12"))
+    found = distances(PaymentGraph.of(inputs.ledger), inputs.wallets, inputs.watchlist)
+    assert rows_of(found) == [("p", "a12", 12, "a11")]
+    assert len(sizes) > 10 and sizes[-1] < 100 * sizes[2]
+    assert max(rows.count() for rows in stored) == 1
 
 
 def test_lineage_follows_thousands_of_change_outputs(load, either_size):
