@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
-from chaintally.functions.times import plain_utc
+from chaintally.functions.times import moment
 from chaintally.operators.increments import around_blocks
+from chaintally.operators.joins import lookup
 from chaintally.operators.programs import payouts
 from chaintally.sources.inputs import Inputs
+from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import checkpoint, measuring
 from chaintally.sources.tables import KeyedTable
 
 PAYOUT_KEY = ["wallet", "program", "txid"]
@@ -25,7 +28,18 @@ _TOTALS_SCHEMA = (
     "wallet string, program string, year int, payouts bigint, total decimal(38,0), "
     "largest decimal(38,0), last_time timestamp_ntz, loads int"
 )
-_PERIOD = "period"
+_TOTALS = [
+    "count(*) AS payouts",
+    "sum(amount) AS total",
+    "max(amount) AS largest",
+    "max(tx_time) AS last_time",
+    "int(count(DISTINCT load_no)) AS loads",
+]
+_LOAD = "load-"
+
+_CENSUS_SCHEMA = "source string, stretch bigint, row_count bigint"
+_CENSUS_IDS = {"chain_block": "id", "tx": "id", "tx_out": "tx_id", "tx_in": "tx_in_id"}
+_STRETCH = 1024
 
 
 def _payouts_during(inputs: Inputs, since: datetime | None, until: datetime | None) -> DataFrame:
@@ -60,68 +74,92 @@ def upsert_payouts(
     return stored.read()
 
 
-def _applied_periods(stored: KeyedTable) -> list[tuple[datetime, ...]]:
-    """The start and end of every period in the totals, from the labels of its writes."""
-    labels = (version.label.split("-") for version in stored.versions.committed)
-    return [
-        tuple(datetime.strptime(bound, "%Y%m%d%H%M%S%f") for bound in bounds)
-        for kind, *bounds in labels
-        if kind == _PERIOD
-    ]
+def _census(ledger: Ledger) -> DataFrame:
+    """How many rows each table has per stretch of block or tx ids. One column of each is read."""
+    counts = (
+        ledger.table(table)
+        .groupBy(F.lit(table).alias("source"), F.expr(f"{ids} div {_STRETCH} AS stretch"))
+        .agg(F.expr("count(*) AS row_count"))
+        for table, ids in _CENSUS_IDS.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _earliest_time(ledger: Ledger, grown: DataFrame) -> datetime | None:
+    """The earliest block time that the rows in some stretches of the census can bear on."""
+    first_block, first_tx = grown.selectExpr(
+        "min(stretch) FILTER (WHERE source = 'chain_block')",
+        "min(stretch) FILTER (WHERE source != 'chain_block')",
+    ).first()
+    txs = ledger.txs.where(F.expr(f"tx_id div {_STRETCH}") >= first_tx)
+    blocks = ledger.blocks.where(F.expr(f"block_id div {_STRETCH}") >= first_block)
+    affected = blocks.union(ledger.blocks.join(txs, "block_id", "left_semi"))
+    return affected.agg(F.min("tx_time")).first()[0]
+
+
+class _Totals:
+    """The yearly totals, and every payout that is counted in them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.totals = KeyedTable(spark, path, _TOTALS_SCHEMA, _TOTALS_KEY)
+        schema = f"{PAYOUT_SCHEMA}, load_no int"
+        self.counted = KeyedTable(spark, f"{path}/counted", schema, PAYOUT_KEY)
+        if self.totals.versions.committed and not self.counted.versions.committed:
+            raise InputError(f"{path} does not record its payouts; merge into a new table")
+
+    def count(self, inputs: Inputs, since: datetime | None, until: datetime | None) -> None:
+        """Record the payouts of a period that are new, changed or gone, if there are any."""
+        load_no = len(self.counted.versions.committed) + 1
+        in_period = F.col("tx_time") >= moment(since or datetime.min)
+        in_period &= F.col("tx_time") < moment(until or datetime.max)
+        known = self.counted.read(lambda rows: rows.where(in_period))
+        found = _payouts_during(inputs, since, until).select(*PAYOUT_KEY, "tx_time", "amount")
+        changes = (
+            found.join(known.withColumnRenamed("amount", "was"), [*PAYOUT_KEY, "tx_time"], "full")
+            .where("NOT (amount <=> was)")
+            .fillna({"load_no": load_no})
+        )
+        changes, count = measuring(checkpoint, changes, "count(*)")
+        if count:
+            self.counted.upsert(changes, f"{_LOAD}{load_no}", delete_when="amount IS NULL")
 
+    def settle(self) -> DataFrame:
+        """Add up anew the totals that recorded loads have touched since they were last settled."""
+        for label in [version.label for version in self.counted.versions.committed]:
+            if label.startswith(_LOAD) and not self.totals.versions.find(label):
+                self.totals.upsert(self._touched_by(label), label, delete_when="payouts IS NULL")
+        return self.totals.read()
 
-def _period_label(*bounds: datetime) -> str:
-    stamps = (re.sub(r"\D", "", bound.isoformat(timespec="microseconds")) for bound in bounds)
-    return "-".join([_PERIOD, *stamps])
+    def _touched_by(self, label: str) -> DataFrame:
+        def with_year(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("year", F.year("tx_time"))
 
+        touched = with_year(self.counted.stored_as(label)).select(*_TOTALS_KEY).distinct()
 
-def _period_to_merge(
-    inputs: Inputs, stored: KeyedTable, since: datetime | None, until: datetime | None
-) -> tuple[datetime, datetime]:
-    """Close the open ends of a period and make sure that it overlaps no other applied one."""
-    applied = _applied_periods(stored)
-    if until is None:
-        (latest,) = inputs.ledger.blocks.agg(F.max("tx_time")).first()
-        until = latest + datetime.resolution if latest else datetime.min
-        since = since or max((end for _, end in applied), default=None)
-    since, until = plain_utc(since or datetime.min), plain_utc(until)
-    for start, end in applied:
-        if (start, end) != (since, until) and max(start, since) < min(end, until):
-            raise InputError(f"{since} to {until} overlaps the applied period {start} to {end}")
-    return since, until
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup(with_year(rows), touched, _TOTALS_KEY, "left_semi", spread_by="txid")
+
+        sums = with_year(self.counted.read(of_touched)).groupBy(*_TOTALS_KEY)
+        return touched.join(sums.agg(*map(F.expr, _TOTALS)), _TOTALS_KEY, "left")
 
 
 def merge_totals(
     inputs: Inputs, table: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """Add a period's payouts to the yearly totals at ``table`` and return the whole table.
+    """Bring the yearly totals at ``table`` in line with a period's payouts and return them all.
 
-    The period is recorded in the same step as its sums. Delivering it again changes nothing, and a
-    period that would count some payouts twice is refused. Without ``until`` the period ends with
-    the latest block, and with neither bound it holds the blocks since the last merge.
+    Every counted payout is recorded, so periods may repeat or overlap: a payout still counts once,
+    and one that late ledger rows add, change or take away is put right. With neither bound, the
+    period starts wherever the ledger has gained rows since the last such merge, however far back.
     """
-    stored = KeyedTable(inputs.spark, table, _TOTALS_SCHEMA, _TOTALS_KEY)
-    since, until = _period_to_merge(inputs, stored, since, until)
-    if since >= until:
-        return stored.read()
-    added = (
-        _payouts_during(inputs, since, until)
-        .withColumn("year", F.year("tx_time"))
-        .groupBy(*_TOTALS_KEY)
-        .agg(
-            F.expr("count(*) AS payouts"),
-            F.expr("sum(amount) AS total"),
-            F.expr("max(amount) AS largest"),
-            F.expr("max(tx_time) AS last_time"),
-            F.expr("1 AS loads"),
-        )
-    )
-    combine = {
-        "payouts": "sum(payouts)",
-        "total": "sum(total)",
-        "largest": "max(largest)",
-        "last_time": "max(last_time)",
-        "loads": "sum(loads)",
-    }
-    stored.merge(added, _period_label(since, until), combine)
-    return stored.read()
+    stored = _Totals(inputs.spark, table)
+    if since or until:
+        stored.count(inputs, since, until)
+        return stored.settle()
+
+    census = KeyedTable(inputs.spark, f"{table}/census", _CENSUS_SCHEMA, ["stretch", "source"])
+    grown = checkpoint(_census(inputs.ledger).subtract(census.read()))
+    if since := _earliest_time(inputs.ledger, grown):
+        stored.count(inputs, since, None)
+        census.upsert(grown, f"census-{len(census.versions.committed)}")
+    return stored.settle()

@@ -6,7 +6,6 @@ from datetime import datetime
 
 import pytest
 
-from chaintally.errors import InputError
 from chaintally.operators.programs import payouts
 from chaintally.plans.maintenance.payout_tables import merge_totals, upsert_payouts
 from chaintally.plans.maintenance.restatement import PayoutBook, restate_payouts
@@ -42,9 +41,10 @@ def test_totals_count_every_period_once(worked, tmp_path):
     with stopping_at_commit():
         merge_totals(worked, table, until=MID_FEBRUARY)
     merge_totals(worked, table, until=MID_FEBRUARY)
-    with pytest.raises(InputError, match="overlaps"):
-        merge_totals(worked, table, since=FEBRUARY)
+    before = contents(table)
+    merge_totals(worked, table, since=FEBRUARY)
     totals = merge_totals(worked, table, since=MID_FEBRUARY)
+    assert contents(table) == before
     assert rows_of(totals, "program", "payouts", "total", "largest", "loads") == [
         ("coin_airdrop", 1, 7_500_001, 7_500_001, 1),
         ("staking", 2, 4_750_000, 3_250_000, 2),
@@ -61,6 +61,22 @@ def test_totals_without_a_period_take_in_the_new_blocks(worked, load, tmp_path):
         assert rows_of(staking, "payouts", "total", "loads") == [(2, 4_750_000, 2)]
 
 
+def test_totals_equal_a_full_run_once_late_rows_have_landed(worked, load, tmp_path, monkeypatch):
+    monkeypatch.setattr("chaintally.plans.maintenance.payout_tables._STRETCH", 2)
+    table, early = str(tmp_path / "table"), worked_ledger()
+    # The last blocks lack their txs. Without their inputs, tx 4 pays too much and vote 5 pays.
+    del early.rows["tx"][7:]
+    early.rows["tx_in"] = [row for row in early.rows["tx_in"] if row[0] not in (4, 5)]
+    assert rows_of(merge_totals(load(early), table), "payouts") == [(1,), (3,)]
+    with stopping_at_commit(3):
+        merge_totals(worked, table)
+    assert rows_of(merge_totals(worked, table), "program", "payouts", "total", "largest") == [
+        ("coin_airdrop", 1, 7_500_001, 7_500_001),
+        ("staking", 2, 4_750_000, 3_250_000),
+        ("token_airdrop", 1, 1_200_000, 1_200_000),
+    ]
+
+
 def test_an_input_loaded_before_its_output_still_cancels_it(worked, tmp_path):
     table = str(tmp_path / "table")
     merge_unspent_outputs(worked, table, 1, since=FEBRUARY)
