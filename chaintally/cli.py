@@ -17,7 +17,7 @@ from chaintally.errors import InputError
 from chaintally.plans.accounting import coin
 from chaintally.plans.audits import ledger_checks
 from chaintally.plans.graph import owners
-from chaintally.plans.history import refresh, repair, saved, scan
+from chaintally.plans.history import refresh, repair, saved, scan, status
 from chaintally.plans.intake import address_files, resolution, snapshot
 from chaintally.plans.maintenance import payout_tables, restatement, unspent
 from chaintally.plans.models import churn, tx_classifier
@@ -46,10 +46,14 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "adopt-history": (saved.adopt_history_files, "take over single-wallet history files"),
     "scan-history": (scan.save_history, "build all histories from a full scan"),
     "refresh-history": (refresh.refresh_history, "append what is new to the histories"),
+    "refresh-summary": (status.summarise_refresh, "count what a refresh would add"),
+    "refresh-preview": (status.preview_refresh, "show the newest rows that a refresh would add"),
+    "latest-saved": (status.latest_saved, "show the latest line of each history"),
     "repair-history": (repair.repair_history, "fix lost, rolled-back and outdated rows"),
     "import-history": (saved.import_history, "move the histories into a typed table"),
     "complete-history": (scan.save_complete_history, "write histories that include spending"),
     "report": (classic.write_classic_report, "write one program's classic report"),
+    "run-counts": (classic.count_run, "count what the classic reports read, match and report"),
     "exact-report": (exact.write_exact_report, "write one program's report for accounting"),
     "reward-ledger": (rules.write_reward_ledger, "write a report for every program with rules"),
     "refresh-and-report": (routine.refresh_and_report, "refresh, then write the classic reports"),
@@ -75,6 +79,15 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "follow-tip": (chain_tip.follow_chain_tip, "report at the tip and withdraw on rollbacks"),
 }
 
+# These write nothing, so their rows are shown unless asked otherwise.
+_READ_ONLY = {
+    run_query,
+    status.summarise_refresh,
+    status.preview_refresh,
+    status.latest_saved,
+    classic.count_run,
+}
+
 _INPUT_PATHS = {
     "ledger": "folder of ledger tables, or a snapshot folder",
     "wallets": "address files (a file, folder or glob), or a .parquet table of them",
@@ -135,7 +148,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     if _FEED_SCHEMAS.keys() & parameters.keys():
         parser.add_argument("--files-per-batch", type=int, help="most files per feed in a batch")
     parser.add_argument("--save", help="also write the returned rows to this new Parquet folder")
-    shown = 20 if job is run_query else 0
+    shown = 20 if job in _READ_ONLY else 0
     parser.add_argument("--show", type=int, default=shown, help="print this many returned rows")
     parser.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
 

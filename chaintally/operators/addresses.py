@@ -14,11 +14,10 @@ def clean_wallets(wallet_files: DataFrame) -> DataFrame:
     return addresses.where("wallet IS NOT NULL").distinct()
 
 
-def require_wallets(wallets: DataFrame) -> DataFrame:
-    """Stop a job that would otherwise save an empty history because no file holds an address."""
-    if wallets.isEmpty():
+def require_an_address(wallet_files: DataFrame) -> None:
+    """Stop a job that would otherwise save empty results because no file holds an address."""
+    if wallet_files.where(stripped("content").isNotNull()).isEmpty():
         raise InputError("no wallet file holds an address")
-    return wallets
 
 
 def listed_addresses(watchlist_lines: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def running(
     Each entry of ``sums`` adds its running sum under its name and the group's whole sum as
     ``<name>_total``. Each entry of ``maxima`` adds the greatest value so far, ignoring nulls; for a
     struct that starts with the order columns, that is the latest one. Unless ``inclusive``, a
-    row's own value is left out.
+    row's own value is left out. The result's partitions are consecutive in ``keys`` and ``order``.
     """
     sums, maxima = sums or {}, maxima or {}
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())

@@ -55,9 +55,9 @@ def tracked_lines(lines: DataFrame, wallets: DataFrame) -> DataFrame:
     return lookup(lines, wallets, "wallet", "left_semi", spread_by=["line_no", "line"])
 
 
-def marks(lines: DataFrame) -> DataFrame:
+def marks(lines: DataFrame, *also_by: str) -> DataFrame:
     """``wallet, mark``: the highest block id that each history has reached, null if none."""
-    return parse_lines(lines).groupBy("wallet").agg(F.expr("max(mark_block) AS mark"))
+    return parse_lines(lines).groupBy("wallet", *also_by).agg(F.expr("max(mark_block) AS mark"))
 
 
 def saved_hashes(lines: DataFrame) -> DataFrame:

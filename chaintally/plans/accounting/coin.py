@@ -55,7 +55,7 @@ def balances_at(ledger: Ledger, wallets: DataFrame, cut: datetime) -> DataFrame:
 
 def write_balances(inputs: Inputs, output: str, cut: datetime) -> DataFrame:
     """Write every wallet's balance just before ``cut`` as CSV."""
-    rows = balances_at(inputs.ledger, inputs.wallets, cut)
+    rows = balances_at(inputs.ledger, inputs.required_wallets, cut)
     return save_report(rows, output, "balances", ["wallet"])
 
 
@@ -79,8 +79,8 @@ def statements(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Data
 
 def write_statements(inputs: Inputs, output: str) -> DataFrame:
     """Write all statements as CSV, each wallet's rows in order."""
-    rows = statements(inputs.ledger, inputs.wallets, inputs.watchlist)
-    return save_report(rows, output, "statements", ["wallet", "position"])
+    rows = statements(inputs.ledger, inputs.required_wallets, inputs.watchlist)
+    return save_report(rows, output, "statements", ["wallet", "position"], sliced=True)
 
 
 def monthly_balances(ledger: Ledger, wallets: DataFrame) -> DataFrame:

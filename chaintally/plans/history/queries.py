@@ -36,13 +36,13 @@ def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wallet: the mark a refresh starts from, what it finds and what happens to the history."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return refresh.refresh_summary(inputs.ledger, inputs.wallets, inputs.history)
+    return refresh.refresh_summary(inputs.ledger, inputs.wallets, inputs.marks)
 
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest rows that a refresh finds for each wallet."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return refresh.refresh_preview(inputs.ledger, inputs.wallets, inputs.history)
+    return refresh.refresh_preview(inputs.ledger, inputs.wallets, inputs.marks)
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def after_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows above each wallet's mark: a dry run of a refresh."""
     inputs = Inputs.in_folder(spark, data_dir)
-    fresh = refresh.rows_above_mark(inputs.ledger, inputs.wallets, inputs.history)
+    fresh = refresh.rows_above_mark(inputs.ledger, inputs.wallets, inputs.marks)
     return fresh.select(*HISTORY_COLUMNS)
 
 

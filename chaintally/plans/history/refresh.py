@@ -6,25 +6,28 @@ blocks. Rows at or below the mark are never looked at again; :mod:`.repair` does
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators.increments import tx_floor
 from chaintally.operators.joins import fits_broadcast, lookup, prefiltered
-from chaintally.operators.saved_lines import marks
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.history_folder import HISTORY_COLUMNS
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring
 
+log = logging.getLogger(__name__)
+
 # A mark of 0 counts as none, and everything is fetched.
 _UNMARKED = "coalesce(mark, 0) = 0"
 
 
-def marked_wallets(wallets: DataFrame, history: DataFrame) -> DataFrame:
+def marked_wallets(wallets: DataFrame, marks: DataFrame) -> DataFrame:
     """``wallet, mark, starts_over``. A history that has lines but no positive mark starts over."""
-    saved = marks(history).selectExpr("*", f"{_UNMARKED} AS starts_over")
+    saved = marks.selectExpr("*", f"{_UNMARKED} AS starts_over")
     return wallets.join(saved, "wallet", "left").fillna({"starts_over": False})
 
 
@@ -39,11 +42,11 @@ def _date_recent(ledger: Ledger, outputs: DataFrame) -> DataFrame:
     return ledger.replacing(tx=txs).with_time(recent)
 
 
-def rows_above_mark(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> DataFrame:
+def rows_above_mark(ledger: Ledger, wallets: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
     outputs = lookup(
         ledger.outputs.selectExpr("address AS wallet", "tx_id"),
-        marked_wallets(wallets, history),
+        marked_wallets(wallets, marks),
         "wallet",
         spread_by="tx_id",
         sized_like=wallets,
@@ -60,18 +63,20 @@ def refresh_history(inputs: Inputs, run_id: str | None = None) -> DataFrame:
     Marks are read from finished writes only, so a run that stops half-way moves none of them.
     The write is labelled with ``run_id``, if there is one.
     """
-    folder = inputs.history_folder
-    fresh = checkpoint(rows_above_mark(inputs.ledger, inputs.wallets, folder.lines()).drop("tx_id"))
-    if not fresh.isEmpty():
+    folder, wallets = inputs.history_folder, inputs.required_wallets
+    fresh = rows_above_mark(inputs.ledger, wallets, folder.marks()).drop("tx_id")
+    fresh, count = measuring(checkpoint, fresh, "count(*)")
+    log.info("found %d new history rows", count)
+    if count:
         restarted = fresh.where("starts_over").select("wallet").distinct()
         folder.append(fresh, restarted, run_id or "refresh")
     return fresh.select(*HISTORY_COLUMNS)
 
 
-def refresh_summary(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> DataFrame:
+def refresh_summary(ledger: Ledger, wallets: DataFrame, marks: DataFrame) -> DataFrame:
     """For every wallet, what a refresh would find and whether it creates or extends the history."""
     found = (
-        rows_above_mark(ledger, wallets, history)
+        rows_above_mark(ledger, wallets, marks)
         .groupBy("wallet")
         .agg(
             F.expr("count(*) AS new_rows"),
@@ -79,7 +84,7 @@ def refresh_summary(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> D
             F.expr("max(block_id) AS new_mark"),
         )
     )
-    every_wallet = marked_wallets(wallets, history).join(found, "wallet", "left")
+    every_wallet = marked_wallets(wallets, marks).join(found, "wallet", "left")
     return every_wallet.fillna(0, ["new_rows", "new_txs"]).selectExpr(
         "wallet",
         "mark AS old_mark",
@@ -93,10 +98,10 @@ def refresh_summary(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> D
 
 
 def refresh_preview(
-    ledger: Ledger, wallets: DataFrame, history: DataFrame, shown: int = 5
+    ledger: Ledger, wallets: DataFrame, marks: DataFrame, shown: int = 5
 ) -> DataFrame:
     """The newest rows that a refresh would add for each wallet, and how many ``more`` there are."""
-    fresh = checkpoint(rows_above_mark(ledger, wallets, history).select(*HISTORY_COLUMNS))
+    fresh = checkpoint(rows_above_mark(ledger, wallets, marks).select(*HISTORY_COLUMNS))
     newest_first = Window.partitionBy("wallet").orderBy(F.desc("timestamp"), "tx_hash")
     newest = fresh.withColumn("position", F.row_number().over(newest_first))
     rest = fresh.groupBy("wallet").agg(F.expr(f"greatest(count(*) - {shown}, 0) AS more"))

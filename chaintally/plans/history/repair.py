@@ -63,7 +63,7 @@ def repair_history(inputs: Inputs) -> DataFrame:
     """
     folder = inputs.history_folder
     lines = checkpoint(folder.lines())
-    repairs = checkpoint(needed_repairs(inputs.ledger, inputs.wallets, lines))
+    repairs = checkpoint(needed_repairs(inputs.ledger, inputs.required_wallets, lines))
     kept = lookup(parse_lines(lines), repairs.select(*_KEY), _KEY, "left_anti", spread_by="line_no")
     corrected = repairs.where("action != 'delete'").selectExpr("*", "explode(sequence(1, outputs))")
     changes = repairs.drop("outputs")

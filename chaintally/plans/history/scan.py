@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.addresses import require_wallets
 from chaintally.operators.flows import wallet_outputs, wallet_txs
 from chaintally.operators.running import running
 from chaintally.sources.csv_files import save_report
@@ -39,12 +38,12 @@ def number_newest_first(history: DataFrame) -> DataFrame:
 
 def save_history(inputs: Inputs) -> DataFrame:
     """Scan the ledger and make the result the content of the history folder."""
-    rows = checkpoint(received_history(inputs.ledger, require_wallets(inputs.wallets)))
+    rows = checkpoint(received_history(inputs.ledger, inputs.required_wallets))
     inputs.history_folder.replace(rows)
     return rows
 
 
 def save_complete_history(inputs: Inputs, output: str) -> DataFrame:
     """Write the history with one row per tx, spending txs included, as CSV."""
-    rows = complete_history(inputs.ledger, inputs.wallets)
+    rows = complete_history(inputs.ledger, inputs.required_wallets)
     return save_report(rows, output, "complete_history", ["wallet", F.desc("timestamp"), "tx_hash"])

@@ -7,11 +7,10 @@ from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, StructType
 
-from chaintally.errors import InputError
 from chaintally.functions.amounts import UNITS
 from chaintally.operators.flows import with_spender
+from chaintally.sources.checked import conform
 from chaintally.sources.database import read_database_table
 from chaintally.sources.files import table_path
 from chaintally.sources.ledger import LINKED_OUTPUTS, Ledger
@@ -27,32 +26,6 @@ _AMOUNT_COLUMNS = {
     "ma_tx_out": "quantity",
     "ma_tx_mint": "quantity",
 }
-_INTEGER_TYPES = ["tinyint", "smallint", "int", "bigint"]
-
-
-def _fits(found: DataType, declared: DataType) -> bool:
-    """Whether every value of the found type is also a value of the declared one."""
-    if isinstance(found, DecimalType) and isinstance(declared, DecimalType):
-        return found.scale == declared.scale and found.precision <= declared.precision
-    names = found.simpleString(), declared.simpleString()
-    if all(name in _INTEGER_TYPES for name in names):
-        return _INTEGER_TYPES.index(names[0]) <= _INTEGER_TYPES.index(names[1])
-    return found == declared
-
-
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """A source table under its declared schema, where Spark alone would read a gap as nulls."""
-    declared = StructType.fromDDL(LEDGER_TABLES[table])
-    for field in declared:
-        if field.name not in rows.columns:
-            raise InputError(f"{table} has no column {field.name}")
-        found = rows.schema[field.name].dataType
-        if not _fits(found, field.dataType):
-            raise InputError(
-                f"{table}.{field.name} is {found.simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return rows.to(declared)
 
 
 def open_source(spark: SparkSession, source: str) -> Ledger:

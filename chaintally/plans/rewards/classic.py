@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import label_by_sign, whole_coins
 from chaintally.functions.times import date_text, minute_text
-from chaintally.operators.flows import wallet_legs
+from chaintally.operators.flows import wallet_legs_in
 from chaintally.operators.programs import (
     COIN_AIRDROP,
     STAKING,
@@ -31,6 +31,7 @@ from chaintally.sources import files
 from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import written
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +77,12 @@ def measured_saved_txs(
 
     A history can name a tx that does not touch its wallet. Such a tx stays, with zeros.
     """
-    matches = classic_matches(ledger, watchlist, *programs)
+    matches = written(classic_matches(ledger, watchlist, *programs))
     saved = saved_hashes(tracked_lines(history, wallets)).join(ledger.with_time(matches), "txid")
-    legs = wallet_legs(ledger, wallets).join(matches, "tx_id", "left_semi")
+    legs = wallet_legs_in(ledger, wallets, matches.drop("role"))
     wanted = [] if coin_only else [name for each in programs for name in _TOKEN_MEASURES[each]]
-    measures = classic_measures(ledger, legs, "wallet", wanted=wanted)
-    return saved.join(measures, ["wallet", "tx_id"], "left").fillna(0)
+    measures = classic_measures(ledger, legs, "wallet", "program", wanted=wanted)
+    return saved.join(measures, ["wallet", "tx_id", "program"], "left").fillna(0)
 
 
 def coin_airdrop_rows(measured: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ class ReportRun:
 
 def write_classic_report(inputs: Inputs, output: str, program: str) -> ReportRun:
     """Value the saved histories for one program and overwrite the report ``<output>/<program>``."""
-    history, wallets = inputs.history, inputs.wallets
+    history, wallets = inputs.history, inputs.required_wallets
     if not files.exists(inputs.spark, inputs.history_path):
         raise InputError(f"there is no history at {inputs.history_path}; scan or refresh it first")
     invalid = count_invalid_hashes(tracked_lines(history, wallets))
@@ -188,3 +189,8 @@ def run_counts(
         .join(matched, ["wallet", "program"], "left")
         .fillna(0)
     )
+
+
+def count_run(inputs: Inputs) -> DataFrame:
+    """Per wallet and classic report: the lines and hashes read, txs matched and rows reported."""
+    return run_counts(inputs.ledger, inputs.required_wallets, inputs.watchlist, inputs.history)

@@ -63,5 +63,5 @@ def write_exact_report(inputs: Inputs, output: str, program: str) -> DataFrame:
     """Overwrite one program's exact report, ``<output>/<program>_exact``."""
     if program not in REPORTS:
         raise InputError(f"there is an exact report for {' and '.join(REPORTS)}, not for {program}")
-    rows = REPORTS[program](inputs.ledger, inputs.wallets, inputs.watchlist, inputs.rules)
+    rows = REPORTS[program](inputs.ledger, inputs.required_wallets, inputs.watchlist, inputs.rules)
     return classic.save_wallet_report(rows, output, f"{program}_exact")

@@ -34,14 +34,14 @@ def refresh_and_report(inputs: Inputs, output: str, run_id: str | None = None) -
     running again ends with the same history and reports. Under the same ``run_id`` it also skips a
     finished refresh and gives the same ``is_new``.
     """
-    folder = inputs.history_folder
+    folder, wallets = inputs.history_folder, inputs.required_wallets
     run_id = run_id or uuid.uuid4().hex
     if folder.versions.find(run_id) is None:
         refresh_history(inputs, run_id)
 
     history = _trusted_lines(folder.lines())
     measured = checkpoint(
-        measured_saved_txs(inputs.ledger, inputs.wallets, inputs.watchlist, history, *LAYOUTS)
+        measured_saved_txs(inputs.ledger, wallets, inputs.watchlist, history, *LAYOUTS)
     )
     listings = []
     for program, layout in LAYOUTS.items():

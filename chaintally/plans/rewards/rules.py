@@ -6,7 +6,7 @@ takes rows in the rules and the watchlist, and adds no scan or shuffle to the jo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
@@ -32,18 +32,21 @@ _EXACT_AMOUNTS = {
     "coin_and_tokens": {"coin": "net", "token": "reward_net"},
 }
 MEASURES = list(_CLASSIC_AMOUNTS)
+_REQUIRED_FIELDS = ["program", "role", "priority", "measure", "positive_only"]
 
 
 def check_rules(rules: DataFrame) -> DataFrame:
-    """Stop on a rule that would otherwise report zeros without a word."""
-    known_measure = F.coalesce(F.col("measure").isin(MEASURES), F.lit(False))
-    odd_decimals = ~F.col("decimals").between(0, COIN_DECIMALS)
-    bad = rules.where(~known_measure | odd_decimals).first()
+    """Stop on a rule that would otherwise report zeros, or rows twice, without a word."""
+    faults = {f"has no {name}": F.isnull(name) for name in _REQUIRED_FIELDS} | {
+        f"has a measure that is not one of {MEASURES}": ~F.col("measure").isin(MEASURES),
+        f"has decimals outside 0 to {COIN_DECIMALS}": ~F.col("decimals").between(0, COIN_DECIMALS),
+        "is given more than once": F.count("*").over(Window.partitionBy("program", "role")) > 1,
+    }
+    fault = F.coalesce(*(F.when(found, text) for text, found in faults.items()))
+    # Rules are written by hand, so one task can compare them without a shuffle.
+    bad = rules.coalesce(1).withColumn("fault", fault).where("fault IS NOT NULL").first()
     if bad is not None:
-        raise InputError(
-            f"rule {bad.program}/{bad.role} has measure {bad.measure!r} and decimals "
-            f"{bad.decimals}; expected one of {MEASURES} and 0 to {COIN_DECIMALS}"
-        )
+        raise InputError(f"rule {bad.program}/{bad.role} ({bad.measure}) {bad.fault}")
     return rules
 
 
@@ -136,6 +139,7 @@ def write_reward_ledger(inputs: Inputs, output: str, exact: bool = False) -> Dat
     build, name = (
         (exact_ledger, "reward_ledger_exact") if exact else (classic_ledger, "reward_ledger")
     )
-    rows = build(inputs.ledger, inputs.wallets, inputs.watchlist, check_rules(inputs.rules))
+    rules = check_rules(inputs.rules)
+    rows = build(inputs.ledger, inputs.required_wallets, inputs.watchlist, rules)
     order = ["wallet", F.desc("tx_date"), F.desc("tx_time"), "txid"]
-    return save_report_per("program", rows, output, name, order)
+    return save_report_per(rules.select("program"), rows, output, name, order)

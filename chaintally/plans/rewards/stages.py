@@ -136,11 +136,11 @@ def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_reward_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staking report with each wallet's rows numbered: token claims first, then by date."""
+    """The staking report with each wallet's rows numbered: token claims first, newest first."""
     report = classic.staking_rows(_saved_txs(spark, data_dir, STAKING))
     kinds = report.withColumn("is_coin", F.col("tx_type") != classic.TOKEN_CLAIM_LABEL)
-    order = ["is_coin", "tx_date", "txid"]
-    numbered = running(kinds, ["wallet"], order, sums={"position": F.lit(1)})
+    aged = kinds.withColumn("age", -F.unix_date(F.to_date("tx_date")))
+    numbered = running(aged, ["wallet"], ["is_coin", "age", "txid"], sums={"position": F.lit(1)})
     return numbered.select(*report.columns, "position")
 
 

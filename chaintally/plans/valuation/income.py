@@ -88,9 +88,14 @@ def yearly_income(
 
 
 def write_income_statements(inputs: Inputs, output: str, year: int | None = None) -> DataFrame:
-    """Write a CSV folder per year, or for one ``year``. Statements of other years are kept."""
+    """Write a CSV folder for every year of the ledger, or for one ``year``, even if it is empty.
+
+    Statements of other years are kept.
+    """
     ledger = inputs.ledger
+    years = ledger.blocks.selectExpr("year(tx_time) AS year")
     if year is not None:
+        years = inputs.spark.range(year, year + 1, numPartitions=1).toDF("year")
         ledger = ledger.during(datetime(year, 1, 1), datetime(year + 1, 1, 1))
-    rows = yearly_income(ledger, inputs.wallets, inputs.watchlist, inputs.prices)
-    return save_report_per("year", rows, output, "reward_income", ["wallet"], keep_others=True)
+    rows = yearly_income(ledger, inputs.required_wallets, inputs.watchlist, inputs.prices)
+    return save_report_per(years, rows, output, "reward_income", ["wallet"], keep_others=True)

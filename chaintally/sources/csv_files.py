@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring
 
 # A quoted field may span lines, so one task reads a whole file. This keeps that task small.
 ROWS_PER_FILE = 1_000_000
@@ -38,19 +38,21 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def save_report(
-    rows: DataFrame, folder: str, name: str, order: Sequence[Column | str]
+    rows: DataFrame, folder: str, name: str, order: Sequence[Column | str], *, sliced: bool = False
 ) -> DataFrame:
     """Write the CSV report ``<folder>/<name>`` anew and return its rows.
 
-    The files, taken by name, hold the rows in ``order``. A long wallet spans several files.
+    The files, taken by name, hold the rows in ``order``. A long wallet spans several files. Rows
+    that are already ``sliced`` into consecutive partitions in that order need no shuffle.
     """
     rows = checkpoint(rows)
-    csv_writer(rows.orderBy(*order)).mode("overwrite").save(f"{folder}/{name}")
+    ordered = rows.sortWithinPartitions(*order) if sliced else rows.orderBy(*order)
+    csv_writer(ordered).mode("overwrite").save(f"{folder}/{name}")
     return rows
 
 
 def save_report_per(
-    column: str,
+    scope: DataFrame,
     rows: DataFrame,
     folder: str,
     name: str,
@@ -58,18 +60,24 @@ def save_report_per(
     *,
     keep_others: bool = False,
 ) -> DataFrame:
-    """Like :func:`save_report`, with one subfolder per value of ``column``.
+    """Like :func:`save_report`, with a subfolder for each value in the one column of ``scope``.
 
-    Values are URL-encoded, so that any of them makes a valid folder name. With ``keep_others``,
-    subfolders for values that ``rows`` lacks stay as they are.
+    The values are few, like years or programs, and one without rows gets only a header. They are
+    URL-encoded, so that any of them makes a valid folder name. With ``keep_others``, subfolders
+    for values outside the scope stay as they are.
     """
-    rows = checkpoint(rows)
-    named = rows.withColumn(column, F.url_encode(F.col(column).cast("string")))
+    (column,) = scope.columns
+    encoded = F.url_encode(F.col(column).cast("string"))
+    rows, filled = measuring(checkpoint, rows, f"collect_set({column})")
     (
-        csv_writer(named.orderBy(column, *order))
+        csv_writer(rows.withColumn(column, encoded).orderBy(column, *order))
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
         .mode("overwrite")
         .save(f"{folder}/{name}")
     )
+    header = csv_writer(rows.drop(column).limit(0)).mode("overwrite")
+    for (value,) in scope.where(~F.col(column).isin(filled)).select(encoded).distinct().collect():
+        # Spark escapes these two once more in the names of the folders that it makes.
+        header.save(f"{folder}/{name}/{column}={value.replace('%', '%25').replace('*', '%2A')}")
     return rows

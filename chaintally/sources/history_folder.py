@@ -8,6 +8,9 @@ Each run adds a version with some of these parts:
     ``wallet,line_no,line``: lines of single-wallet history files, kept as they were.
 ``restarted``
     ``wallet``: wallets whose earlier rows and lines no longer count.
+``marks``
+    ``wallet,mark``: the highest block id in the version's rows and lines, so that a refresh need not
+    read them.
 ``changes``
     What a repair did.
 """
@@ -15,12 +18,14 @@ Each run adds a version with some of these parts:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.operators.joins import lookup
+from chaintally.operators.saved_lines import marks
 from chaintally.sources import files
 from chaintally.sources.csv_files import csv_reader, csv_writer
 from chaintally.sources.schemas import HISTORY_LINES
@@ -35,6 +40,7 @@ _PART_SCHEMAS = {
     "rows": "wallet string, tx_hash string, block_id string, timestamp string",
     "lines": HISTORY_LINES,
     "restarted": "wallet string",
+    "marks": "wallet string, mark bigint",
     "changes": (
         "wallet string, tx_hash string, action string, block_id bigint, timestamp timestamp_ntz"
     ),
@@ -46,6 +52,13 @@ def newest_first(rows: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS).orderBy("wallet", F.desc("timestamp"), "tx_hash")
 
 
+def _marks_of(parts: dict[str, DataFrame]) -> DataFrame:
+    found = [marks(parts["lines"])] if "lines" in parts else []
+    if "rows" in parts:
+        found.append(parts["rows"].groupBy("wallet").agg(F.max("block_id").alias("mark")))
+    return reduce(DataFrame.unionByName, found)
+
+
 class HistoryFolder:
     """Reads and extends the histories under ``path``. A missing folder is an empty history."""
 
@@ -56,22 +69,32 @@ class HistoryFolder:
     def lines(self, before: Version | None = None) -> DataFrame:
         """``wallet, line_no, line`` of all histories, now or just before a version."""
         versions = self.versions.current(before)
+        return self._live(self._lines_in(versions), versions)
+
+    def marks(self) -> DataFrame:
+        """``wallet, mark``: the highest block id that each history has reached, null if none."""
+        versions = self.versions.current()
+        unmarked = [v for v in versions if not files.exists(self.spark, f"{v.path}/marks")]
+        parsed = marks(self._lines_in(unmarked), "version")
+        live = self._live(self._read("marks", versions).unionByName(parsed), versions)
+        return live.groupBy("wallet").agg(F.max("mark").alias("mark"))
+
+    def _lines_in(self, versions: Sequence[Version]) -> DataFrame:
         appended = self._read("rows", versions).selectExpr(
             "wallet",
             f"{APPENDED_LINE_NO} AS line_no",
             "array_join(array(tx_hash, block_id, timestamp), ',', '') AS line",
             "version",
         )
+        return self._read("lines", versions).unionByName(appended)
+
+    def _live(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        """Leave out what a wallet had before it last started over."""
         restarts = self._read("restarted", versions).groupBy("wallet")
-        saved = lookup(
-            self._read("lines", versions).unionByName(appended),
-            restarts.agg(F.expr("max(version) AS restarted_in")),
-            "wallet",
-            "left",
-            spread_by=["line_no", "line"],
-        )
+        restarts = restarts.agg(F.expr("max(version) AS restarted_in"))
+        saved = lookup(rows, restarts, "wallet", "left", spread_by=rows.columns)
         live = saved.where("restarted_in IS NULL OR version >= restarted_in")
-        return live.select("wallet", "line_no", "line")
+        return live.drop("version", "restarted_in")
 
     def changes(self) -> DataFrame:
         """What every repair so far did, with the ``version`` that it wrote."""
@@ -85,24 +108,25 @@ class HistoryFolder:
 
     def replace(self, rows: DataFrame) -> None:
         """Start from the rows of a full scan."""
-        self._commit("scan", {"rows": newest_first(rows)}, full=True)
+        self._commit("scan", {"rows": rows}, full=True)
 
     def append(self, rows: DataFrame, restarted: DataFrame, label: str) -> None:
         """Add rows. For the ``restarted`` wallets they take the place of what was saved."""
-        parts = {"rows": newest_first(rows)}
+        parts = {"rows": rows}
         if not restarted.isEmpty():
             parts["restarted"] = restarted
         self._commit(label, parts, full=False)
 
     def rewrite(self, kept: DataFrame, corrected: DataFrame, changes: DataFrame) -> None:
         """Swap in a repaired history, the ``kept`` lines and ``corrected`` rows, in one step."""
-        parts = {"lines": kept, "rows": newest_first(corrected), "changes": changes}
+        parts = {"lines": kept, "rows": corrected, "changes": changes}
         self._commit("repair", parts, full=True)
 
     def _commit(self, label: str, parts: dict[str, DataFrame], *, full: bool) -> None:
         with self.versions.commit(label, full=full) as version:
-            for name, rows in parts.items():
-                csv_writer(rows).save(f"{version.path}/{name}")
+            for name, rows in {**parts, "marks": _marks_of(parts)}.items():
+                ordered = newest_first(rows) if name == "rows" else rows
+                csv_writer(ordered).save(f"{version.path}/{name}")
 
     def _read(self, part: str, versions: Sequence[Version]) -> DataFrame:
         schema = f"{_PART_SCHEMAS[part]}, version bigint"

@@ -8,8 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.errors import InputError
-from chaintally.operators.addresses import clean_wallets, clean_watchlist
-from chaintally.sources import schemas, text_files
+from chaintally.operators.addresses import clean_wallets, clean_watchlist, require_an_address
+from chaintally.operators.saved_lines import marks
+from chaintally.sources import text_files
+from chaintally.sources.checked import read_table
 from chaintally.sources.files import table_path
 from chaintally.sources.history_folder import HistoryFolder
 from chaintally.sources.ledger import Ledger
@@ -59,7 +61,7 @@ class Inputs:
         """``file_id, content``: the users' address files as they are."""
         path = _given(self.wallets_path, "wallets")
         if _is_table(path):
-            return self.spark.read.schema(schemas.WALLET_FILES).parquet(path)
+            return read_table(self.spark, path, "wallet_files")
         return text_files.read_wallet_files(self.spark, path)
 
     @cached_property
@@ -67,12 +69,18 @@ class Inputs:
         """``wallet``: every tracked address, once."""
         return clean_wallets(self.wallet_files)
 
+    @cached_property
+    def required_wallets(self) -> DataFrame:
+        """The :attr:`wallets`, for jobs that must not put nothing in the place of stored results."""
+        require_an_address(self.wallet_files)
+        return self.wallets
+
     @cached_property
     def watchlist_lines(self) -> DataFrame:
         """``program, role, line``: the programs' address files as they are."""
         path = _given(self.watchlist_path, "watchlist")
         if _is_table(path):
-            return self.spark.read.schema(schemas.WATCHLIST_LINES).parquet(path)
+            return read_table(self.spark, path, "watchlist_lines")
         return text_files.read_watchlist_files(self.spark, path)
 
     @cached_property
@@ -85,7 +93,7 @@ class Inputs:
         """One rule per program and role."""
         path = _given(self.rules_path, "rules")
         if _is_table(path):
-            return self.spark.read.schema(schemas.PROGRAM_RULES).parquet(path)
+            return read_table(self.spark, path, "program_rules")
         return text_files.read_rules_file(self.spark, path)
 
     @cached_property
@@ -101,14 +109,21 @@ class Inputs:
         """``wallet, line_no, line``: the saved histories as they stand now."""
         path = _given(self.history_path, "history")
         if _is_table(path):
-            return self.spark.read.schema(schemas.HISTORY_LINES).parquet(path)
+            return read_table(self.spark, path, "history_lines")
         return self.history_folder.lines()
 
+    @property
+    def marks(self) -> DataFrame:
+        """``wallet, mark``: how far each saved history reaches now."""
+        if _is_table(_given(self.history_path, "history")):
+            return marks(self.history)
+        return self.history_folder.marks()
+
     @cached_property
     def prices(self) -> DataFrame:
         """``symbol, quote_time, usd, received_at``: the raw quotes."""
         path = _given(self.prices_path, "prices")
-        return self.spark.read.schema(schemas.PRICE_TICKS).parquet(path)
+        return read_table(self.spark, path, "price_ticks")
 
 
 def _given(path: str | None, what: str) -> str:

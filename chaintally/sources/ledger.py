@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
 from chaintally.functions.times import moment
+from chaintally.sources.checked import read_table
 from chaintally.sources.files import exists, table_path
-from chaintally.sources.schemas import LEDGER_TABLES
 from chaintally.sources.versions import VersionedFolder
 
 # An output is known by the tx that made it and its place in that tx.
@@ -44,7 +44,7 @@ class Ledger:
         root = snapshots[-1].path if snapshots else folder
         linked = table_path(root, LINKED_OUTPUTS)
         return cls(
-            lambda name: spark.read.schema(LEDGER_TABLES[name]).parquet(table_path(root, name)),
+            lambda name: read_table(spark, table_path(root, name), name),
             spark.read.schema(_LINKED_SCHEMA).parquet(linked) if exists(spark, linked) else None,
         )
 

@@ -23,6 +23,9 @@ PRICE_TICKS = (
     "symbol string, quote_time timestamp_ntz, usd decimal(18,8), received_at timestamp_ntz"
 )
 
+# The only columns of a feed that may be null.
+OPTIONAL_FEED_COLUMNS = {"line", "usd"}
+
 TABLES = {
     **LEDGER_TABLES,
     "wallet_files": WALLET_FILES,

@@ -6,25 +6,35 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.operators.increments import Span
+from chaintally.sources.checked import read_table
 from chaintally.sources.files import names_in, table_path
-from chaintally.sources.schemas import TABLES
-from chaintally.sources.scratch import new_folder
+from chaintally.sources.schemas import OPTIONAL_FEED_COLUMNS, TABLES
+from chaintally.sources.scratch import new_folder, scratch_scope
 
 
 def open_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder or below it."""
+    """A stream of the Parquet files that land in a folder or below it.
+
+    A file that lacks a required column stops the job before the batch is stored.
+    """
     # By default Spark would skip a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    feed = reader.parquet(folder)
+
+    def required(name: str) -> Column:
+        complaint = F.concat(F.col("_metadata.file_path"), F.lit(f" has no value for {name}"))
+        return F.coalesce(name, F.raise_error(complaint)).alias(name)
+
+    return feed.select(*(c if c in OPTIONAL_FEED_COLUMNS else required(c) for c in feed.columns))
 
 
 def replay(
@@ -36,7 +46,7 @@ def replay(
     rows are dealt out by a hash and arrive in no particular order. Neither needs a shuffle.
     """
     schema, folder = TABLES[table], new_folder(spark, f"{table}-feed")
-    rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
+    rows = read_table(spark, table_path(data_dir, table), table)
     span = Span.of(rows, order) if order else Span(None, None)
     if span.low is None:
         lot = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
@@ -75,7 +85,7 @@ def follow(
     present = names_in(stream.sparkSession, folder)
     if present and "progress" not in present:
         raise InputError(f"{folder} is not empty but has no progress to resume from")
-    writer = stream.writeStream.foreachBatch(take_batch)
+    writer = stream.writeStream.foreachBatch(scratch_scope()(take_batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:

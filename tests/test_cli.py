@@ -46,6 +46,28 @@ def test_from_a_users_files_to_a_report(spark, worked_dir, tmp_path):
     assert [row[1] for row in rows] == [txid(10), txid(8)]
 
 
+def test_commands_tell_what_a_history_holds_and_lacks(spark, worked_dir, tmp_path, capsys, caplog):
+    (tmp_path / "own.addr").write_text("w\n")
+    (tmp_path / "saved.csv").write_text(f"{HEADER}\n{txid(2)},2,2024-01-15 13:37:59\n")
+    paths = [f"--data={worked_dir}", f"--history={tmp_path}/history"]
+    paths.append(f"--wallets={tmp_path}/own.addr")
+
+    def shown(*command: str) -> list[list[str]]:
+        assert main([*command, *paths]) == 0
+        lines = capsys.readouterr().out.splitlines()
+        cells = (line.split("|")[2:-1] for line in lines if line.startswith("|w "))
+        return [[cell.strip() for cell in row] for row in cells]
+
+    shown("adopt-history", f"--files={tmp_path}/saved.csv", f"--addresses={tmp_path}/own.addr")
+    assert shown("latest-saved") == [["2", "2", txid(2), "2024-01-15 13:37:59"]]
+    assert shown("refresh-summary") == [["2", "7", "7", "6", "append"]]
+    assert min(shown("refresh-preview")) == ["1", txid(10), "6", "2024-03-10 02:30:00", "2"]
+    shown("refresh-history")
+    assert "found 7 new history rows" in caplog.text
+    assert shown("refresh-summary") == [["6", "0", "0", "6", "none"]]
+    assert ["staking", "9", "8", "5", "2", "3"] in shown("run-counts")
+
+
 def test_a_query_is_shown_and_saved(spark, worked_dir, tmp_path, capsys):
     options = ["--name=latest_tx", f"--data={worked_dir}", f"--save={tmp_path}/out"]
     assert main(["query", *options]) == 0

@@ -66,7 +66,7 @@ def test_the_complete_history_has_the_tx_that_only_spends(worked):
 
 
 def test_the_preview_shows_five_rows(worked):
-    preview = refresh_preview(worked.ledger, worked.wallets, worked.history)
+    preview = refresh_preview(worked.ledger, worked.wallets, worked.marks)
     assert rows_of(preview, "position", "tx_hash", "more") == [
         (position, txid(n), 11) for position, n in enumerate([10, 8, 9, 6, 7], 1)
     ]

@@ -11,7 +11,8 @@ from chaintally.catalog import all_queries
 from chaintally.errors import InputError
 from chaintally.plans.audits.ledger_checks import audit_integrity
 from chaintally.plans.intake.address_files import take_in_wallets
-from chaintally.plans.intake.snapshot import conform, load_ledger
+from chaintally.plans.intake.snapshot import load_ledger
+from chaintally.sources.checked import conform
 from chaintally.sources.database import SETTING_PREFIX, read_database_table
 from chaintally.sources.schemas import LEDGER_TABLES
 from tests.ledgers import LedgerBuilder, untidy_ledger
@@ -94,3 +95,19 @@ def test_the_audit_quarantines_the_keys_of_violating_rows(spark, load, tmp_path)
         "token_asset": {"output_id": 10_000, "ident": 7},
         "tx_block": {"tx_id": 3},
     }
+
+
+def test_every_address_file_gets_a_status_whatever_its_name_or_size(spark, worked, tmp_path):
+    written = {"a.addr": b"w", "b.addr": b"", "c c.addr": b"\xff", "_d %.addr": b"airdrop"}
+    for name, content in {**written, ".team/e.addr": b"nobody"}.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_bytes(content)
+    checked = take_in_wallets(worked.reopened(wallets_path=f"{tmp_path}/files"), str(tmp_path))
+    assert rows_of(checked, "wallet", "status") == [
+        (None, "empty"),
+        (None, "unreadable"),
+        ("airdrop", "ok"),
+        ("nobody", "unseen"),
+        ("w", "ok"),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/quarantined_wallet_files").count() == 2

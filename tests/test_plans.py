@@ -7,11 +7,15 @@ import re
 import pytest
 
 from chaintally.operators.increments import around_txs
-from chaintally.operators.programs import payouts
+from chaintally.operators.programs import participation, payouts, program_tx_ids
+from chaintally.operators.saved_lines import marks
+from chaintally.plans.accounting.coin import write_statements
 from chaintally.plans.accounting.counterparties import top_counterparties
-from chaintally.plans.history.refresh import refresh_preview
+from chaintally.plans.history.refresh import refresh_history, refresh_preview
+from chaintally.plans.history.saved import working_copy
 from chaintally.plans.history.scan import received_history
 from chaintally.plans.rewards import classic, rules
+from tests.support import csv_rows, rows_of
 
 
 @pytest.fixture
@@ -42,7 +46,8 @@ def test_the_coin_report_reads_no_token_table(untidy, plan_of):
 
 
 def test_at_scale_only_the_watchlist_is_broadcast(worked, as_if_large, plan_of):
-    plan = plan_of(payouts(worked.ledger, worked.wallets, worked.watchlist))
+    plan = plan_of(program_tx_ids(worked.ledger, worked.watchlist))
+    plan += plan_of(payouts(worked.ledger, worked.wallets, worked.watchlist))
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
     assert "_salt" in plan
 
@@ -51,12 +56,34 @@ def test_the_reward_ledger_stays_in_the_jvm_and_joins_by_key(worked, as_if_large
     rows = rules.classic_ledger(worked.ledger, worked.wallets, worked.watchlist, worked.rules)
     plan = plan_of(rows)
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
-    assert scanned_tables(plan).count("tx_in") == 1
+    assert scanned_tables(plan).count("tx_in") == scanned_tables(plan).count("ma_tx_out") == 1
+
+
+def test_inputs_are_cut_to_stored_program_txs_before_they_meet_outputs(untidy, as_if_large, plan_of):
+    tables = (untidy.ledger, untidy.wallets, untidy.watchlist)
+    report = classic.measured_saved_txs(*tables, untidy.history, "coin_airdrop")
+    for plan in map(plan_of, (report, participation(*tables))):
+        scanned = scanned_tables(plan)
+        assert scanned.count("tx_out") == 1 and "watchlist_lines" not in scanned
+        assert re.search(r"(?s)tx_in\.parquet.*?hashpartitioning\((\w+)", plan)[1] == "spent_by"
+
+
+def test_a_refresh_reads_stored_marks_and_no_saved_line(untidy):
+    copy = working_copy(untidy)
+    refresh_history(copy)
+    assert {path.split("/")[-2] for path in copy.marks.inputFiles()} == {"marks", "restarted"}
+    assert rows_of(copy.marks) == rows_of(marks(copy.history))
+
+
+def test_statements_are_written_in_order_slice_by_slice(untidy, as_if_large, tmp_path):
+    write_statements(untidy, str(tmp_path))
+    places = [(row[0].encode(), int(row[1])) for row in csv_rows(tmp_path / "statements")[1]]
+    assert places == sorted(places) and len(list(tmp_path.glob("statements/*.csv"))) > 1
 
 
 def test_top_rows_are_cut_before_the_shuffle(untidy, plan_of):
     for top_rows in (
-        refresh_preview(untidy.ledger, untidy.wallets, untidy.history),
+        refresh_preview(untidy.ledger, untidy.wallets, untidy.marks),
         top_counterparties(untidy.ledger, untidy.wallets, untidy.watchlist),
     ):
         assert "row_number(), 5, Partial" in plan_of(top_rows)

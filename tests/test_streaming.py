@@ -176,3 +176,21 @@ def test_a_rollback_withdraws_entries_and_a_new_block_reports_them_again(
     feed.deliver([(2, "rollback", 1)])
     with pytest.raises(Exception, match="arrived after a later one"):
         reward_entries(inputs)
+
+
+def test_repeated_chain_events_change_nothing(spark, worked, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", CHAIN_EVENTS)
+    events = [(1, "forward", 1), (2, "rollback", 1), (3, "forward", 2)]
+    for delivery in (events * 2, events[1:]):
+        feed.deliver(delivery)
+        entries = follow_chain_tip(feed.stream, worked, str(tmp_path / "job"))
+        assert rows_of(entries.where("entry = 'reward'"), "txid", "status") == [(txid(2), "live")]
+
+
+def test_a_feed_file_without_a_column_stops_the_job(spark, worked, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", TABLES["tx_out"])
+    feed.schema = feed.schema.replace("address", "addr")
+    feed.deliver(worked_ledger().rows["tx_out"])
+    with pytest.raises(Exception, match="0.parquet has no value for address"):
+        histories.follow_outputs(feed.stream, worked, str(tmp_path / "job"))
+    assert not list(tmp_path.glob("job/history/_commits/*"))
