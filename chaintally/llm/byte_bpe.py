@@ -8,10 +8,12 @@ a piece of n bytes takes n log n steps, even if it is a megabyte without a space
 from __future__ import annotations
 
 import base64
-import struct
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.llm.batches import map_texts, per_worker
 from chaintally.llm.vocabularies import ID_TYPE, PieceMemo
-from chaintally.llm.words import places
+from chaintally.llm.words import PADDING, Words, spanned
 
 # The split pattern that belongs to the common 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -84,27 +86,33 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 class _Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._ranks, self._split = ranks, regex.compile(pattern).findall
-        self._memo = PieceMemo(lambda pieces: map(self._encode_piece, pieces))
+        self._ranks, self._split = ranks, partial(regex.compile(pattern).findall, concurrent=False)
+        self._memo = PieceMemo(self._merge_all)
         self._spelled = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         # The last entry stands for every id beyond the vocabulary.
         self._lengths = np.zeros(max(ranks.values()) + 2, np.int64)
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
         self._starts = np.cumsum(self._lengths) - self._lengths
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self._ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [merge_piece(piece, self._ranks) for piece in pieces]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._memo.encode([self._split(text.decode(errors="replace")) for text in texts])
+        decoded = (text.decode(errors="replace") for text in texts)
+        matched = [pa.array(self._split(text), pa.large_string()) for text in decoded]
+        pieces = pa.concat_arrays(matched)
+        _, offsets, data = pieces.buffers()
+        edges = np.frombuffer(offsets, np.int64, len(pieces) + 1)
+        counts = np.fromiter(map(len, matched), np.int64)
+        return self._memo.encode(Words(data.to_pybytes() + PADDING, edges[:-1], edges[1:], counts))
 
     def decode(self, packed: bytes) -> bytes:
         ids = np.frombuffer(packed, ID_TYPE)
         lengths = self._lengths.take(ids, mode="clip")
         if not lengths.all():
             raise ValueError(f"id {ids[lengths == 0][0]} is not in the vocabulary")
-        return self._spelled[np.repeat(self._starts[ids], lengths) + places(lengths)].tobytes()
+        return self._spelled[spanned(self._starts[ids], lengths)].tobytes()
 
 
 def encode(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +13,14 @@ from chaintally.llm.batches import map_texts, per_worker
 from chaintally.llm.bin_plans import Placement, plan_bins
 from chaintally.llm.rows import numbered, small_table
 from chaintally.llm.vocabularies import ID_BYTES, ID_TYPE, PieceMemo
+from chaintally.llm.words import Words
 from chaintally.sources.scratch import written
 
 CAPACITY = 2048
 
 # A tokenizer that encodes this like its words, one by one, takes no notice of white space.
-_SPACING_PROBE = " One two\n\nthree's \t4,5  six. "
-_DIVIDER = "\0"
+_SPACING_PROBE = b" One two\n\nthree's \t4,5  six. "
+_DIVIDER = b" \0 "
 _WORDS_PER_CALL = 256
 
 
@@ -36,26 +36,30 @@ class _Encoder:
         self._by_word = np.array_equal(by_word, self._ids(_SPACING_PROBE))
         self._memo = PieceMemo(self._encode_words)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+    def _ids(self, text: bytes) -> np.ndarray:
+        batch = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Many words to a call, told apart by a divider; singly if one of them encodes like it."""
+        ids, counts = [np.empty(0, ID_TYPE)], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [w.decode(errors="replace") for w in words[first : first + _WORDS_PER_CALL]]
-            ids = self._ids(f" {_DIVIDER} ".join(some))
-            cuts = (np.flatnonzero(np.isin(ids, self._divider)) * ID_BYTES).tolist()
+            some = words[first : first + _WORDS_PER_CALL]
+            joined = self._ids(_DIVIDER.join(some))
+            cuts = np.flatnonzero(np.isin(joined, self._divider))
             if len(self._divider) == 1 and len(cuts) == len(some) - 1:
-                packed = ids.tobytes()
-                spans = zip([-ID_BYTES, *cuts], [*cuts, len(packed)])
-                yield from [packed[cut + ID_BYTES : end] for cut, end in spans]
+                ids.append(np.delete(joined, cuts))
+                counts += (np.diff(cuts, prepend=-1, append=len(joined)) - 1).tolist()
             else:
-                yield from [self._ids(word).tobytes() for word in some]
+                ids += map(self._ids, some)
+                counts += map(len, ids[-len(some) :])
+        return np.concatenate(ids), np.array(counts, np.int64)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self._by_word:
-            return self._memo.encode([text.split() for text in texts])
-        return [self._ids(text.decode(errors="replace")).tobytes() for text in texts]
+            return self._memo.encode(Words.of(texts))
+        return [self._ids(text).tobytes() for text in texts]
 
 
 def token_pieces(

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+
+from chaintally.llm.words import Words, chain, mix, octets_at, spanned, totals
+
 # Token ids are stored as consecutive little-endian unsigned 32-bit integers, which a data loader
 # can map straight into memory.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_MEMO_BYTES = 96 * 2**20
-_ENTRY_BYTES = 140
+# A slot is 16 such integers: 6 for a piece's bytes and length, 1 for its number of ids, 9 for them.
+_SLOT_BITS = 21
+_SLOT_WIDTH = 16
+_LONGEST_KEY = 23
+_COUNT = 6
+_MOST_IDS = 9
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -22,23 +29,43 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class PieceMemo:
-    """Encodes texts piece by piece, and remembers pieces within a fixed amount of memory."""
+    """Encodes texts piece by piece, and remembers short pieces in a table of fixed size.
 
-    def __init__(self, encode_pieces: Callable[[list], Iterable[bytes]]):
+    A slot holds a piece's own bytes beside its ids, so a hit is always exact. A new piece takes
+    over its slot from an older one.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+        """``encode_pieces`` returns the ids of all its pieces, and how many each of them has."""
         self._encode_pieces = encode_pieces
-        self._known: dict[Hashable, bytes] = {}
-        self._bytes = 0
-
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
-        """The ids of each text, given as a list of pieces."""
-        known = self._known
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        encoded = list(self._encode_pieces(new))
-        known.update(zip(new, encoded))
-        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
-        # Common pieces turn up early, so a full memo keeps what it has.
-        self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, encoded))
-        if self._bytes > _MEMO_BYTES:
-            for _ in new:
-                known.popitem()
-        return ids
+        self._slots = np.zeros((2**_SLOT_BITS, _SLOT_WIDTH), ID_TYPE)
+
+    def encode(self, pieces: Words) -> list[bytes]:
+        """The ids of each text."""
+        lengths = pieces.ends - pieces.starts
+        keys = [octets_at(pieces.data, pieces.starts + skip, lengths - skip) for skip in (0, 8, 16)]
+        keys[-1] |= np.minimum(lengths, 255).view(np.uint64) << 56
+        homes = (chain(keys[0], keys[1] ^ mix(keys[2])) >> (64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(homes, axis=0)
+        unknown = lengths > _LONGEST_KEY
+        for key, stored in zip(keys, found.view(np.uint64).T):
+            unknown |= key != stored
+
+        missed, numbers = np.flatnonzero(unknown), {}
+        spans = zip(pieces.starts[missed].tolist(), pieces.ends[missed].tolist())
+        which = [numbers.setdefault(pieces.data[start:end], len(numbers)) for start, end in spans]
+        new_ids, new_counts = self._encode_pieces(list(numbers))
+        pool = np.concatenate([found.ravel(), new_ids])
+        counts = found[:, _COUNT].astype(np.int64)
+        firsts = np.arange(len(found)) * _SLOT_WIDTH + _COUNT + 1
+        counts[missed] = new_counts[which]
+        firsts[missed] = found.size + (np.cumsum(new_counts) - new_counts)[which]
+
+        fitting = missed[(lengths[missed] <= _LONGEST_KEY) & (counts[missed] <= _MOST_IDS)]
+        entries = pool.take(firsts[fitting, None] + np.arange(-_COUNT - 1, _MOST_IDS), mode="clip")
+        entries[:, :_COUNT] = np.column_stack([key[fitting] for key in keys]).view(ID_TYPE)
+        entries[:, _COUNT] = counts[fitting]
+        self._slots[homes[fitting]] = entries
+
+        ids = pool[spanned(firsts, counts)]
+        return [own.tobytes() for own in np.split(ids, totals(counts, pieces.counts).cumsum()[:-1])]

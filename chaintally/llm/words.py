@@ -8,8 +8,8 @@ import numpy as np
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-# Hashing reads eight bytes at a time, so a buffer must go on this far beyond its last span.
-PADDING = b" " * 8
+# Spans are read eight bytes at a time, so a buffer must go on this far beyond its last span.
+PADDING = b" " * 24
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -32,9 +32,16 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mix(earlier * _GOLDEN + later)
 
 
+def spanned(firsts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """All positions in the spans that have these first positions and sizes."""
+    positions = np.repeat(firsts + sizes - np.cumsum(sizes), sizes)
+    positions += np.arange(len(positions))
+    return positions
+
+
 def places(sizes: np.ndarray) -> np.ndarray:
     """Each element's place in its list, for consecutive lists of the given sizes."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return spanned(0, sizes)
 
 
 def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -45,17 +52,22 @@ def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def octets_at(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to the first eight bytes of each span of a buffer that ends in ``PADDING``, as numbers."""
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return octets[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span of a buffer that ends in ``PADDING``."""
-    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     lengths = ends - starts
-    hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = mix(octets_at(data, starts, lengths))
 
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
-    skipped = 8 * (places(further) + 1)
-    left = np.minimum(np.repeat(lengths[long], further) - skipped, 8)
-    rest = octets[np.repeat(starts[long], further) + skipped] & _LOW_BYTES[left]
+    skipped = 8 * spanned(1, further)
+    later = np.repeat(starts[long], further) + skipped
+    rest = octets_at(data, later, np.repeat(ends[long], further) - later)
     rest = chain(skipped.view(np.uint64), rest)
     hashes[long] += np.add.reduceat(rest, np.cumsum(further) - further)
     return chain(lengths.view(np.uint64), hashes)
