@@ -8,11 +8,13 @@ estimates the Jaccard similarity of the two dictionaries.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from chaintally.llm.batches import runs, text_bytes
 from chaintally.llm.words import PADDING, hash_spans
@@ -57,15 +59,25 @@ def _signatures(texts: list[bytes], bins: int) -> list[bytes]:
     return [row.tobytes() for row in short.reshape(-1, bins)]
 
 
-def fingerprint(text: str | Column = "text", bins: int = BINS) -> Column:
-    """A whole text's fingerprint, two bytes per bin. That of a null or empty text is all zeros."""
+def fingerprints(*texts: str | Column, bins: int = BINS) -> Column:
+    """An array with the :func:`fingerprint` of each text. Equal texts nearby are parsed once."""
+
+    @F.arrow_udf(ArrayType(BinaryType()))
+    def lempel_ziv_fingerprints(*columns: pa.Array) -> pa.Array:
+        made = []
+        for run in runs(columns[0]):
+            rows = list(zip(*(column[run].to_pylist() for column in columns)))
+            distinct = list(set(chain.from_iterable(rows)))
+            signature_of = dict(zip(distinct, _signatures(distinct, bins)))
+            made += [[signature_of[text] for text in row] for row in rows]
+        return pa.array(made, pa.list_(pa.binary()))
 
-    @F.arrow_udf(BinaryType())
-    def lempel_ziv_fingerprint(texts: pa.Array) -> pa.Array:
-        made = [row for run in runs(texts) for row in _signatures(texts[run].to_pylist(), bins)]
-        return pa.array(made, pa.binary())
+    return lempel_ziv_fingerprints(*map(text_bytes, texts))
 
-    return lempel_ziv_fingerprint(text_bytes(text))
+
+def fingerprint(text: str | Column = "text", bins: int = BINS) -> Column:
+    """A whole text's fingerprint, two bytes per bin. That of a null or empty text is all zeros."""
+    return fingerprints(text, bins=bins)[0]
 
 
 def _agreement(first: bytes | None, second: bytes | None) -> float | None:
