@@ -20,8 +20,8 @@ from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, written
 
 # An unlisted address is proposed when it is paid in this share of a program's txs, and acts as a
-# treasury in this many: it funds the tx and takes change, while an outsider gets paid for nothing.
-# Recipients of batch payouts recur too but fund nothing, and claimants pay no outsider.
+# treasury in this many: it funds the tx and takes change, while another outsider gains on net.
+# Recipients of batch payouts recur too but fund nothing, and claimants enrich no other outsider.
 MIN_TX_SHARE = 0.05
 MIN_FUNDED_PAYOUTS = 8
 
@@ -29,19 +29,32 @@ MIN_FUNDED_PAYOUTS = 8
 USUAL_SHARE = 0.5
 
 
+def _nets(ledger: Ledger, outputs: DataFrame, txs: DataFrame | None = None) -> DataFrame:
+    """The flow of coin (a null ``ident``) and of each token per address and tx, or row of ``txs``."""
+    coin = outputs.withColumn("ident", F.lit(None).cast("bigint"))
+    tokens = outputs.drop("value").join(
+        ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"
+    )
+    legs = flows.legs(ledger, coin.unionByName(tokens))
+    if txs is None:
+        return flows.coin_flows(legs, "address", "ident")
+    return flows.coin_flows(legs.join(txs, "tx_id"), "program", "address", "ident")
+
+
 def _companions(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     """``program, address`` of unlisted addresses that act as a treasury in a program's txs."""
     txs = checkpoint(program_tx_ids(ledger, watchlist))
+    parts = ["bool_or(spends) AS funds", "bool_or(receives) AS paid", "int(max(net) > 0) AS gains"]
+    others_gain = F.sum("gains").over(Window.partitionBy("tx_id", "program")) > F.col("gains")
     recurring = (
-        flows.all_legs(ledger)
-        .join(txs, "tx_id")
+        _nets(ledger, ledger.linked_outputs, txs)
         .join(program_addresses(watchlist), ["program", "address"], "left_anti")
         .groupBy("tx_id", "program", "address")
-        .agg(F.expr("bool_or(is_spend) AS funds"), F.expr("bool_or(NOT is_spend) AS paid"))
-        .withColumn("is_payout", F.expr("bool_or(NOT funds) OVER (PARTITION BY tx_id, program)"))
+        .agg(*map(F.expr, parts))
+        .withColumn("pays_out", F.col("funds") & others_gain)
         .where("paid")
         .groupBy("program", "address")
-        .agg(F.expr("count(*) AS shared_txs"), F.expr("count_if(funds AND is_payout) AS funded"))
+        .agg(F.expr("count(*) AS shared_txs"), F.expr("count_if(pays_out) AS funded"))
         .where(f"funded >= {MIN_FUNDED_PAYOUTS}")
     )
     sized = recurring.join(txs.groupBy("program").count(), "program")
@@ -53,12 +66,7 @@ def _outgoings(ledger: Ledger, outputs: DataFrame) -> DataFrame:
 
     A loss of coin that the fee accounts for is not a payment.
     """
-    coin = outputs.withColumn("ident", F.lit(None).cast("bigint"))
-    tokens = outputs.drop("value").join(
-        ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"
-    )
-    nets = flows.coin_flows(flows.legs(ledger, coin.unionByName(tokens)), "address", "ident")
-    losses = nets.where("net < 0").join(ledger.txs, "tx_id")
+    losses = _nets(ledger, outputs).where("net < 0").join(ledger.txs, "tx_id")
     return losses.where("ident IS NOT NULL OR -net > fee").select("tx_id", "address", "ident")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from chaintally import Inputs
 from chaintally.operators.programs import STAKING, only, participation, payouts, watched_outputs
 from chaintally.plans.audits import airdrops, payout_checks
