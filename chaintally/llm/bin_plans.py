@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 
 class Placement(NamedTuple):
-    """Consecutively numbered pieces of one length that go, ``per_bin`` each, to consecutive bins."""
+    """A run of numbered pieces of one length that go, ``per_bin`` each, to consecutive bins."""
 
     length: int
     first_number: int

@@ -25,7 +25,7 @@ _WORDS_PER_CALL = 256
 
 
 class _Encoder:
-    """Encodes each distinct word only once, if the tokenizer drops the white space between words."""
+    """Remembers the ids of words, if the tokenizer drops the white space between them."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -122,7 +122,7 @@ def pack_documents(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its ``ids``, with ``doc_ids`` and ``offsets`` for attention masks."""
     ordered = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")

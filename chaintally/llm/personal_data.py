@@ -34,7 +34,7 @@ TITLES = (
 
 
 class Shape(NamedTuple):
-    """One way to write a ``kind`` of data. Only the ``value`` is private; what is around it stays."""
+    """One way to write a ``kind`` of data. The ``value`` is private; what is around it stays."""
 
     kind: str
     value: str

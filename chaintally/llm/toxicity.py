@@ -38,7 +38,7 @@ def train(
 def score(
     documents: DataFrame, network: TextCnn, keep: Sequence[str | Column] = ("doc_id",)
 ) -> DataFrame:
-    """The ``keep`` columns and a ``score`` from 0 to 1, from the text alone and without a shuffle."""
+    """The ``keep`` columns and a ``score`` from 0 to 1 of the text alone, without a shuffle."""
     local = per_worker(documents.sparkSession, TextCnn, network.buckets, network.weights)
     return map_texts(documents, keep, lambda texts: [local().scores(texts)], "score double")
 

@@ -53,7 +53,7 @@ class LocalWeights:
     def partial_sums(
         self, keys: np.ndarray, ranks: np.ndarray, counts: np.ndarray
     ) -> list[np.ndarray | pa.Array]:
-        """The columns of ``PARTIAL_SCHEMA``, for documents that have ``counts`` of the keys each."""
+        """The columns of ``PARTIAL_SCHEMA``, for documents with ``counts`` of the keys each."""
         remote = ranks < 0
         found = counts - totals(remote, counts)
         remote[remote] = self._may_be_remote(keys[remote])

@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.llm.packing import pack_documents
+from chaintally.llm.packing import assemble, pack_documents
 from chaintally.llm.quality_classifier import keep_fluent
 from chaintally.llm.queries import WORD_TOKENIZER
 from chaintally.llm.simhash import drop_near_duplicates
 from chaintally.llm.surrogates import replace_personal_data
 from chaintally.llm.toxicity import drop_toxic
 from chaintally.llm.vocabularies import vocabulary_file
+from chaintally.session import build_session
 from chaintally.sources.files import table_path
 from chaintally.sources.scratch import discard, written
 
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             discard(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble(run(build_session("corpus pipeline"), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

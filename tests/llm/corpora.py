@@ -14,7 +14,9 @@ _WORDS = {
     lang: ["".join(parts) for size in (1, 2, 3, 4) for parts in product(own, repeat=size)]
     for lang, own in SYLLABLES.items()
 }
-_ZIPF = {lang: list(accumulate(1 / n for n in range(1, len(own) + 1))) for lang, own in _WORDS.items()}
+_ZIPF = {
+    lang: list(accumulate(1 / n for n in range(1, len(own) + 1))) for lang, own in _WORDS.items()
+}
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -39,7 +41,8 @@ def odd_rows() -> list[tuple]:
     chance = random.Random(1)
     texts = [None, "", " \t\r\n\v\f", "one", "Two  WORDS", "a b c", "É é\N{NO-BREAK SPACE}É \x1c x"]
     texts += ["nul\0 \0 in\0side", "日本語のテキスト 😀😀", "it's   they'll\n\n 12345 <|endoftext|> "]
-    texts += ["e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}ΟΔΟΣ İ", "ab" * 3000, "z " * 700]
+    texts += ["e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}ΟΔΟΣ İ"]
+    texts += ["ab" * 3000, "z " * 700]
     texts += ["same line\nother\nsame line\n \n \nsame line\r\n", prose(chance, 110_000)]
     texts += [prose(chance, chance.randint(5, 400), lang) for lang in ("aa", "bb") * 10]
     rows = [(3 * n - 9, text, "aa", "web") for n, text in enumerate(texts)]

@@ -47,7 +47,8 @@ def test_a_crowded_memo_stays_exact(monkeypatch):
         return np.array(list(b"".join(pieces)), ID_TYPE), np.array([*map(len, pieces)], np.int64)
 
     memo = PieceMemo(spell)
-    words = [stem * size + tail for stem in (b"a", b"\0") for size in range(1, 30) for tail in (b"", b"b")]
+    stems = [byte * size for byte in (b"a", b"\0") for size in range(1, 30)]
+    words = stems + [stem + b"b" for stem in stems]
     for texts in ([b" ".join(words), b""], [b" ".join(reversed(words))], [b"a a"], [b"a"]):
         spelled = [np.frombuffer(ids, ID_TYPE).tolist() for ids in memo.encode(Words.of(texts))]
         assert spelled == [list(text.replace(b" ", b"")) for text in texts]

@@ -36,9 +36,12 @@ def test_phrases_equal_the_plain_parse(text):
 def test_similarity_estimates_the_overlap_of_the_dictionaries(spark):
     chance = random.Random(2)
     text = prose(chance, 1500)
-    others = [text, text[:5000], text[:4000] + prose(chance, 700), prose(chance, 1500, "bb"), "", "K"]
-    pairs = documents_of(spark, [(n, text, other) for n, other in enumerate(others)] + [(9, None, "")])
-    found = dict(pairs.select("doc_id", similarity(fingerprint("text"), fingerprint("lang"))).collect())
+    blend, foreign = text[:4000] + prose(chance, 700), prose(chance, 1500, "bb")
+    others = [text, text[:5000], blend, foreign, "", "K"]
+    rows = [(n, text, other) for n, other in enumerate(others)] + [(9, None, "")]
+    pairs = documents_of(spark, rows).withColumnRenamed("lang", "other")
+    likeness = similarity(fingerprint("text"), fingerprint("other"))
+    found = dict(pairs.select("doc_id", likeness).collect())
     ours = set(phrases_of(text.encode()))
     for n, theirs in enumerate(set(phrases_of(other.encode())) for other in others):
         assert found[n] == pytest.approx(len(ours & theirs) / len(ours | theirs), abs=0.1)

@@ -18,7 +18,8 @@ NOISE = np.array([0.4, 0.3, 0.1, 0.1, 0.1])
 
 def plain_scores(parameters: np.ndarray, context) -> np.ndarray:
     inputs, positions, outputs, biases = np.split(parameters, [21, 39, 54])
-    return outputs.reshape(5, 3) @ (inputs.reshape(7, 3)[context].ravel() @ positions.reshape(6, 3)) + biases
+    predicted = inputs.reshape(7, 3)[context].ravel() @ positions.reshape(6, 3)
+    return outputs.reshape(5, 3) @ predicted + biases
 
 
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
@@ -47,21 +48,25 @@ def test_probabilities_are_normalised_however_extreme_the_scores(scale):
     assert found == pytest.approx(scores - np.logaddexp.reduce(scores), rel=1e-4, abs=1e-3)
 
 
-@pytest.mark.parametrize("broadcast_entries", [40, 10**5])
-def test_base_scores_of_odd_rows_equal_plain_counting(odd, odd_documents, as_if_large, broadcast_entries):
-    model = train(odd_documents.where("doc_id % 2 = 0"), averagings=1, broadcast_entries=broadcast_entries)
+@pytest.mark.parametrize("entries", [40, 10**5])
+def test_base_scores_of_odd_rows_equal_plain_counting(odd, odd_documents, as_if_large, entries):
+    model = train(odd_documents.where("doc_id % 2 = 0"), averagings=1, broadcast_entries=entries)
     tokens = [(row[0], [*words_of(row[1]), None]) for row in odd]
     counts = Counter(token for n, own in tokens if n is not None and n % 2 == 0 for token in own)
+
+    def log_share(token: str | None) -> float:
+        return math.log10((counts[token] + 0.5) / whole)
+
     whole = counts.total() + 0.5 * (len(counts) + 1)
     expected = in_order(
-        (n, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 0.5) / whole) for t in own))
+        (n, len(own), sum(token in counts for token in own), sum(map(log_share, own)))
         for n, own in tokens
     )
     found = rows_of(score(odd_documents, model))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    assert [row[:4] for row in found] == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in expected]
+    assert [row[:4] for row in found] == [pytest.approx(row, rel=1e-9) for row in expected]
     assert all(-math.inf < row[4] < 0 for row in found)
-    unknown_classes = model.shape.outputs - min(len(model.counts.local_keys), model.shape.outputs // 2)
+    unknown_classes = model.shape.outputs - len(model.counts.local_keys[: model.shape.outputs // 2])
     assert model.class_sizes.sum() == counts.total() + 0.5 * (len(counts) + unknown_classes)
     assert model.class_sizes.min() >= 0.5
 
@@ -75,8 +80,9 @@ def test_word_order_is_learnt_and_carries_over_to_held_out_texts(spark):
 
     model = train(documents_of(spark, [(n, " ".join(walk())) for n in range(200)]))
     words = walk()
-    unseen = documents_of(spark, [(0, " ".join(words)), (1, " ".join(chance.sample(words, len(words))))])
-    (_, base, fluent), (_, _, shuffled) = rows_of(score(unseen, model), "doc_id", "base_score", "score")
+    texts = [" ".join(words), " ".join(chance.sample(words, len(words)))]
+    scored = score(documents_of(spark, list(enumerate(texts))), model)
+    (_, base, fluent), (_, _, shuffled) = rows_of(scored, "doc_id", "base_score", "score")
     assert shuffled < base < 3 * fluent
     assert fluent < 140 * math.log10(0.5)
 

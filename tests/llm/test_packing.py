@@ -64,7 +64,7 @@ def test_the_plan_equals_packing_piece_by_piece(lengths, capacity):
         for run in plan_bins(Counter(lengths), capacity)
         for n in range(run.pieces)
     }
-    assert placed.keys() == {(size, n) for size, count in Counter(lengths).items() for n in range(count)}
+    assert placed.keys() == {(size, n) for size in lengths for n in range(lengths.count(size))}
     assert loads_of(placed.values()) == sorted(map(sum, packed_one_by_one(lengths, capacity)))
 
 

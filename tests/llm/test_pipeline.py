@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chaintally.sources.files import table_path
@@ -13,8 +14,9 @@ from tests.llm.corpora import documents_of, labels_of
 def test_every_stage_takes_effect_on_the_sample_with_odd_rows(spark, sample_data, odd):
     folder = f"{sample_data}/sf0.01"
     labels = pq.read_table(table_path(folder, "labels")).to_pylist()
-    extra = documents_of(spark, [(row[0] and row[0] + 10**6 or None, *row[1:]) for row in odd], True)
-    docs = spark.read.parquet(table_path(folder, "documents")).unionByName(extra, allowMissingColumns=True)
+    extra = documents_of(spark, odd, clashing=True).withColumn("doc_id", F.col("doc_id") + 10**6)
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = docs.unionByName(extra, allowMissingColumns=True)
     columns, texts = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = written(stage(spark, docs, folder))
@@ -23,7 +25,7 @@ def test_every_stage_takes_effect_on_the_sample_with_odd_rows(spark, sample_data
     fluent, harmless, distinct, pseudonymous = texts
 
     def share_in(kept, before, **wanted) -> float:
-        ids = [row["doc_id"] for row in labels if wanted.items() <= row.items() and row["doc_id"] in before]
+        ids = {row["doc_id"] for row in labels if wanted.items() <= row.items()} & set(before)
         return sum(doc_id in kept for doc_id in ids) / len(ids)
 
     assert share_in(fluent, range(10**6), quality=1) > 0.97
@@ -32,15 +34,18 @@ def test_every_stage_takes_effect_on_the_sample_with_odd_rows(spark, sample_data
     assert len(set(distinct.values())) == len(distinct) < len(harmless)
     assert pseudonymous.keys() == distinct.keys()
     addresses = re.findall(r"\S+@\S+", " ".join(filter(None, distinct.values())))
-    assert addresses and not set(addresses) & set(" ".join(filter(None, pseudonymous.values())).split())
+    left = " ".join(filter(None, pseudonymous.values()))
+    assert addresses and not any(address in left for address in addresses)
     assert docs.where("n_chars != char_length(text)").isEmpty()
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).drop("ids").collect()
     assert {row.doc_id for row in packed} == distinct.keys()
-    assert sum(row.length for row in packed) > 0.98 * 2048 * len({row.sequence_id for row in packed})
+    sequences = {row.sequence_id for row in packed}
+    assert sum(row.length for row in packed) > 0.98 * 2048 * len(sequences)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, no_documents, tmp_path):
     no_documents.write.parquet(table_path(tmp_path, "documents"))
-    labels_of(spark, "quality", []).selectExpr("*", "0 AS toxic").write.parquet(table_path(tmp_path, "labels"))
+    labels = labels_of(spark, "quality", []).selectExpr("*", "0 AS toxic")
+    labels.write.parquet(table_path(tmp_path, "labels"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

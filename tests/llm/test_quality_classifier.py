@@ -46,7 +46,7 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx([0.5, 1.4, 2.0])
 
 
-def test_joined_scores_of_odd_rows_equal_the_textbook_recursion(spark, odd, odd_documents, as_if_large):
+def test_joined_scores_of_odd_rows_equal_the_recursion(spark, odd, odd_documents, as_if_large):
     learnt = odd[:12] + odd[15:30]
     plain = PlainKneserNey([row[1] for row in learnt], 3)
     vocabulary = [*plain.tables[1][0], ("unknown",)]
@@ -55,7 +55,9 @@ def test_joined_scores_of_odd_rows_equal_the_textbook_recursion(spark, odd, odd_
     model = train(documents_of(spark, learnt), broadcast_entries=300)
     assert model.weights.remote.count() > 1000 and 0 < len(model.weights.local_keys) <= 300
     grams = [(row[0], plain.grams(row[1])) for row in odd]
-    expected = in_order((n, len(own), sum(math.log10(plain.probability(g)) for g in own)) for n, own in grams)
+    expected = in_order(
+        (n, len(own), sum(math.log10(plain.probability(gram)) for gram in own)) for n, own in grams
+    )
     found = rows_of(perplexities(odd_documents, model), "doc_id", "n_tokens", "log10_probability")
     assert found == [(*row[:2], pytest.approx(row[2], rel=1e-9)) for row in expected]
 

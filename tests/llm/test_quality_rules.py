@@ -19,7 +19,8 @@ def counted_plainly(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    starts = [i for i, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + n for start in starts for n in range(8)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -36,15 +37,18 @@ def test_counts_of_odd_rows_equal_brute_force_and_a_tiny_corpus_rejects_no_more(
     rows = odd + list(enumerate(texts, 900))
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     found = rows_of(judge(documents_of(spark, rows, clashing=True)), *columns.split())
-    assert [row[:-1] for row in found] == in_order((row[0], *counted_plainly(row[1])) for row in rows)
+    expected = in_order((row[0], *counted_plainly(row[1])) for row in rows)
+    assert [row[:-1] for row in found] == expected
     assert all(kept != failed for *_, failed, kept in found)
 
 
 def test_estimates_ignore_a_quarter_of_outliers_and_survive_equal_rows(spark, as_if_large):
     chance, covariance = np.random.default_rng(1), np.array([[4, 1.6], [1.6, 1]])
-    points = [chance.multivariate_normal([1, -2], covariance, 3000), chance.normal([-4, 3], 0.3, (1000, 2))]
+    points = [chance.multivariate_normal([1, -2], covariance, 3000)]
+    points.append(chance.normal([-4, 3], 0.3, (1000, 2)))
     x, y = np.vstack([*points, np.full((50, 2), 7.0)]).T
-    frame = spark.createDataFrame(pa.table({"scope": [1] * 4000 + [2] * 50, "x": x, "y": y})).coalesce(2)
+    table = pa.table({"scope": [1] * 4000 + [2] * 50, "x": x, "y": y})
+    frame = spark.createDataFrame(table).coalesce(2)
     mixed, equal = sorted(robust_estimates(frame, {"x": 0.01, "y": 0.02}).collect())
     whitening = np.zeros((2, 2))
     whitening[np.tril_indices(2)] = mixed.whitening
@@ -65,8 +69,9 @@ def test_what_is_ordinary_in_one_source_is_an_outlier_in_another(spark):
     ordinary = [(plain(), "web") for _ in range(300)] + [(marked_up(), "tables") for _ in range(60)]
     ordinary += [(plain(), "rare"), (plain(), None), (prose(chance, 30_000), "web")]
     # Made-up junk. The rare source is too small for an estimate and is judged by its language.
-    junk = [(marked_up(), "web"), (plain().upper(), "web"), (plain(), "tables"), (marked_up(), "rare")]
-    rows = [(n, text, "aa", source) for n, (text, source) in enumerate(ordinary + junk + junk[:1] * 500)]
+    junk = [(marked_up(), "web")] * 500 + [(plain().upper(), "web")]
+    junk += [(plain(), "tables"), (marked_up(), "rare")]
+    rows = [(n, text, "aa", source) for n, (text, source) in enumerate(ordinary + junk)]
     kept = drop_outliers(documents_of(spark, rows, clashing=True))
     assert rows_of(kept, "doc_id") == [(n,) for n in range(len(ordinary))]
 

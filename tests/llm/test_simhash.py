@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -33,8 +34,10 @@ def components_of(values, links) -> dict[int, frozenset]:
     return members
 
 
-@pytest.mark.parametrize("distance, bands, block", [(2, None, 512), (2, 6, 4), (3, 5, 16), (0, None, 8)])
-def test_links_connect_what_comparing_all_pairs_connects(spark, as_if_large, distance, bands, block):
+@pytest.mark.parametrize(
+    "distance, bands, block", [(2, None, 512), (2, 6, 4), (3, 5, 16), (0, None, 8)]
+)
+def test_links_connect_what_all_close_pairs_connect(spark, as_if_large, distance, bands, block):
     chance = random.Random(4)
     values = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(20))]
     for _ in range(350):
@@ -43,8 +46,9 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, as_if_large, dis
     # These all have the same bit count in every segment.
     values += [sum(chance.choice([1, 2]) << 2 * axis for axis in range(9)) for _ in range(60)]
     values = np.unique(np.array(values, np.uint64).view(np.int64)).tolist()
-    frame = documents_of(spark, [(value, "") for value in values]).selectExpr("doc_id AS fingerprint")
-    links, close = rows_of(spanning_links(frame, distance, bands, block)), close_pairs(values, distance)
+    frame = spark.createDataFrame(pa.table({"fingerprint": values})).coalesce(2)
+    links = rows_of(spanning_links(frame, distance, bands, block))
+    close = close_pairs(values, distance)
     assert set(links) <= set(close)
     assert components_of(values, links) == components_of(values, close)
 

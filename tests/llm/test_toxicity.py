@@ -42,9 +42,11 @@ def test_scores_equal_a_convolution_over_every_position():
     embeddings, *banks, offsets, output, bias = network.weights
     texts = [b"", b"x y", b"a", b"x x x x a b x x x x c a x", b"c b a"]
     for text, found in zip(texts, network.scores(texts)):
-        vectors = np.pad(embeddings[network.rows_of(hashed_words([text])[0])].sum(axis=1), [(3, 3), (0, 0)])
+        rows = network.rows_of(hashed_words([text])[0])
+        vectors = np.pad(embeddings[rows].sum(axis=1), [(3, 3), (0, 0)])
+        starts = range(len(vectors) - 2)
         peaks = [
-            np.max([vectors[at : at + width].ravel() @ bank for at in range(len(vectors) - 2)], axis=0)
+            np.max([vectors[at : at + width].ravel() @ bank for at in starts], axis=0)
             for width, bank in enumerate(banks, 1)
         ]
         logit = np.maximum(np.concatenate(peaks) + offsets, 0) @ output + bias
@@ -70,7 +72,7 @@ def test_the_gradients_are_those_of_the_cross_entropy():
 def test_wide_filters_learn_word_order():
     chance = random.Random(9)
     phrases = ["durp grobnak"] * 3 + ["grobnak durp"] + ["ka"] * 8
-    texts = [f"{prose(chance, 15)} {phrase} {prose(chance, 15)}".encode() for phrase in phrases * 30]
+    texts = [f"{prose(chance, 15)} {own} {prose(chance, 15)}".encode() for own in phrases * 30]
     labels = np.array([b"durp grobnak" in text for text in texts], int)
     network = fit(texts, labels, Settings(word_dropout=0, rate=0.02))
     forwards, backwards = network.scores([b"so durp grobnak", b"so grobnak durp"])
