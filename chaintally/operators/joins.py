@@ -32,7 +32,7 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 
 
 def estimated_bytes(table: DataFrame) -> float:
-    """The optimizer's estimate, rounded by the JVM: after joins it can have any number of digits."""
+    """The optimizer's estimate, rounded by the JVM: after joins it can have endless digits."""
     summary = table._jdf.queryExecution().optimizedPlan().stats().simpleString()
     amount, unit = re.match(r"sizeInBytes=(\S+) (\w)", summary).groups()
     return float(amount) * 1024 ** "BKMGTPE".index(unit)

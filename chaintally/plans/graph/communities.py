@@ -34,7 +34,7 @@ def _payments_within(*keys: str) -> Column:
 
 
 def tx_parties(sides: DataFrame) -> DataFrame:
-    """Per tx and node with a payment in it: ``pays`` and ``paid`` (0 or 1), and its ``payments``."""
+    """Per tx and node with any ``payments`` in it, also whether it ``pays`` and is ``paid``."""
     roles = [F.expr("count_if(is_spend) AS pays"), F.expr("count_if(NOT is_spend) AS paid")]
     parties = sides.repartition("tx_id").groupBy("tx_id", "node").agg(*roles)
     return parties.withColumn("payments", _payments_within("tx_id")).where("payments > 0")

@@ -57,7 +57,7 @@ class PaymentGraph:
         """Like :meth:`direct_edges`, but in a number that is linear in the size of each tx.
 
         A tx with many payers and many payees becomes a *relay*: a node with a negative number, an
-        edge from each payer and an edge to each payee. That keeps who reaches whom, but not weights.
+        edge from each payer and an edge to each payee. That keeps the paths, but not the weights.
         """
         wide_txs = (
             self.sides.groupBy("tx_id")

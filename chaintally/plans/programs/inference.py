@@ -30,7 +30,7 @@ USUAL_SHARE = 0.5
 
 
 def _nets(ledger: Ledger, outputs: DataFrame, txs: DataFrame | None = None) -> DataFrame:
-    """The flow of coin (a null ``ident``) and of each token per address and tx, or row of ``txs``."""
+    """The flow of coin (a null ``ident``) and each token per address and tx, or row of ``txs``."""
     coin = outputs.withColumn("ident", F.lit(None).cast("bigint"))
     tokens = outputs.drop("value").join(
         ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"

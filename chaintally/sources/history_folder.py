@@ -9,8 +9,8 @@ Each run adds a version with some of these parts:
 ``restarted``
     ``wallet``: wallets whose earlier rows and lines no longer count.
 ``marks``
-    ``wallet,mark``: the highest block id in the version's rows and lines, so that a refresh need not
-    read them.
+    ``wallet,mark``: the highest block id in the version's rows and lines, so that a refresh need
+    not read them.
 ``changes``
     What a repair did.
 """

@@ -71,7 +71,7 @@ class Inputs:
 
     @cached_property
     def required_wallets(self) -> DataFrame:
-        """The :attr:`wallets`, for jobs that must not put nothing in the place of stored results."""
+        """The :attr:`wallets`, for jobs that must not replace stored results with empty ones."""
         require_an_address(self.wallet_files)
         return self.wallets
 

@@ -80,7 +80,7 @@ class AppendTable:
         return self._content(narrow(self._scan(versions)), versions)
 
     def look_up(self, keys: DataFrame, key_count: int) -> DataFrame:
-        """The rows that have one of a batch's ``keys``, of which there are at most ``key_count``."""
+        """The rows with one of a batch's ``keys``, of which there are at most ``key_count``."""
         keys = keys.select(*self.key).to(self._key_schema)
 
         def narrow(rows: DataFrame) -> DataFrame:

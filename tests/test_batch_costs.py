@@ -25,7 +25,8 @@ def rows_found_and_read(frame) -> tuple[int, int]:
     with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         found = len(frame.collect())
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
     return found, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
@@ -41,7 +42,8 @@ def test_old_and_new_outpoints_are_looked_up_without_those_between(spark, tmp_pa
 def test_hashes_are_looked_up_without_the_rest_even_of_a_huge_wallet(spark, tmp_path):
     wallet = "if(id < 300000, 'exchange', string(id % 500)) AS wallet"
     rows = spark.range(ROWS, numPartitions=2).selectExpr("id", wallet, "hex(id) AS tx_hash")
-    table = AppendTable(spark, str(tmp_path), "wallet string, tx_hash string", ["wallet", "tx_hash"])
+    key = ["wallet", "tx_hash"]
+    table = AppendTable(spark, str(tmp_path), "wallet string, tx_hash string", key)
     table.write(rows, "load")
     found, read = rows_found_and_read(table.look_up(rows.where(SCATTERED), 3))
     assert found == 3 and 0 < read < ROWS / 20
@@ -63,7 +65,7 @@ def test_few_ranges_still_cover_every_id(spark, monkeypatch):
     assert len(found.bounds) == 5 and ids.where(found.covers("id")).count() == 600
 
 
-def test_compaction_leaves_old_versions_alone_and_deleted_rows_deleted(spark, tmp_path, monkeypatch):
+def test_compaction_spares_old_versions_and_keeps_deletions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 4)
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id bigint", ["id"])
     appended = AppendTable(spark, f"{tmp_path}/appended", "id bigint")

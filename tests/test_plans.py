@@ -59,7 +59,7 @@ def test_the_reward_ledger_stays_in_the_jvm_and_joins_by_key(worked, as_if_large
     assert scanned_tables(plan).count("tx_in") == scanned_tables(plan).count("ma_tx_out") == 1
 
 
-def test_inputs_are_cut_to_stored_program_txs_before_they_meet_outputs(untidy, as_if_large, plan_of):
+def test_inputs_are_cut_to_stored_program_txs_before_the_outputs(untidy, as_if_large, plan_of):
     tables = (untidy.ledger, untidy.wallets, untidy.watchlist)
     report = classic.measured_saved_txs(*tables, untidy.history, "coin_airdrop")
     for plan in map(plan_of, (report, participation(*tables))):
