@@ -27,16 +27,14 @@ def group_key(*columns: str) -> Column:
     return F.xxhash64(F.lit(len(columns)), *(F.isnull(name) for name in columns), *columns)
 
 
-def matching(documents: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join documents to a one-column table, whatever other columns they have."""
-    wrapped = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return wrapped.join(keys.toDF("key").distinct(), "key", how).select("row.*")
-
-
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those whose ``row_key, lang`` is rejected."""
-    keys = rejected.select(F.xxhash64("row_key", group_key("lang")))
-    return matching(documents, F.xxhash64(row_key(), group_key("lang")), keys, "left_anti")
+    """The documents, with all their columns, but for those whose ``row_key, lang`` is rejected.
+
+    The rejected keys are stored first, so that Spark sees whether they are few enough to broadcast.
+    """
+    keys = written(rejected.select(F.xxhash64("row_key", group_key("lang"))).toDF("key").distinct())
+    wrapped = documents.select(F.xxhash64(row_key(), group_key("lang")), F.struct("*"))
+    return wrapped.toDF("key", "row").join(keys, "key", "left_anti").select("row.*")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str) -> DataFrame:

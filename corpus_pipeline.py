@@ -20,8 +20,8 @@ from chaintally.llm.surrogates import replace_personal_data
 from chaintally.llm.toxicity import drop_toxic
 from chaintally.llm.vocabularies import vocabulary_file
 from chaintally.session import build_session
-from chaintally.sources.files import table_path
-from chaintally.sources.scratch import discard, written
+from chaintally.sources.files import TemporaryFolder, table_path
+from chaintally.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +65,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, storing each result on shared storage."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for number, (_, stage) in enumerate(STAGES):
-        earlier, docs = docs, written(stage(spark, docs, sf_dir))
-        if number:
-            discard(earlier)
+    docs, earlier = spark.read.parquet(table_path(sf_dir, "documents")), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, new_folder(spark, name))
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(table_path(folder.path, name))
+        if earlier is not None:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(table_path(folder.path, name)), folder
     return docs
 
 
