@@ -102,8 +102,8 @@ class _Totals:
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = KeyedTable(spark, path, _TOTALS_SCHEMA, _TOTALS_KEY)
-        schema = f"{PAYOUT_SCHEMA}, load_no int"
-        self.counted = KeyedTable(spark, f"{path}/counted", schema, PAYOUT_KEY)
+        schema, key = f"{PAYOUT_SCHEMA}, load_no int", [*PAYOUT_KEY, "tx_time"]
+        self.counted = KeyedTable(spark, f"{path}/counted", schema, key)
         if self.totals.versions.committed and not self.counted.versions.committed:
             raise InputError(f"{path} does not record its payouts; merge into a new table")
 
@@ -113,9 +113,9 @@ class _Totals:
         in_period = F.col("tx_time") >= moment(since or datetime.min)
         in_period &= F.col("tx_time") < moment(until or datetime.max)
         known = self.counted.read(lambda rows: rows.where(in_period))
-        found = _payouts_during(inputs, since, until).select(*PAYOUT_KEY, "tx_time", "amount")
+        found = _payouts_during(inputs, since, until).select(*self.counted.key, "amount")
         changes = (
-            found.join(known.withColumnRenamed("amount", "was"), [*PAYOUT_KEY, "tx_time"], "full")
+            found.join(known.withColumnRenamed("amount", "was"), self.counted.key, "full")
             .where("NOT (amount <=> was)")
             .fillna({"load_no": load_no})
         )

@@ -8,6 +8,7 @@ the version that it opened. Each root folder takes one writer at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -52,11 +53,12 @@ class VersionedFolder:
 
     def current(self, before: Version | None = None) -> list[Version]:
         """The versions that make up the content, now or just before one of them; oldest first."""
-        content: list[Version] = []
-        for version in self.committed:
-            if before is None or version < before:
-                content = [*(kept for kept in content if kept.number < version.first), version]
-        return content
+        content = []
+        end = len(self.committed) if before is None else bisect_left(self.committed, before)
+        while end:
+            content.append(self.committed[end - 1])
+            end = bisect_left(self.committed, content[-1].first, key=lambda version: version.number)
+        return content[::-1]
 
     @contextmanager
     def commit(
