@@ -13,6 +13,7 @@ with telling ones. Only buckets that training finds telling are stored; the rest
 from __future__ import annotations
 
 import heapq
+import io
 import re
 import string
 from dataclasses import dataclass
@@ -70,6 +71,18 @@ class TextCnn:
         self._embeddings, *self._banks, self._offsets, self._output, self._bias = weights
         self._reach = max(len(bank) for bank in self._banks) // self._embeddings.shape[1]
 
+    def to_bytes(self) -> bytes:
+        """The network as a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, self.buckets, *self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> TextCnn:
+        """The inverse of :meth:`to_bytes`."""
+        buckets, *weights = np.load(io.BytesIO(archive)).values()
+        return cls(buckets, weights)
+
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding row of each bucket. Row 0 is the zero vector."""
         rows = self._index.get_indexer(buckets.ravel()) + 1

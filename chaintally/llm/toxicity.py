@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +30,19 @@ def train(
     settings: Settings = Settings(),
     training_bytes: dict[int, int] = TRAINING_BYTES,
 ) -> TextCnn:
-    """Fit the network to the ``toxic`` column of ``labels``, on a bounded sample of whole texts."""
+    """Fit the network to the ``toxic`` column of ``labels``, on a bounded sample of whole texts.
+
+    The sample goes to one task, and only the weights come back.
+    """
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+        network = fit(sample["text"].to_pylist(), sample["label"].to_numpy(), settings)
+        return pa.table({"network": [network.to_bytes()]})
+
     sample = labelled_sample(documents, one_label_each(labels, "toxic"), training_bytes)
-    rows = sorted(sample.collect())
-    return fit([bytes(row.text) for row in rows], np.array([row.label for row in rows]), settings)
+    fitted = sample.groupBy().applyInArrow(fit_sample, "network binary").collect()
+    return TextCnn.from_bytes(fitted[0].network) if fitted else fit([], np.empty(0), settings)
 
 
 def score(
