@@ -64,7 +64,8 @@ def test_base_scores_of_odd_rows_equal_plain_counting(odd, odd_documents, as_if_
     )
     found = rows_of(score(odd_documents, model))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    assert [row[:4] for row in found] == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-9)
     assert all(-math.inf < row[4] < 0 for row in found)
     unknown_classes = model.shape.outputs - len(model.counts.local_keys[: model.shape.outputs // 2])
     assert model.class_sizes.sum() == counts.total() + 0.5 * (len(counts) + unknown_classes)
