@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -19,6 +20,7 @@ RUN_BYTES = 2**19
 # Charged for every row, so that a run of empty texts is bounded as well.
 ROW_BYTES = 64
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * RUN_BYTES
 _VECTOR_BLOCK = 512
 
 
@@ -28,6 +30,18 @@ def text_bytes(column: str | Column = "text") -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def texts_for_tasks(documents: DataFrame, *keep: str | Column) -> DataFrame:
+    """The ``keep`` columns and the ``text`` as bytes, ready to be handed to Python.
+
+    A task holds several copies of a batch outside the JVM's heap, and by default a batch of texts
+    is tens of megabytes. So unless the session has a limit of its own, it is given a lower one.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return documents.select(*keep, text_bytes().alias("text"))
+
+
 def runs(texts: pa.Array) -> Iterator[slice]:
     """Cut an array of texts into consecutive runs of about ``RUN_BYTES``."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
@@ -52,7 +66,7 @@ def map_texts(
 
     ``compute`` takes a run of UTF-8 texts and returns one array per column of ``schema``.
     """
-    rows = documents.select(*keep, text_bytes().alias("text"))
+    rows = texts_for_tasks(documents, *keep)
     added = StructType.fromDDL(schema)
     result = StructType(rows.schema.fields[:-1] + added.fields)
     names, types = result.names, [to_arrow_type(field.dataType) for field in added]
@@ -82,6 +96,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *data: Any) -> Ca
     def get() -> Any:
         held = shared.value
         if "built" not in held:
+            # What earlier jobs built here may be kept alive by nothing but reference cycles.
+            gc.collect()
             held["built"] = build(*held["data"])
         return held["built"]
 
@@ -112,7 +128,7 @@ def sum_over_tasks(
                 sums[first] = sums.get(first, 0) + np.frombuffer(block)
         yield as_batch(sums)
 
-    blocks = documents.select(text_bytes().alias("text")).mapInArrow(split, schema)
+    blocks = texts_for_tasks(documents).mapInArrow(split, schema)
     total = np.zeros(size)
     for first, block in blocks.repartition("first").mapInArrow(add, schema).collect():
         total[first : first + _VECTOR_BLOCK] = np.frombuffer(block)

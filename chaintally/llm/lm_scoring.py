@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.batches import map_texts, sum_over_tasks, text_bytes, text_runs
+from chaintally.llm.batches import map_texts, sum_over_tasks, text_runs, texts_for_tasks
 from chaintally.llm.log_bilinear import LogBilinear, Shape
 from chaintally.llm.rows import row_key
 from chaintally.llm.weights import BROADCAST_ENTRIES, PARTIAL_SCHEMA, ShardedWeights
@@ -102,8 +102,7 @@ def train(
     the model on its own rows, and the copies are averaged by how many tokens they saw. A task that
     is run again repeats its steps exactly; the model does depend on how the table is split.
     """
-    texts = documents.select(text_bytes().alias("text"))
-    table = texts.mapInArrow(_count_tokens, "key long, uses long")
+    table = texts_for_tasks(documents).mapInArrow(_count_tokens, "key long, uses long")
     table = table.groupBy("key").agg(F.sum("uses").alias("uses"))
     table = written(table).withColumn("weight", F.log10(F.col("uses") / SMOOTHING + 1))
     counts = ShardedWeights.split(table, broadcast_entries)
