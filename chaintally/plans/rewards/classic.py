@@ -32,6 +32,7 @@ from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import written
+from chaintally.threads import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -158,10 +159,16 @@ def write_classic_report(inputs: Inputs, output: str, program: str) -> ReportRun
     history, wallets = inputs.history, inputs.required_wallets
     if not files.exists(inputs.spark, inputs.history_path):
         raise InputError(f"there is no history at {inputs.history_path}; scan or refresh it first")
-    invalid = count_invalid_hashes(tracked_lines(history, wallets))
+
+    def write() -> DataFrame:
+        measured = measured_saved_txs(inputs.ledger, wallets, inputs.watchlist, history, program)
+        return save_wallet_report(LAYOUTS[program](measured), output, program)
+
+    rows, invalid = concurrently(
+        inputs.spark, write, lambda: count_invalid_hashes(tracked_lines(history, wallets))
+    )
     log.info("%s report: skipped %d history lines with an invalid hash", program, invalid)
-    measured = measured_saved_txs(inputs.ledger, wallets, inputs.watchlist, history, program)
-    return ReportRun(save_wallet_report(LAYOUTS[program](measured), output, program), invalid)
+    return ReportRun(rows, invalid)
 
 
 def run_counts(

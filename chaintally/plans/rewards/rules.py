@@ -142,4 +142,4 @@ def write_reward_ledger(inputs: Inputs, output: str, exact: bool = False) -> Dat
     rules = check_rules(inputs.rules)
     rows = build(inputs.ledger, inputs.required_wallets, inputs.watchlist, rules)
     order = ["wallet", F.desc("tx_date"), F.desc("tx_time"), "txid"]
-    return save_report_per(rules.select("program"), rows, output, name, order)
+    return save_report_per(rules.select("program").coalesce(1), rows, output, name, order)

@@ -18,7 +18,7 @@ Each run adds a version with some of these parts:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from chaintally.sources import files
 from chaintally.sources.csv_files import csv_reader, csv_writer
 from chaintally.sources.schemas import HISTORY_LINES
 from chaintally.sources.versions import Version, VersionedFolder
+from chaintally.threads import concurrently
 
 HISTORY_COLUMNS = ["wallet", "tx_hash", "block_id", "timestamp"]
 
@@ -123,10 +124,13 @@ class HistoryFolder:
         self._commit("repair", parts, full=True)
 
     def _commit(self, label: str, parts: dict[str, DataFrame], *, full: bool) -> None:
+        def save(name: str, rows: DataFrame) -> None:
+            ordered = newest_first(rows) if name == "rows" else rows
+            csv_writer(ordered).save(f"{version.path}/{name}")
+
+        parts = {**parts, "marks": _marks_of(parts)}
         with self.versions.commit(label, full=full) as version:
-            for name, rows in {**parts, "marks": _marks_of(parts)}.items():
-                ordered = newest_first(rows) if name == "rows" else rows
-                csv_writer(ordered).save(f"{version.path}/{name}")
+            concurrently(self.spark, *(partial(save, *part) for part in parts.items()))
 
     def _read(self, part: str, versions: Sequence[Version]) -> DataFrame:
         schema = f"{_PART_SCHEMAS[part]}, version bigint"
