@@ -96,8 +96,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *data: Any) -> Ca
     def get() -> Any:
         held = shared.value
         if "built" not in held:
-            # What earlier jobs built here may be kept alive by nothing but reference cycles.
+            # First hand back what earlier jobs left in this process.
             gc.collect()
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
             held["built"] = build(*held["data"])
         return held["built"]
 

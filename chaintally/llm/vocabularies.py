@@ -16,7 +16,7 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 # A slot is 16 such integers: 6 for a piece's bytes and length, 1 for its number of ids, 9 for them.
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _SLOT_WIDTH = 16
 _LONGEST_KEY = 23
 _COUNT = 6
