@@ -23,7 +23,7 @@ from chaintally.plans.maintenance import payout_tables, restatement, unspent
 from chaintally.plans.models import churn, tx_classifier
 from chaintally.plans.rewards import classic, exact, routine, rules
 from chaintally.plans.sketches import month_index, reach
-from chaintally.plans.valuation import income
+from chaintally.plans.valuation import income, repricing
 from chaintally.session import build_session
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.schemas import TABLES
@@ -64,6 +64,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "merge-totals": (payout_tables.merge_totals, "add a period to the yearly totals"),
     "merge-unspent": (unspent.merge_unspent_outputs, "apply a period to the unspent outputs"),
     "restate-payouts": (restatement.restate_payouts, "bring payouts to a changed watchlist"),
+    "restate-prices": (repricing.restate_reward_prices, "book rewards and follow late quotes"),
     "cluster-addresses": (owners.save_clusters, "group addresses into likely owners"),
     "sketch-reach": (reach.save_reach, "estimate how many addresses programs reach"),
     "index-months": (month_index.index_and_probe, "index the months that paid each address"),

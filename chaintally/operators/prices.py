@@ -19,11 +19,12 @@ from chaintally.sources.ledger import Ledger
 COIN_SYMBOL = "COIN"
 
 
-def _quotes(ticks: DataFrame) -> DataFrame:
+def _quotes(ticks: DataFrame, once_received: bool = False) -> DataFrame:
     """Copies of a tick are merged first, since equal rows cannot be spread along a timeline."""
     usable = ticks.where("usd > 0").distinct()
+    counts_from = "greatest(quote_time, received_at)" if once_received else "quote_time"
     return usable.selectExpr(
-        "symbol", "quote_time AS tx_time", "struct(quote_time, received_at, usd) AS quote"
+        "symbol", f"{counts_from} AS tx_time", "struct(quote_time, received_at, usd) AS quote"
     )
 
 
@@ -43,6 +44,18 @@ def with_quote(rows: DataFrame, ticks: DataFrame) -> DataFrame:
     return priced.select(*rows.columns, "quote.usd", "quote.quote_time")
 
 
+def with_coin_price(
+    rows: DataFrame, ticks: DataFrame, name: str, *, once_received: bool = False
+) -> DataFrame:
+    """Add the coin's price at each stored row's ``tx_time`` under ``name``, null if none.
+
+    With ``once_received`` it is the price known at that time: a quote counts only from its arrival.
+    """
+    quotes = _quotes(ticks.where(F.col("symbol") == COIN_SYMBOL), once_received).drop("symbol")
+    priced = _carry_forward(rows.select("tx_time").distinct(), quotes, [])
+    return rows.join(priced.selectExpr("tx_time", f"quote.usd AS {name}"), "tx_time")
+
+
 def block_prices(ledger: Ledger, ticks: DataFrame, symbols: Mapping[str, Column]) -> DataFrame:
     """``block_id`` and one price column per entry of ``symbols``, as of the block's time.
 

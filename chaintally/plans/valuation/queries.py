@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans.valuation import fifo, income, portfolio
+from chaintally.plans.valuation import fifo, income, portfolio, repricing
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import new_folder
 
@@ -31,6 +31,12 @@ def yearly_reward_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.write_income_statements(inputs, new_folder(spark, "income"))
 
 
+def reward_price_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin reward at the price known on arrival, and after late and corrected quotes."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return repricing.restate_reward_prices(inputs, new_folder(spark, "reward-book"))
+
+
 def realized_gains_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin disposals matched to acquisitions, first in first out, with cost and proceeds."""
     inputs = Inputs.in_folder(spark, data_dir)
