@@ -21,6 +21,8 @@ from chaintally.sources.scratch import checkpoint, measuring
 
 log = logging.getLogger(__name__)
 
+ROWS_SHOWN = 5
+
 # A mark of 0 counts as none, and everything is fetched.
 _UNMARKED = "coalesce(mark, 0) = 0"
 
@@ -97,16 +99,21 @@ def refresh_summary(ledger: Ledger, wallets: DataFrame, marks: DataFrame) -> Dat
     )
 
 
+def newest_rows(rows: DataFrame, shown: int = ROWS_SHOWN) -> DataFrame:
+    """Each wallet's newest history rows with their ``position``. Only those are shuffled."""
+    newest_first = Window.partitionBy("wallet").orderBy(F.desc("timestamp"), "tx_hash")
+    numbered = rows.withColumn("position", F.row_number().over(newest_first))
+    return numbered.where(f"position <= {shown}")
+
+
 def refresh_preview(
-    ledger: Ledger, wallets: DataFrame, marks: DataFrame, shown: int = 5
+    ledger: Ledger, wallets: DataFrame, marks: DataFrame, shown: int = ROWS_SHOWN
 ) -> DataFrame:
     """The newest rows that a refresh would add for each wallet, and how many ``more`` there are."""
     fresh = checkpoint(rows_above_mark(ledger, wallets, marks).select(*HISTORY_COLUMNS))
-    newest_first = Window.partitionBy("wallet").orderBy(F.desc("timestamp"), "tx_hash")
-    newest = fresh.withColumn("position", F.row_number().over(newest_first))
     rest = fresh.groupBy("wallet").agg(F.expr(f"greatest(count(*) - {shown}, 0) AS more"))
     return (
-        newest.where(f"position <= {shown}")
+        newest_rows(fresh, shown)
         .join(rest, "wallet")
         .select("wallet", "position", "tx_hash", "block_id", "timestamp", "more")
     )

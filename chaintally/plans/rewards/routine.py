@@ -2,53 +2,87 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.joins import lookup
 from chaintally.operators.programs import only
-from chaintally.operators.saved_lines import marks, saved_hashes
-from chaintally.plans.history.refresh import refresh_history
+from chaintally.operators.saved_lines import parse_lines, saved_hashes
+from chaintally.plans.history.refresh import newest_rows, refresh_history
+from chaintally.plans.history.saved import latest_saved_lines
 from chaintally.plans.rewards.classic import LAYOUTS, measured_saved_txs, save_wallet_report
-from chaintally.sources.history_folder import APPENDED_LINE_NO
+from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
-from chaintally.sources.scratch import checkpoint, written
+from chaintally.sources.scratch import checkpoint
+from chaintally.threads import concurrently
 
+log = logging.getLogger(__name__)
 
-def _trusted_lines(history: DataFrame) -> DataFrame:
-    """Leave out adopted histories without a mark; a refresh keeps them only if it finds nothing."""
-    is_appended = F.col("line_no") == APPENDED_LINE_NO
-    adopted = history.where(~is_appended)
-    unmarked = written(marks(adopted).where("coalesce(mark, 0) = 0"))
-    trusted = lookup(adopted, unmarked, "wallet", "left_anti", spread_by="line_no")
-    return trusted.unionByName(history.where(is_appended))
+COUNTS_REPORT, NEWEST_REPORT = "run_counts", "newest_rows"
+
+
+def _counts(
+    wallets: DataFrame, added: DataFrame, history: DataFrame, measured: DataFrame
+) -> DataFrame:
+    """For every wallet: the rows added, the hashes read, and the txs matched by each program."""
+    found = added.groupBy("wallet").agg(F.expr("count(*) AS new_rows"))
+    read = parse_lines(history).groupBy("wallet").agg(F.expr("count(hex) AS hashes_read"))
+    matched = measured.groupBy("wallet").agg(
+        *(F.expr(f"count_if(program = '{program}') AS {program}_txs") for program in LAYOUTS)
+    )
+    joined = wallets.join(found, "wallet", "left").join(read, "wallet", "left")
+    return joined.join(matched, "wallet", "left").fillna(0)
+
+
+def _newest(wallets: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:
+    """Each wallet's five newest added rows or, if it got none, the latest that it had saved."""
+    idle = wallets.join(added.select("wallet").distinct(), "wallet", "left_anti")
+    saved = latest_saved_lines(history).where("block_id IS NOT NULL").join(idle, "wallet")
+    saved = saved.selectExpr(
+        "wallet", "1 AS position", "tx_hash", "block_id", "saved_time AS timestamp"
+    )
+    fresh = newest_rows(added).selectExpr(*saved.columns, "true AS is_new")
+    return fresh.unionByName(saved.withColumn("is_new", F.lit(False)))
 
 
 def refresh_and_report(inputs: Inputs, output: str, run_id: str | None = None) -> DataFrame:
     """Run both stages and list the reported txs, with ``is_new`` for those not saved before.
 
+    Two more reports tell each wallet what the run found: ``run_counts`` has its new rows, hashes
+    read and txs matched, and ``newest_rows`` its five newest new rows, or else its latest saved.
+
     The reports read the history folder, and so only finished writes. After a stop in either stage,
-    running again ends with the same history and reports. Under the same ``run_id`` it also skips a
-    finished refresh and gives the same ``is_new``.
+    running again ends with the same history and reward reports. Under the same ``run_id`` it also
+    skips a finished refresh and still counts that refresh's rows as new.
     """
     folder, wallets = inputs.history_folder, inputs.required_wallets
     run_id = run_id or uuid.uuid4().hex
     if folder.versions.find(run_id) is None:
         refresh_history(inputs, run_id)
 
-    history = _trusted_lines(folder.lines())
+    refreshed = folder.versions.find(run_id)
+    history, added = folder.lines(), folder.added_in(refreshed)
     measured = checkpoint(
         measured_saved_txs(inputs.ledger, wallets, inputs.watchlist, history, *LAYOUTS)
     )
-    listings = []
-    for program, layout in LAYOUTS.items():
-        report = save_wallet_report(layout(only(measured, program)), output, program)
-        listings.append(report.select("wallet", "txid", "tx_date", F.lit(program).alias("program")))
 
-    earlier = saved_hashes(folder.lines(before=folder.versions.find(run_id)))
+    def report(program: str) -> DataFrame:
+        rows = save_wallet_report(LAYOUTS[program](only(measured, program)), output, program)
+        return rows.select("wallet", "txid", "tx_date", F.lit(program).alias("program"))
+
+    counts, newest = _counts(wallets, added, history, measured), _newest(wallets, added, history)
+    _, _, *listings = concurrently(
+        inputs.spark,
+        partial(save_report, counts, output, COUNTS_REPORT, ["wallet"]),
+        partial(save_report, newest, output, NEWEST_REPORT, ["wallet", "position"]),
+        *(partial(report, program) for program in LAYOUTS),
+    )
+    log.info("each wallet's findings are in %s and %s of %s", COUNTS_REPORT, NEWEST_REPORT, output)
+
+    earlier = saved_hashes(folder.lines(before=refreshed))
     return (
         reduce(DataFrame.unionByName, listings)
         .join(earlier.withColumn("was_saved", F.lit(True)), ["wallet", "txid"], "left")

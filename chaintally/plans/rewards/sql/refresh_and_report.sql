@@ -1,5 +1,6 @@
 WITH candidates AS (
-    SELECT wallet, txid FROM saved_hashes JOIN marks USING (wallet) WHERE mark > 0
+    SELECT wallet, txid FROM saved_hashes JOIN marks USING (wallet)
+    WHERE mark > 0 OR wallet NOT IN (SELECT wallet FROM new_history)
     UNION
     SELECT wallet, tx_hash FROM new_history
 )

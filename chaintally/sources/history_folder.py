@@ -97,6 +97,11 @@ class HistoryFolder:
         live = saved.where("restarted_in IS NULL OR version >= restarted_in")
         return live.drop("version", "restarted_in")
 
+    def added_in(self, version: Version | None) -> DataFrame:
+        """The rows that a run added, with their times as written; none if it wrote no version."""
+        rows = self._read("rows", [version] if version else [])
+        return rows.withColumn("block_id", F.col("block_id").cast("bigint")).drop("version")
+
     def changes(self) -> DataFrame:
         """What every repair so far did, with the ``version`` that it wrote."""
         return self._read("changes", self.versions.committed)

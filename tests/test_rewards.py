@@ -139,3 +139,31 @@ def test_the_routine_ends_the_same_after_a_stop_in_either_stage(load, tmp_path):
     assert inputs.reopened().history.count() == 11
     for program, rows in CLASSIC.items():
         assert csv_rows(tmp_path / program)[1] == as_csv(rows)
+    assert csv_rows(tmp_path / "run_counts")[1] == [["w", "3", "10", "3", "5", "3"]]
+
+
+def test_an_unmarked_history_is_reported_unless_the_ledger_replaces_it(load, tmp_path):
+    built = worked_ledger().wallets("unpaid").history("unpaid", HEADER, f"{txid(4)},0,")
+    built.history("w", HEADER, f"{txid(11)},,")
+    listed = refresh_and_report(working_copy(load(built)), str(tmp_path))
+    assert rows_of(listed.where(f"wallet = 'unpaid' OR txid = '{txid(11)}'")) == [
+        ("unpaid", "staking", txid(4), "2024-02-01", False)
+    ]
+
+
+def test_the_routine_tells_each_wallet_what_it_found(load, tmp_path):
+    built = worked_ledger().wallets("idle", "unused").history("untracked", HEADER, f"{txid(2)},2,")
+    built.history("idle", HEADER, f"{txid(8)},5,2024-03-01 12:00:00", f"{txid(1)},1,")
+    refresh_and_report(working_copy(load(built)), str(tmp_path))
+    assert csv_rows(tmp_path / "run_counts") == (
+        "wallet new_rows hashes_read coin_airdrop_txs staking_txs token_airdrop_txs".split(),
+        ["idle 0 2 0 0 1".split(), "unused 0 0 0 0 0".split(), "w 16 16 3 5 3".split()],
+    )
+    assert csv_rows(tmp_path / "newest_rows")[1] == [
+        ["idle", "1", txid(8), "5", "2024-03-01 12:00:00", "false"],
+        ["w", "1", txid(10), "6", "2024-03-10 02:30:00", "true"],
+        ["w", "2", txid(8), "5", "2024-03-01 12:00:00", "true"],
+        ["w", "3", txid(9), "5", "2024-03-01 12:00:00", "true"],
+        ["w", "4", txid(6), "4", "2024-02-15 23:59:59", "true"],
+        ["w", "5", txid(7), "4", "2024-02-15 23:59:59", "true"],
+    ]
