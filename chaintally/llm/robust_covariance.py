@@ -24,6 +24,7 @@ _ESTIMATE = (
     "scope long, start int, centre array<double>, whitening array<double>, "
     "log_determinant double, gain double"
 )
+_BINS_PER_SPREAD = 8
 _RINGS_PER_DOUBLING = 16
 _REGULAR_SHARE = 0.975
 
@@ -93,26 +94,46 @@ def _refit(rings: pa.Table, share: float, widening: float, ridge: np.ndarray) ->
     )
 
 
-def _starts(points: DataFrame, spreads: dict[str, float]) -> DataFrame:
-    """Per scope, balls around the coordinate-wise median and around the mean."""
-    centres = [
-        F.array(*(F.percentile_approx(name, 0.5, 1000) for name in spreads)),
-        F.array(*(F.avg(name) for name in spreads)),
-    ]
-    whitening = np.diag([1 / spread for spread in spreads.values()])[np.tril_indices(len(spreads))]
+def _histograms(points: DataFrame, spreads: dict[str, float]) -> DataFrame:
+    """Per scope, ``axis`` and bin, the number of ``rows`` and their ``mean``."""
+    widths = F.lit([spread / _BINS_PER_SPREAD for spread in spreads.values()])
     return (
-        points.groupBy("scope")
-        .agg(F.array(*centres).alias("centres"))
-        .select(
-            "scope",
-            F.posexplode("centres").alias("start", "centre"),
-            F.lit(whitening.tolist()).alias("whitening"),
-            F.lit(math.inf).alias("log_determinant"),
-            F.lit(math.inf).alias("gain"),
-        )
+        points.select("scope", F.posexplode(F.array(*spreads)).alias("axis", "value"))
+        .groupBy("scope", "axis", F.floor(F.col("value") / F.get(widths, "axis")).alias("bin"))
+        .agg(F.count("*").alias("rows"), F.avg("value").alias("mean"))
     )
 
 
+def _starts(points: DataFrame, spreads: dict[str, float]) -> DataFrame:
+    """Per scope, balls around the coordinate-wise median and around the mean.
+
+    Both are read off histograms, so what meets in a task depends on the features' range alone.
+    """
+    size = len(spreads)
+    whitening = np.diag([1 / spread for spread in spreads.values()])[np.tril_indices(size)]
+
+    def balls(bins: pa.Table) -> pa.Table:
+        bins = bins.sort_by("bin")
+        axes, rows, means = (bins[name].to_numpy() for name in ("axis", "rows", "mean"))
+        median, mean = np.empty((2, size))
+        for axis in range(size):
+            own = axes == axis
+            median[axis] = means[own][np.searchsorted(np.cumsum(rows[own]), rows[own].sum() / 2)]
+            mean[axis] = np.average(means[own], weights=rows[own])
+        return pa.table(
+            {
+                "scope": bins["scope"].take([0, 0]),
+                "start": np.int32([0, 1]),
+                "centre": [median, mean],
+                "whitening": [whitening] * 2,
+                "log_determinant": [math.inf] * 2,
+                "gain": [math.inf] * 2,
+            }
+        )
+
+    return _histograms(points, spreads).groupBy("scope").applyInArrow(balls, _ESTIMATE)
+
+
 def robust_estimates(
     points: DataFrame, spreads: dict[str, float], support: float = 0.7, tolerance: float = 0.01
 ) -> DataFrame:

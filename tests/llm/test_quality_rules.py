@@ -57,6 +57,16 @@ def test_estimates_ignore_a_quarter_of_outliers_and_survive_equal_rows(spark, as
     assert equal.centre + equal.whitening == pytest.approx([7, 7, 100, 0, 50], abs=1e-4)
 
 
+def test_estimates_do_not_depend_on_how_the_rows_are_split(spark):
+    x, y = np.random.default_rng(2).exponential(1, (2, 5000))
+    frame = spark.createDataFrame(pa.table({"scope": [1] * 5000, "x": x, "y": y}))
+    whole, split = (
+        robust_estimates(rows, {"x": 0.05, "y": 0.05}).first()
+        for rows in (frame.coalesce(1), frame.repartition(7, "x"))
+    )
+    assert split.centre + split.whitening == pytest.approx(whole.centre + whole.whitening, rel=1e-9)
+
+
 def test_what_is_ordinary_in_one_source_is_an_outlier_in_another(spark):
     chance = random.Random(10)
 
