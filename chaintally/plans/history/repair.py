@@ -24,7 +24,8 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
     """One row per wallet and hash to insert, update or delete, with the ledger's block and time.
 
     ``outputs`` is the number of rows that the tx should have. Unsaved txs above the wallet's mark
-    are left to the next refresh.
+    are left to the next refresh, unless an update raises the mark past them. No refresh would fetch
+    those, so they get the action ``catch_up``.
     """
     tracked = tracked_lines(history, wallets)
     saved = (
@@ -50,16 +51,25 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
         "outputs",
     )
     differences = checkpoint(compared.where("action IS NOT NULL"))
-    marked = lookup(differences, marks(tracked), "wallet", spread_by="tx_hash", sized_like=wallets)
-    return marked.where("action != 'insert' OR block_id <= mark").drop("mark")
+    updates = differences.where("action = 'update'")
+    raised = updates.groupBy("wallet").agg(F.expr("max(block_id) AS raised_mark"))
+    reach = marks(tracked).join(raised, "wallet", "left")
+    due = """CASE WHEN action != 'insert' OR block_id <= mark THEN action
+                  WHEN block_id <= raised_mark THEN 'catch_up' END"""
+    return (
+        lookup(differences, reach, "wallet", spread_by="tx_hash", sized_like=wallets)
+        .withColumn("action", F.expr(due))
+        .where("action IS NOT NULL")
+        .drop("mark", "raised_mark")
+    )
 
 
 def repair_history(inputs: Inputs) -> DataFrame:
-    """Repair the history folder and return the changes, which are stored with it.
+    """Repair the history folder and return the faults that were mended.
 
     The repaired history is one new version, so readers see all of the changes or none. An update
-    can raise a wallet's mark past txs that it has not saved, and those are inserted by the next
-    repair. Refreshing first avoids that.
+    can raise a wallet's mark past txs that were waiting for a refresh. Those are no faults, but
+    they are saved too, and the list of changes stored with the version has them as ``catch_up``.
     """
     folder = inputs.history_folder
     lines = checkpoint(folder.lines())
@@ -68,4 +78,4 @@ def repair_history(inputs: Inputs) -> DataFrame:
     corrected = repairs.where("action != 'delete'").selectExpr("*", "explode(sequence(1, outputs))")
     changes = repairs.drop("outputs")
     folder.rewrite(kept.select(*lines.columns), corrected, changes)
-    return changes
+    return changes.where("action != 'catch_up'")

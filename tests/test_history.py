@@ -130,10 +130,19 @@ def test_a_repair_is_applied_whole_and_recorded(load):
     assert rows_of(inputs.history_folder.changes(), "tx_hash", "action") == expected
 
 
-def test_txs_that_a_raised_mark_passes_over_come_with_the_next_repair(load):
+def test_txs_that_a_raised_mark_passes_over_are_saved_by_the_same_repair(load):
     inputs = working_copy(load(worked_ledger().history("w", HEADER, f"{txid(3)},1,{TIME}")))
-    first, second = (rows_of(repair_history(inputs), "tx_hash", "action") for _ in range(2))
-    assert (first, second) == ([(txid(1), "insert"), (txid(3), "update")], [(txid(2), "insert")])
+    faults = [(txid(1), "insert"), (txid(3), "update")]
+    assert rows_of(repair_history(inputs), "tx_hash", "action") == faults
+    assert saved_lines(inputs) == {
+        HEADER: 1,
+        f"{txid(1)},1,2024-01-10 08:00:00": 6,
+        f"{txid(2)},2,2024-01-15 13:37:59": 2,
+        f"{txid(3)},2,2024-01-15 13:37:59": 1,
+    }
+    recorded = rows_of(inputs.history_folder.changes(), "tx_hash", "action")
+    assert recorded == in_order([*faults, (txid(2), "catch_up")])
+    assert repair_history(inputs).count() == 0
 
 
 def test_an_import_quarantines_bad_lines_and_can_be_repeated(spark, load, tmp_path):
