@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.personal_data import GIVEN_NAMES
+from chaintally.llm.personal_data import FRENCH_ARTICLE, FRENCH_STREET, GERMAN_STREET, GIVEN_NAMES
 
 # Stand-ins keep their length for so many attempts. Then they grow, so that one is always found.
 EXACT_ATTEMPTS = 4
@@ -21,6 +21,11 @@ _IPV4_ATTEMPTS = 16
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 # Endings that show the gender of a Slavic, Greek, Icelandic or Romance name.
 _GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ский|ская|ος|ου|ης|ski|ska|ová|dóttir|son|[aoаяαη])$"
+# The words between a street's name and the house number, as they stand in an entity.
+_STREET_WORDS = (
+    rf"(?<=\d[a-z]?)(?:{FRENCH_STREET})(?:{FRENCH_ARTICLE.replace(' ', '')})?(?=..)"
+    rf"|(?:{GERMAN_STREET})(?=\d)"
+)
 
 
 def _letters(first: str, last: str, step: int = 1) -> str:
@@ -125,12 +130,18 @@ def _ipv4(address: Column, seed: Column, attempt: int) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
 
+def _street(address: Column, respelled: Column) -> Column:
+    words = F.regexp_extract(address, _STREET_WORDS, 0)
+    place = F.regexp_instr(address, F.lit(_STREET_WORDS))
+    return F.when(place > 0, F.overlay(respelled, words, place)).otherwise(respelled)
+
+
 def proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add a ``stand_in`` to ``kind, entity`` rows. Nobody can foresee it without the key.
 
     Digits stay digits, and vowels and consonants stay such in their script. Names keep a gendered
-    ending, cards their first digit, phone numbers a leading zero and accounts their country.
-    Check digits are right, and addresses are in range.
+    ending, cards their first digit, phone numbers a leading zero, accounts their country and
+    streets the word for their type. Check digits are right, and IP addresses are in range.
     """
     kind, entity, seed, new = map(F.col, ["kind", "entity", "seed", "new"])
     inner = F.sha2(F.concat_ws(" ", F.lit(f"{key} {attempt}"), kind, entity), 256)
@@ -154,6 +165,7 @@ def proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "card", _with_luhn_digit(F.concat(first, new)))
         .when(kind == "iban", _iban(F.left(entity, F.lit(2)), new))
         .when(kind == "ipv4", _ipv4(entity, seed, attempt))
+        .when(kind == "street", _street(entity, new))
         .otherwise(new)
     )
     # A generator's columns are computed once per row; plain ones would be inlined per character.

@@ -31,6 +31,17 @@ TITLES = (
     "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra "
     "Господин Госпожа Κύριος Κυρία"
 )
+# How people introduce themselves in English, German, French, Spanish and Russian.
+_INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+# The lower-case words within family names.
+_PARTICLE = "da|de|del|den|der|di|du|la|van|von"
+# Words for a street, with the articles that can follow them.
+_ENGLISH_STREET = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace"
+_SPANISH_STREET = "Avenida|Calle|Paseo|Plaza"
+_SPANISH_ARTICLE = "de las|de los|de la|del|de"
+GERMAN_STREET = "allee|gasse|platz|straße|strasse|str|weg"
+FRENCH_STREET = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+FRENCH_ARTICLE = "de la|des|de|du"
 
 
 class Shape(NamedTuple):
@@ -44,6 +55,11 @@ class Shape(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_CAPITALISED = r"(?<!\p{L})(?:O['’]|Ma?c)?\p{Lu}\p{Ll}[\p{Ll}\p{M}]{0,30}+(?!\p{L})"
+_PLACE = f"{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+# A house number is no part of a longer number or of an email address, which it would cut in two.
+_NUMBER_BEFORE = r"(?<!\d[.,:])\d{1,5}+[A-Za-z]?"
+_NUMBER_AFTER = r"\d{1,3}+(?:-\d{1,3}+)?+[a-z]?+(?![.,:-]\w|[\w.%+-]{0,128}+@)"
 _SECRET_LABEL = r"(?i:(?:api|access|secret|private)[_-]?key|secret|token|password|passwd|pwd)"
 
 # Where two shapes start at one place, the earlier wins. Every repeat is bounded or possessive, so
@@ -61,25 +77,45 @@ SHAPES = [
     ),
     Shape("secret", r"[\w-]{16,}+", before="AKIA|AIza|gh[pousr]_|sk-|[sr]k_live_|xox[abprs]-"),
     Shape("secret", r"\s*+[\w+/][\w+/=\s]{15,}+", before="-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Shape("secret", r"[\w-]{8,2000}+\.[\w-]{8,}+\.[\w-]{8,}+", before="eyJ"),
+    Shape(
+        "secret",
+        r"[\w.%+-]{0,64}+:[^\s/@]{1,128}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){0,8}",
+        before="[a-z][a-z0-9+]{1,24}+://",
+    ),
     Shape("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),
     Shape("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Shape("ipv6", f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Shape("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Shape("card", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})"),
     Shape("ssn", r"\d{3}-\d{2}-\d{4}"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", before=r"(?:\+1[ .-]?)?"),
     Shape("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}", before=r"\+(?:[17]|\d\d\d??)[ .-]?"),
+    Shape("street", f"{_NUMBER_BEFORE} {_PLACE}", after=f" (?:{_ENGLISH_STREET})"),
+    Shape("street", f"{_NUMBER_BEFORE},? (?iu:{FRENCH_STREET}) (?:(?:{FRENCH_ARTICLE}) )?{_PLACE}"),
+    Shape(
+        "street",
+        rf"\p{{Lu}}[\p{{L}}-]{{2,40}}(?iu:{GERMAN_STREET})(?:(?<=tr)\.)? {_NUMBER_AFTER}",
+    ),
+    Shape(
+        "street",
+        f"{_PLACE},? {_NUMBER_AFTER}",
+        before=f"(?:{_SPANISH_STREET}) (?:(?:{_SPANISH_ARTICLE}) )?",
+    ),
 ]
 
 _START, _END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
-_CAPITALISED = r"(?<!\p{L})(?:O['’]|Ma?c)?\p{Lu}\p{Ll}[\p{Ll}\p{M}]{0,30}+(?!\p{L})"
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
+_NEXT_NAME = f"(?:[ -](?:(?:{_PARTICLE}) ){{0,2}}{_CAPITALISED})"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLE}|{_GIVEN})(?: \p{{Lu}}\.)?(?:[ -]{_CAPITALISED}){{1,3}}"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE}|{_GIVEN})(?: \p{{Lu}}\.)?{_NEXT_NAME}{{1,3}}"
+    f"|(?<=(?:{_INTRODUCTION}) )(?!{_TITLE} ){_CAPITALISED}{_NEXT_NAME}{{0,2}})"
 )
 _STRUCTURED = "|".join(f"(?:{s.before})(?:{s.value}){s.after}" for s in SHAPES)
-# Most words are letters and then a space. Of those, only the ones named here can open a shape.
-_NO_PLAIN_WORD = r"(?!(?!Bearer )\p{L}++[.,]?\s(?![ \t]{0,3}[:=]))"
+# Most words are letters and then a space. Such a word can open a shape only if it is named here, or
+# if a number or an assignment follows.
+_NO_PLAIN_WORD = rf"(?!(?!(?:Bearer|{_SPANISH_STREET}) )\p{{L}}++[.,]?\s(?!\d|[ \t]{{0,3}}[:=]))"
 
 # Finds whether a text has any personal data.
 ANY_PERSONAL_DATA = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_PERSON})"
@@ -88,7 +124,7 @@ CANDIDATE = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_CAPITALISED})
 
 
 def name_words(text: Column) -> Column:
-    """The words of the names that a title or a known given name introduces anywhere in a text."""
+    """The words of a text's names: those with a title, an introduction or a known given name."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(_START + _PERSON), 0), " ")
     words = F.regexp_extract_all(people, F.lit(_CAPITALISED), 0)
     return F.array_except(words, F.lit(TITLES.split()))

@@ -68,10 +68,10 @@ def _key_from(found: DataFrame) -> str:
 def replace_personal_data(documents: DataFrame, key: str | None = None) -> DataFrame:
     """The documents with stand-ins in their ``text``, and the count ``n_replaced`` of those.
 
-    Finds email and IP addresses, phone, card, bank and social security numbers, secrets, and names
-    that follow a title or start with a common given name. A name found once in a text is replaced
-    throughout it. One entity gets one stand-in in the whole table, however it is punctuated or
-    capitalised, and different entities get different ones.
+    Finds email, street, IP and hardware addresses, phone, card, bank and social security numbers,
+    secrets, and names that follow a title or an introduction or start with a common given name. A
+    name found once in a text is replaced throughout it. One entity gets one stand-in in the whole
+    table, however it is punctuated or capitalised, and different entities get different ones.
 
     The ``key`` defaults to the setting ``KEY_SETTING``, and then to a digest of all texts that have
     personal data, which only a holder of the originals can repeat. It appears in query plans, so
