@@ -62,6 +62,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, unless it is already there."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
 class TemporaryFolder:
     """A new folder that goes away with the application. One that already exists is refused."""
 

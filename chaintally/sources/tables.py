@@ -11,6 +11,7 @@ pushes the batch's locators down as ranges, and so reads the pages near its keys
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,8 +94,9 @@ class AppendTable:
 
     def latest(self) -> DataFrame:
         """The rows of the last write."""
-        writes = [v for v in self.versions.committed if not v.label.startswith(_COMPACTION)]
-        return self._scan(writes[-1:]).select(*self.schema.names)
+        newest_first = reversed(self.versions.committed)
+        writes = (version for version in newest_first if not version.label.startswith(_COMPACTION))
+        return self._scan(list(islice(writes, 1))).select(*self.schema.names)
 
     def stored_as(self, label: str) -> DataFrame:
         """The rows written under a label."""

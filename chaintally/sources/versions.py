@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 from chaintally.errors import InputError
 from chaintally.sources import files
 
+# Markers are filed in pages of this many, so that a stream of any age lists and holds only a few.
+PAGE_MARKERS = 256
+
+_PAGES_HELD = 128
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _MARKER = re.compile(rf"(\d+)\.(full|part|from\d+)\.({_LABEL.pattern})")
 
@@ -32,32 +37,101 @@ class Version:
     path: str
 
 
+def _version(root: str, number: int, kind: str, label: str) -> Version:
+    first = int({"full": 0, "part": number}.get(kind, kind.removeprefix("from")))
+    return Version(number, first, label, f"{root}/version={number}")
+
+
+class Commits(Sequence[Version]):
+    """A folder's finished writes, oldest first, read a page at a time.
+
+    The first page is ``_commits/`` itself, and later ones are ``_commits/page=<n>/``. For a label
+    on a later page, ``_commits/labels/<label>/`` names that page. Only the last page ever changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._full_page = lru_cache(_PAGES_HELD)(self._listed)
+        self._first = self._listed(0)
+        self._last_page = self._find_last_page()
+        self._last = self._listed(self._last_page) if self._last_page else self._first
+
+    def _folder(self, page: int) -> str:
+        return f"{self._root}/_commits" + (f"/page={page}" if page else "")
+
+    def _pages_with(self, label: str) -> str:
+        return f"{self._root}/_commits/labels/{label}"
+
+    def _listed(self, page: int) -> list[Version]:
+        markers = map(_MARKER.fullmatch, files.names_in(self._spark, self._folder(page)))
+        return sorted(_version(self._root, int(m[1]), m[2], m[3]) for m in markers if m)
+
+    def _find_last_page(self) -> int:
+        def is_missing(page: int) -> bool:
+            return not files.exists(self._spark, self._folder(page))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _page(self, page: int) -> list[Version]:
+        return self._last if page == self._last_page else self._full_page(page)
+
+    def __len__(self) -> int:
+        later = (self._last_page - 1) * PAGE_MARKERS + len(self._last) if self._last_page else 0
+        return len(self._first) + later
+
+    def __getitem__(self, index: int) -> Version:
+        index = range(len(self))[index]
+        if index < len(self._first):
+            return self._first[index]
+        pages_between, place = divmod(index - len(self._first), PAGE_MARKERS)
+        return self._page(pages_between + 1)[place]
+
+    def labelled(self, label: str) -> Iterator[Version]:
+        """The writes with a label, oldest first."""
+        yield from (version for version in self._first if version.label == label)
+        if self._last_page and _LABEL.fullmatch(label):
+            pages = map(int, files.names_in(self._spark, self._pages_with(label)))
+            for page in sorted(page for page in pages if page <= self._last_page):
+                yield from (version for version in self._page(page) if version.label == label)
+
+    def add(self, version: Version, kind: str) -> None:
+        """Make a write count. Its marker comes last, so a stop before that changes nothing."""
+        page = self._last_page + (len(self._last) >= PAGE_MARKERS)
+        if page:
+            files.create_folder(self._spark, f"{self._pages_with(version.label)}/{page}")
+        marker = f"{self._folder(page)}/{version.number}.{kind}.{version.label}"
+        files.create_marker(self._spark, marker)
+        if page > self._last_page:
+            self._last_page, self._last = page, []
+        self._last.append(version)
+
+
 class VersionedFolder:
     """``<root>/version=<n>/`` holds the data and ``<root>/_commits/`` the markers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        markers = map(_MARKER.fullmatch, files.names_in(spark, f"{root}/_commits"))
-        self.committed = sorted(
-            self._version(int(found[1]), found[2], found[3]) for found in markers if found
-        )
-
-    def _version(self, number: int, kind: str, label: str) -> Version:
-        first = int({"full": 0, "part": number}.get(kind, kind.removeprefix("from")))
-        return Version(number, first, label, f"{self.root}/version={number}")
+        self.committed = Commits(spark, root)
 
     def find(self, label: str | None) -> Version | None:
         """The version written under a label, which tells a restarted job that a step is done."""
-        return next((version for version in self.committed if version.label == label), None)
+        return next(self.committed.labelled(label), None) if label else None
 
     def current(self, before: Version | None = None) -> list[Version]:
         """The versions that make up the content, now or just before one of them; oldest first."""
         content = []
         end = len(self.committed) if before is None else bisect_left(self.committed, before)
         while end:
-            content.append(self.committed[end - 1])
-            end = bisect_left(self.committed, content[-1].first, key=lambda version: version.number)
+            content.append(version := self.committed[end - 1])
+            # Numbers rise by one or more, which limits how far back the replaced versions begin.
+            earliest = max(end - 1 - (version.number - version.first), 0)
+            end = bisect_left(
+                self.committed, version.first, earliest, end - 1, key=lambda other: other.number
+            )
         return content[::-1]
 
     @contextmanager
@@ -72,9 +146,9 @@ class VersionedFolder:
         if not _LABEL.fullmatch(label):
             raise InputError(f"label {label!r} may hold only letters, digits, '_' and '-'")
         kind = "full" if full else f"from{replacing_from.first}" if replacing_from else "part"
-        version = self._version(self.committed[-1].number + 1 if self.committed else 1, kind, label)
+        number = self.committed[-1].number + 1 if self.committed else 1
+        version = _version(self.root, number, kind, label)
         while files.exists(self.spark, version.path):
-            version = self._version(version.number + 1, kind, label)
+            version = _version(self.root, version.number + 1, kind, label)
         yield version
-        files.create_marker(self.spark, f"{self.root}/_commits/{version.number}.{kind}.{label}")
-        self.committed.append(version)
+        self.committed.add(version, kind)

@@ -9,7 +9,7 @@ import pytest
 
 from chaintally import Inputs
 from chaintally.errors import InputError
-from chaintally.sources import files, scratch, tables
+from chaintally.sources import files, scratch, tables, versions
 from chaintally.sources.csv_files import csv_reader, csv_writer
 from chaintally.sources.tables import AppendTable, KeyedTable
 from chaintally.sources.text_files import read_history_files
@@ -45,6 +45,49 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
         AppendTable(spark, str(tmp_path), SCHEMA).write(frame(spark, a=1), "../elsewhere")
 
 
+def mark(folder: versions.VersionedFolder, label: str, **options) -> versions.Version:
+    with folder.commit(label, **options) as version:
+        files.create_folder(folder.spark, version.path)
+    return version
+
+
+def test_an_old_folder_is_used_without_listing_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PAGE_MARKERS", 4)
+    folder = versions.VersionedFolder(spark, str(tmp_path))
+    made = [mark(folder, f"batch-{n}", full=n == 194) for n in range(200)]
+    names_in, listed = files.names_in, []
+
+    def listing(*place) -> list[str]:
+        listed.extend(names := names_in(*place))
+        return names
+
+    monkeypatch.setattr(files, "names_in", listing)
+    reopened = versions.VersionedFolder(spark, str(tmp_path))
+    assert reopened.current() == made[194:]
+    assert [reopened.find(f"batch-{n}") for n in (1, 77, 200)] == [made[1], made[77], None]
+    made.append(mark(reopened, "batch-200"))
+    assert sum(".batch-" in name for name in listed) < 50
+    assert list(versions.VersionedFolder(spark, str(tmp_path)).committed) == made
+    assert reopened.current(before=made[9]) == made[:9]
+    assert len(folder.committed) == 200 and folder.find("batch-200") is None
+
+
+def test_writes_that_stop_on_any_page_are_stepped_over(spark, tmp_path, monkeypatch):
+    def opened() -> versions.VersionedFolder:
+        return versions.VersionedFolder(spark, str(tmp_path))
+
+    made = [mark(opened(), f"early-{n}") for n in range(3)]
+    monkeypatch.setattr(versions, "PAGE_MARKERS", 2)
+    for label in "abcde":
+        with stopping_at_commit():
+            mark(opened(), label)
+        assert opened().find(label) is None and opened().current() == made
+        made.append(mark(opened(), label))
+        assert opened().find(label) == made[-1]
+    merged = mark(opened(), "merged", replacing_from=made[4])
+    assert opened().current() == [*made[:4], merged]
+
+
 def test_merges_deletes_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
