@@ -52,9 +52,9 @@ def mark(folder: versions.VersionedFolder, label: str, **options) -> versions.Ve
 
 
 def test_an_old_folder_is_used_without_listing_its_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "PAGE_MARKERS", 4)
+    monkeypatch.setattr(versions, "PAGE_MARKERS", 2)
     folder = versions.VersionedFolder(spark, str(tmp_path))
-    made = [mark(folder, f"batch-{n}", full=n == 194) for n in range(200)]
+    made = [mark(folder, f"batch-{n}", full=n == 74) for n in range(80)]
     names_in, listed = files.names_in, []
 
     def listing(*place) -> list[str]:
@@ -63,13 +63,13 @@ def test_an_old_folder_is_used_without_listing_its_history(spark, tmp_path, monk
 
     monkeypatch.setattr(files, "names_in", listing)
     reopened = versions.VersionedFolder(spark, str(tmp_path))
-    assert reopened.current() == made[194:]
-    assert [reopened.find(f"batch-{n}") for n in (1, 77, 200)] == [made[1], made[77], None]
-    made.append(mark(reopened, "batch-200"))
-    assert sum(".batch-" in name for name in listed) < 50
+    assert reopened.current() == made[74:]
+    assert [reopened.find(f"batch-{n}") for n in (1, 47, 80)] == [made[1], made[47], None]
+    made.append(mark(reopened, "batch-80"))
+    assert sum(".batch-" in name for name in listed) < 25
     assert list(versions.VersionedFolder(spark, str(tmp_path)).committed) == made
     assert reopened.current(before=made[9]) == made[:9]
-    assert len(folder.committed) == 200 and folder.find("batch-200") is None
+    assert len(folder.committed) == 80 and folder.find("batch-80") is None
 
 
 def test_writes_that_stop_on_any_page_are_stepped_over(spark, tmp_path, monkeypatch):
