@@ -108,17 +108,27 @@ _START, _END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NEXT_NAME = f"(?:[ -](?:(?:{_PARTICLE}) ){{0,2}}{_CAPITALISED})"
+# The long list of names is tried only on a word that another name could follow.
+_BEFORE_A_NAME = rf"(?=\p{{L}}{{2,20}}+\.?[ -](?:\p{{Lu}}|(?:{_PARTICLE}) ))"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE}|{_GIVEN})(?: \p{{Lu}}\.)?{_NEXT_NAME}{{1,3}}"
+    r"(?=\p{Lu})(?<!\p{L})"
+    rf"(?:{_BEFORE_A_NAME}(?:{_TITLE}|{_GIVEN})(?: \p{{Lu}}\.)?{_NEXT_NAME}{{1,3}}"
     f"|(?<=(?:{_INTRODUCTION}) )(?!{_TITLE} ){_CAPITALISED}{_NEXT_NAME}{{0,2}})"
 )
 _STRUCTURED = "|".join(f"(?:{s.before})(?:{s.value}){s.after}" for s in SHAPES)
 # Most words are letters and then a space. Such a word can open a shape only if it is named here, or
 # if a number or an assignment follows.
-_NO_PLAIN_WORD = rf"(?!(?!(?:Bearer|{_SPANISH_STREET}) )\p{{L}}++[.,]?\s(?!\d|[ \t]{{0,3}}[:=]))"
-
-# Finds whether a text has any personal data.
-ANY_PERSONAL_DATA = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_PERSON})"
+_OPENER = f"(?:Bearer|{_SPANISH_STREET}) "
+_NO_PLAIN_WORD = rf"(?!\s|(?!{_OPENER})\p{{L}}{{1,64}}+[.,]?\s(?!\d|[ \t]{{0,3}}[:=]))"
+# Nothing starts in a run of lower-case words, except at the last of them.
+_LOWER_CASE_RUN = r" \p{Ll}[a-z ,\p{Ll}]*[ ,](?=\p{Ll})"
+
+# Finds structured data and whole names.
+PERSONAL_DATA = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_PERSON})"
+# Whether a text has any. It strides over ordinary prose, where a search would try every character.
+ANY_PERSONAL_DATA = (
+    rf"\A(?:{_LOWER_CASE_RUN}|\s|(?!{PERSONAL_DATA})(?:[A-Za-z0-9]++|(?s:.)))*+(?!\z)"
+)
 # Finds all structured data, and all words that could be names.
 CANDIDATE = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_CAPITALISED})"
 
