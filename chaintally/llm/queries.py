@@ -1,29 +1,43 @@
-"""Ready-made queries over the ``documents`` and ``labels`` tables of a folder."""
+"""Ready-made queries over the ``documents``, ``labels`` and ``embeddings`` tables of a folder."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm import (
     byte_bpe,
+    infilling,
     lm_scoring,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    substring_dedup,
     surrogates,
     toxicity,
+    whitening,
 )
 from chaintally.llm.batches import text_bytes
 from chaintally.llm.vocabularies import ID_BYTES, vocabulary_file
 from chaintally.sources.files import table_path
+from chaintally.sources.scratch import written
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 16
 
+# Embeddings as whole numbers: 64ths, moved far from zero. An entry that has no such form is null.
+_ON_GRID = "transform(embedding, c -> if(abs(c) < 1e17, floor(64 * double(c)) + 1000000, NULL))"
+
+
+def statement(query: str) -> str:
+    """What a query returns, as plain SQL in DuckDB's dialect, for the queries that have such."""
+    return (Path(__file__).parent / "statements" / f"{query}.sql").read_text(encoding="utf-8")
+
 
 def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -130,3 +144,55 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every usable embedding, taken as whole numbers.
+
+    The fit counts each distinct vector once. ``deviation`` is a vector's squared distance from the
+    mean times the squared number ``n`` of those vectors, exactly; null if it is beyond 64 bits.
+    """
+    rows = _table(spark, folder, "embeddings").selectExpr("vec_id", f"{_ON_GRID} AS x")
+    rows = rows.where("forall(x, entry -> entry IS NOT NULL)")
+    size = whitening.usual_dimensions(rows, "x")
+    distinct = written(rows.where(F.array_size("x") == size).select("x").distinct())
+    model = whitening.fit(distinct, "x", dimensions=size)
+
+    sums = F.array(*(F.try_sum(F.col("x")[axis]) for axis in range(size))).cast("array<long>")
+    n, sums = distinct.agg(F.count("*"), sums).first()
+    centred = "zip_with(x, sums, (entry, total) -> try_subtract(try_multiply(n, entry), total))"
+    deviation = f"aggregate({centred}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    per_vector = rows.withColumns(
+        {"n": F.lit(n).cast("long"), "sums": F.lit(sums).cast("array<long>")}
+    ).withColumns({"deviation": F.expr(deviation), "components": whitening.whitened(model, "x")})
+    return per_vector.select("*", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"),
+    )
+
+
+def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the other words."""
+    uneven_spacing = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
+    kept_words = F.trim(F.regexp_replace("text", uneven_spacing, " "))
+    return substring_dedup.remove_repeats(_table(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the result and of its inverse."""
+    return infilling.fill_in_middle(_table(spark, folder)).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )

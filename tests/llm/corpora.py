@@ -6,6 +6,7 @@ import random
 import re
 from itertools import accumulate, product
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,8 @@ _ZIPF = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "row_key key row score kept size shard slot length offset piece fingerprint label language "
-    "threshold count own scope weight kind value text_key leads n_words _salt odd.name"
+    "threshold count own scope weight kind value text_key leads n_words _salt odd.name "
+    "n_replaced draws cuts form output repeats n_removed bucket lane vector whitened"
 ).split()
 
 
@@ -63,3 +65,10 @@ def documents_of(spark: SparkSession, rows: list[tuple], clashing: bool = False)
 def labels_of(spark: SparkSession, column: str, rows: list[tuple]) -> DataFrame:
     columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(2)]
     return spark.createDataFrame(pa.table(columns, names=["doc_id", column])).coalesce(1)
+
+
+def rows_by_sql(folder: str, statement: str) -> list[tuple]:
+    """What DuckDB makes of a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        return connection.sql(statement).fetchall()
