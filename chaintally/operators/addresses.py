@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from chaintally.errors import InputError
 from chaintally.functions.text import stripped
+from chaintally.operators.joins import estimated_bytes
+
+# Up to this many wallets reach the scans as a filter instead of being joined.
+SHORT_LIST_SETTING, SHORT_LIST = "spark.chaintally.shortList", 64
+
+# A table that is known to be larger than the first is not counted. From the second on, nothing is
+# known about its size.
+_SHORT_LIST_BYTES, _UNKNOWN_BYTES = 2**16, 2**56
+
+_leading: WeakKeyDictionary[DataFrame, dict[int, list[str]]] = WeakKeyDictionary()
 
 
 def clean_wallets(wallet_files: DataFrame) -> DataFrame:
@@ -14,6 +26,17 @@ def clean_wallets(wallet_files: DataFrame) -> DataFrame:
     return addresses.where("wallet IS NOT NULL").distinct()
 
 
+def short_list(wallets: DataFrame) -> list[str] | None:
+    """The wallets' addresses if they are few, else None. A DataFrame is asked only once."""
+    most = int(wallets.sparkSession.conf.get(SHORT_LIST_SETTING, str(SHORT_LIST)))
+    if not most or _SHORT_LIST_BYTES < estimated_bytes(wallets) < _UNKNOWN_BYTES:
+        return None
+    known = _leading.setdefault(wallets, {})
+    if most not in known:
+        known[most] = [row.wallet for row in wallets.take(most + 1)]
+    return known[most] if len(known[most]) <= most else None
+
+
 def require_an_address(wallet_files: DataFrame) -> None:
     """Stop a job that would otherwise save empty results because no file holds an address."""
     if wallet_files.where(stripped("content").isNotNull()).isEmpty():

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import UNITS
-from chaintally.operators.joins import fits_broadcast, lookup
+from chaintally.operators.addresses import short_list
+from chaintally.operators.joins import fits_broadcast, lookup, prefiltered
 from chaintally.sources.ledger import OUTPOINT, Ledger
+from chaintally.sources.scratch import written
 
 # Aggregates over the legs of one owner in one tx. The optimizer drops those that go unused.
 COIN_FLOW = {
@@ -20,6 +22,10 @@ COIN_FLOW = {
 
 
 def _paid_to(ledger: Ledger, outputs: DataFrame, wallets: DataFrame) -> DataFrame:
+    if (listed := short_list(wallets)) is not None:
+        return outputs.where(F.col("address").isin(listed)).selectExpr(
+            "address AS wallet", "* EXCEPT (address)"
+        )
     tracked = wallets.selectExpr("wallet AS address")
     return lookup(
         outputs, tracked, "address", "left_semi", spread_by="output_id", measured_on=ledger.outputs
@@ -27,7 +33,10 @@ def _paid_to(ledger: Ledger, outputs: DataFrame, wallets: DataFrame) -> DataFram
 
 
 def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
-    """``wallet, output_id, tx_id, out_index, value`` of the outputs paid to tracked wallets."""
+    """``wallet, output_id, tx_id, out_index, value`` of the outputs paid to tracked wallets.
+
+    A short list is pushed down to the scan, where a snapshot's Bloom filters skip most row groups.
+    """
     return _paid_to(ledger, ledger.outputs, wallets)
 
 
@@ -76,20 +85,36 @@ def wallet_legs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
     return legs(ledger, _paid_to(ledger, ledger.linked_outputs, wallets))
 
 
+def _thinned_to(rows: DataFrame, tx_column: str, txs: DataFrame) -> DataFrame:
+    """Get rows ready for a join to stored txs, unless that join will broadcast them anyway."""
+    if fits_broadcast(txs):
+        return rows
+    return prefiltered(rows, txs.selectExpr(f"tx_id AS {tx_column}"), txs.count())
+
+
+def inputs_of(ledger: Ledger, txs: DataFrame) -> DataFrame:
+    """The inputs of a stored table of txs, once per row of it and with its other columns."""
+    inputs = _thinned_to(ledger.inputs, "spent_by", txs)
+    return inputs.join(txs.withColumnRenamed("tx_id", "spent_by"), "spent_by")
+
+
 def wallet_legs_in(ledger: Ledger, wallets: DataFrame, txs: DataFrame) -> DataFrame:
     """The :func:`wallet_legs` in a stored table of txs, once per row of it and with its columns.
 
-    The inputs are cut down to those txs first. One join then picks the outputs that the txs make
-    or spend, and only those are compared with the wallets.
+    The inputs are cut down to those txs at their scan. The txs that are left, spending or spent
+    from, then cut down the outputs at theirs. What is shuffled so grows with the given txs and not
+    with the ledger.
     """
     if "spent_by" in ledger.linked_outputs.columns:
-        return wallet_legs(ledger, wallets).join(txs, "tx_id")
-    spent = ledger.inputs.join(txs.withColumnRenamed("tx_id", "spent_by"), "spent_by")
-    spent = spent.withColumnRenamed("out_index", "spent_index")
+        touched = _thinned_to(all_legs(ledger), "tx_id", txs)
+        return _paid_to(ledger, touched, wallets).join(txs, "tx_id")
+    spent = inputs_of(ledger, txs).withColumnRenamed("out_index", "spent_index")
     wanted = spent.unionByName(txs, allowMissingColumns=True)
     if fits_broadcast(ledger.inputs) and fits_broadcast(txs):
-        wanted = F.broadcast(wanted)
-    touched = ledger.outputs.join(wanted, "tx_id")
+        touched = ledger.outputs.join(F.broadcast(wanted), "tx_id")
+    else:
+        wanted = written(wanted)
+        touched = _thinned_to(ledger.outputs, "tx_id", wanted).join(wanted, "tx_id")
     touched = touched.where("spent_index IS NULL OR spent_index = out_index").selectExpr(
         "* EXCEPT (tx_id, out_index, spent_by, spent_index)",
         "coalesce(spent_by, tx_id) AS tx_id",

@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.operators.bloom import bloom_split
 from chaintally.operators.frequent import frequent_items
 
 # Watchlists and rules are written by hand. Up to this size they are always broadcast.
@@ -67,12 +68,13 @@ def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataF
 
 
 def prefiltered(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Thin out a large table before joining it to a batch's ``keys``. Every match is kept.
+    """Thin out a large table before joining it to stored ``keys``. Every match is kept.
 
-    If the keys are few, their hashes are broadcast to the scan, so little else is shuffled.
+    The scan gets the keys' hashes if they are few, and else a Bloom filter of bounded size, so
+    little besides the matches is shuffled.
     """
     if not few_enough_to_broadcast(rows.sparkSession, key_count):
-        return rows
+        return bloom_split(rows, keys, key_count)[0]
     key_hash = F.xxhash64(*keys.columns)
     hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
     return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
@@ -83,6 +85,17 @@ def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame
     return prefiltered(rows, keys, key_count).join(keys, keys.columns, "left_semi")
 
 
+def rows_not_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of a large table that agree with none of some stored ``keys``.
+
+    If the keys are too many to broadcast, only the rows that may agree with one are shuffled.
+    """
+    if few_enough_to_broadcast(rows.sparkSession, key_count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    doubtful, clear = bloom_split(rows, keys, key_count)
+    return doubtful.join(keys, keys.columns, "left_anti").unionByName(clear)
+
+
 @dataclass(frozen=True)
 class Salt:
     """Which keys of a table are too heavy for one task, and over how many tasks to spread them."""

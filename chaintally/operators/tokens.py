@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import fits_broadcast, lookup, rows_matching
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import measuring, written
 
 
 def token_names(ledger: Ledger) -> DataFrame:
@@ -28,6 +29,20 @@ def mint_route(ledger: Ledger) -> DataFrame:
     return minted.selectExpr("mint_id AS ident", "ident AS mint_route_ident")
 
 
+def narrow_tokens(ledger: Ledger, outputs: DataFrame) -> tuple[Ledger, DataFrame]:
+    """A ledger with the tokens of only some outputs, and those outputs, both stored.
+
+    The other tokens are dropped at the scan, so they are neither shuffled nor grouped. A token
+    table that is small enough to broadcast is not worth the two writes, and stays whole.
+    """
+    if fits_broadcast(ledger.tokens):
+        return ledger, outputs
+    outputs, count = measuring(written, outputs, "count(*)")
+    touched = outputs.selectExpr("output_id AS tx_out_id")
+    tokens = rows_matching(ledger.table("ma_tx_out"), touched, count)
+    return ledger.replacing(ma_tx_out=written(tokens)), outputs
+
+
 def with_token_summary(ledger: Ledger, outputs: DataFrame, *, largest: bool = False) -> DataFrame:
     """Add ``token_rows`` and ``token_total``, over all tokens of an output; null without any.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import label_by_sign, whole_coins
 from chaintally.functions.times import date_text, minute_text
-from chaintally.operators.flows import wallet_legs_in
 from chaintally.operators.programs import (
     COIN_AIRDROP,
     STAKING,
@@ -26,7 +25,7 @@ from chaintally.operators.saved_lines import (
     saved_hashes,
     tracked_lines,
 )
-from chaintally.plans.rewards.measures import classic_measures
+from chaintally.plans.rewards.measures import classic_measures_in
 from chaintally.sources import files
 from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
@@ -80,9 +79,8 @@ def measured_saved_txs(
     """
     matches = written(classic_matches(ledger, watchlist, *programs))
     saved = saved_hashes(tracked_lines(history, wallets)).join(ledger.with_time(matches), "txid")
-    legs = wallet_legs_in(ledger, wallets, matches.drop("role"))
     wanted = [] if coin_only else [name for each in programs for name in _TOKEN_MEASURES[each]]
-    measures = classic_measures(ledger, legs, "wallet", "program", wanted=wanted)
+    measures = classic_measures_in(ledger, wallets, matches.drop("role"), wanted)
     return saved.join(measures, ["wallet", "tx_id", "program"], "left").fillna(0)
 
 

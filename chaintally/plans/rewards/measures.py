@@ -21,10 +21,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from chaintally.operators.flows import coin_flows, wallet_legs
+from chaintally.operators.flows import coin_flows, wallet_legs_in
 from chaintally.operators.joins import config_table
-from chaintally.operators.tokens import with_token_summary
+from chaintally.operators.tokens import narrow_tokens, with_token_summary
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import written
 
 _TOKEN_MEASURES = {
     "weighted_net": "sum(if(is_spend, -value, value) * int(coalesce(token_rows, 1)))",
@@ -45,6 +46,16 @@ def classic_measures(
     return coin_flows(legs, *keys, **{name: _TOKEN_MEASURES[name] for name in wanted})
 
 
+def classic_measures_in(
+    ledger: Ledger, wallets: DataFrame, txs: DataFrame, wanted: Collection[str] = _TOKEN_MEASURES
+) -> DataFrame:
+    """The :func:`classic_measures` per wallet and row of a stored table of txs."""
+    legs = wallet_legs_in(ledger, wallets, txs)
+    if wanted:
+        ledger, legs = narrow_tokens(ledger, legs)
+    return classic_measures(ledger, legs, "wallet", *txs.drop("tx_id").columns, wanted=wanted)
+
+
 def exact_measures(
     ledger: Ledger, wallets: DataFrame, matches: DataFrame, rules: DataFrame
 ) -> DataFrame:
@@ -52,9 +63,10 @@ def exact_measures(
 
     ``reward_net`` is in base units of the rule's ``asset_ident``, and 0 without a rule or asset.
     """
+    ledger, legs = narrow_tokens(ledger, wallet_legs_in(ledger, wallets, written(matches)))
     reward_assets = config_table(rules.selectExpr("program", "role", "asset_ident AS ident"))
     reward_tokens = ledger.tokens.join(reward_assets, "ident").drop("ident")
-    legs = with_token_summary(ledger, wallet_legs(ledger, wallets).join(matches, "tx_id"))
+    legs = with_token_summary(ledger, legs)
     return coin_flows(
         legs.join(reward_tokens, ["output_id", "program", "role"], "left"),
         "wallet",

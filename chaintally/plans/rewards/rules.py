@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import COIN_DECIMALS, label_by_sign, whole_coins, whole_tokens
 from chaintally.functions.times import date_text, minute_text
-from chaintally.operators.flows import wallet_legs
 from chaintally.operators.joins import config_table
 from chaintally.operators.programs import watched_outputs
-from chaintally.plans.rewards.measures import classic_measures, exact_measures
+from chaintally.plans.rewards.measures import classic_measures_in, exact_measures
 from chaintally.sources.csv_files import save_report_per
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import written
 
 # For each measure that a rule can name, the columns that give its coin and its token amount.
 _CLASSIC_AMOUNTS = {
@@ -92,8 +92,8 @@ def classic_ledger(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """Every program tx with an output to a wallet, under the classic measures."""
-    legs = wallet_legs(ledger, wallets).join(winning_roles(ledger, watchlist, rules), "tx_id")
-    measured = classic_measures(ledger, legs, "wallet", "program", "role").where("receives")
+    matches = written(winning_roles(ledger, watchlist, rules))
+    measured = classic_measures_in(ledger, wallets, matches).where("receives")
     coin = whole_coins(_units(_CLASSIC_AMOUNTS, "coin"))
     tokens = whole_coins(_units(_CLASSIC_AMOUNTS, "token"))
     return _apply_rules(ledger, measured, rules, coin, tokens)

@@ -3,9 +3,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chaintally import Inputs, build_session
-from tests.ledgers import LedgerBuilder, untidy_ledger, worked_ledger
+from chaintally.operators.addresses import SHORT_LIST_SETTING
+from tests.ledgers import LONG_CHAIN_TXS, LedgerBuilder, long_chain, untidy_ledger, worked_ledger
 from tests.support import settings
 
 
@@ -33,6 +35,7 @@ def as_if_large(spark):
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        SHORT_LIST_SETTING: "0",
     }
     with settings(spark, large):
         yield
@@ -60,6 +63,11 @@ def worked_dir(tmp_path_factory) -> str:
     return worked_ledger().write(tmp_path_factory.mktemp("worked"))
 
 
+@pytest.fixture(scope="session")
+def long_dir(spark, tmp_path_factory) -> str:
+    return long_chain(spark, tmp_path_factory.mktemp("long"), LONG_CHAIN_TXS)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return LedgerBuilder().wallets("w").write(tmp_path_factory.mktemp("empty"))
@@ -80,3 +88,25 @@ def untidy(spark, untidy_dir) -> Inputs:
 def load(spark, tmp_path_factory):
     """Turns a built ledger into job inputs."""
     return lambda built: Inputs.in_folder(spark, built.write(tmp_path_factory.mktemp("ledger")))
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(frame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def stored_steps(spark, monkeypatch) -> list:
+    """Gathers the frames that a job writes as Parquet on its way, so that tests can inspect them."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return steps

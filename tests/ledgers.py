@@ -9,12 +9,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from chaintally.sources.schemas import TABLES
 
 HEADER = "tx_hash,block_id,timestamp"
 BADGE_POLICY = b"\x09" * 28
 LARGEST_AMOUNT = 2**64 - 1
+LONG_CHAIN_TXS = 100_000
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -256,3 +259,29 @@ def untidy_ledger(seed: int, txs: int = 400) -> LedgerBuilder:
         if table in ("chain_block", "tx", "tx_out", "tx_in"):
             del rows[: len(rows) // 30]
     return built
+
+
+def long_chain(spark: SparkSession, folder: Path, txs: int) -> str:
+    """A chain in which each tx spends the change of the one before, and pays an address of its own.
+
+    One tx in 100 belongs to the staking program and pays the wallet ``member``. Every output has a
+    token, and the tables lie in chain order.
+    """
+    built = LedgerBuilder().wallets("member").watch("staking", "token", "treasury")
+    built.rule("staking", "token", "coin_and_tokens", asset=1).rows.update(
+        multi_asset=[(1, BADGE_POLICY, b"T")], ma_tx_mint=[(1, 1, 1, 0)]
+    )
+    payee = "if(id % 200 < 2, if(id % 2 = 0, 'member', 'treasury'), md5(string(id)))"
+    made = {
+        "chain_block": (txs // 10, "id", "TIMESTAMP_NTZ'2024-01-01' + id * INTERVAL 1 MINUTE"),
+        "tx": (txs, "id", "unhex(sha2(string(id), 256))", "id div 10", "0"),
+        "tx_out": (2 * txs, "id", "id div 2", "int(id % 2)", payee, "id"),
+        "tx_in": (txs - 1, "id + 1", "id", "1"),
+        "ma_tx_out": (2 * txs, "id", "1", "id % 7"),
+    }
+    for table, (count, *columns) in made.items():
+        del built.rows[table]
+        schema = StructType.fromDDL(TABLES[table])
+        rows = spark.range(count, numPartitions=1).selectExpr(*columns).toDF(*schema.names)
+        rows.to(schema).write.parquet(f"{folder}/{table}.parquet")
+    return built.write(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,21 +21,25 @@ STATEMENTS = specs.statements()
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{files.table_path(folder, table)}'")
+            path = files.table_path(folder, table).replace("'", "''")
+            connection.sql(f"CREATE VIEW {table} AS FROM '{path}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
@@ -68,6 +73,27 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> int:
     return len(expected)
 
 
+def measured_run(frame: DataFrame, node_name: str, metric: str) -> tuple[int, int]:
+    """How many rows a frame has, and the total of a metric over the plan's nodes of some name."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        found = len(frame.collect())
+    total, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += map(node.children().apply, range(node.children().size()))
+        if re.fullmatch(node_name, node.nodeName()):
+            total += node.metrics().apply(metric).value()
+    return found, total
+
+
+def rows_found_and_read(frame: DataFrame) -> tuple[int, int]:
+    return measured_run(frame, "Scan parquet.*", "numOutputRows")
+
+
+def rows_found_and_shuffled(frame: DataFrame) -> tuple[int, int]:
+    return measured_run(frame, "Exchange", "shuffleRecordsWritten")
+
+
 def csv_rows(folder: Path | str) -> tuple[list[str], list[list[str]]]:
     """The header that all CSV files in a folder share, and their rows in file order."""
     headers, rows = set(), []

@@ -10,7 +10,7 @@ from chaintally.operators.increments import spent_outputs
 from chaintally.sources import scratch, tables
 from chaintally.sources.files import exists
 from chaintally.sources.tables import AppendTable, KeyedTable
-from tests.support import rows_of, settings
+from tests.support import rows_found_and_read, rows_of
 
 ROWS = 400_000
 SCATTERED = "id IN (7, 200003, 399999)"
@@ -21,15 +21,6 @@ def small_tables_count_as_large(monkeypatch):
     monkeypatch.setattr(ranges, "BYTES_PER_RANGE", 1000)
 
 
-def rows_found_and_read(frame) -> tuple[int, int]:
-    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        found = len(frame.collect())
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    nodes = map(leaves.apply, range(leaves.size()))
-    scans = [node for node in nodes if "parquet" in node.nodeName()]
-    return found, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
 def test_old_and_new_outpoints_are_looked_up_without_those_between(spark, tmp_path):
     rows = spark.range(ROWS).selectExpr("id", "id div 2 AS tx_id", "int(id % 2) AS out_index")
     table = KeyedTable(spark, str(tmp_path), "tx_id bigint, out_index int", ["tx_id", "out_index"])

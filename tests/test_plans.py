@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 
-import pytest
-
+from chaintally.operators.addresses import SHORT_LIST_SETTING
+from chaintally.operators.flows import inputs_of
 from chaintally.operators.increments import around_txs
 from chaintally.operators.programs import participation, payouts, program_tx_ids
 from chaintally.operators.saved_lines import marks
@@ -15,16 +15,8 @@ from chaintally.plans.history.refresh import refresh_history, refresh_preview
 from chaintally.plans.history.saved import working_copy
 from chaintally.plans.history.scan import received_history
 from chaintally.plans.rewards import classic, rules
-from tests.support import csv_rows, rows_of
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+from chaintally.sources.scratch import written
+from tests.support import csv_rows, rows_of, settings
 
 
 def scanned_tables(plan: str) -> list[str]:
@@ -32,7 +24,8 @@ def scanned_tables(plan: str) -> list[str]:
 
 
 def test_a_history_reads_only_the_columns_it_needs(worked, plan_of):
-    plan = plan_of(received_history(worked.ledger, worked.wallets))
+    with settings(worked.spark, {SHORT_LIST_SETTING: "0"}):
+        plan = plan_of(received_history(worked.ledger, worked.wallets))
     assert "ReadSchema: struct<tx_id:bigint,address:string>" in plan
     assert scanned_tables(plan) == ["chain_block", "tx", "tx_out", "wallet_files"]
 
@@ -45,16 +38,17 @@ def test_the_coin_report_reads_no_token_table(untidy, plan_of):
     assert "tx_in" in tables and not {"ma_tx_out", "ma_tx_mint", "multi_asset"} & set(tables)
 
 
-def test_at_scale_only_the_watchlist_is_broadcast(worked, as_if_large, plan_of):
+def test_at_scale_only_the_watchlist_and_a_bloom_filter_are_broadcast(worked, as_if_large, plan_of):
     plan = plan_of(program_tx_ids(worked.ledger, worked.watchlist))
     plan += plan_of(payouts(worked.ledger, worked.wallets, worked.watchlist))
-    assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert broadcast == ["program", "_bloom_page"]
     assert "_salt" in plan
 
 
-def test_the_reward_ledger_stays_in_the_jvm_and_joins_by_key(worked, as_if_large, plan_of):
+def test_the_reward_ledger_stays_in_the_jvm(worked, as_if_large, plan_of, stored_steps):
     rows = rules.classic_ledger(worked.ledger, worked.wallets, worked.watchlist, worked.rules)
-    plan = plan_of(rows)
+    plan = "".join(map(plan_of, [*stored_steps, rows]))
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert scanned_tables(plan).count("tx_in") == scanned_tables(plan).count("ma_tx_out") == 1
 
@@ -65,7 +59,9 @@ def test_inputs_are_cut_to_stored_program_txs_before_the_outputs(untidy, as_if_l
     for plan in map(plan_of, (report, participation(*tables))):
         scanned = scanned_tables(plan)
         assert scanned.count("tx_out") == 1 and "watchlist_lines" not in scanned
-        assert re.search(r"(?s)tx_in\.parquet.*?hashpartitioning\((\w+)", plan)[1] == "spent_by"
+        assert "tx_in" not in scanned and "_bloom_words" in plan
+    plan = plan_of(inputs_of(untidy.ledger, written(program_tx_ids(*tables[::2]))))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"_bloom_page", "spent_by"}
 
 
 def test_a_refresh_reads_stored_marks_and_no_saved_line(untidy):
