@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import closing
-from urllib.parse import unquote
+from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def resolved(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute path that a path stands for in this session."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
+def plain_path(uri: str) -> str:
+    """The path in a URI, without escapes."""
+    return unquote(urlsplit(uri).path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. A file system that cannot answer raises."""
     system, location = _locate(spark, path)
@@ -56,6 +70,23 @@ def read_bytes(spark: SparkSession, uri: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_bytes(spark, path.replace("%", "%25")))
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, failing if it is already there."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def count_read_by(rows: DataFrame) -> int:
+    """How many files a table is read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = _locate(spark, path)

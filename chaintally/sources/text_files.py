@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,31 +9,17 @@ from chaintally.errors import InputError
 from chaintally.functions.text import stripped
 from chaintally.operators.joins import lookup
 from chaintally.operators.running import running
-from chaintally.sources import files
+from chaintally.sources.file_trees import PLAIN_PATH, whole_files
 from chaintally.sources.schemas import PROGRAM_RULES
 from chaintally.sources.scratch import checkpoint
 
-_ADDRESS_FILE_BYTES = 2**16
-_FOLDER = "regexp_extract(path, '^(.*)/', 1)"
+_FOLDER = "regexp_extract(path, '(?s)^(.*)/', 1)"
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path, content`` of every file; the content is null unless it is UTF-8.
-
-    Spark's reader passes over empty files and names that start with ``_`` or ``.``. Those are found
-    in a listing and read one by one, unless they are far too long to be an address.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    visible = {urlsplit(uri).path for uri in found.inputFiles()}
-    passed_over = [
-        (uri, files.read_bytes(spark, uri) if size <= _ADDRESS_FILE_BYTES else None)
-        for uri, size in files.walk(spark, path)
-        if size == 0 or urlsplit(uri).path not in visible
-    ]
-    rows = found.where("length > 0").selectExpr("_metadata.file_path AS path", "content")
-    if passed_over:
-        rows = rows.union(spark.createDataFrame(passed_over, "path string, content binary"))
-    return rows.selectExpr("path", "try_validate_utf8(string(content)) AS content")
+    """``path, content`` of every file; the content is null unless it can be read as UTF-8."""
+    as_text = "try_validate_utf8(string(content)) AS content"
+    return whole_files(spark, path).selectExpr("path", as_text)
 
 
 def read_wallet_files(spark: SparkSession, path: str) -> DataFrame:
@@ -46,10 +30,9 @@ def read_wallet_files(spark: SparkSession, path: str) -> DataFrame:
 def read_watchlist_files(spark: SparkSession, folder: str) -> DataFrame:
     """``program, role, line`` from the files ``<folder>/<program>/<role>.addr``."""
     lines = spark.read.text(f"{folder}/*/*.addr")
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return lines.selectExpr(
-        f"regexp_extract({path}, '([^/]+)/[^/]+$', 1) AS program",
-        f"regexp_extract({path}, '([^/]+)[.]addr$', 1) AS role",
+        f"regexp_extract({PLAIN_PATH}, '([^/]+)/[^/]+$', 1) AS program",
+        f"regexp_extract({PLAIN_PATH}, '([^/]+)[.]addr$', 1) AS role",
         "value AS line",
     )
 
@@ -70,7 +53,7 @@ def read_history_files(spark: SparkSession, histories: str, addresses: str) -> D
     arguments are globs that match one file per folder. Long files are read in parallel.
     """
     lines = spark.read.text(histories).selectExpr(
-        "_metadata.file_path AS path",
+        f"{PLAIN_PATH} AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line",
