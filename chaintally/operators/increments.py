@@ -13,10 +13,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.addresses import short_list
 from chaintally.operators.joins import prefiltered
-from chaintally.operators.ranges import Ranges
+from chaintally.operators.ranges import Ranges, worth_narrowing
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint, measuring
+from chaintally.sources.scratch import checkpoint, measuring, written
 
 _CHAIN_STRETCHES = 1000
 
@@ -78,6 +79,16 @@ def around_outputs(ledger: Ledger, outputs: DataFrame) -> Ledger:
     return _with_txs(ledger, nearby_txs).replacing(tx_out=outputs)
 
 
+def around_wallets(ledger: Ledger, wallets: DataFrame) -> Ledger:
+    """A ledger for dating what a short list of wallets received; the whole one for a long list."""
+    if (listed := short_list(wallets)) is None:
+        return ledger
+    outputs = ledger.table("tx_out").where(F.col("address").isin(listed))
+    if worth_narrowing(ledger.txs):
+        return around_outputs(ledger, written(outputs))
+    return ledger.replacing(tx_out=outputs)
+
+
 def spent_outputs(ledger: Ledger, sources: DataFrame, count: int) -> DataFrame:
     """The ``tx_out`` rows of the ``count`` txs in ``sources``, and possibly some near them."""
     return prefiltered(_near(ledger.table("tx_out"), "tx_id", sources, "tx_id"), sources, count)

@@ -11,10 +11,10 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.increments import tx_floor
+from chaintally.operators.increments import around_wallets, tx_floor
 from chaintally.operators.joins import fits_broadcast, lookup, prefiltered
 from chaintally.plans.history.scan import HISTORY_LAYOUT
-from chaintally.sources.history_folder import HISTORY_COLUMNS
+from chaintally.sources.history_folder import HISTORY_COLUMNS, HistoryFolder
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring
@@ -46,6 +46,7 @@ def _date_recent(ledger: Ledger, outputs: DataFrame) -> DataFrame:
 
 def rows_above_mark(ledger: Ledger, wallets: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
+    ledger = around_wallets(ledger, wallets)
     outputs = lookup(
         ledger.outputs.selectExpr("address AS wallet", "tx_id"),
         marked_wallets(wallets, marks),
@@ -66,7 +67,14 @@ def refresh_history(inputs: Inputs, run_id: str | None = None) -> DataFrame:
     The write is labelled with ``run_id``, if there is one.
     """
     folder, wallets = inputs.history_folder, inputs.required_wallets
-    fresh = rows_above_mark(inputs.ledger, wallets, folder.marks()).drop("tx_id")
+    return refresh_folder(folder, inputs.ledger, wallets, run_id)
+
+
+def refresh_folder(
+    folder: HistoryFolder, ledger: Ledger, wallets: DataFrame, run_id: str | None = None
+) -> DataFrame:
+    """Like :func:`refresh_history`, for a ledger and wallets that are already open."""
+    fresh = rows_above_mark(ledger, wallets, folder.marks()).drop("tx_id")
     fresh, count = measuring(checkpoint, fresh, "count(*)")
     log.info("found %d new history rows", count)
     if count:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.text import lower_hex, stripped
+from chaintally.functions.text import stripped
 from chaintally.operators.joins import lookup
 from chaintally.operators.saved_lines import HEADER, parse_lines, saved_hashes
 from chaintally.sources.inputs import Inputs
@@ -37,14 +37,15 @@ def working_copy(inputs: Inputs) -> Inputs:
 
 def saved_txs(ledger: Ledger, history: DataFrame) -> DataFrame:
     """``wallet, txid, tx_id`` once for each saved hash that the ledger knows."""
-    known = ledger.txs.select(lower_hex("hash").alias("txid"), "tx_id")
-    return saved_hashes(history).join(known, "txid").select("wallet", "txid", "tx_id")
+    saved = saved_hashes(history)
+    known = ledger.tx_ids_near(saved.select("txid"))
+    return saved.join(known, "txid").select("wallet", "txid", "tx_id")
 
 
 def check_hashes(ledger: Ledger, history: DataFrame) -> DataFrame:
     """Each non-empty line's hash with its ``status``: invalid, unknown, repeat or ok."""
     lines = parse_lines(history.where("line != ''"))
-    known = ledger.txs.select(lower_hex("hash").alias("hex"), "tx_id")
+    known = ledger.tx_ids_near(lines.select("hex")).withColumnRenamed("txid", "hex")
     first_seen = (
         lines.where("hex IS NOT NULL")
         .groupBy("wallet", "hex")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.flows import wallet_outputs, wallet_txs
+from chaintally.operators.increments import around_wallets
 from chaintally.operators.running import running
 from chaintally.sources.csv_files import save_report
 from chaintally.sources.inputs import Inputs
@@ -20,6 +21,7 @@ def received_history(ledger: Ledger, wallets: DataFrame) -> DataFrame:
 
     A tx that pays a wallet twice appears twice, and one that only spends from it does not appear.
     """
+    ledger = around_wallets(ledger, wallets)
     return ledger.with_time(wallet_outputs(ledger, wallets)).selectExpr(*HISTORY_LAYOUT)
 
 

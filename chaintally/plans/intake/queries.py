@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans.intake import address_files, resolution, snapshot
+from chaintally.plans.intake import address_files, cut, resolution, snapshot
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import new_folder
 
@@ -14,6 +14,11 @@ def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.load_ledger(spark, data_dir, new_folder(spark, "snapshot"))
 
 
+def ledger_consistent_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the blocks that all tables hold completely, and count the rows kept and held back."""
+    return cut.cut_ledger(spark, data_dir, new_folder(spark, "snapshot"))
+
+
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the schemas of a ledger source and give its control totals, without copying it."""
     return snapshot.control_totals(snapshot.open_source(spark, data_dir))

@@ -11,16 +11,22 @@ from chaintally.sources.tables import save_table
 
 
 def resolved_inputs(ledger: Ledger) -> DataFrame:
-    """Every input with its output's address, value and token count; nulls if that is missing."""
-    outputs = with_token_summary(ledger, ledger.outputs).fillna({"token_rows": 0})
-    return ledger.inputs.join(outputs, OUTPOINT, "left").selectExpr(
+    """Every input with its output's address, value and token count; nulls if that is missing.
+
+    The outpoint join comes first, since on a bucketed snapshot it needs no shuffle.
+    """
+    resolved = ledger.inputs.join(ledger.outputs, OUTPOINT, "left")
+    # An input without an output looks up its own tx, so that such do not all meet under a null key.
+    keyed = resolved.withColumnRenamed("output_id", "found_id")
+    keyed = keyed.selectExpr("*", "coalesce(found_id, tx_id) AS output_id")
+    return with_token_summary(ledger, keyed).selectExpr(
         "tx_id AS source_tx_id",
         "out_index AS source_index",
         "spent_by AS spending_tx_id",
-        "output_id",
+        "found_id AS output_id",
         "address",
         "value",
-        "token_rows",
+        "if(found_id IS NULL, NULL, coalesce(token_rows, 0)) AS token_rows",
     )
 
 

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import asdict
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.amounts import UNITS
 from chaintally.operators.flows import with_spender
+from chaintally.sources.buckets import write_bucketed
 from chaintally.sources.checked import conform
 from chaintally.sources.database import read_database_table
-from chaintally.sources.files import table_path
-from chaintally.sources.ledger import LINKED_OUTPUTS, Ledger
+from chaintally.sources.files import table_path, write_json
+from chaintally.sources.ledger import (
+    LINKED_OUTPUTS,
+    OUTPOINT_COLUMNS,
+    RECORD_FILE,
+    Layout,
+    Ledger,
+    hash_index,
+)
 from chaintally.sources.schemas import LEDGER_TABLES
 from chaintally.sources.versions import VersionedFolder
+from chaintally.threads import concurrently
 
 # The source that stands for the configured database rather than a folder.
 DATABASE = "database"
 
+# A row group is the least that a search for an address can read.
+ROW_GROUP_ROWS = 200_000
+
 _AMOUNT_COLUMNS = {
     "tx": "fee",
     "tx_out": "value",
@@ -55,27 +66,55 @@ def control_totals(ledger: Ledger) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, LEDGER_TABLES))
 
 
+def _write_table(rows: DataFrame, root: str, table: str, layout: Layout) -> None:
+    """Write a table. Each row group gets a Bloom filter of its addresses, if it has any."""
+    options = {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        "parquet.bloom.filter.enabled#address": True,
+        "parquet.bloom.filter.expected.ndv#address": ROW_GROUP_ROWS,
+    }
+    options = options if "address" in rows.columns else {}
+    path, key = table_path(root, table), OUTPOINT_COLUMNS.get(table)
+    if layout.buckets and key:
+        write_bucketed(rows, path, key, layout.buckets, options)
+    else:
+        rows.write.options(**options).parquet(path)
+
+
+def write_snapshot(ledger: Ledger, folder: str, layout: Layout = Layout(), **notes) -> Ledger:
+    """Store a ledger as a folder's newest snapshot, with ``notes`` in its record, and open that.
+
+    It replaces the earlier snapshot only once its last table is complete.
+    """
+    tables = {table: ledger.table(table) for table in LEDGER_TABLES}
+    spark = ledger.txs.sparkSession
+    with VersionedFolder(spark, folder).commit("snapshot", full=True) as version:
+        root = version.path
+        copies = (partial(_write_table, rows, root, name, layout) for name, rows in tables.items())
+        concurrently(spark, *copies)
+        write_json(spark, f"{root}/{RECORD_FILE}", {"layout": asdict(layout), **notes})
+        copied = Ledger.read(spark, root)
+        if layout.link_spends:
+            _write_table(with_spender(copied, copied.outputs), root, LINKED_OUTPUTS, layout)
+        if layout.index_hashes:
+            hash_index(spark, root).write(copied.txs.select("hash", "tx_id"), spread_by="tx_id")
+    return Ledger.read(spark, root)
+
+
 def load_ledger(
-    spark: SparkSession, source: str, snapshot: str, link_spends: bool = False
+    spark: SparkSession,
+    source: str,
+    snapshot: str,
+    link_spends: bool = False,
+    buckets: int | None = None,
+    index_hashes: bool = False,
 ) -> DataFrame:
     """Copy all seven tables into the snapshot folder and return the control totals of the copy.
 
     The copy replaces the earlier snapshot only once its last table is complete. With
-    ``link_spends`` it also stores each output with the tx that spends it, and most jobs that read
-    the snapshot then skip their join of all outputs to all inputs.
+    ``link_spends`` most jobs that read it skip their join of all outputs to all inputs, and with
+    ``buckets`` they do it without a shuffle. With ``index_hashes`` a short history's hashes are
+    looked up without reading the txs.
     """
-    ledger = open_source(spark, source)
-    tables = {table: ledger.table(table) for table in LEDGER_TABLES}
-    with VersionedFolder(spark, snapshot).commit("snapshot", full=True) as version:
-
-        @inheritable_thread_target(spark)
-        def copy(table: str) -> None:
-            tables[table].write.parquet(table_path(version.path, table))
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(copy, tables))
-        if link_spends:
-            copied = Ledger.read(spark, version.path)
-            linked = with_spender(copied, copied.outputs)
-            linked.write.parquet(table_path(version.path, LINKED_OUTPUTS))
-    return control_totals(Ledger.read(spark, snapshot))
+    layout = Layout(link_spends, buckets, index_hashes)
+    return control_totals(write_snapshot(open_source(spark, source), snapshot, layout))

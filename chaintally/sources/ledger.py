@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, cached_property
 
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.text import lower_hex
 from chaintally.functions.times import moment
+from chaintally.sources.buckets import read_bucketed
 from chaintally.sources.checked import read_table
-from chaintally.sources.files import exists, table_path
+from chaintally.sources.files import exists, read_json, table_path
+from chaintally.sources.key_index import KeyIndex
+from chaintally.sources.schemas import LEDGER_TABLES
 from chaintally.sources.versions import VersionedFolder
 
 # An output is known by the tx that made it and its place in that tx.
@@ -25,6 +29,46 @@ _LINKED_SCHEMA = (
     "spent_by bigint"
 )
 
+# The columns that hold an outpoint in the index's own tables.
+OUTPOINT_COLUMNS = {"tx_out": ["tx_id", "index"], "tx_in": ["tx_out_id", "tx_out_index"]}
+
+# The file in which a snapshot says how it was made.
+RECORD_FILE = "_snapshot.json"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Work that a snapshot does once, so that the jobs that read it need not.
+
+    ``link_spends`` stores each output again with the tx that spends it. ``buckets`` instead files
+    outputs and inputs alike by outpoint, so that joining them takes no shuffle and no more space.
+    ``index_hashes`` stores each tx's id by its hash.
+    """
+
+    link_spends: bool = False
+    buckets: int | None = None
+    index_hashes: bool = False
+
+
+def hash_index(spark: SparkSession, root: str) -> KeyIndex:
+    """``hash, tx_id`` of a snapshot whose layout has ``index_hashes``."""
+    return KeyIndex(spark, f"{root}/tx_hashes", "hash binary, tx_id bigint", "hash")
+
+
+def _newest(spark: SparkSession, folder: str) -> str:
+    snapshots = VersionedFolder(spark, folder).current()
+    return snapshots[-1].path if snapshots else folder
+
+
+def _record_in(spark: SparkSession, root: str) -> dict:
+    path = f"{root}/{RECORD_FILE}"
+    return read_json(spark, path) if exists(spark, path) else {}
+
+
+def snapshot_record(spark: SparkSession, folder: str) -> dict:
+    """What the newest snapshot in a folder says about itself; nothing for exported tables."""
+    return _record_in(spark, _newest(spark, folder))
+
 
 class Ledger:
     """The seven tables of a chain index, each opened when it is first used.
@@ -33,25 +77,50 @@ class Ledger:
     every table, so tables are joined by name.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], linked: DataFrame | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        linked: DataFrame | None = None,
+        hashes: KeyIndex | None = None,
+    ):
         self.table = cache(open_table)
-        self._linked = linked
+        self._linked, self._hashes = linked, hashes
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Ledger:
         """Open a folder of exported Parquet tables, or the newest snapshot in a snapshot folder."""
-        snapshots = VersionedFolder(spark, folder).current()
-        root = snapshots[-1].path if snapshots else folder
+        root = _newest(spark, folder)
+        layout = Layout(**_record_in(spark, root).get("layout", {}))
+
+        def open_table(name: str) -> DataFrame:
+            path, key = table_path(root, name), OUTPOINT_COLUMNS.get(name)
+            if layout.buckets and key:
+                return read_bucketed(spark, path, LEDGER_TABLES[name], key, layout.buckets)
+            return read_table(spark, path, name)
+
         linked = table_path(root, LINKED_OUTPUTS)
         return cls(
-            lambda name: read_table(spark, table_path(root, name), name),
+            open_table,
             spark.read.schema(_LINKED_SCHEMA).parquet(linked) if exists(spark, linked) else None,
+            hash_index(spark, root) if layout.index_hashes else None,
         )
 
     def replacing(self, **tables: DataFrame) -> Ledger:
         """This ledger with some tables swapped, for instance for one batch of a feed."""
-        linked = None if tables.keys() & {"tx_out", "tx_in"} else self._linked
-        return Ledger(lambda name: tables[name] if name in tables else self.table(name), linked)
+        return Ledger(
+            lambda name: tables[name] if name in tables else self.table(name),
+            None if tables.keys() & {"tx_out", "tx_in"} else self._linked,
+            None if "tx" in tables else self._hashes,
+        )
+
+    def tx_ids_near(self, txids: DataFrame) -> DataFrame:
+        """``txid, tx_id`` of at least the txs in a column of hex hashes, to be joined to those.
+
+        With an index of hashes, a short list reads a page per hash and nothing of the txs.
+        """
+        hashes = txids.select(F.unhex(txids.columns[0]).alias("hash"))
+        txs = self.txs if self._hashes is None else self._hashes.near(hashes)
+        return txs.select(lower_hex("hash").alias("txid"), "tx_id")
 
     def during(self, since: datetime | None = None, until: datetime | None = None) -> Ledger:
         """This ledger with only the blocks from ``since`` up to, but not including, ``until``.

@@ -21,14 +21,15 @@ from chaintally.operators.joins import rows_matching
 from chaintally.operators.ranges import Ranges, worth_narrowing
 from chaintally.sources.files import no_rows
 from chaintally.sources.scratch import checkpoint, measuring
-from chaintally.sources.versions import Version, VersionedFolder
+from chaintally.sources.versions import Version, VersionedFolder, due_for_compaction
 
 # Once this many versions have piled up, the newer ones are rewritten as one.
 COMPACT_AFTER = 24
+# A page is the least that a lookup can read.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 32 * 2**20}
 
 _COMPACTION = "compaction"
 _LOCATOR = "_locator"
-_SMALL_PAGES = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 32 * 2**20}
 
 
 def _locator(key: StructType) -> Column:
@@ -38,18 +39,6 @@ def _locator(key: StructType) -> Column:
     return F.expr(f"shiftleft(bigint(hash({key[0].name})), 30) + hash({', '.join(key.names)})")
 
 
-def _due_for_compaction(versions: list[Version]) -> list[Version]:
-    """The versions from the oldest one on that holds no more writes than all later ones together.
-
-    A row is so rewritten only when its version at least doubles, a logarithmic number of times.
-    """
-    if len(versions) < COMPACT_AFTER:
-        return []
-    newest = versions[-1].number
-    small = (v.number - v.first < newest - v.number for v in versions)
-    return versions[next((i for i, is_small in enumerate(small) if is_small), -2) :]
-
-
 class AppendTable:
     """A table whose rows never change once they are stored."""
 
@@ -115,14 +104,14 @@ class AppendTable:
         if self.key:
             rows = rows.withColumn(_LOCATOR, _locator(self._key_schema))
             rows = rows.sortWithinPartitions(_LOCATOR)
-        rows.write.options(**_SMALL_PAGES).parquet(version.path)
+        rows.write.options(**SMALL_PAGES).parquet(version.path)
 
     def _compacted(self, versions: Sequence[Version], is_whole: bool) -> DataFrame:
         return self._scan(versions)
 
     def _compact(self) -> None:
         current = self.versions.current()
-        if due := _due_for_compaction(current):
+        if due := due_for_compaction(current, COMPACT_AFTER):
             rows = self._compacted(due, due == current)
             if self.key:
                 rows = rows.repartitionByRange(_locator(self._key_schema))

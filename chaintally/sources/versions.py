@@ -8,10 +8,12 @@ the version that it opened. Each root folder takes one writer at a time.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+import time
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,7 @@ PAGE_MARKERS = 256
 
 _PAGES_HELD = 128
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
+_FOLDER = re.compile(r"version=\d+")
 _MARKER = re.compile(rf"(\d+)\.(full|part|from\d+)\.({_LABEL.pattern})")
 
 
@@ -42,6 +45,19 @@ def _version(root: str, number: int, kind: str, label: str) -> Version:
     return Version(number, first, label, f"{root}/version={number}")
 
 
+def due_for_compaction(versions: list[Version], most: int) -> list[Version]:
+    """None of fewer than ``most`` versions; else the newer ones, to be rewritten as one.
+
+    Those start at the oldest version that holds no more writes than all later ones together. A row
+    is so rewritten only when its version at least doubles, a logarithmic number of times.
+    """
+    if len(versions) < most:
+        return []
+    newest = versions[-1].number
+    small = (v.number - v.first < newest - v.number for v in versions)
+    return versions[next((i for i, is_small in enumerate(small) if is_small), -2) :]
+
+
 class Commits(Sequence[Version]):
     """A folder's finished writes, oldest first, read a page at a time.
 
@@ -82,12 +98,21 @@ class Commits(Sequence[Version]):
         later = (self._last_page - 1) * PAGE_MARKERS + len(self._last) if self._last_page else 0
         return len(self._first) + later
 
-    def __getitem__(self, index: int) -> Version:
+    def _place(self, index: int) -> tuple[int, int]:
         index = range(len(self))[index]
         if index < len(self._first):
-            return self._first[index]
-        pages_between, place = divmod(index - len(self._first), PAGE_MARKERS)
-        return self._page(pages_between + 1)[place]
+            return 0, index
+        return divmod(index - len(self._first) + PAGE_MARKERS, PAGE_MARKERS)
+
+    def __getitem__(self, index: int) -> Version:
+        page, place = self._place(index)
+        return (self._page(page) if page else self._first)[place]
+
+    def finished_at(self, index: int) -> float:
+        """When a write got its marker, in seconds since 1970 by the storage's clock."""
+        folder, start = self._folder(self._place(index)[0]), f"{self[index].number}."
+        name = next(name for name in files.names_in(self._spark, folder) if name.startswith(start))
+        return files.stamp_of(self._spark, f"{folder}/{name}")[1] / 1000
 
     def labelled(self, label: str) -> Iterator[Version]:
         """The writes with a label, oldest first."""
@@ -134,6 +159,45 @@ class VersionedFolder:
             )
         return content[::-1]
 
+    def is_outdated(self) -> bool:
+        """Whether another job has finished a write since this folder was opened."""
+        return len(Commits(self.spark, self.root)) != len(self.committed)
+
+    def _horizon(self) -> int:
+        return max(map(int, files.names_in(self.spark, f"{self.root}/_commits/horizon")), default=0)
+
+    def _retained(self, horizon: int) -> set[int]:
+        """The versions that made up the content at the horizon. Later content needs no others."""
+        after = bisect_right(self.committed, horizon, key=lambda version: version.number)
+        following = self.committed[after] if after < len(self.committed) else None
+        return {version.number for version in self.current(following)}
+
+    def expire(self, retention: timedelta) -> None:
+        """Give up the versions whose replacement has been complete for the ``retention`` period.
+
+        The newest write of that age becomes the *horizon*, which is recorded in one step. Whatever
+        it and earlier writes had replaced is expired. The folders themselves stay.
+        """
+        latest, writes = time.time() - retention.total_seconds(), range(len(self.committed))
+        old_enough = bisect_right(writes, latest, key=self.committed.finished_at)
+        if old_enough and (horizon := self.committed[old_enough - 1].number) > self._horizon():
+            files.create_folder(self.spark, f"{self.root}/_commits/horizon/{horizon}")
+
+    def expired_folders(self) -> dict[int, str]:
+        """The expired versions that are still in storage, and what stopped writes left among them."""
+        horizon, names = self._horizon(), files.names_in(self.spark, self.root)
+        stored = {int(name.removeprefix("version=")) for name in names if _FOLDER.fullmatch(name)}
+        expired = {number for number in stored if number < horizon} - self._retained(horizon)
+        return {number: f"{self.root}/version={number}" for number in expired}
+
+    def require_retained(self, versions: Sequence[Version]) -> None:
+        """Stop a reader of the past whose versions have expired, and so may be gone."""
+        horizon = self._horizon()
+        older = {version.number for version in versions if version.number < horizon}
+        # The horizon can lie beyond the writes that there were when this folder was opened.
+        if older and (expired := older - VersionedFolder(self.spark, self.root)._retained(horizon)):
+            raise InputError(f"version {min(expired)} of {self.root} has expired")
+
     @contextmanager
     def commit(
         self, label: str, *, full: bool = False, replacing_from: Version | None = None
