@@ -23,9 +23,9 @@ _KEY = ["wallet", "tx_hash"]
 def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> DataFrame:
     """One row per wallet and hash to insert, update or delete, with the ledger's block and time.
 
-    ``outputs`` is the number of rows that the tx should have. Unsaved txs above the wallet's mark
-    are left to the next refresh, unless an update raises the mark past them. No refresh would fetch
-    those, so they get the action ``catch_up``.
+    ``outputs`` is the number of rows that the tx should have. Unsaved txs are inserted up to the
+    wallet's mark, or up to the true block of a saved tx if that is higher, since an update can raise
+    the mark that far. Later ones are left to the next refresh.
     """
     tracked = tracked_lines(history, wallets)
     saved = (
@@ -36,6 +36,7 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
             F.expr("bool_or(saved_block IS NULL) AS unreadable"),
             F.expr("min(saved_block) AS lowest"),
             F.expr("max(saved_block) AS highest"),
+            F.expr("max(mark_block) AS marked"),
         )
     )
     paid = wallet_outputs(ledger, wallets).groupBy("wallet", "tx_id").count()
@@ -49,27 +50,23 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
         "block_id",
         "timestamp",
         "outputs",
+        "unreadable IS NOT NULL AND block_id > coalesce(marked, block_id - 1) AS is_ahead",
     )
-    differences = checkpoint(compared.where("action IS NOT NULL"))
-    updates = differences.where("action = 'update'")
-    raised = updates.groupBy("wallet").agg(F.expr("max(block_id) AS raised_mark"))
-    reach = marks(tracked).join(raised, "wallet", "left")
-    due = """CASE WHEN action != 'insert' OR block_id <= mark THEN action
-                  WHEN block_id <= raised_mark THEN 'catch_up' END"""
+    differences = checkpoint(compared.where("action IS NOT NULL OR is_ahead"))
+    ahead = differences.where("is_ahead").selectExpr("wallet", "block_id AS mark")
+    limits = marks(tracked).union(ahead).groupBy("wallet").agg(F.max("mark").alias("mark"))
     return (
-        lookup(differences, reach, "wallet", spread_by="tx_hash", sized_like=wallets)
-        .withColumn("action", F.expr(due))
-        .where("action IS NOT NULL")
-        .drop("mark", "raised_mark")
+        lookup(differences, limits, "wallet", spread_by="tx_hash", sized_like=wallets)
+        .where("action != 'insert' OR action = 'insert' AND block_id <= mark")
+        .drop("mark", "is_ahead")
     )
 
 
 def repair_history(inputs: Inputs) -> DataFrame:
     """Repair the history folder and return the faults that were mended.
 
-    The repaired history is one new version, so readers see all of the changes or none. An update
-    can raise a wallet's mark past txs that were waiting for a refresh. Those are no faults, but
-    they are saved too, and the list of changes stored with the version has them as ``catch_up``.
+    The repaired history is one new version, so readers see all of the changes or none. The list of
+    changes is stored with it.
     """
     folder = inputs.history_folder
     lines = checkpoint(folder.lines())
@@ -78,4 +75,4 @@ def repair_history(inputs: Inputs) -> DataFrame:
     corrected = repairs.where("action != 'delete'").selectExpr("*", "explode(sequence(1, outputs))")
     changes = repairs.drop("outputs")
     folder.rewrite(kept.select(*lines.columns), corrected, changes)
-    return changes.where("action != 'catch_up'")
+    return changes

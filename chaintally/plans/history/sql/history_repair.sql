@@ -6,5 +6,6 @@ SELECT DISTINCT wallet, tx_hash, 'update', block_id, timestamp
 FROM true_txs JOIN saved_lines USING (wallet, tx_hash) WHERE saved_block IS DISTINCT FROM block_id
 UNION ALL
 SELECT wallet, tx_hash, 'insert', block_id, timestamp
-FROM true_txs JOIN marks USING (wallet) ANTI JOIN saved_lines USING (wallet, tx_hash)
-WHERE block_id <= mark
+FROM true_txs t JOIN marks USING (wallet) ANTI JOIN saved_lines USING (wallet, tx_hash)
+WHERE block_id <= greatest(mark, (SELECT max(block_id) FROM true_txs s
+                                  JOIN saved_lines USING (wallet, tx_hash) WHERE s.wallet = t.wallet))

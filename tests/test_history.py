@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from chaintally.errors import InputError
 from chaintally.operators.saved_lines import marks
 from chaintally.plans.history.refresh import refresh_history, refresh_preview
-from chaintally.plans.history.repair import repair_history
+from chaintally.plans.history.repair import needed_repairs, repair_history
 from chaintally.plans.history.saved import import_history, working_copy
 from chaintally.plans.history.scan import complete_history, received_history, save_history
 from chaintally.sources.tables import KeyedTable
@@ -132,7 +132,7 @@ def test_a_repair_is_applied_whole_and_recorded(load):
 
 def test_txs_that_a_raised_mark_passes_over_are_saved_by_the_same_repair(load):
     inputs = working_copy(load(worked_ledger().history("w", HEADER, f"{txid(3)},1,{TIME}")))
-    faults = [(txid(1), "insert"), (txid(3), "update")]
+    faults = [(txid(1), "insert"), (txid(2), "insert"), (txid(3), "update")]
     assert rows_of(repair_history(inputs), "tx_hash", "action") == faults
     assert saved_lines(inputs) == {
         HEADER: 1,
@@ -140,11 +140,16 @@ def test_txs_that_a_raised_mark_passes_over_are_saved_by_the_same_repair(load):
         f"{txid(2)},2,2024-01-15 13:37:59": 2,
         f"{txid(3)},2,2024-01-15 13:37:59": 1,
     }
-    recorded = rows_of(inputs.history_folder.changes(), "tx_hash", "action")
-    assert recorded == in_order([*faults, (txid(2), "catch_up")])
+    assert rows_of(inputs.history_folder.changes(), "tx_hash", "action") == faults
     assert repair_history(inputs).count() == 0
 
 
+def test_a_sound_tx_in_the_headers_place_extends_a_repair_too(load):
+    inputs = load(worked_ledger().history("w", f"{txid(3)},2,{TIME}"))
+    repairs = needed_repairs(inputs.ledger, inputs.wallets, inputs.history)
+    assert rows_of(repairs, "tx_hash", "action") == [(txid(1), "insert"), (txid(2), "insert")]
+
+
 def test_an_import_quarantines_bad_lines_and_can_be_repeated(spark, load, tmp_path):
     digest = txid(1)
     good = [f"{digest},1,{TIME}", rf"\x{digest.upper()},2,{TIME},note"]
