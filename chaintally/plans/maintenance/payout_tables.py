@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.functions.times import moment
+from chaintally.operators.addresses import require_an_address
 from chaintally.operators.increments import around_blocks
 from chaintally.operators.joins import lookup
 from chaintally.operators.programs import payouts
@@ -44,7 +45,7 @@ _STRETCH = 1024
 
 def _payouts_during(inputs: Inputs, since: datetime | None, until: datetime | None) -> DataFrame:
     ledger = around_blocks(inputs.ledger, inputs.ledger.during(since, until).blocks)
-    return payouts(ledger, inputs.wallets, inputs.watchlist)
+    return payouts(ledger, inputs.required_wallets, inputs.watchlist)
 
 
 def upsert_payouts(
@@ -152,6 +153,7 @@ def merge_totals(
     and one that late ledger rows add, change or take away is put right. With neither bound, the
     period starts wherever the ledger has gained rows since the last such merge, however far back.
     """
+    require_an_address(inputs.wallet_files)
     stored = _Totals(inputs.spark, table)
     if since or until:
         stored.count(inputs, since, until)

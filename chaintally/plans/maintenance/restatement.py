@@ -58,4 +58,4 @@ class PayoutBook:
 def restate_payouts(inputs: Inputs, folder: str, edition: str) -> DataFrame:
     """Bring the payouts stored in ``folder`` to the present watchlist and return the changes."""
     book = PayoutBook(inputs.spark, folder)
-    return book.restate(inputs.ledger, inputs.wallets, inputs.watchlist, edition)
+    return book.restate(inputs.ledger, inputs.required_wallets, inputs.watchlist, edition)

@@ -94,5 +94,5 @@ def merge_unspent_outputs(
     """
     load = Load.undated(inputs.ledger) if undated else Load.of_period(inputs.ledger, since, until)
     stored = OpenOutputs(inputs.spark, table)
-    stored.apply(load, inputs.wallets, load_no)
+    stored.apply(load, inputs.required_wallets, load_no)
     return stored.of_wallets()

@@ -64,7 +64,7 @@ def predict_churn(inputs: Inputs, model_folder: str, cut: datetime) -> DataFrame
     ``label`` is 1 if the ledger shows no program tx of the wallet in that next horizon. It is there
     for judging the model, which sees nothing from the cut on.
     """
-    activity = program_activity(inputs.ledger, inputs.wallets, inputs.watchlist)
+    activity = program_activity(inputs.ledger, inputs.required_wallets, inputs.watchlist)
     rows = with_features(checkpoint(_standings(activity, cut)), FEATURES)
     regression = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4)
     past, present = rows.where("look_back > 0"), rows.where("look_back = 0")

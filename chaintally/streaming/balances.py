@@ -10,7 +10,7 @@ from chaintally.plans.maintenance.unspent import Load, OpenOutputs
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.tables import KeyedTable
-from chaintally.streaming.feeds import follow, rows_of, side_by_side
+from chaintally.streaming.feeds import follow_for_wallets, rows_of, side_by_side
 
 _BALANCES = (
     "wallet string, outputs bigint, received decimal(38,0), unspent_outputs bigint, "
@@ -30,9 +30,9 @@ def follow_balances(
     open_outputs = OpenOutputs(inputs.spark, f"{folder}/open_outputs")
     balances = KeyedTable(inputs.spark, f"{folder}/balances", _BALANCES, ["wallet"])
 
-    def take_batch(batch: DataFrame, batch_no: int) -> None:
+    def take_batch(batch: DataFrame, batch_no: int, current: Inputs) -> None:
         landed = Ledger(lambda table: rows_of(batch, table))
-        wallets = inputs.reopened().wallets
+        wallets = current.wallets
         touched = open_outputs.apply(Load(landed.outputs, landed.inputs), wallets, batch_no)
         step = f"(int(load_no = {batch_no}) - int(is_spent))"
         holdings = touched.where("wallet IS NOT NULL").selectExpr(
@@ -47,5 +47,6 @@ def follow_balances(
         )
         balances.merge(changes, f"batch-{batch_no}", {name: f"sum({name})" for name in _FIGURES})
 
-    follow(side_by_side(tx_out=outputs, tx_in=spends), folder, take_batch, every)
+    feeds = side_by_side(tx_out=outputs, tx_in=spends)
+    follow_for_wallets(feeds, inputs, folder, take_batch, every)
     return balances.read()

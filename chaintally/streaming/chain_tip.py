@@ -25,7 +25,7 @@ from chaintally.operators.running import running
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import checkpoint
 from chaintally.sources.tables import AppendTable
-from chaintally.streaming.feeds import follow
+from chaintally.streaming.feeds import follow_for_wallets
 
 CHAIN_EVENTS = "event_no bigint, event string, block_id bigint"
 
@@ -79,7 +79,7 @@ def follow_chain_tip(
         found = reported.read().where(wanted).join(void.distinct(), "event_no", "left")
         return found.fillna({"status": "live"})
 
-    def take_batch(delivered: DataFrame, batch_no: int) -> None:
+    def take_batch(delivered: DataFrame, batch_no: int, current: Inputs) -> None:
         label = f"batch-{batch_no}"
         earlier = journal.read(before=label)
         repeats = earlier.where(Ranges.of(delivered, "event_no", earlier).covers("event_no"))
@@ -96,8 +96,8 @@ def follow_chain_tip(
             withdrawn.write(entries(f"block_id > {fork}").where("status = 'live'"), label)
         if new_blocks:
             added = batch if fork is None else checkpoint(_surviving_blocks(batch))
-            reported.write(_entries_of(added, inputs.reopened()), label)
+            reported.write(_entries_of(added, current), label)
         journal.write(batch, label)
 
-    follow(events, folder, take_batch, every)
+    follow_for_wallets(events, inputs, folder, take_batch, every)
     return entries()

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
+from chaintally.operators.addresses import require_an_address
 from chaintally.operators.increments import Span
 from chaintally.sources.checked import read_table
 from chaintally.sources.files import names_in, table_path
+from chaintally.sources.inputs import Inputs
 from chaintally.sources.schemas import OPTIONAL_FEED_COLUMNS, TABLES
 from chaintally.sources.scratch import new_folder, scratch_scope
 
@@ -92,3 +94,25 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow_for_wallets(
+    stream: DataFrame,
+    inputs: Inputs,
+    folder: str,
+    take_batch: Callable[[DataFrame, int, Inputs], None],
+    every: str | None = None,
+) -> None:
+    """Like :func:`follow`, handing each batch the inputs as they are by then.
+
+    A batch taken without any wallet would be lost for good. So blank address files stop the stream,
+    before it starts or before the batch stores anything, and a restart takes that batch again.
+    """
+
+    def current() -> Inputs:
+        reopened = inputs.reopened()
+        require_an_address(reopened.wallet_files)
+        return reopened
+
+    current()
+    follow(stream, folder, lambda batch, batch_no: take_batch(batch, batch_no, current()), every)

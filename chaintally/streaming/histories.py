@@ -14,7 +14,7 @@ from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring
 from chaintally.sources.tables import AppendTable, KeyedTable
-from chaintally.streaming.feeds import follow, rows_of, side_by_side
+from chaintally.streaming.feeds import follow, follow_for_wallets, rows_of, side_by_side
 
 _HISTORY = "wallet string, tx_hash string, out_index int, block_id bigint, timestamp timestamp_ntz"
 _HELD_BACK = (
@@ -36,13 +36,12 @@ def follow_outputs(
     """
     history = AppendTable(inputs.spark, f"{folder}/history", _HISTORY)
 
-    def take_batch(batch: DataFrame, batch_no: int) -> None:
-        current = inputs.reopened()
+    def take_batch(batch: DataFrame, batch_no: int, current: Inputs) -> None:
         ledger = around_outputs(current.ledger, batch)
         rows = ledger.with_time(wallet_outputs(ledger, current.wallets))
         history.write(rows.selectExpr(*HISTORY_LAYOUT, "out_index"), f"batch-{batch_no}")
 
-    follow(outputs, folder, take_batch, every)
+    follow_for_wallets(outputs, inputs, folder, take_batch, every)
     return history.read()
 
 
@@ -68,11 +67,11 @@ def follow_separate_feeds(
     def waiting() -> DataFrame:
         return history.latest().where("timestamp IS NULL")
 
-    def take_batch(batch: DataFrame, batch_no: int) -> None:
+    def take_batch(batch: DataFrame, batch_no: int, current: Inputs) -> None:
         label, landed = f"batch-{batch_no}", Ledger(lambda table: rows_of(batch, table))
         seen_txs.write(landed.txs, label)
         seen_blocks.write(landed.blocks, label)
-        arrived = wallet_outputs(landed, inputs.reopened().wallets).drop("out_index", "value")
+        arrived = wallet_outputs(landed, current.wallets).drop("out_index", "value")
         pending = waiting().unionByName(arrived, allowMissingColumns=True)
         pending, count = measuring(checkpoint, pending, "count(*)")
         known_txs = seen_txs.look_up(pending.where("tx_hash IS NULL"), count).select(
@@ -91,7 +90,8 @@ def follow_separate_feeds(
         timestamp = F.expr("if(block_id IS NULL, NULL, tx_time)")
         history.write(with_block.withColumn("timestamp", timestamp), label)
 
-    follow(side_by_side(tx_out=outputs, tx=txs, chain_block=blocks), folder, take_batch, every)
+    feeds = side_by_side(tx_out=outputs, tx=txs, chain_block=blocks)
+    follow_for_wallets(feeds, inputs, folder, take_batch, every)
     rows = history.read().where("timestamp IS NOT NULL").unionByName(waiting())
     return rows.drop("tx_id").selectExpr(
         "*",

@@ -10,7 +10,7 @@ from chaintally.operators.increments import around_outputs, around_txs
 from chaintally.operators.programs import participation, program_outputs
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.tables import AppendTable, KeyedTable
-from chaintally.streaming.feeds import follow
+from chaintally.streaming.feeds import follow, follow_for_wallets
 
 _REWARD_FEED = (
     "wallet string, program string, txid string, tx_time timestamp_ntz, "
@@ -26,14 +26,13 @@ def follow_txs(txs: DataFrame, inputs: Inputs, folder: str, every: str | None =
     """Append the net coin for each wallet and program that a feed's ``tx`` rows touch."""
     feed = AppendTable(inputs.spark, f"{folder}/rewards", _REWARD_FEED)
 
-    def take_batch(batch: DataFrame, batch_no: int) -> None:
-        current = inputs.reopened()
+    def take_batch(batch: DataFrame, batch_no: int, current: Inputs) -> None:
         found = participation(around_txs(current.ledger, batch), current.wallets, current.watchlist)
         kind = F.expr("CASE WHEN net > 0 THEN 'gain' WHEN net < 0 THEN 'cost' ELSE 'even' END")
         rows = found.withColumns({"ada_amount": whole_coins("net"), "kind": kind})
         feed.write(rows, f"batch-{batch_no}")
 
-    follow(txs, folder, take_batch, every)
+    follow_for_wallets(txs, inputs, folder, take_batch, every)
     return feed.read()
 
 

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chaintally import Inputs
 from chaintally.errors import InputError
 from chaintally.plans.history.refresh import refresh_history
 from chaintally.plans.history.scan import save_history
+from chaintally.plans.maintenance.payout_tables import merge_totals, upsert_payouts
+from chaintally.plans.maintenance.restatement import restate_payouts
+from chaintally.plans.maintenance.unspent import merge_unspent_outputs
 from chaintally.plans.rewards.classic import write_classic_report
 from chaintally.plans.rewards.routine import refresh_and_report
 from chaintally.plans.rewards.rules import write_reward_ledger
 from chaintally.plans.valuation.income import write_income_statements
 from chaintally.sources.checked import read_table
 from chaintally.sources.schemas import TABLES
+from chaintally.streaming.balances import follow_balances
+from chaintally.streaming.chain_tip import CHAIN_EVENTS, follow_chain_tip
+from chaintally.streaming.feeds import follow_for_wallets, open_feed
+from chaintally.streaming.histories import follow_outputs, follow_separate_feeds
+from chaintally.streaming.rewards import follow_txs
 from tests.ledgers import LedgerBuilder, worked_ledger, write_rows
-from tests.support import contents, csv_rows
+from tests.support import contents, csv_rows, rows_of
 
 
 def test_a_bad_read_stops_every_job_and_leaves_its_results_alone(spark, worked, tmp_path):
@@ -46,6 +57,58 @@ def test_a_bad_read_stops_every_job_and_leaves_its_results_alone(spark, worked,
     assert (contents(output), contents(worked.history_path)) == before
 
 
+def test_blank_address_files_leave_maintained_tables_alone(worked, load, tmp_path):
+    table = str(tmp_path / "table")
+    assert merge_totals(worked, table).count() > 0
+    before = contents(table)
+    blank = worked.reopened(wallets_path=load(LedgerBuilder().wallets(" ", None)).wallets_path)
+    for job, *arguments in [
+        (merge_totals, table),
+        (upsert_payouts, f"{table}/payouts", 1),
+        (merge_unspent_outputs, f"{table}/unspent", 1),
+        (restate_payouts, f"{table}/restated", "first"),
+    ]:
+        with pytest.raises(InputError, match="holds an address"):
+            job(blank, *arguments)
+    assert contents(table) == before
+
+
+def test_no_stream_starts_without_an_address(spark, worked, load, tmp_path):
+    blank = worked.reopened(wallets_path=load(LedgerBuilder().wallets(" ")).wallets_path)
+    for stream, *schemas in [
+        (follow_outputs, TABLES["tx_out"]),
+        (follow_separate_feeds, TABLES["tx_out"], TABLES["tx"], TABLES["chain_block"]),
+        (follow_txs, TABLES["tx"]),
+        (follow_balances, TABLES["tx_out"], TABLES["tx_in"]),
+        (follow_chain_tip, CHAIN_EVENTS),
+    ]:
+        feeds = [open_feed(spark, str(tmp_path), schema) for schema in schemas]
+        with pytest.raises(InputError, match="holds an address"):
+            stream(*feeds, blank, f"{tmp_path}/live")
+    assert not contents(tmp_path)
+
+
+def test_a_batch_that_finds_the_address_files_blank_is_taken_again(spark, load, tmp_path):
+    inputs, taken = load(worked_ledger()), []
+    for number in (1, 2):
+        write_rows(tmp_path / f"feed/{number}.parquet", "id bigint", [(number,)])
+
+    def follow_and_leave(address: str) -> None:
+        def take_batch(batch, batch_no, current) -> None:
+            taken.extend(rows_of(batch))
+            write_rows(Path(inputs.wallets_path), TABLES["wallet_files"], [(1, address)])
+
+        write_rows(Path(inputs.wallets_path), TABLES["wallet_files"], [(1, "w")])
+        feed = open_feed(spark, f"{tmp_path}/feed", "id bigint", 1)
+        follow_for_wallets(feed, inputs, f"{tmp_path}/live", take_batch)
+
+    with pytest.raises(StreamingQueryException, match="holds an address"):
+        follow_and_leave(" ")
+    assert len(taken) == 1
+    follow_and_leave("w")
+    assert sorted(taken) == [(1,), (2,)]
+
+
 def test_a_file_is_checked_again_once_it_changes(spark, tmp_path):
     path = tmp_path / "price_ticks.parquet"
     write_rows(path, TABLES["price_ticks"], [])
