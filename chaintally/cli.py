@@ -17,8 +17,8 @@ from chaintally.errors import InputError
 from chaintally.plans.accounting import coin
 from chaintally.plans.audits import ledger_checks
 from chaintally.plans.graph import owners
-from chaintally.plans.history import refresh, repair, saved, scan, status
-from chaintally.plans.intake import address_files, resolution, snapshot
+from chaintally.plans.history import compaction, lookup, refresh, repair, saved, scan, status
+from chaintally.plans.intake import address_files, cut, resolution, snapshot
 from chaintally.plans.maintenance import payout_tables, restatement, unspent
 from chaintally.plans.models import churn, tx_classifier
 from chaintally.plans.rewards import classic, exact, routine, rules
@@ -39,6 +39,9 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "query": (run_query, "run a ready-made query on a folder of tables"),
     "load-ledger": (snapshot.load_ledger, "copy the ledger into a snapshot"),
+    "cut-ledger": (cut.cut_ledger, "the same, but only blocks that all tables hold completely"),
+    "build-lookup": (lookup.build_lookup_store, "prepare the ledger for lookups of any address"),
+    "look-up": (lookup.look_up_wallets, "show an address's txs and their programs"),
     "audit-ledger": (ledger_checks.audit_integrity, "find missing and misordered ledger rows"),
     "resolve-inputs": (resolution.save_resolved_inputs, "store each input with its output"),
     "check-wallets": (address_files.take_in_wallets, "check the users' address files"),
@@ -46,6 +49,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "adopt-history": (saved.adopt_history_files, "take over single-wallet history files"),
     "scan-history": (scan.save_history, "build all histories from a full scan"),
     "refresh-history": (refresh.refresh_history, "append what is new to the histories"),
+    "compact-history": (compaction.compact_history, "merge the versions that refreshes left"),
     "refresh-summary": (status.summarise_refresh, "count what a refresh would add"),
     "refresh-preview": (status.preview_refresh, "show the newest rows that a refresh would add"),
     "latest-saved": (status.latest_saved, "show the latest line of each history"),
@@ -83,6 +87,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
 # These write nothing, so their rows are shown unless asked otherwise.
 _READ_ONLY = {
     run_query,
+    lookup.look_up_wallets,
     status.summarise_refresh,
     status.preview_refresh,
     status.latest_saved,
@@ -113,6 +118,8 @@ _OPTIONS = {
     "data": {"help": "folder with every input as <table>.parquet"},
     "source": {"help": f"folder of exported tables, or '{snapshot.DATABASE}'"},
     "snapshot": {"help": "folder that keeps the snapshots"},
+    "store": {"help": "folder that keeps the lookup store"},
+    "address": {"nargs": "+", "help": "one address or a few"},
     "output": {"help": "folder for the job's results"},
     "table": {"help": "folder of the stored table"},
     "folder": {"help": "folder for the job's tables and its progress"},
@@ -122,6 +129,9 @@ _OPTIONS = {
     "program": {"choices": list(classic.LAYOUTS)},
     "exact": {"action": "store_true", "help": "use the measures that are fit for accounting"},
     "link_spends": {"action": "store_true", "help": "join outputs to inputs once, for all jobs"},
+    "buckets": {"type": int, "help": "file outputs and inputs alike in this many buckets"},
+    "index_hashes": {"action": "store_true", "help": "store the txs' ids by their hashes"},
+    "retention_hours": {"type": float, "help": "how long replaced versions stay readable"},
     "undated": {"action": "store_true", "help": "load the rows whose tx or block is missing"},
     "run_id": {"help": "name of this run; give the same one to resume it"},
     "edition": {"help": "name of this edition of the watchlist"},
@@ -144,8 +154,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             for path, text in _INPUT_PATHS.items():
                 group.add_argument(f"--{path}", help=text)
         elif name != "spark":
-            required = parameter.default is parameter.empty
-            parser.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
+            is_required = parameter.default is parameter.empty
+            given = {"required": True} if is_required else {"default": parameter.default}
+            parser.add_argument(f"--{name.replace('_', '-')}", **given, **_OPTIONS[name])
     if _FEED_SCHEMAS.keys() & parameters.keys():
         parser.add_argument("--files-per-batch", type=int, help="most files per feed in a batch")
     parser.add_argument("--save", help="also write the returned rows to this new Parquet folder")

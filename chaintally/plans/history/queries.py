@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chaintally.functions.text import stripped
 from chaintally.operators import flows
 from chaintally.operators.saved_lines import marks, parse_lines, tracked_lines
-from chaintally.plans.history import refresh, repair, saved, scan
+from chaintally.plans.history import compaction, lookup, refresh, repair, saved, scan
 from chaintally.sources.history_folder import HISTORY_COLUMNS
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.scratch import new_folder
 
+_QUARTER_ENDS = [datetime(2023 + months // 12, months % 12 + 1, 1) for months in range(3, 19, 3)]
+_LOOKUP_REQUESTS = 10
+
 
 def _with_empty_history(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs.in_folder(spark, data_dir).reopened(history_path=new_folder(spark, "history"))
@@ -33,6 +39,38 @@ def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_history(saved.working_copy(Inputs.in_folder(spark, data_dir)))
 
 
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's history after six quarterly refreshes, a compaction and one more refresh."""
+    inputs = _with_empty_history(spark, data_dir)
+    folder, wallets = inputs.history_folder, inputs.required_wallets
+    for until in _QUARTER_ENDS:
+        refresh.refresh_folder(folder, inputs.ledger.during(until=until), wallets)
+    compaction.compact_history(inputs)
+    compacted = folder.lines().groupBy("wallet").agg(F.expr("count(*) AS compacted_rows"))
+    refresh.refresh_history(inputs)
+    final = (
+        parse_lines(folder.lines())
+        .groupBy("wallet")
+        .agg(F.expr("count(*) AS all_rows"), F.expr("count(DISTINCT raw_hash) AS distinct_txs"))
+    )
+    return (
+        final.join(compacted, "wallet", "left")
+        .fillna({"compacted_rows": 0})
+        .join(folder.marks(), "wallet")
+        .withColumn("new_rows", F.expr("all_rows - compacted_rows"))
+        .select("wallet", "compacted_rows", "new_rows", "distinct_txs", "mark")
+    )
+
+
+def wallet_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the whole ledger for lookups, and answer the first ten address files from that."""
+    inputs, store = Inputs.in_folder(spark, data_dir), new_folder(spark, "lookup")
+    lookup.build_lookup_store(inputs, store)
+    usable = inputs.wallet_files.where(stripped("content").isNotNull())
+    requests = [row.content for row in usable.orderBy("file_id").take(_LOOKUP_REQUESTS)]
+    return lookup.look_up_wallets(inputs, store, requests)
+
+
 def history_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wallet: the mark a refresh starts from, what it finds and what happens to the history."""
     inputs = Inputs.in_folder(spark, data_dir)

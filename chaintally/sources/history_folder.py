@@ -13,6 +13,11 @@ Each run adds a version with some of these parts:
     not read them.
 ``changes``
     What a repair did.
+``past_changes``
+    The ``changes`` of all repairs before a compaction, each with the version that it came from.
+
+A compaction rewrites several versions as one. Refreshes start one themselves once
+``COMPACT_AFTER`` versions have piled up, so no reader ever opens more than that.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from chaintally.operators.saved_lines import marks
 from chaintally.sources import files
 from chaintally.sources.csv_files import csv_reader, csv_writer
 from chaintally.sources.schemas import HISTORY_LINES
-from chaintally.sources.versions import Version, VersionedFolder
+from chaintally.sources.versions import Version, VersionedFolder, due_for_compaction
 from chaintally.threads import concurrently
 
 HISTORY_COLUMNS = ["wallet", "tx_hash", "block_id", "timestamp"]
@@ -37,14 +42,17 @@ HISTORY_COLUMNS = ["wallet", "tx_hash", "block_id", "timestamp"]
 # The line number of rows that a run wrote: they come after every line of an adopted file.
 APPENDED_LINE_NO = 2**63 - 1
 
+COMPACT_AFTER = 16
+
+_REPAIR, _COMPACTION = "repair", "compaction"
+_CHANGES = "wallet string, tx_hash string, action string, block_id bigint, timestamp timestamp_ntz"
 _PART_SCHEMAS = {
     "rows": "wallet string, tx_hash string, block_id string, timestamp string",
     "lines": HISTORY_LINES,
     "restarted": "wallet string",
     "marks": "wallet string, mark bigint",
-    "changes": (
-        "wallet string, tx_hash string, action string, block_id bigint, timestamp timestamp_ntz"
-    ),
+    "changes": _CHANGES,
+    "past_changes": f"{_CHANGES}, repaired_in bigint",
 }
 
 
@@ -70,11 +78,16 @@ class HistoryFolder:
     def lines(self, before: Version | None = None) -> DataFrame:
         """``wallet, line_no, line`` of all histories, now or just before a version."""
         versions = self.versions.current(before)
+        self.versions.require_retained(versions)
         return self._live(self._lines_in(versions), versions)
 
     def marks(self) -> DataFrame:
         """``wallet, mark``: the highest block id that each history has reached, null if none."""
         versions = self.versions.current()
+        self.versions.require_retained(versions)
+        return self._marks_in(versions)
+
+    def _marks_in(self, versions: Sequence[Version]) -> DataFrame:
         unmarked = [v for v in versions if not files.exists(self.spark, f"{v.path}/marks")]
         parsed = marks(self._lines_in(unmarked), "version")
         live = self._live(self._read("marks", versions).unionByName(parsed), versions)
@@ -99,12 +112,22 @@ class HistoryFolder:
 
     def added_in(self, version: Version | None) -> DataFrame:
         """The rows that a run added, with their times as written; none if it wrote no version."""
-        rows = self._read("rows", [version] if version else [])
+        versions = [version] if version else []
+        self.versions.require_retained(versions)
+        rows = self._read("rows", versions)
         return rows.withColumn("block_id", F.col("block_id").cast("bigint")).drop("version")
 
     def changes(self) -> DataFrame:
         """What every repair so far did, with the ``version`` that it wrote."""
-        return self._read("changes", self.versions.committed)
+        repairs, carried = [], []
+        for version in reversed(self.versions.committed):
+            if version.label == _REPAIR:
+                repairs.append(version)
+            elif version.label == _COMPACTION and version.first == 0:
+                carried = [version]
+                break
+        past = self._read("past_changes", carried).drop("version")
+        return self._read("changes", repairs).union(past)
 
     def adopt(self, lines: DataFrame) -> None:
         """Start from the lines of existing single-wallet history files."""
@@ -121,21 +144,47 @@ class HistoryFolder:
         parts = {"rows": rows}
         if not restarted.isEmpty():
             parts["restarted"] = restarted
-        self._commit(label, parts, full=False)
+        self._commit(label, parts)
+        self._merge(due_for_compaction(self.versions.current(), COMPACT_AFTER))
+
+    def compact(self) -> int:
+        """Rewrite all versions as one, unless they already are, and say how many were merged."""
+        versions = self.versions.current()
+        is_compact = [version.label for version in versions] == [_COMPACTION]
+        self._merge(due := [] if is_compact else versions)
+        return len(due)
+
+    def _merge(self, newest: list[Version]) -> None:
+        """Put one version in the place of the newest few, with the same rows, lines and marks."""
+        if not newest:
+            return
+        parts = {name: self._read(name, newest) for name in ("rows", "lines")}
+        parts = {name: self._live(rows, newest) for name, rows in parts.items() if rows.head()}
+        if is_whole := newest == self.versions.current():
+            notes = {"past_changes": self.changes().withColumnRenamed("version", "repaired_in")}
+        else:
+            # The older versions stay, and with them what these wallets had before starting over.
+            notes = {"restarted": self._read("restarted", newest).select("wallet").distinct()}
+        parts |= {name: rows for name, rows in notes.items() if rows.head()}
+        parts["marks"] = self._marks_in(newest)
+        self._commit(_COMPACTION, parts, full=is_whole, replacing_from=newest[0])
 
     def rewrite(self, kept: DataFrame, corrected: DataFrame, changes: DataFrame) -> None:
         """Swap in a repaired history, the ``kept`` lines and ``corrected`` rows, in one step."""
         parts = {"lines": kept, "rows": corrected, "changes": changes}
-        self._commit("repair", parts, full=True)
+        self._commit(_REPAIR, parts, full=True)
 
-    def _commit(self, label: str, parts: dict[str, DataFrame], *, full: bool) -> None:
+    def _commit(self, label: str, parts: dict[str, DataFrame], **replaces) -> None:
         def save(name: str, rows: DataFrame) -> None:
             ordered = newest_first(rows) if name == "rows" else rows
             csv_writer(ordered).save(f"{version.path}/{name}")
 
-        parts = {**parts, "marks": _marks_of(parts)}
-        with self.versions.commit(label, full=full) as version:
+        if "marks" not in parts:
+            parts = {**parts, "marks": _marks_of(parts)}
+        with self.versions.commit(label, **replaces) as version:
             concurrently(self.spark, *(partial(save, *part) for part in parts.items()))
+            if label == _COMPACTION and self.versions.is_outdated():
+                raise InputError(f"another job wrote to {self.versions.root}; compact it again")
 
     def _read(self, part: str, versions: Sequence[Version]) -> DataFrame:
         schema = f"{_PART_SCHEMAS[part]}, version bigint"
