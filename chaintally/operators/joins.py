@@ -67,17 +67,22 @@ def config_table(table: DataFrame, sized_like: DataFrame | None = None) -> DataF
     return F.broadcast(table) if size <= CONFIG_TABLE_BYTES else table
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Thin out a large table before joining it to stored ``keys``. Every match is kept.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that may agree with one of some stored ``keys``, and the others.
 
-    The scan gets the keys' hashes if they are few, and else a Bloom filter of bounded size, so
-    little besides the matches is shuffled.
+    The scan gets the keys' hashes if they are few, and else a Bloom filter of bounded size.
     """
     if not few_enough_to_broadcast(rows.sparkSession, key_count):
-        return bloom_split(rows, keys, key_count)[0]
+        return bloom_split(rows, keys, key_count)
     key_hash = F.xxhash64(*keys.columns)
     hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    is_wanted = key_hash == F.col("_wanted")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Thin out a large table before joining it to stored ``keys``. Every match is kept."""
+    return split_by_keys(rows, keys, key_count)[0]
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
@@ -86,10 +91,7 @@ def rows_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame
 
 
 def rows_not_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows of a large table that agree with none of some stored ``keys``.
-
-    If the keys are too many to broadcast, only the rows that may agree with one are shuffled.
-    """
+    """The rows that agree with none of some stored ``keys``. Few of those are shuffled."""
     if few_enough_to_broadcast(rows.sparkSession, key_count):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti")
     doubtful, clear = bloom_split(rows, keys, key_count)
