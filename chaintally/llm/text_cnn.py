@@ -1,22 +1,26 @@
 """A convolutional text classifier (Kim 2014) over hashed words, in NumPy.
 
 Filters of several widths slide over the word embeddings, each keeps its strongest response in the
-whole text, and a logistic layer weighs those. Embeddings start from the words' log odds in the
-training labels (Li and others 2017), which lets the network learn from few examples.
+whole text, and a logistic layer weighs those.
 
-A word's embedding is the sum of two hash buckets: its own, and that of its stem if the stem also
-occurred shortly before. The second carries over to unseen inflections, and tells a theme from one
-stray word, which max pooling cannot. Hashes have 64 bits, so harmless words do not share a bucket
-with telling ones. Only buckets that training finds telling are stored; the rest are zero vectors.
+Every word is hashed to two rows of a fixed table, and its embedding is their element-wise minimum.
+A harmless word that shares one row with an insult so gains nothing from it. A word whose stem also
+occurred shortly before adds that stem's embedding. This carries over to unseen inflections, and
+tells a theme from one stray word, which max pooling cannot.
+
+All rows are trained. Those of words that speak for the label by themselves start from their log
+odds (Li and others 2017) instead of from noise, which lets the network learn from few examples.
 """
 
 from __future__ import annotations
 
 import heapq
 import io
+import math
 import re
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,7 +32,9 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WIDE_SEPARATORS = re.compile(r"[ -¿ -⁯　-〿]")
 _STEM_BYTES = 6
 _ECHO_WORDS = 256
-_NO_BUCKET = 0
+_NO_FEATURE = 0
+# Windows are convolved this many at a time, however long a text is.
+_BLOCK_WINDOWS = 2**13
 
 
 @dataclass(frozen=True)
@@ -38,117 +44,141 @@ class Settings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 16
     dimensions: int = 16
-    max_buckets: int = 2**14
-    # A bucket needs this G statistic with the label; chance alone reaches it one time in 300.
+    table_rows: int = 2**17
+    # A head start needs this G statistic with the label; chance alone reaches it one time in 300.
     least_evidence: float = 7.5
     explained_worth: float = 0.8
-    steps: int = 400
+    # Every text is seen this often, or more often if that gives too few steps.
+    epochs: int = 6
+    least_steps: int = 600
     batch_texts: int = 32
     rate: float = 0.005
+    embedding_rate: float = 0.3
+    noise: float = 0.05
     decay: float = 0.05
     word_dropout: float = 0.1
     seed: int = 0
 
 
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Two buckets for every word, without case or punctuation, and how many words each text has."""
+    """The hashes of every word and its echoed stem, and how many words each text has.
+
+    Case and punctuation do not count.
+    """
     plain = [_WIDE_SEPARATORS.sub(" ", text.decode(errors="replace").lower()) for text in texts]
     words = Words.of([text.encode() for text in plain], _SEPARATORS)
     stems = hash_spans(words.data, words.starts, np.minimum(words.starts + _STEM_BYTES, words.ends))
     by_stem = np.sort(pd.factorize(stems)[0] << 32 | np.arange(len(stems)))
     since_last = np.empty(len(stems), np.int64)
     since_last[by_stem & (2**32 - 1)] = np.diff(by_stem, prepend=-(2**32))
-    stems[since_last > np.minimum(places(words.counts), _ECHO_WORDS)] = _NO_BUCKET
-    # Negated, so that a short word and its stem have different buckets.
+    stems[since_last > np.minimum(places(words.counts), _ECHO_WORDS)] = _NO_FEATURE
+    # Negated, so that a short word and its stem have different hashes.
     return np.column_stack([words.hashes(), -stems]), words.counts
 
 
 class TextCnn:
-    """The stored buckets, and the weights: embeddings, one bank of filters per width, output."""
+    """The weights: the table of embeddings, one bank of filters per width, and the output layer."""
 
-    def __init__(self, buckets: np.ndarray, weights: list[np.ndarray]):
-        self.buckets, self.weights, self._index = buckets, weights, pd.Index(buckets)
-        self._embeddings, *self._banks, self._offsets, self._output, self._bias = weights
-        self._reach = max(len(bank) for bank in self._banks) // self._embeddings.shape[1]
+    def __init__(self, weights: list[np.ndarray]):
+        self.weights = weights
+        self._table, *self._banks, self._offsets, self._output, self._bias = weights
+        self._reach = max(len(bank) for bank in self._banks) // self._table.shape[1]
 
     def to_bytes(self) -> bytes:
         """The network as a NumPy archive."""
         archive = io.BytesIO()
-        np.savez(archive, self.buckets, *self.weights)
+        np.savez(archive, *self.weights)
         return archive.getvalue()
 
     @classmethod
     def from_bytes(cls, archive: bytes) -> TextCnn:
         """The inverse of :meth:`to_bytes`."""
-        buckets, *weights = np.load(io.BytesIO(archive)).values()
-        return cls(buckets, weights)
-
-    def rows_of(self, buckets: np.ndarray) -> np.ndarray:
-        """The embedding row of each bucket. Row 0 is the zero vector."""
-        rows = self._index.get_indexer(buckets.ravel()) + 1
-        return rows.astype(np.int32).reshape(buckets.shape)
-
-    def _windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows of the padded texts, and where those of each text begin.
-
-        Windows of nothing but zero vectors all respond alike, so each text keeps just its first.
-        """
-        margin = [0] * self._reach
-        padded = np.column_stack([framed(column, counts, margin, margin) for column in rows.T])
-        firsts = np.cumsum(counts + 2 * self._reach) - counts - 2 * self._reach
-        needed = np.zeros(len(padded), bool)
-        needed[firsts] = True
-        needed[np.flatnonzero(padded)[:, None] // 2 - np.arange(self._reach)] = True
-        starts = np.flatnonzero(needed)
-        return padded[starts[:, None] + np.arange(self._reach)], np.searchsorted(starts, firsts)
-
-    def _forward(self, windows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-        seen = self._embeddings.take(windows, axis=0).sum(axis=2).reshape(len(windows), -1)
-        responses = np.hstack([seen[:, : len(bank)] @ bank for bank in self._banks])
-        peaks = np.maximum.reduceat(responses, firsts)
+        return cls(list(np.load(io.BytesIO(archive)).values()))
+
+    def embed(self, features: np.ndarray) -> np.ndarray:
+        """The embedding of each word, given as a row of :func:`hashed_words`."""
+
+        def looked_up(hashes: np.ndarray) -> np.ndarray:
+            return np.minimum(*self._table.take(_rows_of(hashes, len(self._table)), axis=0))
+
+        vectors, echoes = looked_up(features[:, 0]), np.flatnonzero(features[:, 1])
+        vectors[echoes] += looked_up(features[echoes, 1])
+        return vectors
+
+    def _peaks(self, padded: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each text, and where that window starts."""
+        peaks = np.full((len(firsts), len(self._offsets)), -np.inf, self._table.dtype)
+        starts, filters = np.zeros(peaks.shape, np.int64), np.arange(peaks.shape[1])
+        longest = self._reach * self._table.shape[1]
+        bank = np.hstack([np.pad(own, [(0, longest - len(own)), (0, 0)]) for own in self._banks])
+        for first in range(0, len(padded) - self._reach + 1, _BLOCK_WINDOWS):
+            vectors = self.embed(padded[first : first + _BLOCK_WINDOWS + self._reach - 1])
+            count = len(vectors) - self._reach + 1
+            seen = np.hstack([vectors[step : step + count] for step in range(self._reach)])
+            responses = bank.T @ seen.T
+            low, high = np.searchsorted(firsts, [first, first + count - 1], side="right")
+            edges = [0, *(firsts[low:high] - first).tolist(), count]
+            for text, (start, end) in enumerate(pairwise(edges), low - 1):
+                best = start + responses[:, start:end].argmax(axis=1)
+                stronger = (found := responses[filters, best]) > peaks[text]
+                np.copyto(peaks[text], found, where=stronger)
+                np.copyto(starts[text], first + best, where=stronger)
+        return peaks, starts
+
+    def _forward(self, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        margin, sizes = [_NO_FEATURE] * self._reach, counts + 2 * self._reach
+        padded = np.column_stack([framed(column, counts, margin, margin) for column in features.T])
+        peaks, starts = self._peaks(padded, np.cumsum(sizes) - sizes)
         pooled = np.maximum(peaks + self._offsets, 0)
-        logits = (pooled @ self._output + self._bias).astype(np.float64)
-        return seen, responses, peaks, pooled, 0.5 + 0.5 * np.tanh(0.5 * logits)
+        logits = (pooled * self._output).sum(axis=1, dtype=np.float64) + self._bias
+        return padded, starts, pooled, 0.5 + 0.5 * np.tanh(0.5 * logits)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Each text's probability of label 1."""
-        buckets, counts = hashed_words(texts)
-        return self._forward(*self._windows(self.rows_of(buckets), counts))[-1]
+        return self._forward(*hashed_words(texts))[-1]
 
-    def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
-        """Of the mean cross-entropy, for each of the weights."""
-        windows, firsts = self._windows(rows, counts)
-        seen, responses, peaks, pooled, scores = self._forward(windows, firsts)
+    def gradients(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
+        """Of the mean cross-entropy, for each of the weights; the table's as rows and their terms."""
+        padded, starts, pooled, scores = self._forward(features, counts)
         errors = ((scores - labels) / len(labels)).astype(pooled.dtype)
         at_peaks = np.outer(errors, self._output) * (pooled > 0)
 
-        sizes = np.diff(firsts, append=len(windows))
-        won = (responses == np.repeat(peaks, sizes, axis=0)).astype(pooled.dtype)
-        at_responses = won * np.repeat(at_peaks / np.add.reduceat(won, firsts), sizes, axis=0)
+        winners = padded[(starts[:, :, None] + np.arange(self._reach)).ravel()]
+        seen = self.embed(winners).reshape(*starts.shape, -1)
         at_seen, at_banks = np.zeros_like(seen), []
-        for bank, own in zip(self._banks, np.hsplit(at_responses, len(self._banks))):
-            at_banks.append(seen[:, : len(bank)].T @ own)
-            at_seen[:, : len(bank)] += own @ bank.T
-        at_embeddings, stored = np.zeros_like(self._embeddings), np.nonzero(windows)
-        at_words = at_seen.reshape(len(windows), self._reach, -1)
-        np.add.at(at_embeddings, windows[stored], at_words[stored[:2]])
-        return [at_embeddings, *at_banks, at_peaks.sum(axis=0), errors @ pooled, errors.sum()]
+        for number, bank in enumerate(self._banks):
+            own = slice(number * bank.shape[1], (number + 1) * bank.shape[1])
+            at_banks.append(np.einsum("tfi,tf->if", seen[:, own, : len(bank)], at_peaks[:, own]))
+            at_seen[:, own, : len(bank)] = at_peaks[:, own, None] * bank.T
+
+        words, kinds = np.nonzero(winners)
+        rows = _rows_of(winners[words, kinds], len(self._table))
+        first_is_least = np.less_equal(*self._table[rows])
+        terms = at_seen.reshape(len(winners), -1)[words] * [first_is_least, ~first_is_least]
+        at_table = rows.ravel(), np.vstack(terms)
+        return [at_table, *at_banks, at_peaks.sum(axis=0), errors @ pooled, errors.sum()]
+
+
+def _rows_of(hashes: np.ndarray, table_rows: int) -> np.ndarray:
+    """The two table rows of each hash. Row 0 stays zero, and stands for no feature."""
+    halves = np.stack([hashes >> 32, hashes & (2**32 - 1)])
+    return ((halves * (table_rows - 1) >> 32) + (hashes != _NO_FEATURE)).view(np.int64)
 
 
-def _telling_buckets(
+def _telling_features(
     texts: list[np.ndarray], labels: np.ndarray, settings: Settings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that speak for label 1, and their log odds.
+    """The features that speak for label 1, and their log odds.
 
     They are taken strongest first, and each one lessens what its texts count for from then on. A
     word that merely shares its texts with stronger ones, as in near copies, so loses its evidence.
     """
-    present = [pd.unique(text[text != _NO_BUCKET]) for text in texts]
+    present = [pd.unique(text[text != _NO_FEATURE]) for text in texts]
     holders = np.repeat(np.arange(len(texts)), [len(text) for text in present])
-    which, buckets = pd.factorize(np.concatenate(present), sort=True)
+    which, features = pd.factorize(np.concatenate(present), sort=True)
     positive = labels[holders] == 1
     share = (positive.sum() + 1) / (len(positive) + 2)
-    hits, misses = (np.bincount(which[own], None, len(buckets)) for own in (positive, ~positive))
+    hits, misses = (np.bincount(which[own], None, len(features)) for own in (positive, ~positive))
     hit_texts = holders[positive][np.argsort(which[positive], kind="stable")]
     hit_ends = np.cumsum(hits)
 
@@ -159,7 +189,7 @@ def _telling_buckets(
     at_first = evidence(hits, misses)
     queue = sorted((-at_first[i], i) for i in np.flatnonzero(at_first >= settings.least_evidence))
     worth, chosen = np.ones(len(texts)), []
-    while queue and len(chosen) < settings.max_buckets:
+    while queue:
         _, i = heapq.heappop(queue)
         own = hit_texts[hit_ends[i] - hits[i] : hit_ends[i]]
         left = evidence(worth[own].sum(), misses[i])
@@ -171,51 +201,56 @@ def _telling_buckets(
             chosen.append(i)
             worth[own] *= settings.explained_worth
     odds = (hits[chosen] / share + 1) / (misses[chosen] / (1 - share) + 1)
-    return buckets[chosen], np.log(odds)
+    return features[chosen], np.log(odds)
 
 
-def untrained(buckets: np.ndarray, log_odds: np.ndarray, settings: Settings) -> TextCnn:
-    """A network whose filters each answer to other words, so that evidence adds up."""
+def untrained(telling: np.ndarray, log_odds: np.ndarray, settings: Settings) -> TextCnn:
+    """A network whose filters each answer to other telling words, so that evidence adds up."""
     random, size = np.random.default_rng(settings.seed), settings.dimensions
-    embeddings = random.normal(0, 0.02, (len(buckets), size))
-    embeddings[np.arange(len(buckets)), np.arange(len(buckets)) % size] = log_odds / 3
+    table = settings.noise * random.standard_normal((settings.table_rows, size), np.float32)
+    table[_rows_of(telling, len(table)), np.arange(len(telling)) % size] = log_odds / 3
+    table[0] = 0
     detectors = np.eye(size)[:, np.arange(settings.filters) % size]
     banks = [np.tile(detectors, (width, 1)) for width in settings.widths]
     filters = len(banks) * settings.filters
     weights = [
-        np.vstack([np.zeros(size), embeddings]),
-        *(random.normal(bank, 0.02) for bank in banks),
+        *(random.normal(bank, settings.noise) for bank in banks),
         np.zeros(filters),
         np.full(filters, 3 / len(banks)),
         np.array(-4),
     ]
-    return TextCnn(buckets, [array.astype(np.float32) for array in weights])
+    return TextCnn([table, *(array.astype(np.float32) for array in weights)])
 
 
 def fit(texts: list[bytes], labels: np.ndarray, settings: Settings = Settings()) -> TextCnn:
-    """Train with Adam, on random batches of whole texts.
+    """Train on shuffled batches of whole texts, all of which take part in every epoch.
 
-    Unless both labels occur there is nothing to learn, and every text gets the same low score.
+    The table takes plain gradient steps, so a word moves in proportion to how often it decides, and
+    rare ones cannot memorise their texts. The other weights follow Adam. Unless both labels occur
+    there is nothing to learn, and every text gets the same low score.
     """
-    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if not all(map(len, by_label)):
-        return untrained(np.empty(0, np.uint64), np.empty(0), settings)
+    if len(set(labels.tolist())) < 2:
+        return untrained(np.empty(0, np.uint64), np.empty(0), replace(settings, noise=0))
     hashed = [hashed_words([text])[0] for text in texts]
-    network = untrained(*_telling_buckets(hashed, labels, settings), settings)
-    embedded = [network.rows_of(text) for text in hashed]
-
-    random = np.random.default_rng(settings.seed)
-    means, squares = ([np.zeros_like(array) for array in network.weights] for _ in range(2))
-    for step in range(1, settings.steps + 1):
-        batch = random.integers(len(texts), size=settings.batch_texts)
-        rows = np.concatenate([embedded[text] for text in batch])
-        rows[random.random(len(rows)) < settings.word_dropout] = 0
-        counts = np.array([len(embedded[text]) for text in batch])
-        gradients = network.gradients(rows, counts, labels[batch])
-        rate = settings.rate * (1 - step / settings.steps)
-        unbiased = np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for array, gradient, mean, square in zip(network.weights, gradients, means, squares):
+    network = untrained(*_telling_features(hashed, labels, settings), settings)
+    table, *dense = network.weights
+
+    random, per_epoch = np.random.default_rng(settings.seed), -(-len(texts) // settings.batch_texts)
+    epochs = max(settings.epochs, math.ceil(settings.least_steps / per_epoch))
+    orders = (random.permutation(len(texts)) for _ in range(epochs))
+    batches = [batch for order in orders for batch in np.array_split(order, per_epoch)]
+    means, squares = ([np.zeros_like(array) for array in dense] for _ in range(2))
+    for step, batch in enumerate(batches, 1):
+        features = np.concatenate([hashed[text] for text in batch])
+        features[random.random(len(features)) < settings.word_dropout] = _NO_FEATURE
+        counts = np.array([len(hashed[text]) for text in batch])
+        (rows, terms), *gradients = network.gradients(features, counts, labels[batch])
+        pace = 1 - step / len(batches)
+        np.subtract.at(table, rows, settings.embedding_rate * pace * terms)
+        unbiased = math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for array, gradient, mean, square in zip(dense, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            array -= rate * (unbiased * mean / (np.sqrt(square) + 1e-8) + settings.decay * array)
+            change = unbiased * mean / (np.sqrt(square) + 1e-8) + settings.decay * array
+            array -= settings.rate * pace * change
     return network

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.llm.batches import map_texts, per_worker
+from chaintally.llm.batches import map_texts, per_worker, text_bytes
 from chaintally.llm.rows import group_key, labelled_sample, one_label_each, row_key, without
 from chaintally.llm.text_cnn import Settings, TextCnn, fit
 from chaintally.operators.joins import lookup
@@ -19,6 +19,8 @@ from chaintally.sources.scratch import written
 TRAINING_BYTES = {0: 12 * 2**20, 1: 3 * 2**20}
 DEFAULT_THRESHOLD = 0.7
 
+# One text in so many, with all its copies, is never trained on, and calibrates the thresholds.
+_HELD_BACK_ONE_IN = 8
 _STEPS = 100
 # Moving a threshold by 0.1 has to spare the language's labelled documents this many mistakes.
 _MISTAKES_PER_TENTH = 0.5
@@ -49,7 +51,7 @@ def score(
     documents: DataFrame, network: TextCnn, keep: Sequence[str | Column] = ("doc_id",)
 ) -> DataFrame:
     """The ``keep`` columns and a ``score`` from 0 to 1 of the text alone, without a shuffle."""
-    local = per_worker(documents.sparkSession, TextCnn, network.buckets, network.weights)
+    local = per_worker(documents.sparkSession, TextCnn, network.weights)
     return map_texts(documents, keep, lambda texts: [local().scores(texts)], "score double")
 
 
@@ -85,21 +87,24 @@ def classify(
 ) -> DataFrame:
     """``doc_id, lang, row_key, score, threshold, toxic`` for every row.
 
-    Thresholds are calibrated on all labelled documents; a language without any has the default.
-    A score at the threshold is toxic.
+    Thresholds are calibrated on all labelled documents that are held back from training, since the
+    network flatters the others. A language without any has the default. A score at the threshold
+    is toxic.
 
     A null text counts as empty and scores like a harmless one, and a text of any length is scored
     whole. A null language is one more language. A null id has no label, nor has an id with
     conflicting ones; unless both labels occur, all scores are equal and low. Repeated rows get
     equal results, other columns are ignored, and no rows give no rows.
     """
-    network = train(documents, labels, settings, training_bytes)
-    keep = ["doc_id", "lang", row_key(), group_key("lang").alias("language")]
+    held_back = (F.xxhash64(text_bytes()) % _HELD_BACK_ONE_IN == 0).alias("held_back")
+    network = train(documents.where(~held_back), labels, settings, training_bytes)
+    keep = ["doc_id", "lang", row_key(), group_key("lang").alias("language"), held_back]
     scored = written(score(documents, network, keep))
-    thresholds = written(calibrate(scored.join(one_label_each(labels, "toxic"), "doc_id")))
+    unseen = scored.where("held_back").join(one_label_each(labels, "toxic"), "doc_id")
+    thresholds = written(calibrate(unseen))
     return (
         lookup(scored, thresholds, "language", "left", spread_by="row_key")
-        .drop("language")
+        .drop("language", "held_back")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .withColumn("toxic", F.expr("score >= threshold"))
     )

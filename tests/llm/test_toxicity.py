@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from chaintally.llm import text_cnn, toxicity
 from chaintally.llm.text_cnn import Settings, TextCnn, fit, hashed_words, untrained
 from chaintally.llm.toxicity import calibrate, classify, drop_toxic
 from tests.llm.corpora import documents_of, labels_of, prose
@@ -28,22 +29,22 @@ def labelled_rows(count: int) -> list[tuple]:
     return [(n, text if n % 5 else insulting(chance, text)) for n, text in enumerate(texts, 1000)]
 
 
-def random_network(texts: list[bytes]) -> TextCnn:
-    buckets = np.unique(hashed_words(texts)[0])[1:]
-    shaped = untrained(buckets, np.ones(len(buckets)), Settings(filters=2, dimensions=3))
-    chance = np.random.default_rng(0)
+def random_network() -> TextCnn:
+    small = Settings(filters=2, dimensions=3, table_rows=9)
+    shaped, chance = untrained(np.empty(0, np.uint64), np.empty(0), small), np.random.default_rng(0)
     weights = [np.array(chance.normal(0, 0.5, array.shape)) for array in shaped.weights]
     weights[0][0] = 0
-    return TextCnn(buckets, weights)
+    return TextCnn(weights)
 
 
-def test_scores_equal_a_convolution_over_every_position():
-    network = random_network([b"a b c a"])
-    embeddings, *banks, offsets, output, bias = network.weights
+@pytest.mark.parametrize("block", [1, 5, 1000])
+def test_scores_equal_a_convolution_over_every_position(monkeypatch, block):
+    monkeypatch.setattr(text_cnn, "_BLOCK_WINDOWS", block)
+    network = random_network()
+    _, *banks, offsets, output, bias = network.weights
     texts = [b"", b"x y", b"a", b"x x x x a b x x x x c a x", b"c b a"]
     for text, found in zip(texts, network.scores(texts)):
-        rows = network.rows_of(hashed_words([text])[0])
-        vectors = np.pad(embeddings[rows].sum(axis=1), [(3, 3), (0, 0)])
+        vectors = np.pad(network.embed(hashed_words([text])[0]), [(3, 3), (0, 0)])
         starts = range(len(vectors) - 2)
         peaks = [
             np.max([vectors[at : at + width].ravel() @ bank for at in starts], axis=0)
@@ -55,20 +56,51 @@ def test_scores_equal_a_convolution_over_every_position():
 
 def test_the_gradients_are_those_of_the_cross_entropy():
     texts, labels = [b"a b x c a", b"x c", b""], np.array([1, 0, 1])
-    network = random_network([b"a b c a"])
-    buckets, counts = hashed_words(texts)
-    gradients = network.gradients(network.rows_of(buckets), counts, labels)
+    network = random_network()
+    (rows, terms), *dense = network.gradients(*hashed_words(texts), labels)
+    at_table = np.zeros_like(network.weights[0])
+    np.add.at(at_table, rows, terms)
 
     def loss():
         return -np.log(np.abs(1 - labels - network.scores(texts))).mean()
 
-    for number, (array, gradient) in enumerate(zip(network.weights, gradients)):
+    for number, (array, gradient) in enumerate(zip(network.weights, [at_table, *dense])):
         for at in (at for at in np.ndindex(array.shape) if number or at[0]):
             before = loss()
             array[at] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-4)
 
 
+def test_labels_that_only_word_order_decides_are_learnt_from_every_word():
+    chance, phrases = random.Random(4), ["grobnak durp", "durp grobnak"] * 600
+    filler = (prose(chance, chance.randint(3, 40)) for _ in range(2400))
+    texts = [f"{next(filler)} {own} {next(filler)}".encode() for own in phrases]
+    labels = np.arange(1200) % 2
+    network = fit(texts[:800], labels[:800])
+    assert np.mean((network.scores(texts[800:]) >= 0.7) == labels[800:]) > 0.95
+    assert network.embed(hashed_words([*texts, b"unseen"])[0]).any(axis=1).all()
+
+
+def test_thresholds_come_from_texts_that_training_never_saw(spark, monkeypatch):
+    seen = {}
+
+    def noting(name: str, step):
+        def noted(rows, *others):
+            seen[name] = {doc_id for (doc_id,) in rows_of(rows, "doc_id")}
+            return step(rows, *others)
+
+        monkeypatch.setattr(toxicity, name, noted)
+
+    noting("train", toxicity.train)
+    noting("calibrate", calibrate)
+    rows = labelled_rows(60)
+    rows += [(n + 60, text) for n, text in rows]
+    labels = labels_of(spark, "toxic", [(n, int(n % 5 == 0)) for n, _ in rows])
+    classify(documents_of(spark, rows), labels, Settings(least_steps=1))
+    trained, calibrated = ({text for n, text in rows if n in seen[name]} for name in seen)
+    assert calibrated and not trained & calibrated and len(trained | calibrated) == 60
+
+
 def test_wide_filters_learn_word_order():
     chance = random.Random(9)
     phrases = ["durp grobnak"] * 3 + ["grobnak durp"] + ["ka"] * 8
