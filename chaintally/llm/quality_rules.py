@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.robust_covariance import chi_square_limit, robust_estimates, squared_distance
+from chaintally.llm.robust_covariance import (
+    chi_square_limit,
+    robust_estimates,
+    shrunk,
+    squared_distance,
+)
 from chaintally.llm.rows import group_key, row_key, without
 from chaintally.llm.text_statistics import COUNTS, text_statistics
 from chaintally.operators.joins import lookup
@@ -27,27 +32,28 @@ FEATURES = {
 }
 
 
-def _scopes(points: DataFrame, least_rows: int) -> DataFrame:
-    """For each ``own`` group, the narrowest ``scope`` around it that has enough rows, if any."""
-    groups = points.groupBy("own", "around").count()
-    members = written(groups.selectExpr("own", "count", "posexplode(around) AS (width, scope)"))
-    large = members.groupBy("scope").agg(F.sum("count").alias("rows"))
-    large = large.where(F.col("rows") >= least_rows)
-    usable = lookup(members, large, "scope", spread_by="own", sized_like=members)
-    return written(usable.groupBy("own").agg(F.min_by("scope", "width").alias("scope")))
+def _group_estimates(points: DataFrame, support: float, even_rows: int) -> DataFrame:
+    """The estimate for each ``own`` group, shrunk towards those of the scopes ``around`` it."""
+    spreads = {name: spread for name, (_, spread) in FEATURES.items()}
+    in_scopes = written(points.select(F.explode("around").alias("scope"), *FEATURES))
+    sizes = in_scopes.groupBy("scope").agg(F.count("*").alias("rows"))
+    estimates = written(robust_estimates(in_scopes, spreads, support).join(sizes, "scope"))
+    groups = points.select("own", "around").distinct()
+    members = written(groups.selectExpr("own", "posexplode(around) AS (width, scope)"))
+    return written(shrunk(lookup(members, estimates, "scope", spread_by="own"), even_rows))
 
 
 def judge(
-    documents: DataFrame, *, support: float = 0.7, coverage: float = 0.9999, least_rows: int = 50
+    documents: DataFrame, *, support: float = 0.7, coverage: float = 0.9999, even_rows: int = 20
 ) -> DataFrame:
     """``doc_id, lang, row_key``, the text's counts, ``base_failed, distance, kept`` for every row.
 
     Texts that are very short or mostly repeats fail outright. The others are compared with a
     minimum covariance determinant estimate of their language and source, made from all its texts;
-    copies count once. A text is kept unless its Mahalanobis ``distance`` is beyond what the share
-    ``coverage`` of a normal distribution stays within. A group with under ``least_rows`` distinct
-    texts is judged by its whole language, or else by the corpus. If even that is too small, the
-    distance is null and the text is kept.
+    copies of a text count once. That estimate is shrunk towards the language's, and this towards
+    the corpus's: the two count alike at ``even_rows`` texts, and no size is special. A text is kept
+    unless its Mahalanobis ``distance`` is beyond what the share ``coverage`` of a normal
+    distribution stays within.
 
     A null text has no words and fails, and a text of any length is counted whole. A null language
     or source is one more of its kind. Null ids pass through and repeated rows get equal results.
@@ -55,24 +61,17 @@ def judge(
     """
     around = F.array(group_key("lang", "source"), group_key("lang"), group_key()).alias("around")
     keep = ["doc_id", "lang", row_key(), group_key("lang", "source").alias("own"), around]
-    counted = written(text_statistics(documents, keep))
+    counted = written(text_statistics(documents, [*keep, F.xxhash64("text").alias("text_hash")]))
     features = {name: F.expr(f"if(base_failed, NULL, {f})") for name, (f, _) in FEATURES.items()}
     counted = counted.withColumn("base_failed", F.expr(BASE_FAILED)).withColumns(features)
 
-    points = written(counted.where("NOT base_failed").select("own", "around", *FEATURES).distinct())
-    scopes = _scopes(points, least_rows)
-    points = points.select(F.explode("around").alias("scope"), *FEATURES)
-    used = scopes.select("scope").distinct()
-    points = lookup(points, used, "scope", "left_semi", spread_by=list(FEATURES), sized_like=scopes)
-    spreads = {name: spread for name, (_, spread) in FEATURES.items()}
-    estimates = robust_estimates(written(points), spreads, support)
-
-    by_group = written(lookup(scopes, estimates, "scope", spread_by="own"))
+    points = counted.where("NOT base_failed").select("own", "around", "text_hash", *FEATURES)
+    by_group = _group_estimates(written(points.distinct().drop("text_hash")), support, even_rows)
     limit = chi_square_limit(coverage, len(FEATURES)) ** 0.5
     return (
         lookup(counted, by_group, "own", "left", spread_by="row_key")
         .withColumn("distance", F.sqrt(squared_distance(list(FEATURES))))
-        .withColumn("kept", F.expr(f"NOT base_failed AND coalesce(distance <= {limit}, true)"))
+        .withColumn("kept", F.expr(f"NOT base_failed AND distance <= {limit}"))
         .select("doc_id", "lang", "row_key", *COUNTS, "base_failed", "distance", "kept")
     )
 

@@ -168,3 +168,35 @@ def robust_estimates(
         regular = joined_to(best).where(squared_distance(features) <= limit)
         final = refit(regular, 1.0, _widening(_REGULAR_SHARE, len(features)))
         return written(final.select("scope", "centre", "whitening"))
+
+
+def shrunk(nested: DataFrame, even_rows: int) -> DataFrame:
+    """``own, centre, whitening`` from the estimates of the ever wider scopes around each group.
+
+    ``nested`` has a row for each ``own`` group and scope, with the scope's ``width`` and ``rows``.
+    Going inwards, a scope of n rows has the weight n² against ``even_rows`` squared for what lies
+    around it. The covariance widens by as much as the centre is pulled off the weightier of the
+    two, so that blending never makes that one's rows outliers. The widest scope has nothing to
+    lean on, and is the more lenient the fewer rows it has.
+    """
+
+    def moments(estimate: dict) -> tuple[np.ndarray, np.ndarray]:
+        whitening = np.zeros((len(estimate["centre"]),) * 2)
+        whitening[np.tril_indices_from(whitening)] = estimate["whitening"]
+        return np.array(estimate["centre"]), np.linalg.inv(whitening.T @ whitening)
+
+    def blend(scopes: pa.Table) -> pa.Table:
+        widest, *narrower = scopes.sort_by([("width", "descending")]).to_pylist()
+        centre, covariance = moments(widest)
+        covariance *= 1 + (even_rows / widest["rows"]) ** 2
+        for scope in narrower:
+            own_centre, own_covariance = moments(scope)
+            weight, gap = 1 / (1 + (even_rows / scope["rows"]) ** 2), own_centre - centre
+            pull = min(weight, 1 - weight) * gap
+            covariance += weight * (own_covariance - covariance) + np.outer(pull, pull)
+            centre += weight * gap
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))[np.tril_indices(len(centre))]
+        return pa.table({"own": scopes["own"][:1], "centre": [centre], "whitening": [whitening]})
+
+    schema = "own long, centre array<double>, whitening array<double>"
+    return nested.groupBy("own").applyInArrow(blend, schema)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +79,7 @@ def test_what_is_ordinary_in_one_source_is_an_outlier_in_another(spark):
 
     ordinary = [(plain(), "web") for _ in range(300)] + [(marked_up(), "tables") for _ in range(60)]
     ordinary += [(plain(), "rare"), (plain(), None), (prose(chance, 30_000), "web")]
-    # Made-up junk. The rare source is too small for an estimate and is judged by its language.
+    # Made-up junk. The rare source has so few texts that its language all but decides.
     junk = [(marked_up(), "web")] * 500 + [(plain().upper(), "web")]
     junk += [(plain(), "tables"), (marked_up(), "rare")]
     rows = [(n, text, "aa", source) for n, (text, source) in enumerate(ordinary + junk)]
@@ -86,5 +87,41 @@ def test_what_is_ordinary_in_one_source_is_an_outlier_in_another(spark):
     assert rows_of(kept, "doc_id") == [(n,) for n in range(len(ordinary))]
 
 
+def test_an_exhaustive_search_finds_the_same_regular_rows(spark):
+    chance, ridge = np.random.default_rng(4), 0.3**2 * np.eye(2)
+    groups = [
+        np.vstack([chance.uniform(-1, 1, (10, 2)), chance.normal([9, -7], spread, (4, 2))])
+        for spread in (0.1, 1, 3)
+    ]
+    x, y = np.vstack(groups).T
+    frame = spark.createDataFrame(pa.table({"scope": np.arange(42) // 14, "x": x, "y": y}))
+    estimates = sorted(robust_estimates(frame, {"x": 0.3, "y": 0.3}, support=10 / 14).collect())
+    for points, estimate in zip(groups, estimates):
+        subsets = map(np.array, combinations(points, 10))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T) + ridge))
+        assert estimate.centre == pytest.approx(best.mean(axis=0))
+
+
+def test_different_texts_with_equal_statistics_all_count(spark):
+    chance = random.Random(12)
+    template = prose(chance, 60)
+    texts = [f"{template} {n:04}" for n in range(1000)]
+    # Made-up junk.
+    texts += [prose(chance, 30 + n).replace(" ", " ### ") for n in range(60)]
+    kept = drop_outliers(documents_of(spark, list(enumerate(texts))))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(1000)]
+
+
+def test_one_more_text_in_a_source_changes_a_distance_only_a_little(spark):
+    chance = random.Random(13)
+    texts = [prose(chance, 80).upper(), *(prose(chance, 80) for _ in range(70))]
+    sizes = range(5, 70)
+    rows = [(100 * size + n, texts[n], "aa", f"of {size}") for size in sizes for n in range(size)]
+    junk = judge(documents_of(spark, rows)).where("doc_id % 100 = 0")
+    _, distances, kept = zip(*rows_of(junk, "doc_id", "distance", "kept"))
+    assert not any(kept) and np.abs(np.diff(np.log(distances))).max() < 0.02
+    assert len(set(distances)) == len(sizes)
+
+
 def test_no_rows_give_no_rows(no_documents):
     assert judge(no_documents).collect() == []
