@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.llm.batches import text_bytes
@@ -18,22 +18,29 @@ _HELD_BACK_ONE_IN = 4
 _STEPS_PER_DECADE = 1000
 
 
-def _quantiles(scored: DataFrame, quantile: float, least_references: int) -> DataFrame:
-    """Each language's quantile of perplexity, from a histogram of all its rows in 0.2% steps."""
+def usual_perplexities(scored: DataFrame, quantile: float) -> DataFrame:
+    """``language, usual`` from rows of ``language, perplexity, reference``.
+
+    ``usual`` is a geometric mean of two quantiles: that of the references, once for each of them,
+    and that of all documents, once. Junk so loses its say gradually as references come in. Both
+    are read off a histogram of all rows in 0.2% steps.
+    """
     step = F.ceil(F.log10("perplexity") * _STEPS_PER_DECADE).alias("step")
     histogram = scored.groupBy("language", step).agg(
         F.count_if("reference").alias("references"), F.count("*").alias("documents")
     )
     language = Window.partitionBy("language")
-    enough = F.sum("references").over(language) >= least_references
-    counted = F.when(enough, F.col("references")).otherwise(F.col("documents"))
-    so_far = F.sum("counted").over(language.orderBy("step"))
+
+    def reached(counted: str) -> Column:
+        so_far, total = (F.sum(counted).over(rows) for rows in (language.orderBy("step"), language))
+        return F.when(so_far >= quantile * total, F.col("step"))
+
+    weight = F.sum("references")
+    blend = (weight * F.min("of_references") + F.min("of_documents")) / (weight + 1)
     return (
-        histogram.withColumn("counted", counted)
-        .withColumn("reached", so_far >= quantile * F.sum("counted").over(language))
-        .where("reached")
+        histogram.withColumns({f"of_{name}": reached(name) for name in ("references", "documents")})
         .groupBy("language")
-        .agg(F.pow(10.0, F.min("step") / _STEPS_PER_DECADE).alias("usual"))
+        .agg(F.pow(10.0, blend / _STEPS_PER_DECADE).alias("usual"))
     )
 
 
@@ -45,15 +52,14 @@ def classify(
     training_bytes: int = TRAINING_BYTES,
     quantile: float = 0.9,
     margin: float = 2.0,
-    least_references: int = 5,
 ) -> DataFrame:
     """``doc_id, lang, row_key, n_tokens, perplexity, threshold, kept`` for every row.
 
     Documents whose ``labels`` say ``quality`` 1 are trusted. A Kneser-Ney model is trained on a
     sample of at most ``training_bytes`` of them, and then scores every document. A language's
     threshold is ``margin`` times the ``quantile`` of all its trusted documents outside the sample;
-    the model would flatter those inside. With fewer than ``least_references`` of them, the
-    quantile is taken over all documents of the language. A document at the threshold is kept.
+    the model would flatter those inside. The quantile of all its documents weighs in like one more
+    trusted document, and so decides where there is none. A document at the threshold is kept.
 
     A null text counts as empty, and a null language as one more language. A null id has no label,
     nor has an id with conflicting ones. Without any trusted text, everything is kept. Repeated
@@ -72,7 +78,7 @@ def classify(
     reference = F.expr("label IS NOT NULL AND sampled IS NULL").alias("reference")
     scored = written(scored.select(*results, reference, group_key("lang").alias("language")))
 
-    usual = written(_quantiles(scored, quantile, least_references))
+    usual = written(usual_perplexities(scored, quantile))
     return (
         lookup(scored, usual, "language", spread_by="row_key")
         .select(*results, (F.col("usual") * margin).alias("threshold"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from chaintally.llm.kneser_ney import discounts, perplexities, train
-from chaintally.llm.quality_classifier import classify, keep_fluent
+from chaintally.llm.quality_classifier import classify, keep_fluent, usual_perplexities
 from chaintally.llm.rows import labelled_sample, one_label_each
 from tests.llm.corpora import documents_of, labels_of, prose, words_of
 from tests.support import in_order, rows_of
@@ -77,6 +77,33 @@ def test_junk_goes_and_clean_text_stays_in_every_language(spark):
     assert len(verdicts) == len(rows) and [*map(len, thresholds.values())] == [1, 1, 1]
 
 
+def test_the_usual_perplexity_equals_sorted_quantiles_and_has_no_jump(spark):
+    chance, rows, expected = random.Random(2), [], []
+    for references in range(12):
+        trusted = [chance.uniform(95, 105) for _ in range(references)]
+        junk = [chance.uniform(9000, 10_000) for _ in range(40)]
+        rows += [(references, score, score in trusted) for score in trusted + junk]
+        own, everyone = (
+            sorted(scores)[math.ceil(0.9 * len(scores)) - 1]
+            for scores in (trusted or [1], trusted + junk)
+        )
+        expected.append((own**references * everyone) ** (1 / (references + 1)))
+    scored = spark.createDataFrame(rows, "language long, perplexity double, reference boolean")
+    usual = [value for _, value in rows_of(usual_perplexities(scored, 0.9))]
+    assert usual == pytest.approx(expected, rel=0.003)
+    assert all(0.9 < usual[n] / usual[n + 1] < 1.35 for n in range(3, 11))
+
+
+def test_odd_rows_are_judged_by_a_model_of_trusted_text(spark, odd):
+    chance = random.Random(11)
+    rows = [(1000 + n, prose(chance, 100)) for n in range(40)]
+    labels = labels_of(spark, "quality", [(n, 1) for n, _ in rows] + [(None, 1)])
+    verdicts = classify(documents_of(spark, rows + odd, clashing=True), labels, order=2).collect()
+    assert Counter(row.doc_id for row in verdicts) == Counter(row[0] for row in rows + odd)
+    assert all(row.kept == (row.perplexity <= row.threshold) for row in verdicts)
+    assert len({row for row in verdicts if row.doc_id == odd[-5][0]}) == 1
+
+
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     documents = documents_of(spark, [(n, f"{n:036}") for n in range(400)] + [(400, "x" * 9000)])
     given = [(n, n % 2) for n in range(401)] + [(1, 1), (3, 0), (5, None), (None, 1)]
