@@ -8,13 +8,16 @@ a piece of n bytes takes n log n steps, even if it is a megabyte without a space
 from __future__ import annotations
 
 import base64
-from functools import partial
-from itertools import chain
+import re
+import sys
+from functools import cache, partial
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from chaintally.llm.words import PADDING, Words, spanned
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_RANK = 2**24
+# A code point that no version of Unicode will ever assign.
+_UNASSIGNED = "\uffff"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -84,9 +89,30 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+@cache
+def _newer_characters() -> str:
+    """A pattern for the characters that ``regex`` knows but tiktoken's older Unicode tables do not.
+
+    Models are served with tiktoken, where those are neither letters nor numbers. It does not say
+    which version it has, so it is asked which code points it takes for unassigned.
+    """
+    code_points = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
+    assigned = regex.sub(r"\p{Cn}+", "", "".join(map(chr, code_points)))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    newer = {ord(character) for character in probe.decode(probe.encode_ordinary(assigned))}
+    if not newer:
+        return _UNASSIGNED
+    firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    # The one wide range comes first because a search skips along much faster by it.
+    return f"[{chr(firsts[0])}-{chr(lasts[-1])}](?<=[{ranges}])"
+
+
 class _Codec:
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._ranks, self._split = ranks, partial(regex.compile(pattern).findall, concurrent=False)
+    def __init__(self, ranks: dict[bytes, int], pattern: str, unknown: str = _UNASSIGNED):
+        self._ranks, self._unknown = ranks, re.compile(unknown)
+        self._matches = partial(regex.compile(pattern).findall, concurrent=False)
         self._memo = PieceMemo(self._merge_all)
         self._spelled = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         # The last entry stands for every id beyond the vocabulary.
@@ -94,6 +120,13 @@ class _Codec:
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
         self._starts = np.cumsum(self._lengths) - self._lengths
 
+    def _split(self, text: str) -> list[str]:
+        masked, is_changed = self._unknown.subn(_UNASSIGNED, text)
+        pieces = self._matches(masked)
+        if not is_changed:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
     def _merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = [merge_piece(piece, self._ranks) for piece in pieces]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
@@ -124,12 +157,15 @@ def encode(
 ) -> DataFrame:
     """``doc_id, ids`` for every row; with ``round_trip`` also the ``decoded`` bytes of those ids.
 
-    Each match of ``pattern`` is merged on its own, and there are no special tokens. Nothing is
-    shuffled. A null or empty text has no ids, and a text of any length is encoded whole; bytes
-    that are not UTF-8 count as U+FFFD. Null ids and repeated rows pass through, other columns are
-    ignored, and no rows give no rows.
+    The matches of ``pattern`` must cover a text. They are found as by the installed tiktoken, each
+    is merged on its own, and there are no special tokens.
+
+    Nothing is shuffled. A null or empty text has no ids, and a text of any length is encoded whole;
+    bytes that are not UTF-8 count as U+FFFD. Null ids and repeated rows pass through, other columns
+    are ignored, and no rows give no rows.
     """
-    codec = per_worker(documents.sparkSession, _Codec, read_ranks(ranks_path), pattern)
+    ranks = read_ranks(ranks_path)
+    codec = per_worker(documents.sparkSession, _Codec, ranks, pattern, _newer_characters())
 
     def compute(texts: list[bytes]) -> list[list[bytes]]:
         ids = codec().encode(texts)

@@ -13,6 +13,7 @@ from chaintally.llm import vocabularies
 from chaintally.llm.byte_bpe import SPLIT_PATTERN, decode, encode, merge_piece, read_ranks
 from chaintally.llm.vocabularies import ID_TYPE, PieceMemo, vocabulary_file
 from chaintally.llm.words import Words
+from tests.llm.corpora import documents_of
 from tests.support import in_order, rows_of
 
 RANKS_FILE = vocabulary_file("byte_bpe_50k.tiktoken")
@@ -55,6 +56,21 @@ def test_a_crowded_memo_stays_exact(monkeypatch):
     assert asked[-1] == 0
 
 
+def test_every_code_point_is_split_as_in_tiktoken(spark):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = [
+        "".join(f"a{one}1{one}'s " for one in characters[first : first + 4096])
+        for first in range(0, len(characters), 4096)
+    ]
+    encoded = encode(documents_of(spark, list(enumerate(texts))).repartition(8), RANKS_FILE)
+    differing = (
+        number
+        for number, ids in encoded.collect()
+        if np.frombuffer(ids, ID_TYPE).tolist() != library_ids(texts[number])
+    )
+    assert list(differing) == []
+
+
 def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(odd, odd_documents):
     encoded = encode(odd_documents, RANKS_FILE, round_trip=True)
     expected = in_order(
