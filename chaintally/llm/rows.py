@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.llm.batches import ROW_BYTES, text_bytes
-from chaintally.operators.joins import shuffle_tasks
-from chaintally.sources.scratch import written
+from chaintally.operators.joins import rows_not_matching, shuffle_tasks
+from chaintally.sources.scratch import measuring, written
 
 _LEVELS_PER_DOUBLING = 64
 
@@ -27,14 +27,22 @@ def group_key(*columns: str) -> Column:
     return F.xxhash64(F.lit(len(columns)), *(F.isnull(name) for name in columns), *columns)
 
 
+def row_identity(key: str | Column, *more: Column) -> list[Column]:
+    """Two hashes, never null, that tell rows apart by id, ``key`` and ``more``.
+
+    Different ids never share the first, so a ``row_key`` has to be unique only within one id.
+    """
+    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(key, *more).alias("row_hash")]
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those whose ``row_key, lang`` is rejected.
+    """The documents, with all their columns, but for the rejected ``doc_id, row_key, lang``.
 
-    The rejected keys are stored first, so that Spark sees whether they are few enough to broadcast.
+    However many rows are rejected, hardly any of the others is shuffled.
     """
-    keys = written(rejected.select(F.xxhash64("row_key", group_key("lang"))).toDF("key").distinct())
-    wrapped = documents.select(F.xxhash64(row_key(), group_key("lang")), F.struct("*"))
-    return wrapped.toDF("key", "row").join(keys, "key", "left_anti").select("row.*")
+    keys = rejected.select(*row_identity("row_key", group_key("lang"))).distinct()
+    rows = documents.select(*row_identity(row_key(), group_key("lang")), F.struct("*").alias("row"))
+    return rows_not_matching(rows, *measuring(written, keys, "count(*)")).select("row.*")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str) -> DataFrame:

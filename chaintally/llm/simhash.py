@@ -9,11 +9,11 @@ from xxhash import xxh64_intdigest
 
 from chaintally.llm.batches import map_texts
 from chaintally.llm.popcount_grid import spanning_links
-from chaintally.llm.rows import row_key
+from chaintally.llm.rows import row_identity, row_key
 from chaintally.llm.words import Words, places
 from chaintally.operators.forests import connected_components
-from chaintally.operators.joins import lookup
-from chaintally.sources.scratch import written
+from chaintally.operators.joins import lookup, rows_matching, rows_not_matching
+from chaintally.sources.scratch import measuring, written
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -83,15 +83,28 @@ def near_duplicate_groups(
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     led = lookup(rooted.drop("leader"), leaders, "root", spread_by="fingerprint", sized_like=rooted)
     return lookup(rows, led, "fingerprint", spread_by="row_key", sized_like=rooted).selectExpr(
-        *rows.columns, "leader.doc_id AS component_id", "row_key = leader.row_key AS leads"
+        *rows.columns,
+        "leader.doc_id AS component_id",
+        "doc_id <=> leader.doc_id AND row_key = leader.row_key AS leads",
     )
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The one leading row of each of the :func:`near_duplicate_groups`, with all its columns."""
+    """The one leading row of each of the :func:`near_duplicate_groups`, with all its columns.
+
+    Of several rows with its id and text, any one stays. Only those and the rows that go can be
+    shuffled; the others pass from the scan to the result.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leading = groups.where("leads").select("row_key").distinct()
-    wrapped = documents.select(row_key(), F.struct("*").alias("row"))
-    return wrapped.join(leading, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    counts = groups.groupBy(*row_identity("row_key"), "leads").count()
+    special = counts.where("NOT leads OR count > 1").drop("count")
+    special, (count, leading) = measuring(written, special, "struct(count(*), count_if(leads))")
+    rows = documents.select(*row_identity(row_key()), F.struct("*").alias("row"))
+    kept = rows_not_matching(rows, special.drop("leads"), count)
+    if leading:
+        repeated = special.where("leads").drop("leads")
+        once = rows_matching(rows, repeated, leading).dropDuplicates(repeated.columns)
+        kept = kept.unionByName(once)
+    return kept.select("row.*")

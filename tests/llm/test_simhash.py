@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from chaintally.llm.popcount_grid import bands_for, spanning_links
 from chaintally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents_of, prose, words_of
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_found_and_shuffled, rows_of
 
 
 def simhash_of(text: str | None) -> int:
@@ -81,5 +81,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd, odd_documents):
     assert [row[:4] for row in rows_of(kept)] == in_order(first.values())
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark, as_if_large):
+    chance = random.Random(6)
+    texts = [prose(chance, 30) for _ in range(2000)]
+    rows = [*enumerate(texts + texts[:40]), (0, texts[0])]
+    found, shuffled = rows_found_and_shuffled(drop_near_duplicates(documents_of(spark, rows)))
+    assert found == 2000 and shuffled < 200
+
+
 def test_no_rows_give_no_rows(no_documents):
     assert drop_near_duplicates(no_documents).collect() == []
