@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chaintally.llm.lm_scoring import score, train
+from chaintally.llm.lm_scoring import _tokens, score, train
 from chaintally.llm.log_bilinear import LogBilinear, Shape
-from tests.llm.corpora import documents_of, words_of
+from tests.llm.corpora import documents_of, prose, words_of
 from tests.support import in_order, rows_of
 
 TINY = Shape(inputs=7, outputs=5, context=2, dimensions=3)
@@ -88,6 +88,32 @@ def test_word_order_is_learnt_and_carries_over_to_held_out_texts(spark):
     assert fluent < 140 * math.log10(0.5)
 
 
+def test_a_score_is_the_sum_of_token_probabilities_worked_out_one_by_one(spark):
+    chance = random.Random(14)
+    learnt = [prose(chance, 60) for _ in range(20)]
+    model = train(documents_of(spark, list(enumerate(learnt))), TINY, averagings=1)
+    counts = Counter(token for text in learnt for token in [*words_of(text), ""])
+    commonest = model.counts.local_keys.view(np.uint64).tolist()
+
+    def symbol(token: str, symbols: int) -> int:
+        key, own = int(_tokens([token.encode()])[0][0]), symbols // 2
+        return commonest.index(key) if key in commonest[:own] else own + key % 2048 % (symbols - own)
+
+    def by_hand(text: str) -> float:
+        total, context = 0.0, [symbol("", TINY.inputs)] * 2
+        for token in [*words_of(text), ""]:
+            weights = np.exp(plain_scores(model.state[0], context)) * model.class_sizes
+            own = symbol(token, TINY.outputs)
+            in_class = (counts[token] + 0.5) / model.class_sizes[own]
+            total += math.log10(weights[own] / weights.sum() * in_class)
+            context = [symbol(token, TINY.inputs), context[0]]
+        return total
+
+    texts = ["", learnt[0], prose(chance, 200), "never seen KA before"]
+    scored = rows_of(score(documents_of(spark, list(enumerate(texts))), model), "doc_id", "score")
+    assert [value for _, value in scored] == pytest.approx(list(map(by_hand, texts)), rel=1e-5)
+
+
 def test_no_rows_to_learn_from_or_to_score(spark, no_documents):
     model = train(no_documents, averagings=1)
     assert score(no_documents, model).collect() == []

@@ -4,12 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chaintally.llm.sharding import assign_shards, difference
+from chaintally.llm.sharding import BLOCK_ITEMS, assign_shards, balance, difference
 from tests.llm.corpora import documents_of
-from tests.support import in_order
+from tests.support import in_order, rows_of
 
 
 def differenced_plainly(sizes: list[int], parts: int) -> list[int]:
@@ -53,6 +54,14 @@ def test_levels_of_blocks_stay_balanced_around_heavy_groups(spark, as_if_large):
     assert len(loads) == 4 and loads[-1] - loads[0] <= 10
 
 
+def test_blocks_balance_as_well_as_differencing_all_groups_at_once(spark):
+    sizes = np.random.default_rng(1).lognormal(7, 1, 5 * BLOCK_ITEMS).astype(np.int64) + 1
+    groups = spark.createDataFrame(pa.table({"item": np.arange(len(sizes)), "size": sizes}))
+    in_blocks = [shard for _, shard in rows_of(balance(groups, 16))]
+    at_once = difference(sizes.tolist(), 16)
+    assert np.ptp(np.bincount(in_blocks, sizes)) <= np.ptp(np.bincount(at_once, sizes)) + 2
+
+
 def test_odd_rows_all_get_a_place_and_an_oversized_one_its_own_shard(odd, odd_documents):
     rows = assign_shards(odd_documents, 3, ["doc_id", "text"]).collect()
     sizes = in_order((doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in odd)
