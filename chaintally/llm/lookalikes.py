@@ -1,26 +1,34 @@
 """Keyed stand-ins that have the format, script and gender of an entity, as column functions.
 
 An entity is a value reduced to its lower-case letters and digits, so that all ways of writing it
-get one stand-in. Only an IPv4 address keeps its dots.
+get one stand-in. Only an IPv4 address keeps its dots, and a password its symbols.
 """
 
 from __future__ import annotations
 
 import hmac
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.personal_data import FRENCH_ARTICLE, FRENCH_STREET, GERMAN_STREET, GIVEN_NAMES
 
-# Stand-ins keep their length for so many attempts. Then they grow, so that one is always found.
-EXACT_ATTEMPTS = 4
-_IPV4_ATTEMPTS = 16
-
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 # Endings that show the gender of a Slavic, Greek, Icelandic or Romance name.
 _GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ский|ская|ος|ου|ης|ski|ska|ová|dóttir|son|[aoаяαη])$"
+# So many proposals for a given name are real names. There are too few of those for everybody.
+_REAL_NAME_ATTEMPTS = 12
+# The last letters that give a made-up given name its gender, by script.
+_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "o",
+    ("Cyrillic", "female"): "а",
+    ("Cyrillic", "male"): "н",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ς",
+}
 # The words between a street's name and the house number, as they stand in an entity.
 _STREET_WORDS = (
     rf"(?<=\d[a-z]?)(?:{FRENCH_STREET})(?:{FRENCH_ARTICLE.replace(' ', '')})?(?=..)"
@@ -35,6 +43,8 @@ def _letters(first: str, last: str, step: int = 1) -> str:
 # A character is replaced from the alphabet of the first class that it is in.
 _ALPHABETS = [
     (r"\p{N}", string.digits),
+    ("[-._]", "-._"),
+    (r"\P{L}", "!#$%&()*+<>?@^~"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
     ("[аеёиоуыэюяії]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстф"),
@@ -55,14 +65,19 @@ _CONSONANTS = "bcdfghjklmnprstvwz"
 def entity_of(kind: Column, value: Column) -> Column:
     """What all ways of writing a value have in common."""
     bare = F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]", "")
-    return F.when(kind == "ipv4", value).otherwise(bare)
+    unspaced = F.regexp_replace(F.lower(value), r"\s", "")
+    return F.when(kind == "ipv4", value).when(kind == "password", unspaced).otherwise(bare)
 
 
 def written_like(kind: Column, value: Column, stand_in: Column) -> Column:
     """A stand-in with the capitals and separators that one mention of its entity has."""
+
+    def by_kind(cut: Callable[[str], Column]) -> Column:
+        return F.when(kind == "password", cut(r"\S")).otherwise(cut(_LETTER_OR_DIGIT))
+
     columns = [
-        F.split(value, _LETTER_OR_DIGIT).alias("separator"),
-        F.regexp_extract_all(value, F.lit(_LETTER_OR_DIGIT), 0).alias("old"),
+        by_kind(lambda counted: F.split(value, counted)).alias("separator"),
+        by_kind(lambda counted: F.regexp_extract_all(value, F.lit(counted), 0)).alias("old"),
         F.split(stand_in, "").alias("new"),
     ]
 
@@ -119,13 +134,13 @@ def _iban(country: Column, account: Column) -> Column:
     return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
 
-def _ipv4(address: Column, seed: Column, attempt: int) -> Column:
+def _ipv4(address: Column, seed: Column, growth: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
-        if attempt >= EXACT_ATTEMPTS:
-            return 1 + _draw(seed, place, 254 + 100 * max(attempt - _IPV4_ATTEMPTS, 0))
         width = F.length(old) - 1
         lowest, choices = F.get(F.lit([1, 10, 100]), width), F.get(F.lit([9, 90, 155]), width)
-        return lowest + _draw(seed, place, choices)
+        # Octets leave their range only once nearly all addresses of every width are taken.
+        any_width = 1 + _draw(seed, place, 154 + 100 * growth)
+        return F.when(growth == 0, lowest + _draw(seed, place, choices)).otherwise(any_width)
 
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
@@ -136,15 +151,30 @@ def _street(address: Column, respelled: Column) -> Column:
     return F.when(place > 0, F.overlay(respelled, words, place)).otherwise(respelled)
 
 
-def proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Add a ``stand_in`` to ``kind, entity`` rows. Nobody can foresee it without the key.
+def _of_gender(lookalike: Column, seed: Column, is_early: Column) -> Column:
+    """A given name of the same script, gender and length: a real one, or one that ends like it."""
+    result, length = lookalike, F.length("entity")
+    for (script, gender), ending in _ENDINGS.items():
+        names = F.split(F.lit(GIVEN_NAMES[script, gender].lower()), " ")
+        names = F.filter(names, lambda name: F.length(name) == length)
+        real = F.get(names, _draw(seed, F.lit(-1), F.greatest(F.size(names), F.lit(1))))
+        made_up = F.concat(F.left(lookalike, length + F.col("growth") - 1), F.lit(ending))
+        fits = (F.col("gender") == gender) & F.col("entity").rlike(rf"^\p{{Is{script}}}")
+        result = F.when(fits, F.coalesce(F.when(is_early, real), made_up)).otherwise(result)
+    return result
+
+
+def proposals(entities: DataFrame, key: str) -> DataFrame:
+    """Add a ``stand_in`` to rows of ``kind, entity, gender, attempt, growth``.
+
+    Nobody can foresee it without the key. It is ``growth`` characters longer than the entity.
 
     Digits stay digits, and vowels and consonants stay such in their script. Names keep a gendered
     ending, cards their first digit, phone numbers a leading zero, accounts their country and
     streets the word for their type. Check digits are right, and IP addresses are in range.
     """
-    kind, entity, seed, new = map(F.col, ["kind", "entity", "seed", "new"])
-    inner = F.sha2(F.concat_ws(" ", F.lit(f"{key} {attempt}"), kind, entity), 256)
+    kind, entity, growth, seed, new = map(F.col, ["kind", "entity", "growth", "seed", "new"])
+    inner = F.sha2(F.concat_ws(" ", F.lit(key), F.col("attempt").cast("string"), kind, entity), 256)
     once = F.struct(
         F.sha2(F.concat(F.lit(key), inner), 256).alias("seed"),
         ((kind != "name") & entity.rlike("^[0-9a-f]++$")).alias("hexadecimal"),
@@ -156,21 +186,22 @@ def proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "iban", F.substr(entity, F.lit(5)))
         .otherwise(entity)
     )
-    grown = F.concat(free, F.repeat(F.right(entity, F.lit(1)), attempt - EXACT_ATTEMPTS + 1))
+    grown = F.concat(free, F.repeat(F.right(entity, F.lit(1)), growth))
     first = F.left(entity, F.lit(1))
     leading = F.when(first == "0", 0).otherwise(2 + _draw(seed, F.lit(-1), 7)).cast("string")
+    name = F.concat(new, F.regexp_extract(entity, _GENDERED_ENDING, 0))
     stand_in = (
-        F.when(kind == "name", F.concat(new, F.regexp_extract(entity, _GENDERED_ENDING, 0)))
+        F.when(kind == "name", _of_gender(name, seed, F.col("attempt") < _REAL_NAME_ATTEMPTS))
         .when(kind.isin("phone", "ssn"), F.concat(leading, new))
         .when(kind == "card", _with_luhn_digit(F.concat(first, new)))
         .when(kind == "iban", _iban(F.left(entity, F.lit(2)), new))
-        .when(kind == "ipv4", _ipv4(entity, seed, attempt))
+        .when(kind == "ipv4", _ipv4(entity, seed, growth))
         .when(kind == "street", _street(entity, new))
         .otherwise(new)
     )
     # A generator's columns are computed once per row; plain ones would be inlined per character.
     return (
-        entities.select(kind, entity, F.inline(F.array(once)))
+        entities.select("*", F.inline(F.array(once)))
         .withColumn("new", _respelled(grown, seed, F.col("hexadecimal")))
-        .select(kind, entity, stand_in.alias("stand_in"))
+        .select(*entities.columns, stand_in.alias("stand_in"))
     )

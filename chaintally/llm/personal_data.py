@@ -26,13 +26,14 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
-# Forms of address in English, German, French, Spanish, Russian and Greek.
-TITLES = (
-    "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra "
-    "Господин Госпожа Κύριος Κυρία"
-)
+# Forms of address in English, German, French, Spanish, Russian and Greek, by gender.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Госпожа Κυρία",
+    "male": "Mr Sir Herr Herrn Monsieur Señor Sr Господин Κύριος",
+    "any": "Dr Prof",
+}
 # How people introduce themselves in English, German, French, Spanish and Russian.
-_INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 # The lower-case words within family names.
 _PARTICLE = "da|de|del|den|der|di|du|la|van|von"
 # Words for a street, with the articles that can follow them.
@@ -55,42 +56,67 @@ class Shape(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_CAPITALISED = r"(?<!\p{L})(?:O['’]|Ma?c)?\p{Lu}\p{Ll}[\p{Ll}\p{M}]{0,30}+(?!\p{L})"
+_CAPITALISED = r"(?<!\p{L})(?:O['’]|Ma?c)?\p{Lu}\p{Ll}[\p{Ll}\p{M}]*+(?!\p{L})"
+_CAPITALS = r"(?<!\p{L})\p{Lu}{2,}+(?!\p{L})"
 _PLACE = f"{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
 # A house number is no part of a longer number or of an email address, which it would cut in two.
 _NUMBER_BEFORE = r"(?<!\d[.,:])\d{1,5}+[A-Za-z]?"
 _NUMBER_AFTER = r"\d{1,3}+(?:-\d{1,3}+)?+[a-z]?+(?![.,:-]\w|[\w.%+-]{0,128}+@)"
-_SECRET_LABEL = r"(?i:(?:api|access|secret|private)[_-]?key|secret|token|password|passwd|pwd)"
-
-# Where two shapes start at one place, the earlier wins. Every repeat is bounded or possessive, so
-# matching takes linear time and little stack.
+_PASSWORD_LABEL = "(?i:passphrase|password|passwd|pwd)"
+_KEY_LABEL = "(?i:(?:api|access|secret|private)[_-]?key|secret|token)"
+_ASSIGNED = r"""["']?[ \t]{0,4}[:=][ \t]*+"""
+_UNQUOTED = r"""[^\s"',;]"""
+# After these labels prose is common, so a key is long, or is of some length and has a digit.
+_KEY = rf"(?={_UNQUOTED}{{16}}|{_UNQUOTED}{{0,15}}\d){_UNQUOTED}{{8,}}+"
+_MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
+
+# Where two shapes start at one place, the earlier wins. A repeat is bounded, or possessive and tried
+# once per run of its characters, so matching takes linear time and little stack.
 SHAPES = [
     Shape(
         "email",
-        r"(?<!\p{L})[\p{L}\p{M}\p{N}._%+-]{1,128}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}",
-        after=r"\p{L}{2,24}",
+        rf"(?:(?<!{_MAILBOX}){_MAILBOX}++|(?<!\p{{L}}){_MAILBOX}{{1,128}}+)"
+        r"@(?:[\p{L}\p{N}-]++\.){1,127}",
+        after=r"\p{L}{2,}+",
     ),
-    Shape(
-        "secret",
-        r"""(?=[^\s"',;]{0,63}\d)[^\s"',;]{8,}+""",
-        before=_SECRET_LABEL + r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?|Bearer """,
+    *(
+        Shape(
+            "password",
+            rf"[^\s{quote}][^\n{quote}]*+",
+            before=f"(?:{_PASSWORD_LABEL}|{_KEY_LABEL}){_ASSIGNED}{quote}",
+            after=quote,
+        )
+        for quote in "\"'"
     ),
+    Shape("password", f"{_UNQUOTED}++", before=f"{_PASSWORD_LABEL}{_ASSIGNED}(?!= )[\"']?"),
+    Shape("password", _KEY, before=f"{_KEY_LABEL}{_ASSIGNED}[\"']?"),
+    Shape("secret", _KEY, before="Bearer "),
     Shape("secret", r"[\w-]{16,}+", before="AKIA|AIza|gh[pousr]_|sk-|[sr]k_live_|xox[abprs]-"),
     Shape("secret", r"\s*+[\w+/][\w+/=\s]{15,}+", before="-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Shape("secret", r"[\w-]{8,2000}+\.[\w-]{8,}+\.[\w-]{8,}+", before="eyJ"),
     Shape(
         "secret",
-        r"[\w.%+-]{0,64}+:[^\s/@]{1,128}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){0,8}",
+        r"(?:(?<![\w-]eyJ)[\w-]{8,}+|[\w-]{8,2000}+)\.[\w-]{8,}+\.[\w-]{8,}+",
+        before="eyJ",
+    ),
+    Shape(
+        "secret",
+        r"[\w.%+-]*+:[^\s/@]++@[\w-]++(?:\.[\w-]++)*+",
         before="[a-z][a-z0-9+]{1,24}+://",
     ),
     Shape("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),
     Shape("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Shape("ipv6", f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Shape("ipv6", f"(?:{_HEXTET}:){{7}}{_HEXTET}"),
+    Shape("ipv6", rf"(?=[A-Fa-f:]{{0,38}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"),
     Shape("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Shape("card", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})"),
     Shape("ssn", r"\d{3}-\d{2}-\d{4}"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", before=r"(?:\+1[ .-]?)?"),
     Shape("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}", before=r"\+(?:[17]|\d\d\d??)[ .-]?"),
+    Shape(
+        "phone",
+        r"(?<!\d[.,:/-])(?!\d\d[./-]\d\d[./-]\d{4})(?=0[1-9](?:[ ./-]?\d){7})"
+        r"0\d{1,4}[ ./-]\d(?:[ .-]?\d){4,9}",
+    ),
     Shape("street", f"{_NUMBER_BEFORE} {_PLACE}", after=f" (?:{_ENGLISH_STREET})"),
     Shape("street", f"{_NUMBER_BEFORE},? (?iu:{FRENCH_STREET}) (?:(?:{FRENCH_ARTICLE}) )?{_PLACE}"),
     Shape(
@@ -105,15 +131,18 @@ SHAPES = [
 ]
 
 _START, _END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.?"
+_TITLE = "|".join(" ".join(TITLES.values()).split())
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NEXT_NAME = f"(?:[ -](?:(?:{_PARTICLE}) ){{0,2}}{_CAPITALISED})"
-# The long list of names is tried only on a word that another name could follow.
-_BEFORE_A_NAME = rf"(?=\p{{L}}{{2,20}}+\.?[ -](?:\p{{Lu}}|(?:{_PARTICLE}) ))"
-_PERSON = (
-    r"(?=\p{Lu})(?<!\p{L})"
-    rf"(?:{_BEFORE_A_NAME}(?:{_TITLE}|{_GIVEN})(?: \p{{Lu}}\.)?{_NEXT_NAME}{{1,3}}"
-    f"|(?<=(?:{_INTRODUCTION}) )(?!{_TITLE} ){_CAPITALISED}{_NEXT_NAME}{{0,2}})"
+
+# A word that could be part of a name, and what can stand between two of them, initials included.
+WORD = f"(?:{_CAPITALISED}|{_CAPITALS})"
+NAME_GAP = rf"[ -](?:\p{{Lu}}\. ?){{0,4}}(?:(?:{_PARTICLE}) ){{0,2}}"
+# Two or more such words, or one after an introduction. Capitals alone are too common to count, so
+# those must start with a title or a given name.
+POSSIBLE_NAME = (
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_CAPITALISED}|(?={WORD}\.)(?iu:{_TITLE})\."
+    f"|(?={_CAPITALS} )(?iu:{_TITLE}|{_GIVEN}))(?:{NAME_GAP}{WORD})++"
+    rf"|(?<=(?:{INTRODUCTION}) ){WORD})(?:(?<=(?iu:{_TITLE}))\.(?:{NAME_GAP}{WORD})++)*+"
 )
 _STRUCTURED = "|".join(f"(?:{s.before})(?:{s.value}){s.after}" for s in SHAPES)
 # Most words are letters and then a space. Such a word can open a shape only if it is named here, or
@@ -123,26 +152,19 @@ _NO_PLAIN_WORD = rf"(?!\s|(?!{_OPENER})\p{{L}}{{1,64}}+[.,]?\s(?!\d|[ \t]{{0,3}}
 # Nothing starts in a run of lower-case words, except at the last of them.
 _LOWER_CASE_RUN = r" \p{Ll}[a-z ,\p{Ll}]*[ ,](?=\p{Ll})"
 
-# Finds structured data and whole names.
-PERSONAL_DATA = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_PERSON})"
+# Finds structured data and possible names.
+PERSONAL_DATA = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{POSSIBLE_NAME})"
 # Whether a text has any. It strides over ordinary prose, where a search would try every character.
 ANY_PERSONAL_DATA = (
     rf"\A(?:{_LOWER_CASE_RUN}|\s|(?!{PERSONAL_DATA})(?:[A-Za-z0-9]++|(?s:.)))*+(?!\z)"
 )
 # Finds all structured data, and all words that could be names.
-CANDIDATE = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{_CAPITALISED})"
-
-
-def name_words(text: Column) -> Column:
-    """The words of a text's names: those with a title, an introduction or a known given name."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_START + _PERSON), 0), " ")
-    words = F.regexp_extract_all(people, F.lit(_CAPITALISED), 0)
-    return F.array_except(words, F.lit(TITLES.split()))
+CANDIDATE = f"{_START}(?:{_NO_PLAIN_WORD}(?:{_STRUCTURED}){_END}|{WORD})"
 
 
 def is_word(candidate: Column) -> Column:
     """Whether a match of ``CANDIDATE`` is just a capitalised word."""
-    return candidate.rlike(rf"^{_CAPITALISED}\z")
+    return candidate.rlike(rf"^{WORD}\z")
 
 
 def parsed(mention: Column) -> Column:

@@ -8,56 +8,105 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.lookalikes import entity_of, given_name_swaps, proposals, written_like
-from chaintally.llm.personal_data import ANY_PERSONAL_DATA, CANDIDATE, is_word, name_words, parsed
-from chaintally.operators.joins import lookup
-from chaintally.sources.scratch import written
+from chaintally.llm.names import CONTEXT_CHARS, name_mentions, possible_name_words, word_evidence
+from chaintally.llm.personal_data import ANY_PERSONAL_DATA, CANDIDATE, is_word, parsed
+from chaintally.operators.joins import lookup, split_by_keys
+from chaintally.sources.scratch import measuring, written
 
 KEY_SETTING = "spark.chaintally.surrogates.secret"
 
+# A format counts as used up once this many proposals of an entity are all taken.
+_MOST_PROPOSALS = 256
+
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
-    """Add a ``stand_in`` to distinct ``kind, entity`` rows; no two of a kind get the same.
+    """``kind, entity, stand_in`` for distinct ``kind, entity`` rows, which may have a ``gender``.
 
-    Known given names swap places with each other. Any other entity proposes a lookalike, and
-    proposes anew if that is a real entity or given name, is taken, or is wanted by a smaller one.
+    Known given names swap places with each other. Any other entity proposes lookalikes, ever more
+    at a time, until one is no real entity, is not taken, and is not wanted by a smaller entity. So
+    no two of a kind get the same. A stand-in grows longer only if its format is used up.
     """
+    if "gender" not in entities.columns:
+        entities = entities.withColumn("gender", F.lit(None).cast("string"))
     entities, swaps = written(entities), given_name_swaps(key)
-
-    def is_given_name(column: str) -> Column:
-        return (F.col("kind") == "name") & F.map_contains_key(swaps, F.col(column))
-
-    swapped = entities.where(is_given_name("entity"))
-    settled = [swapped.withColumn("stand_in", swaps[F.col("entity")])]
-    taken = entities.toDF("kind", "stand_in")
-    waiting = entities.where(~is_given_name("entity"))
-    unsettled, attempt = waiting.count(), 0
+    is_given_name = (F.col("kind") == "name") & F.map_contains_key(swaps, F.col("entity"))
+    swapped = entities.where(is_given_name).withColumn("stand_in", swaps[F.col("entity")])
+    settled = [swapped.drop("gender")]
+    taken = swapped.select("kind", "stand_in").union(entities.select("kind", "entity"))
+    waiting = entities.where(~is_given_name).withColumn("growth", F.lit(0))
+    unsettled, attempts = waiting.count(), range(1)
     while unsettled:
-        proposed = written(proposals(waiting, key, attempt))
-        free = proposed.where(~is_given_name("stand_in")).join(taken, taken.columns, "left_anti")
-        granted = written(free.groupBy("kind", "stand_in").agg(F.min("entity").alias("entity")))
+        attempt = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
+        proposed = written(proposals(waiting.withColumn("attempt", attempt), key))
+        free = proposed.join(taken, taken.columns, "left_anti").groupBy("kind", "entity")
+        wishes = free.agg(F.min_by("stand_in", "attempt").alias("stand_in"))
+        granted = wishes.groupBy("kind", "stand_in").agg(F.min("entity").alias("entity"))
+        granted, count = measuring(written, granted, "count(*)")
         settled.append(granted)
-        taken = taken.unionByName(granted.drop("entity"))
-        waiting = proposed.join(granted, ["kind", "entity"], "left_anti")
-        unsettled, attempt = unsettled - granted.count(), attempt + 1
+        if unsettled := unsettled - count:
+            used_up = F.isnull("stand_in") & F.lit(len(attempts) == _MOST_PROPOSALS)
+            waiting = written(
+                waiting.join(granted, ["kind", "entity"], "left_anti")
+                .join(wishes, ["kind", "entity"], "left")
+                .withColumn("growth", F.col("growth") + used_up.cast("int"))
+                .drop("stand_in")
+            )
+            taken = taken.unionByName(granted.drop("entity"))
+            attempts = range(attempts.stop, attempts.stop + min(16 * len(attempts), _MOST_PROPOSALS))
     return reduce(DataFrame.unionByName, settled)
 
 
 def _candidates(found: DataFrame) -> DataFrame:
-    """A row per distinct text and match of ``CANDIDATE``; ``kind`` is null for ordinary words."""
-    text = F.col("row.text")
+    """A row per distinct text and match of ``CANDIDATE``, with the characters around the match."""
+    gaps = F.split("row.text", CANDIDATE)
     listed = found.select(
         "text_key",
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("mentions"),
-        name_words(text).alias("names"),
+        F.regexp_extract_all("row.text", F.lit(CANDIDATE), 0).alias("mention"),
+        F.transform(gaps, _ends_of).alias("gaps"),
     ).distinct()
-    mention = F.col("mention")
-    private = ~is_word(mention) | F.array_contains("names", mention)
-    return (
-        listed.select("text_key", "names", F.posexplode("mentions").alias("place", "mention"))
-        .select("text_key", "place", "mention", F.when(private, parsed(mention)).alias("parts"))
-        .select("text_key", "place", "mention", "parts.*")
+    contexts = [
+        F.expr("slice(gaps.tail, 1, size(mention)) AS left_context"),
+        F.expr("slice(gaps.head, 2, size(mention)) AS right_context"),
+    ]
+    matches = F.arrays_zip("mention", *contexts)
+    return listed.select("text_key", F.posexplode(matches).alias("place", "match")).select(
+        "text_key", "place", "match.*"
+    )
+
+
+def _ends_of(gap: Column) -> Column:
+    length = F.lit(CONTEXT_CHARS)
+    return F.struct(F.left(gap, length).alias("head"), F.right(gap, length).alias("tail"))
+
+
+def _new_mentions(candidates: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    """``text_key, mentions, n_replaced``: each text's candidates as they are to be written."""
+    mention, place = F.col("mention"), ["text_key", "place"]
+    names = name_mentions(candidates.where(is_word(mention)), vocabulary)
+    private = written(
+        names.unionByName(candidates.where(~is_word(mention)), allowMissingColumns=True)
+        .select(*place, "gender", parsed(mention).alias("parts"))
+        .select(*place, "gender", "parts.*")
         .withColumn("entity", entity_of(F.col("kind"), F.col("value")))
     )
+    votes = "sign(count_if(gender = 'female') - count_if(gender = 'male'))"
+    gender = F.expr(f"CASE {votes} WHEN 1 THEN 'female' WHEN -1 THEN 'male' END AS gender")
+    table = stand_ins(private.groupBy("kind", "entity").agg(gender), key)
+    value = written_like(F.col("kind"), F.col("value"), F.col("stand_in"))
+    replaced = lookup(private, table, ["kind", "entity"], spread_by=place)
+    return (
+        replaced.select(*place, F.concat("before", value, "after").alias("new"))
+        .unionByName(candidates.select(*place, "mention"), allowMissingColumns=True)
+        .repartition("text_key")
+        .groupBy(*place)
+        .agg(F.max("new").alias("new"), F.max("mention").alias("old"))
+        .withColumn("mention", F.coalesce("new", "old"))
+        .groupBy("text_key")
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, mention))).mention AS mentions"),
+            F.count("new").alias("n_replaced"),
+        )
+    )
 
 
 def _key_from(found: DataFrame) -> str:
@@ -65,48 +114,46 @@ def _key_from(found: DataFrame) -> str:
     return " ".join(map(str, found.agg(*sums).first()))
 
 
-def replace_personal_data(documents: DataFrame, key: str | None = None) -> DataFrame:
-    """The documents with stand-ins in their ``text``, and the count ``n_replaced`` of those.
+def replace_personal_data(
+    documents: DataFrame, key: str | None = None, count_as: str = "n_replaced"
+) -> DataFrame:
+    """The documents with stand-ins in their ``text``, and the number of those as ``count_as``.
 
     Finds email, street, IP and hardware addresses, phone, card, bank and social security numbers,
-    secrets, and names that follow a title or an introduction or start with a common given name. A
-    name found once in a text is replaced throughout it. One entity gets one stand-in in the whole
-    table, however it is punctuated or capitalised, and different entities get different ones.
+    passwords and other secrets, and people's names (see :mod:`.names`). One entity gets one
+    stand-in in the whole table, however it is punctuated or capitalised, and different entities
+    get different ones.
 
-    The ``key`` defaults to the setting ``KEY_SETTING``, and then to a digest of all texts that have
-    personal data, which only a holder of the originals can repeat. It appears in query plans, so
-    guard event logs as you do the data. Only texts with personal data are stored and shuffled.
+    The ``key`` defaults to the setting ``KEY_SETTING``, and then to a digest of all texts that may
+    have personal data, which only a holder of the originals can repeat. It appears in query plans,
+    so guard event logs as you do the data. Only those texts are stored and shuffled.
 
     Any other text, null and empty ones included, is returned as it is, and a text of any length is
-    searched whole. Null ids and repeated rows pass through, as do all other columns but an older
-    ``n_replaced``. No rows give no rows.
+    searched whole. Null ids and repeated rows pass through, as do all other columns but one named
+    like ``count_as``. A name whose titles disagree on its gender evenly has none. No rows give no
+    rows.
     """
-    documents = documents.drop("n_replaced")
-    has_data = F.coalesce(F.col("text").rlike(ANY_PERSONAL_DATA), F.lit(False))
-    wrapped = [F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("text_key")]
-    found = written(documents.where(has_data).select(*wrapped))
+    documents = documents.drop(count_as)
+    text_key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key")
+    texts = documents.select(text_key, "text")
+    suspects = texts.where(F.col("text").rlike(ANY_PERSONAL_DATA))
+    suspects = written(suspects.select("text_key", possible_name_words(texts.text).alias("words")))
+    vocabulary, holders = word_evidence(texts, suspects.select(F.explode("words").alias("word")))
+    keys, count = measuring(written, holders.union(suspects.drop("words")).distinct(), "count(*)")
+
+    rows = documents.select(text_key, F.struct("*").alias("row"))
+    likely, passed_over = split_by_keys(rows, keys, count)
+    likely = written(likely)
+    found = lookup(likely, keys, "text_key", "left_semi", spread_by="row.doc_id")
     key = key or documents.sparkSession.conf.get(KEY_SETTING, None) or _key_from(found)
-
     candidates = written(_candidates(found))
-    private = candidates.where("kind IS NOT NULL")
-    table = stand_ins(private.select("kind", "entity").distinct(), key)
-    value = written_like(F.col("kind"), F.col("value"), F.col("stand_in"))
-    replaced = lookup(private, table, ["kind", "entity"], spread_by=["text_key", "place"])
-    replaced = replaced.withColumn("mention", F.concat("before", value, "after")).drop("stand_in")
-    per_text = (
-        replaced.unionByName(candidates.where("kind IS NULL"))
-        .groupBy("text_key")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, mention))).mention AS mentions"),
-            F.count("kind").alias("n_replaced"),
-        )
-    )
+    per_text = _new_mentions(candidates, vocabulary, key)
 
     gaps = F.split("row.text", CANDIDATE)
     text = F.array_join(F.zip_with(gaps, "mentions", lambda a, b: F.concat_ws("", a, b)), "")
-    rewritten = (
-        lookup(found, per_text, "text_key", spread_by="row.doc_id", sized_like=candidates)
-        .select(F.col("row").withField("text", text).alias("row"), "n_replaced")
-        .select("row.*", "n_replaced")
-    )
-    return documents.where(~has_data).withColumn("n_replaced", F.lit(0)).union(rewritten)
+    text = F.when(F.col("n_replaced") > 0, text).otherwise(F.col("row.text"))
+    rewritten = lookup(
+        likely, per_text, "text_key", "left", spread_by="row.doc_id", sized_like=candidates
+    ).select(F.col("row").withField("text", text).alias("row"), F.zeroifnull("n_replaced"))
+    results = passed_over.select("row", F.lit(0).alias("n_replaced")).union(rewritten)
+    return results.select("row.*", F.col("n_replaced").alias(count_as))

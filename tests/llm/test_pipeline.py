@@ -37,6 +37,7 @@ def test_every_stage_takes_effect_on_the_sample_with_odd_rows(spark, sample_data
     left = " ".join(filter(None, pseudonymous.values()))
     assert addresses and not any(address in left for address in addresses)
     assert docs.where("n_chars != char_length(text)").isEmpty()
+    assert {row.n_replaced for row in docs.select("n_replaced").collect()} == {None, "extra"}
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).drop("ids").collect()
     assert {row.doc_id for row in packed} == distinct.keys()
