@@ -25,31 +25,56 @@ from chaintally.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the trusted documents finds too surprising for its language."""
+    """Drop what a model of the trusted documents finds too surprising for its language.
+
+    A null text is scored as an empty one, and a long one whole. A null language is a language, and
+    a null id has no label. A score at the threshold stays, repeated rows stay or go together, other
+    columns pass through, and no rows give no rows.
+    """
     return keep_fluent(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what reaches the toxicity threshold of its language."""
+    """Drop what reaches the toxicity threshold of its language.
+
+    A null text is scored as an empty one, and a long one whole. A null language is a language, and
+    a null id has no label. Repeated rows stay or go together, other columns pass through, and no
+    rows give no rows.
+    """
     return drop_toxic(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies.
+
+    Null, empty and blank texts are copies of each other, and a long text counts whole. A null id
+    comes last, and a hash decides between texts of one id. One of several repeated rows stays,
+    other columns pass through, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with stand-ins, and keep ``n_chars`` true to the changed texts."""
-    replaced = replace_personal_data(docs)
+    """Replace personal data with stand-ins, and keep ``n_chars`` true to the changed texts.
+
+    Null and empty texts stay as they are, and a long one is searched whole. Null ids and repeated
+    rows pass through, as do other columns of any name. No rows give no rows.
+    """
+    count = "n_replaced".ljust(max(map(len, docs.columns)) + 1, "_")
+    replaced = replace_personal_data(docs, count_as=count)
     if "n_chars" in docs.columns:
-        recounted = F.expr("if(n_replaced > 0, char_length(text), n_chars)")
+        recounted = F.expr(f"if({count} > 0, char_length(text), n_chars)")
         replaced = replaced.withColumn("n_chars", recounted)
     return replaced.to(docs.schema.toNullable())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece its place among sequences of 2,048 tokens."""
+    """Tokenize, and give every piece its place among sequences of 2,048 tokens.
+
+    A null or empty text is just its end mark, and a long one is cut into pieces. Rows with a null
+    id and repeated rows are packed like any other, and pieces of one length take their places in a
+    fixed order. Other columns are ignored, and no rows give no rows.
+    """
     pieces = pack_documents(docs, vocabulary_file(WORD_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
