@@ -49,7 +49,7 @@ def _common_contexts(contexts: np.ndarray, is_first: np.ndarray) -> np.ndarray:
 
 
 def _dealt(*parcels: tuple[np.ndarray, np.ndarray]) -> list:
-    """For pairs of addresses and records: the addresses in use, and each pair's records for them."""
+    """From pairs of addresses and records: all addresses, and each pair's records for each."""
     orders = [np.argsort(addresses, kind="stable") for addresses, _ in parcels]
     parcels = [(to[order], records[order]) for (to, records), order in zip(parcels, orders)]
     used = np.unique(np.concatenate([to[run_starts(to)] for to, _ in parcels]))
@@ -61,8 +61,8 @@ def _dealt(*parcels: tuple[np.ndarray, np.ndarray]) -> list:
 class AnchorIndex:
     """The index of runs of ``width`` words, in ``2 ** bucket_bits`` buckets.
 
-    A key is the leading bits of a hash: those that pick the bucket and ``key_bytes`` more, as far as
-    the hash has them.
+    A key is the leading bits of a hash: those that pick the bucket and ``key_bytes`` more, as far
+    as the hash has them.
     """
 
     width: int
@@ -91,7 +91,7 @@ class AnchorIndex:
         positions: np.ndarray,
         probes: np.ndarray,
     ) -> pa.Table:
-        """A shard's ``POSTINGS``: its entries, given by rising id, and the hashes of its ``probes``.
+        """A shard's ``POSTINGS``: its entries, given by rising id, and its hashed ``probes``.
 
         Of the entries with one key only the first is sent as such, and the others as a probe.
         """

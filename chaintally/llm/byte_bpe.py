@@ -98,12 +98,12 @@ def _newer_characters() -> str:
     """
     code_points = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
     assigned = regex.sub(r"\p{Cn}+", "", "".join(map(chr, code_points)))
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
     newer = {ord(character) for character in probe.decode(probe.encode_ordinary(assigned))}
     if not newer:
         return _UNASSIGNED
-    firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
+    firsts, lasts = (sorted(at for at in newer if at + step not in newer) for step in (-1, 1))
     ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
     # The one wide range comes first because a search skips along much faster by it.
     return f"[{chr(firsts[0])}-{chr(lasts[-1])}](?<=[{ranges}])"

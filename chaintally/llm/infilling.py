@@ -11,7 +11,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
-from itertools import permutations, product
+from itertools import permutations
 from operator import or_
 
 import numpy as np
@@ -39,8 +39,8 @@ class Sentinels:
     def __post_init__(self):
         marks = astuple(self)
         nested = any(one in other for one, other in permutations(marks, 2))
-        ends = ((one[-n:], other) for one, other in product(marks, marks) for n in range(1, len(one)))
-        if nested or any(other.startswith(end) for end, other in ends):
+        endings = tuple(mark[start:] for mark in marks for start in range(1, len(mark)))
+        if nested or any(mark.startswith(endings) for mark in marks):
             raise InputError(f"the sentinels {marks} overlap, so a text could not be restored")
 
 

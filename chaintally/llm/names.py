@@ -118,7 +118,8 @@ def _in_runs(words: DataFrame) -> DataFrame:
         return F.lag(F.expr(condition), 1, False).over(in_text)
 
     adjacent = F.lag("place", 1, -2).over(in_text) == F.col("place") - 1
-    words = words.withColumn("linked", adjacent & (F.col("linked") | words.dotted & previous("title")))
+    linked = adjacent & (F.col("linked") | F.col("dotted") & previous("title"))
+    words = words.withColumn("linked", linked)
     two_follow = F.lead("linked", 1, False).over(in_text) & F.lead("linked", 2, False).over(in_text)
     # Such a word has its capital from its place, or is an office like President.
     heads = F.expr("ordinary AND NOT (linked OR given OR title)") & (F.col("opens") | two_follow)

@@ -187,7 +187,7 @@ class PassageSearch:
         )
 
     def _hits(self, texts: _Texts, own_rows: int, excerpts: pa.Table) -> np.ndarray:
-        """The positions of own words that hit an anchor of an earlier text, and of those anchors."""
+        """Where own words hit an anchor of an earlier text, and where those anchors are."""
         anchors, excerpt = unpacked(excerpts["anchors"], REQUEST)
         positions, found = texts.starts[own_rows + excerpt] + anchors["position"], []
         for width in {self.block, self.window}:
@@ -224,7 +224,7 @@ class PassageSearch:
         return repeats[:, run_starts(np.maximum.accumulate(repeats[1]))]
 
     def cut_repeats(self, rows: pa.Table, excerpts: pa.Table) -> pa.Table:
-        """``kept, n_words, n_removed, repeats, text`` of each row, given the excerpts that it hit."""
+        """``kept, n_words, n_removed, repeats, text`` of each row, from the excerpts it hit."""
         excerpts = excerpts.sort_by([(name, "ascending") for name in ("doc_id", "start", "text")])
         both = [table.select(["doc_id", "text"]) for table in (rows, excerpts)]
         texts = _Texts(pa.concat_tables(both, promote_options="permissive"))

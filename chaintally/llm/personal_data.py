@@ -70,8 +70,8 @@ _UNQUOTED = r"""[^\s"',;]"""
 _KEY = rf"(?={_UNQUOTED}{{16}}|{_UNQUOTED}{{0,15}}\d){_UNQUOTED}{{8,}}+"
 _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 
-# Where two shapes start at one place, the earlier wins. A repeat is bounded, or possessive and tried
-# once per run of its characters, so matching takes linear time and little stack.
+# Where two shapes start at one place, the earlier wins. A repeat is bounded, or possessive and
+# tried once per run of its characters, so matching takes linear time and little stack.
 SHAPES = [
     Shape(
         "email",

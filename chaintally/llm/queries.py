@@ -161,7 +161,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     sums = F.array(*(F.try_sum(F.col("x")[axis]) for axis in range(size))).cast("array<long>")
     n, sums = distinct.agg(F.count("*"), sums).first()
     centred = "zip_with(x, sums, (entry, total) -> try_subtract(try_multiply(n, entry), total))"
-    deviation = f"aggregate({centred}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    deviation = f"aggregate({centred}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))"
     per_vector = rows.withColumns(
         {"n": F.lit(n).cast("long"), "sums": F.lit(sums).cast("array<long>")}
     ).withColumns({"deviation": F.expr(deviation), "components": whitening.whitened(model, "x")})

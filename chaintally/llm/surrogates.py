@@ -52,7 +52,8 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
                 .drop("stand_in")
             )
             taken = taken.unionByName(granted.drop("entity"))
-            attempts = range(attempts.stop, attempts.stop + min(16 * len(attempts), _MOST_PROPOSALS))
+            more = min(16 * len(attempts), _MOST_PROPOSALS)
+            attempts = range(attempts.stop, attempts.stop + more)
     return reduce(DataFrame.unionByName, settled)
 
 

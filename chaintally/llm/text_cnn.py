@@ -138,7 +138,7 @@ class TextCnn:
         return self._forward(*hashed_words(texts))[-1]
 
     def gradients(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
-        """Of the mean cross-entropy, for each of the weights; the table's as rows and their terms."""
+        """Of the mean cross-entropy, for each of the weights; the table's as rows and terms."""
         padded, starts, pooled, scores = self._forward(features, counts)
         errors = ((scores - labels) / len(labels)).astype(pooled.dtype)
         at_peaks = np.outer(errors, self._output) * (pooled > 0)

@@ -70,7 +70,7 @@ def test_other_sentinels_rates_and_kept_columns(spark):
         assert row.output.startswith("<|suffix|>") and (row.lang, row.back) == ("aa", row.text)
 
 
-@pytest.mark.parametrize("marks", [("<A>", "<A>", "<B>"), ("ab", "bc", "<M>"), ("##", "<S>", "<M>")])
+@pytest.mark.parametrize("marks", [("<A>", "<A>", "<B>"), ("ab", "bc", "<M>"), ("##", "S", "M")])
 def test_sentinels_that_could_not_be_told_apart_are_refused(marks):
     with pytest.raises(InputError, match="overlap"):
         Sentinels(*marks)

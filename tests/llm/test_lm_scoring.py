@@ -97,7 +97,8 @@ def test_a_score_is_the_sum_of_token_probabilities_worked_out_one_by_one(spark):
 
     def symbol(token: str, symbols: int) -> int:
         key, own = int(_tokens([token.encode()])[0][0]), symbols // 2
-        return commonest.index(key) if key in commonest[:own] else own + key % 2048 % (symbols - own)
+        by_ending = own + key % 2048 % (symbols - own)
+        return commonest.index(key) if key in commonest[:own] else by_ending
 
     def by_hand(text: str) -> float:
         total, context = 0.0, [symbol("", TINY.inputs)] * 2

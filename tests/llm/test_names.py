@@ -23,7 +23,7 @@ SETTINGS = [
     "We thank Professor {} for the data.",
 ]
 PEOPLE = [f"{given} {family}" for given, family in product(GIVEN, FAMILY)]
-SENTENCES = {name: SETTINGS[n % 6].format(name) for n, name in enumerate(PEOPLE[::3] + PEOPLE[1::7])}
+SENTENCES = {who: SETTINGS[n % 6].format(who) for n, who in enumerate(PEOPLE[::3] + PEOPLE[1::7])}
 ORDINARY = "A baker will grant the professor a rose on the stone hill, and wins big prizes there."
 CASES = [
     "Kevin Brown and Jennifer Brown met Steven Miller.",
