@@ -46,7 +46,8 @@ class LookupStore:
         """Write a new edition. Requests go to the earlier one until this is complete."""
         legs = all_legs(ledger).withColumnRenamed("address", "wallet")
         paid = coin_flows(legs, "wallet", outputs="count_if(NOT is_spend)").where("receives")
-        rows = written(ledger.with_time(paid).selectExpr(*HISTORY_LAYOUT, "tx_id", "outputs", "net"))
+        dated = ledger.with_time(paid)
+        rows = written(dated.selectExpr(*HISTORY_LAYOUT, "tx_id", "outputs", "net"))
         payees = rows.selectExpr("tx_id", "wallet AS address")
         with VersionedFolder(rows.sparkSession, folder).commit("lookup", full=True) as version:
             store = cls(rows.sparkSession, version.path)
@@ -82,7 +83,7 @@ class LookupStore:
 
 
 def build_lookup_store(inputs: Inputs, store: str) -> DataFrame:
-    """Prepare the whole ledger for lookups, and tell how many rows the store has and its last block."""
+    """Prepare the whole ledger for lookups, and give the store's rows and last block."""
     receipts = LookupStore.build(inputs.ledger, store).receipts.whole()
     return receipts.selectExpr("count(*) AS row_count", "max(block_id) AS last_block")
 
@@ -94,7 +95,7 @@ def look_up_wallets(inputs: Inputs, store: str, address: str | Sequence[str]) ->
     without any address is an error, and so is a store that is missing or has lost a file.
     """
     requests = F.lit([address] if isinstance(address, str) else list(address)).cast("array<string>")
-    wallets = clean_wallets(inputs.spark.sql("SELECT 1").select(F.explode(requests).alias("content")))
+    wallets = clean_wallets(inputs.spark.tvf.explode(requests).toDF("content"))
     if wallets.isEmpty():
         raise InputError("no request holds an address")
     rows = LookupStore.open(inputs.spark, store).answer(wallets, inputs.watchlist)

@@ -24,8 +24,8 @@ def needed_repairs(ledger: Ledger, wallets: DataFrame, history: DataFrame) -> Da
     """One row per wallet and hash to insert, update or delete, with the ledger's block and time.
 
     ``outputs`` is the number of rows that the tx should have. Unsaved txs are inserted up to the
-    wallet's mark, or up to the true block of a saved tx if that is higher, since an update can raise
-    the mark that far. Later ones are left to the next refresh.
+    wallet's mark, or up to the true block of a saved tx if that is higher, since an update can
+    raise the mark that far. Later ones are left to the next refresh.
     """
     tracked = tracked_lines(history, wallets)
     saved = (

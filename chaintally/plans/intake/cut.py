@@ -77,7 +77,9 @@ def _referring(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     return prefiltered(nearby, targets.select(column), count).join(targets, column)
 
 
-def _last_block(ledger: Ledger, blocks: Span, follow: Callable[[DataFrame], DataFrame]) -> int | None:
+def _last_block(
+    ledger: Ledger, blocks: Span, follow: Callable[[DataFrame], DataFrame]
+) -> int | None:
     """The highest block among the rows that ``follow`` finds for ever longer tails of the txs."""
     length, is_whole = FIRST_TAIL_BLOCKS, blocks.high is None
     while not is_whole:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import label_by_sign, whole_coins
 from chaintally.functions.times import date_text, minute_text
+from chaintally.operators.extracts import for_saved_txs
 from chaintally.operators.programs import (
     COIN_AIRDROP,
     STAKING,
@@ -77,8 +78,10 @@ def measured_saved_txs(
 
     A history can name a tx that does not touch its wallet. Such a tx stays, with zeros.
     """
+    saved = saved_hashes(tracked_lines(history, wallets))
+    ledger = for_saved_txs(ledger, wallets, saved)
     matches = written(classic_matches(ledger, watchlist, *programs))
-    saved = saved_hashes(tracked_lines(history, wallets)).join(ledger.with_time(matches), "txid")
+    saved = saved.join(ledger.with_time(matches), "txid")
     wanted = [] if coin_only else [name for each in programs for name in _TOKEN_MEASURES[each]]
     measures = classic_measures_in(ledger, wallets, matches.drop("role"), wanted)
     return saved.join(measures, ["wallet", "tx_id", "program"], "left").fillna(0)

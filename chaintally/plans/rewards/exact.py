@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import whole_coins, whole_tokens
 from chaintally.functions.times import date_text
+from chaintally.operators.extracts import for_wallet_txs
 from chaintally.operators.joins import config_table
 from chaintally.operators.programs import STAKING, TOKEN_AIRDROP
 from chaintally.plans.rewards import classic
@@ -23,6 +24,7 @@ from chaintally.sources.ledger import Ledger
 def _measured(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame, program: str
 ) -> DataFrame:
+    ledger = for_wallet_txs(ledger, wallets, spending=True)
     matches = classic.classic_matches(ledger, watchlist, program)
     decimals = config_table(rules.select("program", "role", "decimals"))
     return (

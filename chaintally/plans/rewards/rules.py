@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import COIN_DECIMALS, label_by_sign, whole_coins, whole_tokens
 from chaintally.functions.times import date_text, minute_text
+from chaintally.operators.extracts import for_wallet_txs
 from chaintally.operators.joins import config_table
 from chaintally.operators.programs import watched_outputs
 from chaintally.plans.rewards.measures import classic_measures_in, exact_measures
@@ -92,6 +93,7 @@ def classic_ledger(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """Every program tx with an output to a wallet, under the classic measures."""
+    ledger = for_wallet_txs(ledger, wallets, spending=False)
     matches = written(winning_roles(ledger, watchlist, rules))
     measured = classic_measures_in(ledger, wallets, matches).where("receives")
     coin = whole_coins(_units(_CLASSIC_AMOUNTS, "coin"))
@@ -103,6 +105,7 @@ def exact_ledger(
     ledger: Ledger, wallets: DataFrame, watchlist: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """Every program tx that touches a wallet, with true net coin and net reward token."""
+    ledger = for_wallet_txs(ledger, wallets, spending=True)
     measured = exact_measures(ledger, wallets, winning_roles(ledger, watchlist, rules), rules)
     coin = whole_coins(_units(_EXACT_AMOUNTS, "coin"))
     tokens = whole_tokens(_units(_EXACT_AMOUNTS, "token"), "decimals")

@@ -119,11 +119,12 @@ def _read_by_tasks(spark: SparkSession, tree: _Tree, starts: list[dict]) -> Data
     levels, folders, entries = [level], sum(start["is_folder"] for start in starts), len(starts)
     while folders:
         listed = _dealt(level.where("is_folder"), folders).mapInArrow(tree.children, level.schema)
-        level, (folders, count) = measuring(written, listed, "struct(count_if(is_folder), count(*))")
+        level, (folders, count) = measuring(written, listed, "(count_if(is_folder), count(*))")
         levels.append(level)
         entries += count
     found = reduce(DataFrame.union, levels).where("NOT is_folder").select("path")
-    return _dealt(found, entries).distinct().mapInArrow(tree.contents, "path string, content binary")
+    found = _dealt(found, entries).distinct()
+    return found.mapInArrow(tree.contents, "path string, content binary")
 
 
 def _read_by_spark(spark: SparkSession, pattern: str) -> DataFrame:

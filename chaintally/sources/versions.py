@@ -184,7 +184,7 @@ class VersionedFolder:
             files.create_folder(self.spark, f"{self.root}/_commits/horizon/{horizon}")
 
     def expired_folders(self) -> dict[int, str]:
-        """The expired versions that are still in storage, and what stopped writes left among them."""
+        """The expired versions still in storage, and what stopped writes left among them."""
         horizon, names = self._horizon(), files.names_in(self.spark, self.root)
         stored = {int(name.removeprefix("version=")) for name in names if _FOLDER.fullmatch(name)}
         expired = {number for number in stored if number < horizon} - self._retained(horizon)

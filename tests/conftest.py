@@ -101,7 +101,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def stored_steps(spark, monkeypatch) -> list:
-    """Gathers the frames that a job writes as Parquet on its way, so that tests can inspect them."""
+    """Gathers the frames that a job writes as Parquet on its way, for a test to inspect."""
     steps, write = [], DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, *arguments, **options) -> None:

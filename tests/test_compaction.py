@@ -35,6 +35,12 @@ def compacted(inputs: Inputs, **options) -> list[int]:
     return [row.version for row in compact_history(alone, **options).collect()]
 
 
+def copy_of(inputs: Inputs, parent: Path, *left_out: str) -> Inputs:
+    ignored = shutil.ignore_patterns(*left_out)
+    copy = shutil.copytree(inputs.history_path, f"{parent}/copy", ignore=ignored)
+    return inputs.reopened(history_path=copy)
+
+
 @pytest.fixture
 def adopted(load, tmp_path) -> Inputs:
     """Made-up histories: a faulty one, one that starts over in block 5, and an untracked one."""
@@ -49,7 +55,7 @@ def adopted(load, tmp_path) -> Inputs:
 def test_compacting_changes_no_row_mark_change_or_later_refresh(adopted, tmp_path):
     repair_history(adopted.reopened())
     refresh_up_to(adopted, 2, 5)
-    untouched = adopted.reopened(history_path=shutil.copytree(adopted.history_path, f"{tmp_path}/a"))
+    untouched = copy_of(adopted, tmp_path)
     before, reader = state(adopted), adopted.reopened().history
     with stopping_at_commit():
         compacted(adopted, retention_hours=0)
@@ -65,7 +71,7 @@ def test_compacting_changes_no_row_mark_change_or_later_refresh(adopted, tmp_pat
 
 
 def test_refreshes_keep_the_number_of_versions_bounded(adopted, tmp_path, monkeypatch):
-    at_once = adopted.reopened(history_path=shutil.copytree(adopted.history_path, f"{tmp_path}/a"))
+    at_once = copy_of(adopted, tmp_path)
     refresh_history(at_once)
     monkeypatch.setattr(history_folder, "COMPACT_AFTER", 4)
     for block in range(2, 7):
@@ -107,10 +113,9 @@ def test_versions_expire_only_after_the_retention_and_are_then_not_needed(adopte
     with pytest.raises(InputError, match="version 2 .* has expired"):
         stale.lines()
 
-    without_expired = shutil.ignore_patterns("version=[123]")
-    trimmed = shutil.copytree(adopted.history_path, f"{tmp_path}/trimmed", ignore=without_expired)
-    assert state(adopted.reopened(history_path=trimmed)) == state(adopted)
-    assert compacted(adopted.reopened(history_path=trimmed), retention_hours=0) == [4, 5]
+    trimmed = copy_of(adopted, tmp_path, "version=[123]")
+    assert state(trimmed) == state(adopted)
+    assert compacted(trimmed, retention_hours=0) == [4, 5]
 
 
 def test_a_compaction_that_a_refresh_overtook_does_not_count(adopted):

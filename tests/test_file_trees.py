@@ -28,7 +28,7 @@ def tree(tmp_path):
     return tmp_path
 
 
-@pytest.mark.parametrize("arrow_can_open_it", [True, False])
+@pytest.mark.parametrize("by_arrow", [True, False])
 @pytest.mark.parametrize(
     "pattern, numbers",
     [
@@ -40,8 +40,8 @@ def tree(tmp_path):
         (r"c\[1\]/*", [5]),
     ],
 )
-def test_every_named_file_is_read_whole(spark, tree, monkeypatch, pattern, numbers, arrow_can_open_it):
-    if not arrow_can_open_it:
+def test_every_named_file_is_read_whole(spark, tree, monkeypatch, pattern, numbers, by_arrow):
+    if not by_arrow:
         monkeypatch.setitem(file_trees._ARROW_SCHEMES, "file", "unknown")
     named = [(f"{tree}/{name}", content) for name, content in FILES.items()]
     assert rows_of(whole_files(spark, f"{tree}/{pattern}")) == sorted(named[n] for n in numbers)

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
-from chaintally import Ledger
+from chaintally import Inputs, Ledger
 from chaintally.catalog import all_queries
+from chaintally.operators import ranges
 from chaintally.operators.addresses import SHORT_LIST_SETTING
 from chaintally.operators.flows import spends, wallet_outputs, with_spender
 from chaintally.plans.history.refresh import refresh_history
@@ -17,6 +18,7 @@ from chaintally.plans.history.scan import received_history
 from chaintally.plans.intake import cut, snapshot
 from chaintally.plans.intake.cut import Cut, cut_ledger
 from chaintally.plans.intake.resolution import resolved_inputs
+from chaintally.plans.rewards.classic import measured_saved_txs
 from chaintally.sources.schemas import HISTORY_LINES, LEDGER_TABLES
 from tests.ledgers import LONG_CHAIN_TXS, untidy_ledger, worked_ledger
 from tests.support import (
@@ -72,6 +74,28 @@ def test_a_short_history_reads_a_page_per_hash_and_no_tx(spark, long_dir, long_s
     assert rows_of(saved_txs(long_snapshot, history), "tx_id") == [(5,), (50_000,), (99_999,)]
 
 
+def test_one_wallets_report_reads_a_small_part_of_every_table(
+    spark, long_dir, long_snapshot, stored_steps, monkeypatch
+):
+    monkeypatch.setattr(ranges, "BYTES_PER_RANGE", 1000)
+    inputs = Inputs.in_folder(spark, long_dir)
+    lines = [("member", n, hashlib.sha256(b"%d" % n).hexdigest()) for n in (300, 90_500, 7)]
+    history = spark.createDataFrame(lines, HISTORY_LINES)
+    rows = measured_saved_txs(long_snapshot, inputs.wallets, inputs.watchlist, history, "staking")
+    assert rows_of(rows, "tx_id", "net") == [(300, 600), (90_500, 181_000)]
+    read = sum(rows_found_and_read(step.select("*"))[1] for step in (*stored_steps, rows))
+    assert read < 0.05 * 6 * LONG_CHAIN_TXS
+
+
+@pytest.mark.parametrize(
+    "name", ["staking_report", "token_airdrop_report_exact", "reward_ledger", "reward_ledger_exact"]
+)
+def test_reports_from_an_extract_equal_their_statements(untidy, monkeypatch, name):
+    monkeypatch.setattr(ranges, "BYTES_PER_RANGE", 300)
+    rows = all_queries()[name](untidy.spark, untidy.ledger_path)
+    assert assert_matches_sql(rows, untidy.ledger_path, STATEMENTS[name]) > 0
+
+
 def test_buckets_take_the_shuffle_out_of_the_outpoint_join(spark, as_if_large, plan_of, tmp_path):
     folder = untidy_ledger(seed=3).write(tmp_path / "it's 100% odd")
     snapshot.load_ledger(spark, folder, folder, buckets=3, index_hashes=True)
