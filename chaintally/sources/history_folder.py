@@ -158,6 +158,7 @@ class HistoryFolder:
         """Put one version in the place of the newest few, with the same rows, lines and marks."""
         if not newest:
             return
+        self.versions.require_retained(newest)
         parts = {name: self._read(name, newest) for name in ("rows", "lines")}
         parts = {name: self._live(rows, newest) for name, rows in parts.items() if rows.head()}
         if is_whole := newest == self.versions.current():

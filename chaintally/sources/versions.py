@@ -191,12 +191,15 @@ class VersionedFolder:
         return {number: f"{self.root}/version={number}" for number in expired}
 
     def require_retained(self, versions: Sequence[Version]) -> None:
-        """Stop a reader of the past whose versions have expired, and so may be gone."""
+        """Stop a reader whose versions have expired, or were removed without having expired."""
         horizon = self._horizon()
         older = {version.number for version in versions if version.number < horizon}
         # The horizon can lie beyond the writes that there were when this folder was opened.
         if older and (expired := older - VersionedFolder(self.spark, self.root)._retained(horizon)):
             raise InputError(f"version {min(expired)} of {self.root} has expired")
+        for version in versions:
+            if not files.exists(self.spark, version.path):
+                raise InputError(f"{version.path} is still in use, but is gone")
 
     @contextmanager
     def commit(

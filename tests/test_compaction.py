@@ -118,6 +118,14 @@ def test_versions_expire_only_after_the_retention_and_are_then_not_needed(adopte
     assert compacted(trimmed, retention_hours=0) == [4, 5]
 
 
+def test_a_version_removed_too_early_is_an_error_and_not_a_shorter_history(adopted, tmp_path):
+    refresh_up_to(adopted, 2)
+    damaged = copy_of(adopted, tmp_path, "version=2")
+    for job in (state, compacted, refresh_history):
+        with pytest.raises(InputError, match="still in use"):
+            job(damaged)
+
+
 def test_a_compaction_that_a_refresh_overtook_does_not_count(adopted):
     slow = adopted.reopened().history_folder
     refresh_up_to(adopted, 6)
