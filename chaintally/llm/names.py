@@ -20,7 +20,7 @@ from chaintally.llm.personal_data import (
     WORD,
 )
 from chaintally.operators.joins import lookup, prefiltered
-from chaintally.sources.scratch import measuring, written
+from chaintally.sources.scratch import written
 
 # How many characters on either side of a word its context needs.
 CONTEXT_CHARS = 32
@@ -52,41 +52,46 @@ _PERSON_BEFORE = (
 )
 _PRONOUN = "I|you|he|she|it|we|they|there"
 
-# A word is ordinary if at least this share of its uses are in lower case.
+# A word is ordinary if it is in lower case in at least this share of the texts that have it.
 _ORDINARY_SHARE = 0.1
+# Any other word, like a common given name, stands for a person only in a text that names one.
+_IS_RARE = "NOT (ordinary OR given OR lead_in OR thing)"
 # Any word, but for the lower-case parts of addresses and identifiers.
-_USE = rf"(?<!\S)\p{{Ll}}++(?![@.\w]\w)|{WORD}"
+_USE = rf"(?<!\S)\p{{Ll}}++(?![@.\w]\w)|(?=\p{{Lu}}){WORD}"
 
 
-def possible_name_words(text: Column) -> Column:
-    """The different words, in lower case, of all runs in a text that could be names."""
-    runs = F.array_join(F.regexp_extract_all(text, F.lit(POSSIBLE_NAME), 0), " ")
-    words = F.regexp_extract_all(runs, F.lit(WORD), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+def _matches(text: str, pattern: str) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)))
 
 
-def word_evidence(texts: DataFrame, sought: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What all ``text_key, text`` rows say about each ``word`` that is ``sought``.
+def _uses(texts: DataFrame, pattern: str, words: DataFrame) -> DataFrame:
+    """``text_key, spelling, word`` for each text's different matches that may be among ``words``.
 
-    The first result has ``word, ordinary``. The second has the ``text_key`` of each text that
-    capitalises a word that is not ordinary. All other words are dropped at the scan.
+    All other matches are dropped at the scan, and without any stored ``words`` there is no scan.
     """
-    sought, count = measuring(written, sought.distinct(), "count(*)")
-    used = F.explode(F.regexp_extract_all("text", F.lit(_USE), 0)).alias("spelling")
-    uses = texts.select("text_key", used).withColumn("word", F.lower("spelling"))
-    holder = F.when(F.col("word") != F.col("spelling"), F.col("text_key")).alias("text_key")
-    uses = written(prefiltered(uses, sought, count).groupBy("word", holder).count())
+    uses = texts.select("text_key", _matches("text", pattern).alias("spelling"))
+    uses, count = uses.withColumn("word", F.lower("spelling")), words.count()
+    return prefiltered(uses, words, count) if count else uses.limit(0)
 
-    share = F.expr("sum(if(text_key IS NULL, count, 0)) / sum(count)")
-    shares = uses.groupBy("word").agg((share >= _ORDINARY_SHARE).alias("ordinary"))
-    vocabulary = written(shares.join(sought, "word", "left_semi"))
-    rare = vocabulary.where("NOT ordinary")
-    holders = lookup(uses, rare, "word", "left_semi", spread_by="text_key")
-    return vocabulary, holders.select("text_key").where("text_key IS NOT NULL")
+
+def name_vocabulary(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """``word, ordinary`` for the words of possible names in ``suspects``, judged on all texts."""
+    runs = suspects.select(_matches("text", POSSIBLE_NAME).alias("run"))
+    spellings = runs.select(_matches("run", WORD).alias("spelling"))
+    sought = written(spellings.select(F.lower("spelling").alias("word")).distinct())
+    is_ordinary = F.expr(f"avg(int(word = spelling)) >= {_ORDINARY_SHARE} AS ordinary")
+    judged = _uses(texts, _USE, sought).groupBy("word").agg(is_ordinary)
+    return written(judged.join(sought, "word", "left_semi"))
+
+
+def texts_naming(texts: DataFrame, evident: DataFrame) -> DataFrame:
+    """The ``text_key`` of at least all texts that have a rare word of the :func:`evident_names`."""
+    rare = written(evident.where(f"named AND {_IS_RARE}").select("word").distinct())
+    return _uses(texts, rf"(?=\p{{Lu}}){WORD}", rare).select("text_key").distinct()
 
 
 def _among(words: str) -> Column:
-    return F.col("word").isin(words.lower().split())
+    return F.expr(f"word IN {tuple(words.lower().split())}")
 
 
 def _with_context(words: DataFrame) -> DataFrame:
@@ -139,8 +144,14 @@ def _with_run_facts(words: DataFrame, **aggregates: str) -> DataFrame:
     return words.withColumns({name: F.expr(sql).over(run) for name, sql in aggregates.items()})
 
 
-def _evident_names(words: DataFrame) -> DataFrame:
-    """Add ``named`` for the words of runs that need no other name to vouch for them."""
+def evident_names(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The words that are in the vocabulary, ``named`` if no other name has to vouch for them.
+
+    ``words`` is stored, and has ``text_key, place, mention, left_context, right_context``. Words
+    meet only those of their own text, in windows, so the time is that of sorting them.
+    """
+    words = words.withColumn("word", F.lower("mention"))
+    words = lookup(words, vocabulary, "word", spread_by=["text_key", "place"])
     words = _with_run_facts(
         _in_runs(_with_context(words)),
         size="max(position)",
@@ -171,13 +182,10 @@ def _evident_names(words: DataFrame) -> DataFrame:
 def name_mentions(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``text_key, place, mention, gender`` of the words that are part of a person's name.
 
-    ``words`` is stored, and also has each word's ``left_context`` and ``right_context``. The
-    ``gender`` is that of the title before a given name, if any. Words meet only those of their own
-    text, in windows, so the time is that of sorting them.
+    ``words`` is a stored result of :func:`evident_names`. The ``gender`` is that of the title
+    before a given name, if any.
     """
     spread_by = ["text_key", "place"]
-    words = words.withColumn("word", F.lower("mention"))
-    words = written(_evident_names(lookup(words, vocabulary, "word", spread_by=spread_by)))
     known = words.where("named").selectExpr("word", "true AS known").distinct()
     words = lookup(words, known, "word", "left", spread_by=spread_by, sized_like=vocabulary)
     words = _with_run_facts(
@@ -190,8 +198,7 @@ def name_mentions(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         AND (knowns > 0 AND strangers = 0 OR has_rare_name AND strangers = 1))"""
     words = words.withColumn("named", F.expr(f"named OR {vouched_for}"))
 
-    # An ordinary word or a common given name stands for a person only in a text that names one.
-    alone = """NOT (opens AND governs) AND (known AND NOT (ordinary OR given OR lead_in OR thing)
+    alone = f"""NOT (opens AND governs) AND (known AND {_IS_RARE}
         OR named_here AND (NOT ordinary OR NOT (opens OR capitals) OR personal))"""
     named_here = F.bool_or("named").over(Window.partitionBy("text_key", "word"))
     names = words.withColumn("named_here", named_here).where(f"named OR {alone}")

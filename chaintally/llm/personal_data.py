@@ -137,12 +137,15 @@ _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 # A word that could be part of a name, and what can stand between two of them, initials included.
 WORD = f"(?:{_CAPITALISED}|{_CAPITALS})"
 NAME_GAP = rf"[ -](?:\p{{Lu}}\. ?){{0,4}}(?:(?:{_PARTICLE}) ){{0,2}}"
+# A quick test that spares most words all the others.
+_BEFORE_A_NAME = rf"(?=(?:O['’])?[\p{{L}}\p{{M}}]++\.?[ -](?:\p{{Lu}}|(?:{_PARTICLE}) ))"
 # Two or more such words, or one after an introduction. Capitals alone are too common to count, so
 # those must start with a title or a given name.
 POSSIBLE_NAME = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_CAPITALISED}|(?={WORD}\.)(?iu:{_TITLE})\."
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_BEFORE_A_NAME}(?:{_CAPITALISED}|(?iu:{_TITLE})\."
     f"|(?={_CAPITALS} )(?iu:{_TITLE}|{_GIVEN}))(?:{NAME_GAP}{WORD})++"
-    rf"|(?<=(?:{INTRODUCTION}) ){WORD})(?:(?<=(?iu:{_TITLE}))\.(?:{NAME_GAP}{WORD})++)*+"
+    rf"|(?<=\p{{Ll}} )(?<=(?:{INTRODUCTION}) ){WORD})"
+    rf"(?:(?<=(?iu:{_TITLE}))\.(?:{NAME_GAP}{WORD})++)*+"
 )
 _STRUCTURED = "|".join(f"(?:{s.before})(?:{s.value}){s.after}" for s in SHAPES)
 # Most words are letters and then a space. Such a word can open a shape only if it is named here, or

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.lookalikes import entity_of, given_name_swaps, proposals, written_like
-from chaintally.llm.names import CONTEXT_CHARS, name_mentions, possible_name_words, word_evidence
+from chaintally.llm.names import (
+    CONTEXT_CHARS,
+    evident_names,
+    name_mentions,
+    name_vocabulary,
+    texts_naming,
+)
 from chaintally.llm.personal_data import ANY_PERSONAL_DATA, CANDIDATE, is_word, parsed
-from chaintally.operators.joins import lookup, split_by_keys
+from chaintally.operators.joins import lookup, prefiltered, split_by_keys
 from chaintally.sources.scratch import measuring, written
 
 KEY_SETTING = "spark.chaintally.surrogates.secret"
 
 # A format counts as used up once this many proposals of an entity are all taken.
 _MOST_PROPOSALS = 256
+_PLACE = ["text_key", "place"]
 
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
@@ -57,49 +64,62 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-def _candidates(found: DataFrame) -> DataFrame:
-    """A row per distinct text and match of ``CANDIDATE``, with the characters around the match."""
-    gaps = F.split("row.text", CANDIDATE)
-    listed = found.select(
+def _candidates(texts: DataFrame) -> DataFrame:
+    """A row per match of ``CANDIDATE`` in each text, with the characters on either side."""
+    listed = texts.select(
+        "text_key",
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("mention"),
+        F.split("text", CANDIDATE).alias("gaps"),
+    ).selectExpr(
         "text_key",
-        F.regexp_extract_all("row.text", F.lit(CANDIDATE), 0).alias("mention"),
-        F.transform(gaps, _ends_of).alias("gaps"),
-    ).distinct()
-    contexts = [
-        F.expr("slice(gaps.tail, 1, size(mention)) AS left_context"),
-        F.expr("slice(gaps.head, 2, size(mention)) AS right_context"),
-    ]
-    matches = F.arrays_zip("mention", *contexts)
-    return listed.select("text_key", F.posexplode(matches).alias("place", "match")).select(
-        "text_key", "place", "match.*"
+        "mention",
+        f"transform(slice(gaps, 1, size(mention)), gap -> right(gap, {CONTEXT_CHARS})) AS lefts",
+        f"transform(slice(gaps, 2, size(mention)), gap -> left(gap, {CONTEXT_CHARS})) AS rights",
     )
+    matches = listed.selectExpr("text_key", "posexplode(arrays_zip(mention, lefts, rights))")
+    columns = ["text_key", "place", "mention", "left_context", "right_context"]
+    return matches.select("text_key", "pos", "col.*").toDF(*columns)
 
 
-def _ends_of(gap: Column) -> Column:
-    length = F.lit(CONTEXT_CHARS)
-    return F.struct(F.left(gap, length).alias("head"), F.right(gap, length).alias("tail"))
+def _found_in(texts: DataFrame, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`_candidates` of all texts that may have personal data, and the private ones.
 
-
-def _new_mentions(candidates: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """``text_key, mentions, n_replaced``: each text's candidates as they are to be written."""
-    mention, place = F.col("mention"), ["text_key", "place"]
-    names = name_mentions(candidates.where(is_word(mention)), vocabulary)
-    private = written(
-        names.unionByName(candidates.where(~is_word(mention)), allowMissingColumns=True)
-        .select(*place, "gender", parsed(mention).alias("parts"))
-        .select(*place, "gender", "parts.*")
-        .withColumn("entity", entity_of(F.col("kind"), F.col("value")))
+    Those texts are the ``suspects``, and any other that has a name from them standing alone.
+    """
+    vocabulary, is_single_word = name_vocabulary(texts, suspects), is_word(F.col("mention"))
+
+    def read(some: DataFrame) -> tuple[DataFrame, DataFrame]:
+        matches = written(_candidates(some))
+        return matches, written(evident_names(matches.where(is_single_word), vocabulary))
+
+    candidates, words = read(suspects)
+    others = texts_naming(texts, words).join(suspects, "text_key", "left_anti")
+    others, count = measuring(written, others, "count(*)")
+    if count:
+        more = read(prefiltered(texts, others, count).distinct().join(others, "text_key"))
+        candidates, words = map(DataFrame.union, (candidates, words), more)
+    private = (
+        name_mentions(words, vocabulary)
+        .unionByName(candidates.where(~is_single_word), allowMissingColumns=True)
+        .select(*_PLACE, "gender", parsed(F.col("mention")).alias("parts"))
+        .select(*_PLACE, "gender", "parts.*")
     )
+    entity = entity_of(F.col("kind"), F.col("value"))
+    return candidates, written(private.withColumn("entity", entity))
+
+
+def _new_mentions(candidates: DataFrame, private: DataFrame, key: str) -> DataFrame:
+    """``text_key, mentions, n_replaced``: the rewritten candidates of each changed text."""
     votes = "sign(count_if(gender = 'female') - count_if(gender = 'male'))"
     gender = F.expr(f"CASE {votes} WHEN 1 THEN 'female' WHEN -1 THEN 'male' END AS gender")
     table = stand_ins(private.groupBy("kind", "entity").agg(gender), key)
     value = written_like(F.col("kind"), F.col("value"), F.col("stand_in"))
-    replaced = lookup(private, table, ["kind", "entity"], spread_by=place)
+    replaced = lookup(private, table, ["kind", "entity"], spread_by=_PLACE)
     return (
-        replaced.select(*place, F.concat("before", value, "after").alias("new"))
-        .unionByName(candidates.select(*place, "mention"), allowMissingColumns=True)
+        replaced.select(*_PLACE, F.concat("before", value, "after").alias("new"))
+        .unionByName(candidates.select(*_PLACE, "mention"), allowMissingColumns=True)
         .repartition("text_key")
-        .groupBy(*place)
+        .groupBy(*_PLACE)
         .agg(F.max("new").alias("new"), F.max("mention").alias("old"))
         .withColumn("mention", F.coalesce("new", "old"))
         .groupBy("text_key")
@@ -107,12 +127,13 @@ def _new_mentions(candidates: DataFrame, vocabulary: DataFrame, key: str) -> Dat
             F.expr("sort_array(collect_list(struct(place, mention))).mention AS mentions"),
             F.count("new").alias("n_replaced"),
         )
+        .where("n_replaced > 0")
     )
 
 
-def _key_from(found: DataFrame) -> str:
-    sums = [F.sum(F.xxhash64(F.lit(i), "row.text").cast("decimal(38)")) for i in range(4)]
-    return " ".join(map(str, found.agg(*sums).first()))
+def _key_from(texts: DataFrame) -> str:
+    sums = [F.sum(F.xxhash64(F.lit(i), "text_key").cast("decimal(38)")) for i in range(4)]
+    return " ".join(map(str, texts.agg(*sums).first()))
 
 
 def replace_personal_data(
@@ -137,24 +158,17 @@ def replace_personal_data(
     documents = documents.drop(count_as)
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key")
     texts = documents.select(text_key, "text")
-    suspects = texts.where(F.col("text").rlike(ANY_PERSONAL_DATA))
-    suspects = written(suspects.select("text_key", possible_name_words(texts.text).alias("words")))
-    vocabulary, holders = word_evidence(texts, suspects.select(F.explode("words").alias("word")))
-    keys, count = measuring(written, holders.union(suspects.drop("words")).distinct(), "count(*)")
+    suspects = written(texts.where(F.col("text").rlike(ANY_PERSONAL_DATA)).distinct())
+    key = key or documents.sparkSession.conf.get(KEY_SETTING, None) or _key_from(suspects)
+    changes = _new_mentions(*_found_in(texts, suspects), key)
+    changes, count = measuring(written, changes, "count(*)")
 
     rows = documents.select(text_key, F.struct("*").alias("row"))
-    likely, passed_over = split_by_keys(rows, keys, count)
-    likely = written(likely)
-    found = lookup(likely, keys, "text_key", "left_semi", spread_by="row.doc_id")
-    key = key or documents.sparkSession.conf.get(KEY_SETTING, None) or _key_from(found)
-    candidates = written(_candidates(found))
-    per_text = _new_mentions(candidates, vocabulary, key)
-
+    likely, passed_over = split_by_keys(rows, changes.select("text_key"), count)
     gaps = F.split("row.text", CANDIDATE)
     text = F.array_join(F.zip_with(gaps, "mentions", lambda a, b: F.concat_ws("", a, b)), "")
     text = F.when(F.col("n_replaced") > 0, text).otherwise(F.col("row.text"))
-    rewritten = lookup(
-        likely, per_text, "text_key", "left", spread_by="row.doc_id", sized_like=candidates
-    ).select(F.col("row").withField("text", text).alias("row"), F.zeroifnull("n_replaced"))
+    joined = lookup(likely, changes, "text_key", "left", spread_by="row.doc_id")
+    rewritten = joined.select(F.col("row").withField("text", text), F.zeroifnull("n_replaced"))
     results = passed_over.select("row", F.lit(0).alias("n_replaced")).union(rewritten)
     return results.select("row.*", F.col("n_replaced").alias(count_as))
