@@ -50,5 +50,7 @@ def listed_addresses(watchlist_lines: DataFrame) -> DataFrame:
 
 
 def clean_watchlist(watchlist_lines: DataFrame) -> DataFrame:
-    """``program, role, address``, each combination once."""
+    """``program, role, address``, each combination once. A short list takes no shuffle."""
+    if estimated_bytes(watchlist_lines) <= _SHORT_LIST_BYTES:
+        watchlist_lines = watchlist_lines.coalesce(1)
     return listed_addresses(watchlist_lines).distinct()

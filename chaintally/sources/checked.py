@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from chaintally.errors import InputError
@@ -42,9 +45,21 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.to(StructType.fromDDL(TABLES[table]))
 
 
+def _is_as_declared(spark: SparkSession, path: str, table: str) -> bool:
+    """Whether a mounted file's footer has just the declared types, which takes no job to see."""
+    scheme, _, mounted = files.resolved(spark, path)
+    try:
+        found = pq.read_schema(mounted) if scheme == "file" else []
+    except (pa.ArrowException, OSError):
+        return False
+    declared = to_arrow_schema(StructType.fromDDL(TABLES[table]))
+    return {(own.name, own.type) for own in declared} <= {(own.name, own.type) for own in found}
+
+
 @lru_cache(maxsize=256)
 def _check_file(spark: SparkSession, path: str, table: str, stamp: tuple[int, int]) -> None:
-    _check(spark.read.parquet(path).schema, table)
+    if not _is_as_declared(spark, path, table):
+        _check(spark.read.parquet(path).schema, table)
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:

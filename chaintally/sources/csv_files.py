@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.sources import files
 from chaintally.sources.scratch import checkpoint, measuring
 
 # A quoted field may span lines, so one task reads a whole file. This keeps that task small.
@@ -76,8 +77,12 @@ def save_report_per(
         .mode("overwrite")
         .save(f"{folder}/{name}")
     )
-    header = csv_writer(rows.drop(column).limit(0)).mode("overwrite")
+    spark, empty = rows.sparkSession, rows.drop(column).limit(0)
     for (value,) in scope.where(~F.col(column).isin(filled)).select(encoded).distinct().collect():
         # Spark escapes these two once more in the names of the folders that it makes.
-        header.save(f"{folder}/{name}/{column}={value.replace('%', '%25').replace('*', '%2A')}")
+        path = f"{folder}/{name}/{column}={value.replace('%', '%25').replace('*', '%2A')}"
+        if files.exists(spark, path):
+            csv_writer(empty).mode("overwrite").save(path)
+        else:
+            files.write_text(spark, f"{path}/part-0.csv", ",".join(empty.columns) + "\n")
     return rows

@@ -75,11 +75,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path.replace("%", "%25")))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file, failing if it is already there."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, failing if it is already there."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(text.encode())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Like :func:`write_text`, for a value that :func:`read_json` gives back."""
+    write_text(spark, path, json.dumps(value))
 
 
 def count_read_by(rows: DataFrame) -> int:

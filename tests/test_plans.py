@@ -16,6 +16,7 @@ from chaintally.plans.history.saved import working_copy
 from chaintally.plans.history.scan import received_history
 from chaintally.plans.rewards import classic, rules
 from chaintally.sources.scratch import written
+from tests.ledgers import worked_ledger
 from tests.support import csv_rows, rows_of, settings
 
 
@@ -89,3 +90,10 @@ def test_a_batch_reaches_the_scans_as_id_ranges(worked, plan_of):
     near = around_txs(worked.ledger, worked.ledger.table("tx").where("id IN (5, 6)"))
     plan = plan_of(payouts(near, worked.wallets, worked.watchlist))
     assert "GreaterThanOrEqual(tx_in_id,5)" in plan and "LessThanOrEqual(tx_id,6)" in plan
+
+
+def test_opening_exported_tables_starts_no_job(spark, load):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before, inputs = set(jobs()), load(worked_ledger())
+    assert all(rows.columns for rows in (inputs.ledger.dated_txs, inputs.rules, inputs.prices))
+    assert set(jobs()) <= before
