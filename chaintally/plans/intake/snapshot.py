@@ -22,6 +22,7 @@ from chaintally.sources.ledger import (
     hash_index,
 )
 from chaintally.sources.schemas import LEDGER_TABLES
+from chaintally.sources.tables import SMALL_PAGES
 from chaintally.sources.versions import VersionedFolder
 from chaintally.threads import concurrently
 
@@ -67,13 +68,14 @@ def control_totals(ledger: Ledger) -> DataFrame:
 
 
 def _write_table(rows: DataFrame, root: str, table: str, layout: Layout) -> None:
-    """Write a table. Each row group gets a Bloom filter of its addresses, if it has any."""
-    options = {
-        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
-        "parquet.bloom.filter.enabled#address": True,
-        "parquet.bloom.filter.expected.ndv#address": ROW_GROUP_ROWS,
-    }
-    options = options if "address" in rows.columns else {}
+    """Write a table in small pages, with a Bloom filter of each row group's addresses, if any."""
+    options = dict(SMALL_PAGES)
+    if "address" in rows.columns:
+        options |= {
+            "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+            "parquet.bloom.filter.enabled#address": True,
+            "parquet.bloom.filter.expected.ndv#address": ROW_GROUP_ROWS,
+        }
     path, key = table_path(root, table), OUTPOINT_COLUMNS.get(table)
     if layout.buckets and key:
         write_bucketed(rows, path, key, layout.buckets, options)
