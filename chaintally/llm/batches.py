@@ -86,6 +86,25 @@ def lists_of(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
+def _release_own_memory() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def release_memory(spark: SparkSession) -> None:
+    """Hand back what finished jobs still hold, before a job that needs its memory elsewhere.
+
+    Spark drops a job's broadcasts and shuffle files only once its plan has been garbage-collected.
+    An executor's heap, too, shrinks only in a collection, and until then Python cannot use it.
+    """
+    _release_own_memory()
+    spark._jvm.System.gc()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = spark.range(cores, numPartitions=cores)
+    tasks.selectExpr("reflect('java.lang.System', 'gc')").write.format("noop").mode("append").save()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Any], *data: Any) -> Callable[[], Any]:
     """Broadcast ``data``, and give tasks a way to get ``build(*data)``, built once per process.
 
@@ -97,9 +116,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *data: Any) -> Ca
         held = shared.value
         if "built" not in held:
             # First hand back what earlier jobs left in this process.
-            gc.collect()
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            _release_own_memory()
             held["built"] = build(*held["data"])
         return held["built"]
 

@@ -27,14 +27,14 @@ _WORDS_PER_CALL = 256
 class _Encoder:
     """Remembers the ids of words, if the tokenizer drops the white space between them."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bits: int | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids(_DIVIDER)
         by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
         self._by_word = np.array_equal(by_word, self._ids(_SPACING_PROBE))
-        self._memo = PieceMemo(self._encode_words)
+        self._memo = PieceMemo(self._encode_words, memo_bits)
 
     def _ids(self, text: bytes) -> np.ndarray:
         batch = [text.decode(errors="replace")]
@@ -63,16 +63,23 @@ class _Encoder:
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str | Path,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    memo_bits: int | None = None,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each text's ids and ``end_id``, cut at ``capacity``.
 
+    Each worker remembers ``2 ** memo_bits`` words, by default a million, in 64 bytes each. Fewer
+    take more time and give the same ids.
+
     A null or empty text is one piece that holds only ``end_id``, and a text of any length is
     encoded whole. Null ids pass through, each repeat of a row gets pieces of its own, other
     columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(documents.sparkSession, _Encoder, definition)
+    encoder = per_worker(documents.sparkSession, _Encoder, definition, memo_bits)
     end, size = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_BYTES
 
     def cut(texts: list[bytes]) -> list[list[list[bytes]]]:
@@ -115,10 +122,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str | Path,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    memo_bits: int | None = None,
 ) -> DataFrame:
     """:func:`token_pieces` with their places from :func:`pack`."""
-    return pack(token_pieces(documents, tokenizer_path, capacity, end_id), capacity)
+    return pack(token_pieces(documents, tokenizer_path, capacity, end_id, memo_bits), capacity)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

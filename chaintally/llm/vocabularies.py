@@ -35,17 +35,21 @@ class PieceMemo:
     over its slot from an older one.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+        slot_bits: int | None = None,
+    ):
         """``encode_pieces`` returns the ids of all its pieces, and how many each of them has."""
-        self._encode_pieces = encode_pieces
-        self._slots = np.zeros((2**_SLOT_BITS, _SLOT_WIDTH), ID_TYPE)
+        self._encode_pieces, self._bits = encode_pieces, slot_bits or _SLOT_BITS
+        self._slots = np.zeros((2**self._bits, _SLOT_WIDTH), ID_TYPE)
 
     def encode(self, pieces: Words) -> list[bytes]:
         """The ids of each text."""
         lengths = pieces.ends - pieces.starts
         keys = [octets_at(pieces.data, pieces.starts + skip, lengths - skip) for skip in (0, 8, 16)]
         keys[-1] |= np.minimum(lengths, 255).view(np.uint64) << 56
-        homes = (chain(keys[0], keys[1] ^ mix(keys[2])) >> (64 - _SLOT_BITS)).view(np.int64)
+        homes = (chain(keys[0], keys[1] ^ mix(keys[2])) >> (64 - self._bits)).view(np.int64)
         found = self._slots.take(homes, axis=0)
         unknown = lengths > _LONGEST_KEY
         for key, stored in zip(keys, found.view(np.uint64).T):
