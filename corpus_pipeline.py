@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.llm.batches import release_memory
 from chaintally.llm.packing import assemble, pack_documents
 from chaintally.llm.quality_classifier import keep_fluent
 from chaintally.llm.queries import WORD_TOKENIZER
@@ -23,6 +24,9 @@ from chaintally.session import build_session
 from chaintally.sources.files import TemporaryFolder, table_path
 from chaintally.sources.scratch import new_folder, scratch_scope
 
+# The executors have run four other stages by then, so packing gets a smaller memo of words.
+_MEMO_BITS = 18
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the trusted documents finds too surprising for its language.
@@ -31,6 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     a null id has no label. A score at the threshold stays, repeated rows stay or go together, other
     columns pass through, and no rows give no rows.
     """
+    release_memory(spark)
     return keep_fluent(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
@@ -41,6 +46,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     a null id has no label. Repeated rows stay or go together, other columns pass through, and no
     rows give no rows.
     """
+    release_memory(spark)
     return drop_toxic(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
@@ -51,6 +57,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     comes last, and a hash decides between texts of one id. One of several repeated rows stays,
     other columns pass through, and no rows give no rows.
     """
+    release_memory(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -60,6 +67,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts stay as they are, and a long one is searched whole. Null ids and repeated
     rows pass through, as do other columns of any name. No rows give no rows.
     """
+    release_memory(spark)
     count = "n_replaced".ljust(max(map(len, docs.columns)) + 1, "_")
     replaced = replace_personal_data(docs, count_as=count)
     if "n_chars" in docs.columns:
@@ -75,7 +83,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     id and repeated rows are packed like any other, and pieces of one length take their places in a
     fixed order. Other columns are ignored, and no rows give no rows.
     """
-    pieces = pack_documents(docs, vocabulary_file(WORD_TOKENIZER))
+    release_memory(spark)
+    pieces = pack_documents(docs, vocabulary_file(WORD_TOKENIZER), memo_bits=_MEMO_BITS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
