@@ -35,6 +35,7 @@ _ECHO_WORDS = 256
 _NO_FEATURE = 0
 # Windows are convolved this many at a time, however long a text is.
 _BLOCK_WINDOWS = 2**13
+_TABLE_STEP = 2**-10
 
 
 @dataclass(frozen=True)
@@ -84,16 +85,21 @@ class TextCnn:
         self._table, *self._banks, self._offsets, self._output, self._bias = weights
         self._reach = max(len(bank) for bank in self._banks) // self._table.shape[1]
 
-    def to_bytes(self) -> bytes:
-        """The network as a NumPy archive."""
+    def to_bytes(self, settings: Settings) -> bytes:
+        """A small archive: of the table it has only what was added to the ``settings``' noise."""
+        start = _noise(settings.seed, settings.noise, self._table.shape)
+        learnt = np.rint((self._table - start) / _TABLE_STEP).astype(np.int32)
         archive = io.BytesIO()
-        np.savez(archive, *self.weights)
+        np.savez_compressed(archive, settings.seed, settings.noise, learnt, *self.weights[1:])
         return archive.getvalue()
 
     @classmethod
     def from_bytes(cls, archive: bytes) -> TextCnn:
-        """The inverse of :meth:`to_bytes`."""
-        return cls(list(np.load(io.BytesIO(archive)).values()))
+        """The inverse of :meth:`to_bytes`, with embeddings right to half a ``_TABLE_STEP``."""
+        seed, noise, learnt, *others = np.load(io.BytesIO(archive)).values()
+        table = _noise(int(seed), float(noise), learnt.shape)
+        table += learnt.astype(np.float32) * _TABLE_STEP
+        return cls([table, *others])
 
     def embed(self, features: np.ndarray) -> np.ndarray:
         """The embedding of each word, given as a row of :func:`hashed_words`."""
@@ -159,6 +165,12 @@ class TextCnn:
         return [at_table, *at_banks, at_peaks.sum(axis=0), errors @ pooled, errors.sum()]
 
 
+def _noise(seed: int | np.random.Generator, spread: float, shape: tuple[int, int]) -> np.ndarray:
+    table = spread * np.random.default_rng(seed).standard_normal(shape, np.float32)
+    table[0] = 0
+    return table
+
+
 def _rows_of(hashes: np.ndarray, table_rows: int) -> np.ndarray:
     """The two table rows of each hash. Row 0 stays zero, and stands for no feature."""
     halves = np.stack([hashes >> 32, hashes & (2**32 - 1)])
@@ -207,9 +219,8 @@ def _telling_features(
 def untrained(telling: np.ndarray, log_odds: np.ndarray, settings: Settings) -> TextCnn:
     """A network whose filters each answer to other telling words, so that evidence adds up."""
     random, size = np.random.default_rng(settings.seed), settings.dimensions
-    table = settings.noise * random.standard_normal((settings.table_rows, size), np.float32)
+    table = _noise(random, settings.noise, (settings.table_rows, size))
     table[_rows_of(telling, len(table)), np.arange(len(telling)) % size] = log_odds / 3
-    table[0] = 0
     detectors = np.eye(size)[:, np.arange(settings.filters) % size]
     banks = [np.tile(detectors, (width, 1)) for width in settings.widths]
     filters = len(banks) * settings.filters

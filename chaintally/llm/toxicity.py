@@ -31,27 +31,27 @@ def train(
     labels: DataFrame,
     settings: Settings = Settings(),
     training_bytes: dict[int, int] = TRAINING_BYTES,
-) -> TextCnn:
+) -> bytes:
     """Fit the network to the ``toxic`` column of ``labels``, on a bounded sample of whole texts.
 
-    The sample goes to one task, and only the weights come back.
+    The sample goes to one task, and only its small archive comes back (see :class:`TextCnn`).
     """
 
     def fit_sample(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
         network = fit(sample["text"].to_pylist(), sample["label"].to_numpy(), settings)
-        return pa.table({"network": [network.to_bytes()]})
+        return pa.table({"network": [network.to_bytes(settings)]})
 
     sample = labelled_sample(documents, one_label_each(labels, "toxic"), training_bytes)
     fitted = sample.groupBy().applyInArrow(fit_sample, "network binary").collect()
-    return TextCnn.from_bytes(fitted[0].network) if fitted else fit([], np.empty(0), settings)
+    return fitted[0].network if fitted else fit([], np.empty(0), settings).to_bytes(settings)
 
 
 def score(
-    documents: DataFrame, network: TextCnn, keep: Sequence[str | Column] = ("doc_id",)
+    documents: DataFrame, network: bytes, keep: Sequence[str | Column] = ("doc_id",)
 ) -> DataFrame:
     """The ``keep`` columns and a ``score`` from 0 to 1 of the text alone, without a shuffle."""
-    local = per_worker(documents.sparkSession, TextCnn, network.weights)
+    local = per_worker(documents.sparkSession, TextCnn.from_bytes, network)
     return map_texts(documents, keep, lambda texts: [local().scores(texts)], "score double")
 
 

@@ -80,6 +80,11 @@ def test_labels_that_only_word_order_decides_are_learnt_from_every_word():
     assert np.mean((network.scores(texts[800:]) >= 0.7) == labels[800:]) > 0.95
     assert network.embed(hashed_words([*texts, b"unseen"])[0]).any(axis=1).all()
 
+    archive = network.to_bytes(Settings())
+    assert len(archive) < network.weights[0].nbytes / 16
+    restored = TextCnn.from_bytes(archive)
+    assert restored.scores(texts) == pytest.approx(network.scores(texts), abs=0.02)
+
 
 def test_thresholds_come_from_texts_that_training_never_saw(spark, monkeypatch):
     seen = {}
