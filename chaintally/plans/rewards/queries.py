@@ -56,7 +56,8 @@ def reward_ledger_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reward_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program txs that the classic measures miss, invent, mislabel or misvalue."""
     inputs = Inputs.in_folder(spark, data_dir)
-    tables = (inputs.ledger, inputs.wallets, inputs.watchlist, rules.check_rules(inputs.rules))
+    rules.checked_programs(inputs.rules)
+    tables = (inputs.ledger, inputs.wallets, inputs.watchlist, inputs.rules)
     return rules.reconcile(rules.classic_ledger(*tables), rules.exact_ledger(*tables))
 
 

@@ -6,6 +6,7 @@ takes rows in the rules and the watchlist, and adds no scan or shuffle to the jo
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,11 @@ MEASURES = list(_CLASSIC_AMOUNTS)
 _REQUIRED_FIELDS = ["program", "role", "priority", "measure", "positive_only"]
 
 
-def check_rules(rules: DataFrame) -> DataFrame:
-    """Stop on a rule that would otherwise report zeros, or rows twice, without a word."""
+def checked_programs(rules: DataFrame) -> DataFrame:
+    """Each ``program`` that has a rule, once.
+
+    Stops on a rule that would otherwise report zeros, or rows twice, without a word.
+    """
     faults = {f"has no {name}": F.isnull(name) for name in _REQUIRED_FIELDS} | {
         f"has a measure that is not one of {MEASURES}": ~F.col("measure").isin(MEASURES),
         f"has decimals outside 0 to {COIN_DECIMALS}": ~F.col("decimals").between(0, COIN_DECIMALS),
@@ -45,10 +49,13 @@ def check_rules(rules: DataFrame) -> DataFrame:
     }
     fault = F.coalesce(*(F.when(found, text) for text, found in faults.items()))
     # Rules are written by hand, so one task can compare them without a shuffle.
-    bad = rules.coalesce(1).withColumn("fault", fault).where("fault IS NOT NULL").first()
+    judged = rules.coalesce(1).withColumn("fault", fault)
+    first_bad = "min(struct(program, role, measure, fault)) FILTER (WHERE fault IS NOT NULL)"
+    bad, programs = judged.selectExpr(first_bad, "collect_set(program)").first()
     if bad is not None:
         raise InputError(f"rule {bad.program}/{bad.role} ({bad.measure}) {bad.fault}")
-    return rules
+    names = pa.table({"program": pa.array(programs, pa.string())})
+    return rules.sparkSession.createDataFrame(names)
 
 
 def winning_roles(ledger: Ledger, watchlist: DataFrame, rules: DataFrame) -> DataFrame:
@@ -142,7 +149,7 @@ def write_reward_ledger(inputs: Inputs, output: str, exact: bool = False) -> Dat
     build, name = (
         (exact_ledger, "reward_ledger_exact") if exact else (classic_ledger, "reward_ledger")
     )
-    rules = check_rules(inputs.rules)
-    rows = build(inputs.ledger, inputs.required_wallets, inputs.watchlist, rules)
+    programs = checked_programs(inputs.rules)
+    rows = build(inputs.ledger, inputs.required_wallets, inputs.watchlist, inputs.rules)
     order = ["wallet", F.desc("tx_date"), F.desc("tx_time"), "txid"]
-    return save_report_per(rules.select("program").coalesce(1), rows, output, name, order)
+    return save_report_per(programs, rows, output, name, order)

@@ -93,7 +93,7 @@ def write_income_statements(inputs: Inputs, output: str, year: int | None = None
     Statements of other years are kept.
     """
     ledger = inputs.ledger
-    years = ledger.blocks.selectExpr("year(tx_time) AS year")
+    years = ledger.blocks.selectExpr("year(tx_time) AS year").distinct()
     if year is not None:
         years = inputs.spark.range(year, year + 1, numPartitions=1).toDF("year")
         ledger = ledger.during(datetime(year, 1, 1), datetime(year + 1, 1, 1))

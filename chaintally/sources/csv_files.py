@@ -63,9 +63,9 @@ def save_report_per(
 ) -> DataFrame:
     """Like :func:`save_report`, with a subfolder for each value in the one column of ``scope``.
 
-    The values are few, like years or programs, and one without rows gets only a header. They are
-    URL-encoded, so that any of them makes a valid folder name. With ``keep_others``, subfolders
-    for values outside the scope stay as they are.
+    The values are few and distinct, like years or programs, and one without rows gets only a
+    header. They are URL-encoded, so that any of them makes a valid folder name. With
+    ``keep_others``, subfolders for values outside the scope stay as they are.
     """
     (column,) = scope.columns
     encoded = F.url_encode(F.col(column).cast("string"))
@@ -78,7 +78,7 @@ def save_report_per(
         .save(f"{folder}/{name}")
     )
     spark, empty = rows.sparkSession, rows.drop(column).limit(0)
-    for (value,) in scope.where(~F.col(column).isin(filled)).select(encoded).distinct().collect():
+    for (value,) in scope.where(~F.col(column).isin(filled)).select(encoded).collect():
         # Spark escapes these two once more in the names of the folders that it makes.
         path = f"{folder}/{name}/{column}={value.replace('%', '%25').replace('*', '%2A')}"
         if files.exists(spark, path):
