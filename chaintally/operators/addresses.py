@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,15 @@ def require_an_address(wallet_files: DataFrame) -> None:
         raise InputError("no wallet file holds an address")
 
 
+def require_a_program(watchlist: DataFrame, found_before: Callable[[], DataFrame]) -> None:
+    """Stop a job that has stored program txs, if all the programs' files have since gone blank.
+
+    It would otherwise withdraw what it has found, or pass over a load or batch for good.
+    """
+    if watchlist.isEmpty() and not found_before().isEmpty():
+        raise InputError("no watchlist file holds an address")
+
+
 def listed_addresses(watchlist_lines: DataFrame) -> DataFrame:
     """``program, role, address`` for every line that is not blank."""
     listed = watchlist_lines.select("program", "role", stripped("line").alias("address"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.functions.times import moment
-from chaintally.operators.addresses import require_an_address
+from chaintally.operators.addresses import require_a_program, require_an_address
+from chaintally.operators.extracts import for_wallet_txs
 from chaintally.operators.increments import around_blocks
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import config_table, lookup
 from chaintally.operators.programs import payouts
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint, measuring
-from chaintally.sources.tables import KeyedTable
+from chaintally.sources.scratch import checkpoint, measuring, written
+from chaintally.sources.tables import AppendTable, KeyedTable
 
 PAYOUT_KEY = ["wallet", "program", "txid"]
 PAYOUT_SCHEMA = (
@@ -62,6 +64,7 @@ def upsert_payouts(
     """
     schema = f"{PAYOUT_SCHEMA}, first_load int, last_load int"
     stored = KeyedTable(inputs.spark, table, schema, PAYOUT_KEY)
+    require_a_program(inputs.watchlist, stored.read)
     delivered = _payouts_during(inputs, since, until).selectExpr(
         *PAYOUT_KEY, "tx_time", "amount", f"{load_no} AS first_load", f"{load_no} AS last_load"
     )
@@ -99,22 +102,64 @@ def _earliest_time(ledger: Ledger, grown: DataFrame) -> datetime | None:
 
 
 class _Totals:
-    """The yearly totals, and every payout that is counted in them."""
+    """The yearly totals, every payout that is counted in them, and the addresses that they cover.
+
+    Among the ``covered`` addresses, those without a program are the wallets.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = KeyedTable(spark, path, _TOTALS_SCHEMA, _TOTALS_KEY)
         schema, key = f"{PAYOUT_SCHEMA}, load_no int", [*PAYOUT_KEY, "tx_time"]
         self.counted = KeyedTable(spark, f"{path}/counted", schema, key)
+        self.covered = AppendTable(spark, f"{path}/covered", "program string, address string")
         if self.totals.versions.committed and not self.counted.versions.committed:
             raise InputError(f"{path} does not record its payouts; merge into a new table")
 
     def count(self, inputs: Inputs, since: datetime | None, until: datetime | None) -> None:
         """Record the payouts of a period that are new, changed or gone, if there are any."""
-        load_no = len(self.counted.versions.committed) + 1
         in_period = F.col("tx_time") >= moment(since or datetime.min)
         in_period &= F.col("tx_time") < moment(until or datetime.max)
-        known = self.counted.read(lambda rows: rows.where(in_period))
-        found = _payouts_during(inputs, since, until).select(*self.counted.key, "amount")
+        self._record(_payouts_during(inputs, since, until), lambda rows: rows.where(in_period))
+
+    def follow_lists(self, inputs: Inputs, *, recount: bool) -> None:
+        """Note the wallets and programs that came, went or changed, and ``recount`` their past.
+
+        The lists are stored last, so after a stop the same call finishes the work.
+        """
+        tracked = inputs.wallets.selectExpr("string(NULL) AS program", "wallet AS address")
+        listed = tracked.union(inputs.watchlist.select("program", "address").distinct())
+        either = listed.unionByName(self.covered.read()).groupBy("program", "address").count()
+        changed, (wallets, programs) = measuring(
+            written, either.where("count = 1"), "(count_if(program IS NULL), count(program))"
+        )
+        if recount and wallets:
+            of_wallets = changed.where("program IS NULL")
+            self._recount_wallets(inputs, of_wallets.selectExpr("address AS wallet"))
+        if recount and programs:
+            self._recount_programs(inputs, written(changed.select("program").dropna().distinct()))
+        if wallets or programs:
+            label = f"lists-{len(self.covered.versions.committed)}"
+            self.covered.write(listed, label, replace=True)
+
+    def _recount_wallets(self, inputs: Inputs, changed: DataFrame) -> None:
+        added = written(changed.join(inputs.wallets, "wallet", "left_semi"))
+        ledger = for_wallet_txs(inputs.ledger, added, spending=False)
+        self._record(
+            payouts(ledger, added, inputs.watchlist),
+            lambda rows: lookup(rows, changed, "wallet", "left_semi", spread_by="txid"),
+        )
+
+    def _recount_programs(self, inputs: Inputs, changed: DataFrame) -> None:
+        def of_changed(rows: DataFrame) -> DataFrame:
+            return rows.join(config_table(changed), "program", "left_semi")
+
+        found = payouts(inputs.ledger, inputs.wallets, of_changed(inputs.watchlist))
+        self._record(found, of_changed)
+
+    def _record(self, found: DataFrame, searched: Callable[[DataFrame], DataFrame]) -> None:
+        """Make the ``searched`` part of the counted payouts equal to those ``found`` there."""
+        load_no = len(self.counted.versions.committed) + 1
+        known, found = self.counted.read(searched), found.select(*self.counted.key, "amount")
         changes = (
             found.join(known.withColumnRenamed("amount", "was"), self.counted.key, "full")
             .where("NOT (amount <=> was)")
@@ -152,14 +197,19 @@ def merge_totals(
     Every counted payout is recorded, so periods may repeat or overlap: a payout still counts once,
     and one that late ledger rows add, change or take away is put right. With neither bound, the
     period starts wherever the ledger has gained rows since the last such merge, however far back.
+    Such a merge also follows the address files. A new wallet gets its earlier payouts, one that is
+    no longer tracked loses them, and a program whose addresses changed is counted anew, so the
+    totals equal those of a first merge. A few new wallets cost only an extract of the ledger.
     """
     require_an_address(inputs.wallet_files)
     stored = _Totals(inputs.spark, table)
+    require_a_program(inputs.watchlist, stored.counted.read)
     if since or until:
         stored.count(inputs, since, until)
         return stored.settle()
 
     census = KeyedTable(inputs.spark, f"{table}/census", _CENSUS_SCHEMA, ["stretch", "source"])
+    stored.follow_lists(inputs, recount=bool(census.versions.committed))
     grown = checkpoint(_census(inputs.ledger).subtract(census.read()))
     if since := _earliest_time(inputs.ledger, grown):
         stored.count(inputs, since, None)

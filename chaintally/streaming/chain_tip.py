@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chaintally.errors import InputError
 from chaintally.functions.amounts import whole_coins
 from chaintally.operators.flows import wallet_flows
+from chaintally.operators.addresses import require_a_program
 from chaintally.operators.increments import around_blocks
 from chaintally.operators.programs import watched_outputs
 from chaintally.operators.ranges import Ranges
@@ -80,6 +81,7 @@ def follow_chain_tip(
         return found.fillna({"status": "live"})
 
     def take_batch(delivered: DataFrame, batch_no: int, current: Inputs) -> None:
+        require_a_program(current.watchlist, lambda: reported.read().where("entry = 'reward'"))
         label = f"batch-{batch_no}"
         earlier = journal.read(before=label)
         repeats = earlier.where(Ranges.of(delivered, "event_no", earlier).covers("event_no"))

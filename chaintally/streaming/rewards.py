@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import whole_coins
+from chaintally.operators.addresses import require_a_program
 from chaintally.operators.increments import around_outputs, around_txs
 from chaintally.operators.programs import participation, program_outputs
 from chaintally.sources.inputs import Inputs
@@ -27,6 +28,7 @@ def follow_txs(txs: DataFrame, inputs: Inputs, folder: str, every: str | None =
     feed = AppendTable(inputs.spark, f"{folder}/rewards", _REWARD_FEED)
 
     def take_batch(batch: DataFrame, batch_no: int, current: Inputs) -> None:
+        require_a_program(current.watchlist, feed.read)
         found = participation(around_txs(current.ledger, batch), current.wallets, current.watchlist)
         kind = F.expr("CASE WHEN net > 0 THEN 'gain' WHEN net < 0 THEN 'cost' ELSE 'even' END")
         rows = found.withColumns({"ada_amount": whole_coins("net"), "kind": kind})
@@ -47,6 +49,7 @@ def follow_program_activity(
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         current = inputs.reopened()
+        require_a_program(current.watchlist, windows.read)
         ledger = around_outputs(current.ledger, batch)
         added = (
             ledger.with_time(program_outputs(ledger, current.watchlist))
