@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,6 +23,7 @@ ROW_BYTES = 64
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * RUN_BYTES
 _VECTOR_BLOCK = 512
+_JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 
 def text_bytes(column: str | Column = "text") -> Column:
@@ -92,6 +94,27 @@ def _release_own_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def trim_native_memory(spark: SparkSession) -> bool:
+    """Have the session's JVM hand back what it has freed outside its heap; false if it cannot.
+
+    Compiling the generated code of many plans takes memory that the C library keeps afterwards.
+    No garbage collection returns it, yet it counts against a container's limit.
+    """
+    jvm = spark._jvm
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # Py4J cannot see the methods of that object's own class, so the call goes by its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName(_JVM_COMMANDS)
+    arguments[1] = "systemTrimNativeHeap"
+    try:
+        invoke.invoke(beans, arguments)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def release_memory(spark: SparkSession) -> None:
     """Hand back what finished jobs still hold, before a job that needs its memory elsewhere.
 
@@ -100,6 +123,7 @@ def release_memory(spark: SparkSession) -> None:
     """
     _release_own_memory()
     spark._jvm.System.gc()
+    trim_native_memory(spark)
     cores = spark.sparkContext.defaultParallelism
     tasks = spark.range(cores, numPartitions=cores)
     tasks.selectExpr("reflect('java.lang.System', 'gc')").write.format("noop").mode("append").save()
