@@ -64,6 +64,12 @@ def tx_floor(ledger: Ledger, block_id: str) -> Column:
     return F.expr(f"array({', '.join(map(str, from_the_end))})[{last} - {stretch(block_id)}]")
 
 
+def datable_outputs(ledger: Ledger) -> DataFrame:
+    """The outputs, without those of txs before the ledger's first block or after its last."""
+    txs = ledger.txs.where(Span.of(ledger.blocks, "block_id").covers("block_id"))
+    return ledger.outputs.where(Span.of(txs, "tx_id").covers("tx_id"))
+
+
 def _near(table: DataFrame, column: str, batch: DataFrame, ids: str) -> DataFrame:
     return table.where(Ranges.of(batch, ids, table).covers(column))
 

@@ -50,8 +50,9 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_history(inputs)
     final = (
         parse_lines(folder.lines())
+        .selectExpr("wallet", "unhex(raw_hash) AS hash")
         .groupBy("wallet")
-        .agg(F.expr("count(*) AS all_rows"), F.expr("count(DISTINCT raw_hash) AS distinct_txs"))
+        .agg(F.expr("count(*) AS all_rows"), F.expr("count(DISTINCT hash) AS distinct_txs"))
     )
     return (
         final.join(compacted, "wallet", "left")

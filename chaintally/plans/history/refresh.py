@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.increments import around_wallets, tx_floor
+from chaintally.operators.addresses import maybe_tracked
+from chaintally.operators.increments import around_wallets, datable_outputs, tx_floor
 from chaintally.operators.joins import fits_broadcast, lookup, prefiltered
 from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.history_folder import HISTORY_COLUMNS, HistoryFolder
@@ -47,14 +48,15 @@ def _date_recent(ledger: Ledger, outputs: DataFrame) -> DataFrame:
 def rows_above_mark(ledger: Ledger, wallets: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows that a refresh adds, with their ``tx_id`` and the wallet's ``starts_over``."""
     ledger = around_wallets(ledger, wallets)
+    is_small = fits_broadcast(ledger.txs)
+    candidates = maybe_tracked(ledger.outputs if is_small else datable_outputs(ledger), wallets)
     outputs = lookup(
-        ledger.outputs.selectExpr("address AS wallet", "tx_id"),
+        candidates.selectExpr("address AS wallet", "tx_id"),
         marked_wallets(wallets, marks),
         "wallet",
         spread_by="tx_id",
         sized_like=wallets,
     )
-    is_small = fits_broadcast(ledger.txs)
     dated = ledger.with_time(outputs) if is_small else _date_recent(ledger, outputs)
     fresh = dated.where(f"{_UNMARKED} OR block_id > mark")
     return fresh.selectExpr(*HISTORY_LAYOUT, "tx_id", "starts_over")
