@@ -1,7 +1,8 @@
 """Telling any address its history and program txs, without a pass over the ledger.
 
 One job prepares the whole ledger, and knows nothing of wallets or programs. A request then costs
-about a page of the store per wallet and one per tx, and always goes by the current watchlist.
+about two pages of the store per wallet, one per tx and one per listed address, and always goes by
+the current watchlist.
 """
 
 from __future__ import annotations
@@ -14,47 +15,64 @@ from pyspark.sql import functions as F
 
 from chaintally.errors import InputError
 from chaintally.functions.amounts import UNITS, whole_coins
+from chaintally.functions.text import lower_hex
+from chaintally.operators.address_book import AddressBook
 from chaintally.operators.addresses import clean_wallets
-from chaintally.operators.flows import all_legs, coin_flows
-from chaintally.operators.joins import lookup
+from chaintally.operators.flows import coin_flows, legs
+from chaintally.operators.joins import config_table, lookup, prefiltered
 from chaintally.operators.programs import program_addresses
-from chaintally.plans.history.scan import HISTORY_LAYOUT
 from chaintally.sources.history_folder import HISTORY_COLUMNS
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.key_index import KeyIndex
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import discard, written
+from chaintally.sources.scratch import discard, measuring, written
 from chaintally.sources.versions import VersionedFolder
 from chaintally.threads import concurrently
 
-_RECEIPTS = (
-    "wallet string, tx_hash string, block_id bigint, timestamp timestamp_ntz, tx_id bigint, "
-    f"outputs bigint, net {UNITS}"
-)
-_PAYEES = "tx_id bigint, address string"
+_ADDRESSES = "address string, code bigint"
+_RECEIPTS = f"tx_id bigint, code bigint, outputs bigint, net {UNITS}"
+_TXS = "tx_id bigint, hash binary, block_id bigint, timestamp timestamp_ntz, payees array<bigint>"
+
+# The label of editions that have the tables above.
+_LAYOUT = "coded-lookup"
 
 
 class LookupStore:
-    """Every pair of an address and a tx that pays it, twice: by address and by tx."""
+    """Every pair of an address and a tx that pays it, twice: by address and by tx.
+
+    The pairs hold only numbers. An address, and a tx's hash and time, are each stored once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.receipts = KeyIndex(spark, f"{path}/receipts", _RECEIPTS, "wallet")
-        self.payees = KeyIndex(spark, f"{path}/payees", _PAYEES, "tx_id")
+        self.addresses = KeyIndex(spark, f"{path}/addresses", _ADDRESSES, "address")
+        self.receipts = KeyIndex(spark, f"{path}/receipts", _RECEIPTS, "code")
+        self.txs = KeyIndex(spark, f"{path}/txs", _TXS, "tx_id")
 
     @classmethod
     def build(cls, ledger: Ledger, folder: str) -> LookupStore:
         """Write a new edition. Requests go to the earlier one until this is complete."""
-        legs = all_legs(ledger).withColumnRenamed("address", "wallet")
-        paid = coin_flows(legs, "wallet", outputs="count_if(NOT is_spend)").where("receives")
-        dated = ledger.with_time(paid)
-        rows = written(dated.selectExpr(*HISTORY_LAYOUT, "tx_id", "outputs", "net"))
-        payees = rows.selectExpr("tx_id", "wallet AS address")
-        with VersionedFolder(rows.sparkSession, folder).commit("lookup", full=True) as version:
+        book = AddressBook.of(ledger.outputs)
+        by_tx = legs(ledger, book.coded(ledger.linked_outputs)).repartition("tx_id")
+        paid = (
+            coin_flows(by_tx, "code", outputs="count_if(NOT is_spend)")
+            .where("receives")
+            .groupBy("tx_id")
+            .agg(F.expr("collect_list(struct(code, outputs, net)) AS paid"))
+        )
+        rows = written(
+            ledger.with_time_in_bulk(paid).selectExpr(
+                "tx_id", "unhex(txid) AS hash", "block_id", "tx_time AS timestamp", "paid"
+            )
+        )
+        receipts = rows.selectExpr("tx_id", "inline(paid)")
+        txs = rows.selectExpr("* EXCEPT (paid)", "paid.code AS payees")
+        with VersionedFolder(rows.sparkSession, folder).commit(_LAYOUT, full=True) as version:
             store = cls(rows.sparkSession, version.path)
             concurrently(
                 rows.sparkSession,
-                partial(store.receipts.write, rows, spread_by="tx_id"),
-                partial(store.payees.write, payees, spread_by="address"),
+                partial(store.receipts.write, receipts, spread_by="tx_id"),
+                partial(store.txs.write, txs, spread_by="block_id"),
+                partial(store.addresses.write, book.entries.drop("node"), spread_by="code"),
             )
         discard(rows)
         return store
@@ -65,27 +83,40 @@ class LookupStore:
         editions = VersionedFolder(spark, folder).current()
         if not editions:
             raise InputError(f"there is no lookup store at {folder}; build it first")
+        if editions[-1].label != _LAYOUT:
+            raise InputError(f"the lookup store at {folder} has another layout; build it again")
         return cls(spark, editions[-1].path)
 
+    def _with_code(self, listed: DataFrame) -> DataFrame:
+        """A short list with ``code`` for ``address``. Addresses that were never paid drop out."""
+        return written(self.addresses.near(listed).join(listed, "address").drop("address"))
+
     def answer(self, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
         """Per wallet and tx that pays it: its ``outputs``, net ``ada_amount`` and ``programs``."""
-        nearby = self.receipts.near(wallets)
-        history = written(lookup(nearby, wallets, "wallet", "left_semi", spread_by="tx_id"))
-        programs = (
-            self.payees.near(history)
-            .join(program_addresses(watchlist), "address")
-            .groupBy("tx_id")
-            .agg(F.expr("array_join(sort_array(collect_set(program)), ',') AS programs"))
+        asked = self._with_code(wallets.selectExpr("wallet", "wallet AS address").distinct())
+        listed = self._with_code(program_addresses(watchlist))
+        history = lookup(self.receipts.near(asked), asked, "code", spread_by="tx_id")
+        history, count = measuring(written, history.drop("code"), "count(*)")
+        txs = (
+            prefiltered(self.txs.near(history), history.select("tx_id"), count)
+            .withColumn("code", F.explode("payees"))
+            .join(config_table(listed), "code", "left")
+            .groupBy("tx_id", "hash", "block_id", "timestamp")
+            .agg(F.expr("sort_array(collect_set(program)) AS programs"))
         )
-        return history.join(programs, "tx_id", "left").select(
-            *HISTORY_COLUMNS, "outputs", whole_coins("net").alias("ada_amount"), "programs"
+        rows = history.join(txs, "tx_id").withColumn("tx_hash", lower_hex("hash"))
+        return rows.select(
+            *HISTORY_COLUMNS,
+            "outputs",
+            whole_coins("net").alias("ada_amount"),
+            F.expr("if(size(programs) > 0, array_join(programs, ','), NULL) AS programs"),
         )
 
 
 def build_lookup_store(inputs: Inputs, store: str) -> DataFrame:
     """Prepare the whole ledger for lookups, and give the store's rows and last block."""
-    receipts = LookupStore.build(inputs.ledger, store).receipts.whole()
-    return receipts.selectExpr("count(*) AS row_count", "max(block_id) AS last_block")
+    txs = LookupStore.build(inputs.ledger, store).txs.whole()
+    return txs.selectExpr("nvl(sum(size(payees)), 0) AS row_count", "max(block_id) AS last_block")
 
 
 def look_up_wallets(inputs: Inputs, store: str, address: str | Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ TXS, PAYEES, ADDRESS_BYTES = 200, 4, 20_000
 ALL_ADDRESS_BYTES = TXS * PAYEES * ADDRESS_BYTES
 QUERIES = [
     "history_compaction",
+    "wallet_lookup",
 ]
 
 
