@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.address_book import AddressBook, with_address
+from chaintally.operators.addresses import maybe_tracked
 from chaintally.operators.forests import connected_components
-from chaintally.operators.joins import lookup
+from chaintally.operators.joins import lookup, prefiltered
 from chaintally.operators.months import with_month
 from chaintally.operators.programs import payouts, watched_outputs
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import OUTPOINT, Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, measuring, written
 from chaintally.sources.tables import save_table
 
 
@@ -22,23 +24,32 @@ def _linking_txs(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     return several.join(claims.select("spent_by").distinct(), "spent_by", "left_anti")
 
 
-def linked_addresses(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
+def linked_addresses(
+    ledger: Ledger, watchlist: DataFrame, wallets: DataFrame | None = None
+) -> DataFrame:
     """``node, root``: each linked address and the smallest address that a chain of links reaches.
 
     A tx links each of its funders to the smallest of them, which connects them all without listing
-    every pair.
+    every pair. The links are followed between numbers, which get their addresses back at the end.
+    Given ``wallets``, other addresses still link and name groups, but may have no row of their own.
     """
     linking = _linking_txs(ledger, watchlist)
     inputs = lookup(ledger.inputs, linking, "spent_by", "left_semi", spread_by=OUTPOINT)
-    spent = ledger.outputs.join(inputs, OUTPOINT)
-    funders = checkpoint(spent.selectExpr("spent_by", "address AS a").distinct())
+    inputs, count = measuring(written, inputs, "count(*)")
+    outputs = prefiltered(ledger.outputs, inputs.select(*OUTPOINT), count)
+    book = AddressBook.of(outputs)
+    spent = book.numbered(outputs, spread_by="output_id").join(inputs, OUTPOINT)
+    funders = checkpoint(spent.selectExpr("spent_by", "node AS a").distinct())
     smallest = funders.groupBy("spent_by").agg(F.expr("min(a) AS b"))
-    return connected_components(lookup(funders, smallest, "spent_by", spread_by="a"))
+    roots = connected_components(lookup(funders, smallest, "spent_by", spread_by="a"))
+    members = book.entries if wallets is None else maybe_tracked(book.entries, wallets)
+    linked = written(roots.join(members, "node").selectExpr("address AS node", "root"))
+    return with_address(linked, "root", book.entries, spread_by="node")
 
 
 def clusters(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     """Every address with its cluster, named by its smallest address, and the cluster's size."""
-    linked = linked_addresses(ledger, watchlist)
+    linked = written(linked_addresses(ledger, watchlist))
     sizes = linked.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
     members = lookup(linked, sizes, "root", spread_by="node").unionByName(
         sizes.withColumn("node", F.col("root"))
@@ -63,7 +74,7 @@ def rewards_by_owner(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -
         .groupBy("wallet", "program", "month_no")
         .agg(F.expr("count(*) AS payouts"), F.expr("sum(amount) AS total"))
     )
-    owners = linked_addresses(ledger, watchlist).withColumnRenamed("node", "wallet")
+    owners = linked_addresses(ledger, watchlist, wallets).withColumnRenamed("node", "wallet")
     key = ["owner", "program"]
     # The rows per wallet count the wallets, and the rows per month give everything else.
     reduced = (

@@ -16,6 +16,7 @@ ALL_ADDRESS_BYTES = TXS * PAYEES * ADDRESS_BYTES
 QUERIES = [
     "history_compaction",
     "wallet_lookup",
+    "owner_rewards",
 ]
 
 
