@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators import flows
+from chaintally.operators.address_book import AddressBook
 from chaintally.operators.joins import config_table
 from chaintally.operators.programs import program_addresses, program_tx_ids
-from chaintally.operators.tokens import token_names
+from chaintally.operators.tokens import narrow_tokens, token_names
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, written
 
@@ -29,36 +30,44 @@ MIN_FUNDED_PAYOUTS = 8
 USUAL_SHARE = 0.5
 
 
-def _nets(ledger: Ledger, outputs: DataFrame, txs: DataFrame | None = None) -> DataFrame:
-    """The flow of coin (a null ``ident``) and each token per address and tx, or row of ``txs``."""
+def _per_asset(ledger: Ledger, outputs: DataFrame) -> DataFrame:
+    """Outputs or legs once for their coin (a null ``ident``) and once for each token in them."""
     coin = outputs.withColumn("ident", F.lit(None).cast("bigint"))
     tokens = outputs.drop("value").join(
         ledger.tokens.withColumnRenamed("quantity", "value"), "output_id"
     )
-    legs = flows.legs(ledger, coin.unionByName(tokens))
-    if txs is None:
-        return flows.coin_flows(legs, "address", "ident")
-    return flows.coin_flows(legs.join(txs, "tx_id"), "program", "address", "ident")
+    return coin.unionByName(tokens)
+
+
+def _outsider_nets(
+    ledger: Ledger, book: AddressBook, watchlist: DataFrame, txs: DataFrame
+) -> DataFrame:
+    """The flow of each asset per stored program tx and ``code`` that its program does not list."""
+    listed = book.entries.join(program_addresses(watchlist), "address").select("program", "code")
+    legs = flows.legs_in(ledger, book.coded(ledger.linked_outputs), txs)
+    outsiders = legs.join(config_table(listed, sized_like=watchlist), listed.columns, "left_anti")
+    by_tx = _per_asset(*narrow_tokens(ledger, outsiders)).repartition("tx_id")
+    return flows.coin_flows(by_tx, "program", "code", "ident")
 
 
 def _companions(ledger: Ledger, watchlist: DataFrame) -> DataFrame:
     """``program, address`` of unlisted addresses that act as a treasury in a program's txs."""
-    txs = checkpoint(program_tx_ids(ledger, watchlist))
+    txs, book = written(program_tx_ids(ledger, watchlist)), AddressBook.of(ledger.outputs)
     parts = ["bool_or(spends) AS funds", "bool_or(receives) AS paid", "int(max(net) > 0) AS gains"]
     others_gain = F.sum("gains").over(Window.partitionBy("tx_id", "program")) > F.col("gains")
     recurring = (
-        _nets(ledger, ledger.linked_outputs, txs)
-        .join(program_addresses(watchlist), ["program", "address"], "left_anti")
-        .groupBy("tx_id", "program", "address")
+        _outsider_nets(ledger, book, watchlist, txs)
+        .groupBy("tx_id", "program", "code")
         .agg(*map(F.expr, parts))
         .withColumn("pays_out", F.col("funds") & others_gain)
         .where("paid")
-        .groupBy("program", "address")
+        .groupBy("program", "code")
         .agg(F.expr("count(*) AS shared_txs"), F.expr("count_if(pays_out) AS funded"))
         .where(f"funded >= {MIN_FUNDED_PAYOUTS}")
     )
     sized = recurring.join(txs.groupBy("program").count(), "program")
-    return sized.where(f"shared_txs >= {MIN_TX_SHARE} * count").select("program", "address")
+    proposed = written(sized.where(f"shared_txs >= {MIN_TX_SHARE} * count"))
+    return book.entries.join(config_table(proposed), "code").select("program", "address")
 
 
 def _outgoings(ledger: Ledger, outputs: DataFrame) -> DataFrame:
@@ -66,7 +75,8 @@ def _outgoings(ledger: Ledger, outputs: DataFrame) -> DataFrame:
 
     A loss of coin that the fee accounts for is not a payment.
     """
-    losses = _nets(ledger, outputs).where("net < 0").join(ledger.txs, "tx_id")
+    nets = flows.coin_flows(flows.legs(ledger, _per_asset(ledger, outputs)), "address", "ident")
+    losses = nets.where("net < 0").join(ledger.txs, "tx_id")
     return losses.where("ident IS NOT NULL OR -net > fee").select("tx_id", "address", "ident")
 
 

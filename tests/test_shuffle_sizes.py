@@ -20,12 +20,13 @@ QUERIES = [
 ]
 
 
-def with_strangers(built: LedgerBuilder) -> LedgerBuilder:
+def with_strangers(built: LedgerBuilder, spending: int = PAYEES) -> LedgerBuilder:
     """Add staking txs in which a few made-up, very long addresses pass coin around."""
     built.block(1000, "2024-02-01").watch("staking", "coin", "stake_coin")
     for tx_id in range(10**6, 10**6 + TXS):
         paid = [(str((tx_id + n) % 6) * ADDRESS_BYTES, tx_id % 7 + n) for n in range(PAYEES)]
-        built.tx(tx_id, 1000, [(tx_id - 1, n) for n in range(PAYEES)], [*paid, ("stake_coin", 1)])
+        spent = [(tx_id - 1, n) for n in range(spending)]
+        built.tx(tx_id, 1000, spent, [*paid, ("stake_coin", 1)])
     return built
 
 
@@ -65,3 +66,9 @@ def test_a_query_is_exact_without_moving_an_address_per_output(crowded, bytes_sh
     rows = all_queries()[name](crowded.spark, crowded.ledger_path)
     assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 2
     assert assert_matches_sql(rows, crowded.ledger_path, STATEMENTS[name]) > 0
+
+
+def test_rules_are_proposed_without_moving_an_address_per_output(load, bytes_shuffled):
+    inputs = load(with_strangers(untidy_ledger(seed=7), spending=0))
+    rows = all_queries()["program_rule_inference"](inputs.spark, inputs.ledger_path)
+    assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 2 and not rows.isEmpty()
