@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintally.operators.flows import tagged_outputs
 from chaintally.operators.increments import Span
+from chaintally.operators.joins import prefiltered, rows_not_matching
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import OUTPOINT, Ledger
+from chaintally.sources.scratch import measuring, written
 from chaintally.sources.tables import KeyedTable
 
 _SCHEMA = (
@@ -33,18 +36,29 @@ class Load:
         span = Span.of(txs, "tx_id")
         outputs = ledger.outputs.where(span.covers("tx_id"))
         inputs = ledger.inputs.where(span.covers("spent_by"))
-        return cls(outputs, inputs)._by_tx(txs.where(span.covers("tx_id")), "left_semi")
+        return cls(outputs, inputs)._by_tx(txs.where(span.covers("tx_id")), within=True)
 
     @classmethod
     def undated(cls, ledger: Ledger) -> Load:
         """What the txs made and spent whose tx or block row is missing."""
-        return cls(ledger.outputs, ledger.inputs)._by_tx(ledger.tx_times, "left_anti")
+        return cls(ledger.outputs, ledger.inputs)._by_tx(ledger.tx_times, within=False)
 
-    def _by_tx(self, txs: DataFrame, how: str) -> Load:
-        return Load(
-            self.outputs.join(txs, "tx_id", how),
-            self.inputs.join(txs.selectExpr("tx_id AS spent_by"), "spent_by", how),
-        )
+    def _by_tx(self, txs: DataFrame, *, within: bool) -> Load:
+        """The rows of some txs, or of all others.
+
+        The others are found from ids alone. Only their rows are then shuffled, if any are.
+        """
+        ids = self.outputs.select("tx_id").union(self.inputs.select("spent_by"))
+        others = ids.distinct().join(txs.selectExpr("tx_id", "true AS known"), "tx_id", "left")
+        others, count = measuring(written, others.where("known IS NULL").drop("known"), "count(*)")
+
+        def picked(rows: DataFrame, column: str) -> DataFrame:
+            if within:
+                return rows_not_matching(rows, others.toDF(column), count)
+            near = prefiltered(rows, others.toDF(column), count)
+            return near.join(others.toDF("other"), F.expr(f"{column} <=> other"), "left_semi")
+
+        return Load(picked(self.outputs, "tx_id"), picked(self.inputs, "spent_by"))
 
 
 class OpenOutputs:

@@ -17,6 +17,7 @@ QUERIES = [
     "history_compaction",
     "wallet_lookup",
     "owner_rewards",
+    "unspent_outputs_merge",
 ]
 
 
