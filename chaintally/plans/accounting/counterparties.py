@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators import flows
+from chaintally.operators.address_book import AddressBook
+from chaintally.operators.addresses import maybe_tracked
 from chaintally.operators.joins import lookup
 from chaintally.operators.programs import flag_listed
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, written
 
 
 def top_counterparties(
@@ -19,26 +21,37 @@ def top_counterparties(
 
     In a tx, the counterparties of an address that gains coin are those that lose coin, and the
     other way about. Netting first removes change and leaves one row per address, so a tx pairs
-    only its tracked wallets with the addresses on the other side.
+    only its tracked wallets with the addresses on the other side. All that is done on codes, and
+    only the rows that are shown get their addresses back.
     """
-    nets = flows.coin_flows(flows.all_legs(ledger), "address").where("net != 0")
-    parties = checkpoint(nets.selectExpr("tx_id", "address", "net > 0 AS gains"))
-    ours = lookup(
-        parties.withColumnRenamed("address", "wallet"),
-        wallets,
-        "wallet",
-        "left_semi",
-        spread_by="tx_id",
-    )
-    facing = parties.selectExpr("tx_id", "address AS counterparty", "NOT gains AS gains")
+    book = AddressBook.of(ledger.outputs)
+    legs = flows.legs(ledger, book.coded(ledger.linked_outputs))
+    nets = flows.coin_flows(legs, "code").where("net != 0")
+    parties = checkpoint(nets.selectExpr("tx_id", "code", "net > 0 AS gains"))
+    known = maybe_tracked(book.entries, wallets).selectExpr("address AS wallet", "code")
+    tracked = written(known.join(wallets, "wallet", "left_semi"))
+
+    def with_entry(rows: DataFrame, column: str) -> DataFrame:
+        entries = book.entries.select("code", column)
+        return lookup(rows, entries, "code", spread_by="wallet_code", measured_on=parties)
+
+    ours = lookup(parties, tracked.select("code"), "code", "left_semi", spread_by="tx_id")
+    facing = parties.selectExpr("tx_id", "code", "NOT gains AS gains")
     dealings = (
-        ours.join(facing, ["tx_id", "gains"])
-        .groupBy("wallet", F.expr("if(gains, 'from', 'to') AS direction"), "counterparty")
+        ours.withColumnRenamed("code", "wallet_code")
+        .join(facing, ["tx_id", "gains"])
+        .groupBy("wallet_code", "gains", "code")
         .agg(F.expr("count(*) AS txs"))
     )
-    busiest = Window.partitionBy("wallet", "direction").orderBy(F.desc("txs"), "counterparty")
-    ranked = dealings.withColumn("position", F.row_number().over(busiest))
-    top = ranked.where(f"position <= {shown}")
-    return flag_listed(top, watchlist, "counterparty").selectExpr(
-        "wallet", "direction", "position", "counterparty", "txs", "listed AS is_program"
+    busiest = Window.partitionBy("wallet_code", "gains").orderBy(F.desc("txs"), "node")
+    ranked = with_entry(dealings, "node").withColumn("position", F.row_number().over(busiest))
+    top = with_entry(ranked.where(f"position <= {shown}"), "address")
+    named = top.join(tracked.withColumnRenamed("code", "wallet_code"), "wallet_code")
+    return flag_listed(named, watchlist).selectExpr(
+        "wallet",
+        "if(gains, 'from', 'to') AS direction",
+        "position",
+        "address AS counterparty",
+        "txs",
+        "listed AS is_program",
     )
