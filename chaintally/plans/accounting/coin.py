@@ -105,7 +105,7 @@ def yearly_yield(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Da
     """
     per_tx = flows.wallet_flows(ledger, wallets)
     years = (
-        ledger.with_time(flag_program_txs(per_tx, ledger, watchlist))
+        ledger.with_time_in_bulk(flag_program_txs(per_tx, ledger, watchlist))
         .withColumn("year", F.year("tx_time"))
         .groupBy("wallet", "year")
         .agg(

@@ -20,6 +20,7 @@ QUERIES = [
     "unspent_outputs_merge",
     "wallet_counterparties",
     "reward_holding_time",
+    "reward_yield",
 ]
 
 
