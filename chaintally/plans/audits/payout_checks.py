@@ -16,7 +16,7 @@ from chaintally.operators.programs import STAKING, program_outputs
 from chaintally.operators.running import running
 from chaintally.plans.rewards.classic import classic_matches
 from chaintally.sources.ledger import OUTPOINT, Ledger
-from chaintally.sources.scratch import checkpoint
+from chaintally.sources.scratch import checkpoint, written
 
 
 def check_funding(ledger: Ledger, watchlist: DataFrame, payouts: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def audit_sample(payouts: DataFrame, per_month: int = 10) -> DataFrame:
 
 def claims_with_votes(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each staking token claim with the wallet's last vote, since token rewards require voting."""
-    matches = classic_matches(ledger, watchlist, STAKING)
-    legs = flows.wallet_legs(ledger, wallets).join(matches, "tx_id")
+    matches = written(classic_matches(ledger, watchlist, STAKING).drop("program"))
+    legs = flows.wallet_legs_in(ledger, wallets, matches)
     claims_and_votes = flows.coin_flows(legs, "wallet", "role").where("role = 'token' OR net < 0")
     events = ledger.with_time(claims_and_votes).selectExpr(
         "wallet", "tx_time", "tx_id", "txid", "role = 'token' AS is_claim"

@@ -21,6 +21,7 @@ QUERIES = [
     "wallet_counterparties",
     "reward_holding_time",
     "reward_yield",
+    "vote_before_reward",
 ]
 
 
