@@ -20,10 +20,12 @@ from chaintally.operators.programs import (
     only,
     watched_outputs,
 )
+from chaintally.operators.ranges import worth_narrowing
 from chaintally.operators.saved_lines import (
     count_invalid_hashes,
     parse_lines,
     saved_hashes,
+    tracked_hashes_near,
     tracked_lines,
 )
 from chaintally.plans.rewards.measures import classic_measures_in
@@ -81,7 +83,11 @@ def measured_saved_txs(
     saved = saved_hashes(tracked_lines(history, wallets))
     ledger = for_saved_txs(ledger, wallets, saved)
     matches = written(classic_matches(ledger, watchlist, *programs))
-    saved = saved.join(ledger.with_time(matches), "txid")
+    dated = ledger.with_time(matches)
+    if worth_narrowing(history):
+        dated = written(dated)
+        saved = tracked_hashes_near(history, wallets, dated)
+    saved = saved.join(dated, "txid")
     wanted = [] if coin_only else [name for each in programs for name in _TOKEN_MEASURES[each]]
     measures = classic_measures_in(ledger, wallets, matches.drop("role"), wanted)
     return saved.join(measures, ["wallet", "tx_id", "program"], "left").fillna(0)

@@ -22,6 +22,7 @@ QUERIES = [
     "reward_holding_time",
     "reward_yield",
     "vote_before_reward",
+    "refresh_and_report",
 ]
 
 
