@@ -23,6 +23,7 @@ QUERIES = [
     "reward_yield",
     "vote_before_reward",
     "refresh_and_report",
+    "month_end_balances",
 ]
 
 
