@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import UNITS, whole_coins
 from chaintally.functions.times import date_text, minute_text
 from chaintally.operators import flows, programs
+from chaintally.operators.address_book import AddressBook
+from chaintally.operators.joins import lookup
 from chaintally.operators.programs import COIN_AIRDROP, STAKING, TOKEN_AIRDROP, only
 from chaintally.operators.running import running
 from chaintally.plans.rewards import classic, rules
@@ -28,8 +30,12 @@ def _saved_txs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def _all_txs(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
     inputs = Inputs.in_folder(spark, data_dir)
-    legs = flows.wallet_legs(inputs.ledger, inputs.wallets)
-    return classic_measures(inputs.ledger, legs, "wallet", wanted=wanted)
+    ledger, book = inputs.ledger, AddressBook.of(inputs.wallets.toDF("address"))
+    legs = flows.wallet_legs(ledger, inputs.wallets).withColumnRenamed("wallet", "address")
+    measured = classic_measures(ledger, book.coded(legs), "code", wanted=wanted)
+    names = book.entries.selectExpr("code", "address AS wallet")
+    traffic = ledger.outputs.select(book.code.alias("code"))
+    return lookup(measured, names, "code", spread_by="tx_id", measured_on=traffic).drop("code")
 
 
 def union_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ QUERIES = [
     "vote_before_reward",
     "refresh_and_report",
     "month_end_balances",
+    "net_coin_and_tokens",
 ]
 
 
