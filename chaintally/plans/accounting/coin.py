@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import UNITS, ratio, whole_coins
+from chaintally.functions.text import lower_hex
 from chaintally.functions.times import month_text
 from chaintally.operators import flows
 from chaintally.operators.months import fill_months, last_ledger_month, with_month
@@ -67,13 +68,13 @@ def statements(ledger: Ledger, wallets: DataFrame, watchlist: DataFrame) -> Data
         .agg(F.expr("array_join(sort_array(collect_set(program)), ',') AS programs"))
     )
     per_tx = flows.wallet_flows(ledger, wallets)
-    entries = ledger.with_time(per_tx.join(programs, "tx_id", "left"))
+    entries = ledger.with_time_in_bulk(per_tx.join(programs, "tx_id", "left"))
     numbered = running(
-        entries.select("wallet", "tx_time", "tx_id", "txid", "net", "programs"),
+        entries.selectExpr("wallet", "tx_time", "tx_id", "unhex(txid) AS hash", "net", "programs"),
         ["wallet"],
         ["tx_time", "tx_id"],
         sums={"position": F.lit(1), "balance": F.col("net")},
-    )
+    ).withColumn("txid", lower_hex("hash"))
     return numbered.select("wallet", "position", "txid", "tx_time", "net", "balance", "programs")
 
 

@@ -25,6 +25,7 @@ QUERIES = [
     "refresh_and_report",
     "month_end_balances",
     "net_coin_and_tokens",
+    "wallet_statement",
 ]
 
 
