@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chaintally.operators.flows import coin_flows, wallet_legs_in
 from chaintally.operators.joins import config_table
@@ -65,10 +66,13 @@ def exact_measures(
     """
     ledger, legs = narrow_tokens(ledger, wallet_legs_in(ledger, wallets, written(matches)))
     reward_assets = config_table(rules.selectExpr("program", "role", "asset_ident AS ident"))
-    reward_tokens = ledger.tokens.join(reward_assets, "ident").drop("ident")
-    legs = with_token_summary(ledger, legs)
+    reward_tokens = ledger.tokens.join(reward_assets, "ident").groupBy("output_id")
+    rewards = reward_tokens.agg(F.expr("collect_list(struct(program, role, quantity)) AS rewards"))
+    # Both joins are on the output alone, so that the legs are shuffled once for the two.
+    legs = with_token_summary(ledger, legs).join(rewards, "output_id", "left")
+    own = "filter(rewards, reward -> reward.program = program AND reward.role = role)"
     return coin_flows(
-        legs.join(reward_tokens, ["output_id", "program", "role"], "left"),
+        legs.withColumn("quantity", F.expr(f"explode_outer({own}.quantity)")),
         "wallet",
         "program",
         "role",
