@@ -53,8 +53,7 @@ def _entries_of(blocks: DataFrame, inputs: Inputs) -> DataFrame:
     )
     paying = "if(net > 0 AND programs IS NOT NULL, programs, array())"
     return (
-        ledger.with_time(flows)
-        .join(blocks, "block_id")
+        ledger.with_time_in_bulk(flows, per_block=blocks)
         .withColumn("program", F.expr(f"explode(array_prepend({paying}, string(NULL)))"))
         .withColumn("entry", F.expr("if(program IS NULL, 'history', 'reward')"))
         .withColumn("ada_amount", whole_coins("net"))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrameWriter
 from chaintally import Inputs
 from chaintally.catalog import all_queries
 from chaintally.operators import ranges
+from chaintally.specs import with_terms
+from chaintally.streaming.chain_tip import CHAIN_EVENTS, follow_chain_tip
+from chaintally.streaming.feeds import open_feed
 from tests.ledgers import LedgerBuilder, untidy_ledger
 from tests.support import STATEMENTS, assert_matches_sql, measured_run, settings
 
@@ -82,3 +85,16 @@ def test_rules_are_proposed_without_moving_an_address_per_output(load, bytes_shu
     inputs = load(with_strangers(untidy_ledger(seed=7), spending=0))
     rows = all_queries()["program_rule_inference"](inputs.spark, inputs.ledger_path)
     assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 2 and not rows.isEmpty()
+
+
+def test_the_tip_is_followed_without_moving_an_address_per_output(
+    crowded, bytes_shuffled, tmp_path
+):
+    events = crowded.ledger.blocks.selectExpr("block_id event_no", "'forward' event", "block_id")
+    events.write.parquet(f"{tmp_path}/feed")
+    feed = open_feed(crowded.spark, f"{tmp_path}/feed", CHAIN_EVENTS)
+    rows = follow_chain_tip(feed, crowded, f"{tmp_path}/tip")
+    assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 2
+    history = rows.where("entry = 'history'").select("wallet", "txid")
+    expected = with_terms("SELECT wallet, txid FROM wallet_txs")
+    assert assert_matches_sql(history, crowded.ledger_path, expected) > 0
