@@ -30,6 +30,7 @@ QUERIES = [
     "net_coin_and_tokens",
     "wallet_statement",
     "reward_reconciliation",
+    "reward_stream",
 ]
 
 
