@@ -99,3 +99,10 @@ def test_the_tip_is_followed_without_moving_an_address_per_output(
     history = rows.where("entry = 'history'").select("wallet", "txid")
     expected = with_terms("SELECT wallet, txid FROM wallet_txs")
     assert assert_matches_sql(history, crowded.ledger_path, expected) > 0
+
+
+def test_communities_are_found_without_moving_an_address_per_output(load, bytes_shuffled):
+    inputs = load(with_strangers(LedgerBuilder()))
+    rows = all_queries()["payment_communities"](inputs.spark, inputs.ledger_path)
+    assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 2
+    assert sorted(row.address for row in rows.collect()) == [n * ADDRESS_BYTES for n in "012345"]
