@@ -31,6 +31,7 @@ QUERIES = [
     "wallet_statement",
     "reward_reconciliation",
     "reward_stream",
+    "reward_totals_merge",
 ]
 
 
