@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import whole_coins
-from chaintally.operators.flows import wallet_txs
+from chaintally.operators.flows import wallet_flows
 from chaintally.operators.prices import coin_prices
 from chaintally.operators.running import running
 from chaintally.sources.ledger import Ledger
@@ -36,7 +36,8 @@ def realized_gains(ledger: Ledger, wallets: DataFrame, prices: DataFrame) -> Dat
 
     Where ledger rows are missing a disposal can precede its acquisition, or have none.
     """
-    priced = wallet_txs(ledger, wallets).join(coin_prices(ledger, prices), "block_id")
+    per_tx = wallet_flows(ledger, wallets)
+    priced = ledger.with_time_in_bulk(per_tx, per_block=coin_prices(ledger, prices))
     moves = priced.where("net != 0").selectExpr(
         "wallet", "net > 0 AS acquires", "tx_time", "tx_id", "txid", "coin_usd", "abs(net) AS units"
     )

@@ -32,6 +32,7 @@ QUERIES = [
     "reward_reconciliation",
     "reward_stream",
     "reward_totals_merge",
+    "realized_gains_fifo",
 ]
 
 
