@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import whole_coins
+from chaintally.functions.text import lower_hex
 from chaintally.operators.flows import wallet_flows
 from chaintally.operators.prices import coin_prices
 from chaintally.operators.running import running
@@ -27,7 +28,7 @@ def _stretches(moves: DataFrame) -> DataFrame:
         "wallet",
         "acquires",
         "stop - units AS start",
-        "struct(stop, txid, date(tx_time) AS day, coin_usd) AS lot",
+        "struct(stop, hash, date(tx_time) AS day, coin_usd) AS lot",
     )
 
 
@@ -39,7 +40,13 @@ def realized_gains(ledger: Ledger, wallets: DataFrame, prices: DataFrame) -> Dat
     per_tx = wallet_flows(ledger, wallets)
     priced = ledger.with_time_in_bulk(per_tx, per_block=coin_prices(ledger, prices))
     moves = priced.where("net != 0").selectExpr(
-        "wallet", "net > 0 AS acquires", "tx_time", "tx_id", "txid", "coin_usd", "abs(net) AS units"
+        "wallet",
+        "net > 0 AS acquires",
+        "tx_time",
+        "tx_id",
+        "unhex(txid) AS hash",
+        "coin_usd",
+        "abs(net) AS units",
     )
     open_lots = running(
         _stretches(moves),
@@ -54,11 +61,13 @@ def realized_gains(ledger: Ledger, wallets: DataFrame, prices: DataFrame) -> Dat
         open_lots.where("bought.stop > start AND sold.stop > start")
         .withColumn("units", F.expr("least(bought.stop, sold.stop) - start"))
         .withColumn("coins", whole_coins("units").cast("double"))
+        .withColumn("disposal_txid", lower_hex("sold.hash"))
+        .withColumn("acquisition_txid", lower_hex("bought.hash"))
     )
     return pieces.selectExpr(
         "wallet",
-        "sold.txid AS disposal_txid",
-        "bought.txid AS acquisition_txid",
+        "disposal_txid",
+        "acquisition_txid",
         "sold.day AS disposal_day",
         "units",
         "datediff(sold.day, bought.day) AS held_days",
