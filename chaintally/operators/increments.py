@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.addresses import short_list
-from chaintally.operators.joins import prefiltered
+from chaintally.operators.joins import few_enough_to_broadcast, prefiltered
 from chaintally.operators.ranges import Ranges, worth_narrowing
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import checkpoint, measuring, written
@@ -104,14 +104,17 @@ def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
     """A ledger for valuing some ``tx`` rows, with their inputs and the outputs they make or spend.
 
     A tx can spend an output of any age. Such outputs are fetched by ranges of their own, so an old
-    coin costs a page and not the chain since then.
+    coin costs a page and not the chain since then. Only a few of them are worth storing; a large
+    batch reads them where they lie.
     """
     outputs = ledger.table("tx_out")
     own = Ranges.of(txs, "id", outputs)
     inputs = ledger.table("tx_in").where(own.covers("tx_in_id"))
     outside = inputs.where(~own.covers("tx_out_id")).selectExpr("tx_out_id AS tx_id")
-    older = spent_outputs(ledger, *measuring(checkpoint, outside, "count(*)"))
-    older = checkpoint(older.where(~own.covers("tx_id")))
+    sources, count = measuring(checkpoint, outside, "count(*)")
+    older = spent_outputs(ledger, sources, count).where(~own.covers("tx_id"))
+    if few_enough_to_broadcast(txs.sparkSession, count):
+        older = checkpoint(older)
     touched = outputs.where(own.covers("tx_id")).unionByName(older)
     return _with_txs(ledger, txs.where(own.covers("id"))).replacing(tx_in=inputs, tx_out=touched)
 

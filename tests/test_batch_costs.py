@@ -6,7 +6,7 @@ import pytest
 
 from chaintally import Ledger
 from chaintally.operators import ranges
-from chaintally.operators.increments import spent_outputs
+from chaintally.operators.increments import around_txs, spent_outputs
 from chaintally.sources import scratch, tables
 from chaintally.sources.files import exists
 from chaintally.sources.tables import AppendTable, KeyedTable
@@ -56,6 +56,18 @@ def test_few_ranges_still_cover_every_id(spark, monkeypatch):
     assert len(found.bounds) == 5 and ids.where(found.covers("id")).count() == 600
 
 
+def test_dense_ids_get_one_range_and_a_straggler_its_own(spark):
+    ids = spark.range(50_000).selectExpr("if(id = 0, 7, 1000000000 + id * 1000) AS id")
+    found = ranges.Ranges.of(ids, "id", spark.range(10**6))
+    assert found.bounds == [(7, 7), (1_000_001_000, 1_049_999_000)]
+
+
+def test_a_large_batch_makes_no_copy_of_the_older_outputs(worked, as_if_large, plan_of):
+    near = around_txs(worked.ledger, worked.ledger.table("tx").where("id IN (5, 6)"))
+    assert plan_of(near.outputs).count("tx_out.parquet") == 2
+    assert {row.tx_id for row in near.outputs.collect()} == {1, 4, 5, 6}
+
+
 def test_compaction_spares_old_versions_and_keeps_deletions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 4)
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id bigint", ["id"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from chaintally import Inputs
+from chaintally.operators import ranges
 from chaintally.operators.bloom import SIZE_SETTING, bloom_split
 from chaintally.operators.joins import rows_not_matching
+from chaintally.operators.programs import participation
 from chaintally.plans.intake.snapshot import load_ledger
 from chaintally.plans.rewards import classic, exact, rules
 from tests.ledgers import LONG_CHAIN_TXS
@@ -67,6 +69,16 @@ def test_other_inputs_outputs_and_tokens_stop_at_the_scans(
     assert rows_of(rows) == rows_of(unfiltered) and rows.count() == LONG_CHAIN_TXS // 100
 
 
+def test_only_program_txs_are_shuffled_to_be_dated(
+    spark, long_dir, as_if_large, stored_steps, monkeypatch
+):
+    monkeypatch.setattr(ranges, "BYTES_PER_RANGE", 1000)
+    i = Inputs.in_folder(spark, long_dir)
+    rows = participation(i.ledger, i.wallets, i.watchlist)
+    assert shuffled_by(rows, *stored_steps) < 0.4 * LONG_CHAIN_TXS
+    assert rows.count() == LONG_CHAIN_TXS // 100
+
+
 def test_a_classic_report_groups_only_the_tokens_that_it_touches(
     spark, long_dir, as_if_large, stored_steps
 ):

@@ -85,6 +85,14 @@ def test_a_query_is_exact_without_moving_an_address_per_output(crowded, bytes_sh
     assert assert_matches_sql(rows, crowded.ledger_path, STATEMENTS[name]) > 0
 
 
+def test_the_reward_feed_moves_no_address_per_output_of_a_tracked_wallet(load, bytes_shuffled):
+    tracked = (n * ADDRESS_BYTES for n in "01234")
+    inputs = load(with_strangers(untidy_ledger(seed=7)).wallets(*tracked))
+    rows = all_queries()["reward_stream"](inputs.spark, inputs.ledger_path)
+    assert bytes_shuffled(rows) < ALL_ADDRESS_BYTES / 4
+    assert assert_matches_sql(rows, inputs.ledger_path, STATEMENTS["reward_stream"]) > TXS
+
+
 def test_rules_are_proposed_without_moving_an_address_per_output(load, bytes_shuffled):
     inputs = load(with_strangers(untidy_ledger(seed=7), spending=0))
     rows = all_queries()["program_rule_inference"](inputs.spark, inputs.ledger_path)
