@@ -120,6 +120,10 @@ def around_txs(ledger: Ledger, txs: DataFrame) -> Ledger:
 
 
 def around_blocks(ledger: Ledger, blocks: DataFrame) -> Ledger:
-    """A ledger for valuing the txs of some blocks, given by ``block_id``."""
+    """A ledger for valuing the txs of some blocks, given by ``block_id``.
+
+    It has no other block, so other txs that lie near them drop out when they are dated.
+    """
     nearby_txs = _near(ledger.table("tx"), "block_id", blocks, "block_id")
-    return around_txs(ledger, nearby_txs.join(blocks.select("block_id"), "block_id", "left_semi"))
+    given = ledger.table("chain_block").join(blocks.selectExpr("block_id AS id"), "id", "left_semi")
+    return around_txs(ledger.replacing(chain_block=given), nearby_txs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from chaintally.operators.joins import config_table, lookup
 from chaintally.operators.programs import payouts
 from chaintally.sources.inputs import Inputs
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import checkpoint, measuring, written
+from chaintally.sources.scratch import checkpoint, measuring, scratch_scope, written
 from chaintally.sources.tables import AppendTable, KeyedTable
 
 PAYOUT_KEY = ["wallet", "program", "txid"]
@@ -38,7 +39,15 @@ _TOTALS = [
     "max(tx_time) AS last_time",
     "int(count(DISTINCT load_no)) AS loads",
 ]
-_LOAD = "load-"
+_COMBINED_TOTALS = {
+    "payouts": "sum(payouts)",
+    "total": "sum(total)",
+    "largest": "max(largest)",
+    "last_time": "max(last_time)",
+    "loads": "int(sum(loads))",
+}
+# A load's label starts with the first, and ends with the second if all of its payouts are new.
+_LOAD, _ALL_NEW = "load-", "-new"
 
 _CENSUS_SCHEMA = "source string, stretch bigint, row_count bigint"
 _CENSUS_IDS = {"chain_block": "id", "tx": "id", "tx_out": "tx_id", "tx_in": "tx_in_id"}
@@ -101,6 +110,14 @@ def _earliest_time(ledger: Ledger, grown: DataFrame) -> datetime | None:
     return affected.agg(F.min("tx_time")).first()[0]
 
 
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.year("tx_time"))
+
+
+def _added_up(counted: DataFrame) -> DataFrame:
+    return _with_year(counted).groupBy(*_TOTALS_KEY).agg(*map(F.expr, _TOTALS))
+
+
 class _Totals:
     """The yearly totals, every payout that is counted in them, and the addresses that they cover.
 
@@ -119,7 +136,8 @@ class _Totals:
         """Record the payouts of a period that are new, changed or gone, if there are any."""
         in_period = F.col("tx_time") >= moment(since or datetime.min)
         in_period &= F.col("tx_time") < moment(until or datetime.max)
-        self._record(_payouts_during(inputs, since, until), lambda rows: rows.where(in_period))
+        with scratch_scope():
+            self._record(_payouts_during(inputs, since, until), lambda rows: rows.where(in_period))
 
     def follow_lists(self, inputs: Inputs, *, recount: bool) -> None:
         """Note the wallets and programs that came, went or changed, and ``recount`` their past.
@@ -160,33 +178,50 @@ class _Totals:
         """Make the ``searched`` part of the counted payouts equal to those ``found`` there."""
         load_no = len(self.counted.versions.committed) + 1
         known, found = self.counted.read(searched), found.select(*self.counted.key, "amount")
-        changes = (
-            found.join(known.withColumnRenamed("amount", "was"), self.counted.key, "full")
-            .where("NOT (amount <=> was)")
-            .fillna({"load_no": load_no})
-        )
-        changes, count = measuring(checkpoint, changes, "count(*)")
+        if known.isEmpty():
+            changes = found.selectExpr("*", f"{load_no} AS load_no", "true AS is_new")
+        else:
+            changes = (
+                found.join(known.withColumnRenamed("amount", "was"), self.counted.key, "full")
+                .where("NOT (amount <=> was)")
+                .fillna({"load_no": load_no})
+                .selectExpr("* EXCEPT (was)", "was IS NULL AS is_new")
+            )
+        changes, (count, all_new) = measuring(written, changes, "(count(*), bool_and(is_new))")
         if count:
-            self.counted.upsert(changes, f"{_LOAD}{load_no}", delete_when="amount IS NULL")
+            label = f"{_LOAD}{load_no}{_ALL_NEW if all_new else ''}"
+            self.counted.upsert(changes, label, delete_when="amount IS NULL")
 
     def settle(self) -> DataFrame:
-        """Add up anew the totals that recorded loads have touched since they were last settled."""
-        for label in [version.label for version in self.counted.versions.committed]:
-            if label.startswith(_LOAD) and not self.totals.versions.find(label):
-                self.totals.upsert(self._touched_by(label), label, delete_when="payouts IS NULL")
+        """Take the recorded loads that are not yet in the totals into them, oldest first.
+
+        New payouts are added to the stored totals, without reading any earlier payout. A load that
+        changes or withdraws one has the totals that it touches added up anew.
+        """
+        labels = [version.label for version in self.counted.versions.committed]
+        for label, following in pairwise([*labels, None]):
+            if not label.startswith(_LOAD) or self.totals.versions.find(label):
+                continue
+            if label.endswith(_ALL_NEW):
+                self.totals.merge(self._added_by(label), label, _COMBINED_TOTALS)
+            else:
+                sums = self._touched_by(label, following)
+                self.totals.upsert(sums, label, delete_when="payouts IS NULL")
         return self.totals.read()
 
-    def _touched_by(self, label: str) -> DataFrame:
-        def with_year(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("year", F.year("tx_time"))
+    def _added_by(self, label: str) -> DataFrame:
+        added = self.counted.stored_as(label).dropna(subset="program")
+        return _added_up(added.dropDuplicates(self.counted.key))
 
-        touched = with_year(self.counted.stored_as(label)).select(*_TOTALS_KEY).distinct()
+    def _touched_by(self, label: str, following: str | None) -> DataFrame:
+        """The totals that a load touches, as they stand before the ``following`` write."""
+        touched = _with_year(self.counted.stored_as(label)).select(*_TOTALS_KEY).distinct()
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(with_year(rows), touched, _TOTALS_KEY, "left_semi", spread_by="txid")
+            return lookup(_with_year(rows), touched, _TOTALS_KEY, "left_semi", spread_by="txid")
 
-        sums = with_year(self.counted.read(of_touched)).groupBy(*_TOTALS_KEY)
-        return touched.join(sums.agg(*map(F.expr, _TOTALS)), _TOTALS_KEY, "left")
+        sums = _added_up(self.counted.read(of_touched, before=following))
+        return touched.join(sums, _TOTALS_KEY, "left")
 
 
 def merge_totals(

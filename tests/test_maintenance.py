@@ -6,12 +6,13 @@ from datetime import datetime
 
 import pytest
 
+from chaintally.operators.increments import around_blocks
 from chaintally.operators.programs import payouts
 from chaintally.plans.maintenance.payout_tables import merge_totals, upsert_payouts
 from chaintally.plans.maintenance.restatement import PayoutBook, restate_payouts
 from chaintally.plans.maintenance.unspent import merge_unspent_outputs
 from tests.ledgers import txid, worked_ledger
-from tests.support import contents, rows_of, stopping_at_commit
+from tests.support import contents, rows_found_and_shuffled, rows_of, stopping_at_commit
 
 FEBRUARY, MID_FEBRUARY = datetime(2024, 2, 1), datetime(2024, 2, 10)
 
@@ -52,6 +53,40 @@ def test_totals_count_every_period_once(worked, tmp_path):
     ]
 
 
+def test_new_payouts_reach_the_totals_without_the_earlier_ones(worked, stored_steps, tmp_path):
+    table = str(tmp_path / "table")
+    merge_totals(worked, table, until=MID_FEBRUARY)
+    stored_steps.clear()
+    staking = merge_totals(worked, table, since=MID_FEBRUARY).where("program = 'staking'")
+    read = [path for step in stored_steps for path in step.inputFiles()]
+    assert read and not any("/counted/version=1/" in path for path in read)
+    assert rows_of(staking, "payouts", "total", "largest", "loads") == [
+        (2, 4_750_000, 3_250_000, 2)
+    ]
+
+
+def test_an_unsettled_correction_does_not_double_the_next_load(worked, load, tmp_path):
+    table, incomplete = str(tmp_path / "table"), worked_ledger()
+    incomplete.rows["tx_in"].remove((4, 1, 1))
+    merge_totals(load(incomplete), table, until=MID_FEBRUARY)
+    with stopping_at_commit(2):
+        merge_totals(worked, table, until=MID_FEBRUARY)
+    with stopping_at_commit(3):
+        merge_totals(worked, table, since=MID_FEBRUARY)
+    staking = merge_totals(worked, table, since=MID_FEBRUARY).where("program = 'staking'")
+    assert rows_of(staking, "payouts", "total", "largest", "loads") == [
+        (2, 4_750_000, 3_250_000, 2)
+    ]
+
+
+def test_the_txs_of_some_blocks_are_picked_without_a_shuffle(untidy, as_if_large):
+    ledger, wanted = untidy.ledger, "hash(block_id) % 2 = 0"
+    near = around_blocks(ledger, ledger.blocks.where(wanted))
+    found, shuffled = rows_found_and_shuffled(near.txs)
+    assert found > 0 and shuffled == 0
+    assert rows_of(near.dated_txs) == rows_of(ledger.dated_txs.where(wanted))
+
+
 def test_totals_without_a_period_take_in_the_new_blocks(worked, load, tmp_path):
     table, shorter = str(tmp_path / "table"), worked_ledger()
     del shorter.rows["chain_block"][3:]
